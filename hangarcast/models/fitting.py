@@ -70,7 +70,9 @@ def fit_forest(
     forest = RandomForestClassifier(
         numTrees=n_trees, featureSubsetStrategy=str(len(FEATURES) - 1), **settings.as_params()
     )
-    return Pipeline(stages=[_assembler(), forest]).fit(_labelled(examples))
+    # A copy has no training summary. The summary holds the session, which Spark 4.1 cannot
+    # serialise for a task once any Observation has been used in it.
+    return Pipeline(stages=[_assembler(), forest]).fit(_labelled(examples)).copy()
 
 
 def fit_regression_tree(

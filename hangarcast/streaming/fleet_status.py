@@ -1,7 +1,5 @@
 """A live board of every aircraft's latest risk, rescored as its sensor readings arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,7 +79,7 @@ def _days_to_rescore(changes: DataFrame, board: DataFrame) -> DataFrame:
     days = changes.groupBy(DAY_KEY).agg(F.expr("bool_or(flight_mean IS NULL)").alias("withdrawn"))
     since = (
         F.when(F.col("shown").isNull(), F.col("timeid"))
-        .when(F.col("withdrawn") & (F.col("timeid") == F.col("shown")), F.lit(date.min))
+        .when(F.expr("withdrawn AND timeid = shown"), F.expr("DATE '0001-01-01'"))
         .otherwise(F.date_sub("shown", TRAILING_DAYS))
     )
     return (
