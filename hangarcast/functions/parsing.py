@@ -41,6 +41,12 @@ def readable_day(text: Column) -> Column:
     return F.when(text.rlike(_STARTS_WITH_TIME), text.try_cast("date"))
 
 
+def readable_second(text: Column) -> Column:
+    """``readable_time`` in seconds since 1970, again without building the timestamp."""
+    hour, minute, second = (F.substring(text, at, 2).try_cast("bigint") for at in (12, 15, 18))
+    return ((F.unix_date(readable_day(text)) * 24 + hour) * 60 + minute) * 60 + second
+
+
 def full_year(two_digits: Column) -> Column:
     """The four digits of a two-digit year: 69-99 are 1969-1999 and 00-68 are 2000-2068."""
     return F.concat(F.when(two_digits >= _CENTURY_PIVOT, "19").otherwise("20"), two_digits)

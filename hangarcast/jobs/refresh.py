@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DAY_KEY, DEFAULT_TARGET, Target
-from hangarcast.functions.file_names import name_aircraft, name_month
-from hangarcast.jobs.incremental import LiveMatrix, day_span
+from hangarcast.functions.file_names import name_month
+from hangarcast.jobs.incremental import LiveMatrix
 from hangarcast.jobs.result import JobResult, finish
-from hangarcast.operators.flights import dated_line_no, flight_means
+from hangarcast.operators.flights import flight_parts, whole_flights
 from hangarcast.sources.lake import ARRIVAL_COLUMNS, Feeds
 from hangarcast.sources.partitioned import BatchLog
 from hangarcast.sources.storage import list_names, read_json, write_json
@@ -25,7 +25,7 @@ from hangarcast.sources.workspace import Scratch
 Bounds = dict[str, str]
 
 _FLIGHT_PARTS = (
-    "file_name string, flight_day date, n_values bigint, value_sum double, first_line bigint, "
+    "file_name string, flight_day date, first_line bigint, n_values bigint, value_sum double, "
     "earliest_day date, latest_day date"
 )
 
@@ -74,25 +74,8 @@ def _merge_delivery(feeds: Feeds, output: str, number: int, target: Target) -> N
 def _flights_so_far(new_readings: DataFrame, output: str, number: int) -> DataFrame:
     """The flights that have new lines, combined with what earlier deliveries held of them."""
     log = BatchLog(new_readings.sparkSession, f"{output}/flight_parts", _FLIGHT_PARTS, name_month())
-    parts = flight_means(
-        new_readings,
-        F.sum("reading").alias("value_sum"),
-        F.min(dated_line_no()).alias("first_line"),
-        *day_span(),
-    )
-    new = log.append(parts.drop("aircraftid", "n_lines", "flight_mean"), number)
-    return (
-        log.read(new.partitions)
-        .join(new.rows, "file_name", "left_semi")
-        .groupBy("file_name")
-        .agg(
-            F.min_by("flight_day", "first_line").alias("flight_day"),
-            F.try_divide(F.sum("value_sum"), F.sum("n_values")).alias("flight_mean"),
-            F.min("earliest_day").alias("earliest_day"),
-            F.max("latest_day").alias("latest_day"),
-        )
-        .withColumn("aircraftid", name_aircraft())
-    )
+    new = log.append(flight_parts(new_readings), number)
+    return whole_flights(log.read(new.partitions).join(new.rows, "file_name", "left_semi"))
 
 
 def _planned(spark: SparkSession, output: str, number: int) -> Bounds:

@@ -90,6 +90,11 @@ def request_features_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def publish_request_features(usage: DataFrame, readings: DataFrame, output: str) -> KeyedTable:
     """Upsert the features of the given usage days, so that streams need not read raw data."""
-    table = request_features_table(usage.sparkSession, output)
-    table.upsert(request_features(usage_daily(usage), flight_means(readings)), DAY_KEY)
+    return store_request_features(usage_daily(usage), flight_means(readings), output)
+
+
+def store_request_features(usage_days: DataFrame, flights: DataFrame, output: str) -> KeyedTable:
+    """``publish_request_features`` for usage and readings that are reduced already."""
+    table = request_features_table(usage_days.sparkSession, output)
+    table.upsert(request_features(usage_days, flights), DAY_KEY)
     return table

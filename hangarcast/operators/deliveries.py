@@ -24,6 +24,10 @@ WITHOUT_HEADER = ("empty", "bad_header")
 WITHOUT_LINES = (*WITHOUT_HEADER, "header_only")
 WITHOUT_FLIGHT = (*WITHOUT_LINES, "no_time", "no_value")
 
+# The lines of a file with more bytes than this are dealt out to many tasks, in blocks.
+LONG_FILE_BYTES = 1 << 20
+_BLOCK_LINES = 4096
+
 _SEPARATOR = ";"
 
 
@@ -38,7 +42,7 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def data_lines(deliveries: DataFrame) -> DataFrame:
     """The lines after each usable header, still as text, in the layout of the sensor archive."""
-    lines = _each_line(_opened(deliveries).where("has_columns")).where("line_no > 0")
+    lines = _each_line(deliveries).where("has_columns AND line_no > 0")
     return lines.select("file_name", "line_no", "date_text", "series", "value_text", "landed_at")
 
 
@@ -56,10 +60,10 @@ def typed_readings(lines: DataFrame) -> DataFrame:
 def delivery_summaries(deliveries: DataFrame) -> DataFrame:
     """One row per distinct delivery: its ``status``, its counts and the flight that it describes.
 
-    Files are summarised by the task that reads them, so their text is never shuffled. Copies are
-    therefore all read, and counts are divided by the number of copies afterwards.
+    All but long files are summarised by the task that reads them, without shuffling their text.
+    Copies are therefore all read, and counts are divided by the number of copies afterwards.
     """
-    lines = dated_values(_each_line(_opened(deliveries)))
+    lines = dated_values(_each_line(deliveries))
     totals = lines.groupBy(DELIVERY_KEY).agg(
         F.count_if(F.coalesce("line_no", F.lit(0)) == 0).alias("copies"),
         F.bool_or("has_columns").alias("has_columns"),
@@ -137,9 +141,17 @@ def _opened(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _each_line(opened: DataFrame) -> DataFrame:
-    """One row per line. The header is line 0; a file without any line gets a null ``line_no``."""
-    lines = opened.select("*", F.posexplode_outer("lines").alias("position", "line"))
+def _each_line(deliveries: DataFrame) -> DataFrame:
+    """One row per line. The header is line 0; a file without any line gets a null ``line_no``.
+
+    The task that reads a long file only cuts it into lines, and leaves their parsing to the others.
+    """
+    is_long = F.zeroifnull(F.octet_length("csv_text")) > LONG_FILE_BYTES
+    numbered = F.posexplode_outer("lines").alias("position", "line")
+    short, long = (
+        _opened(deliveries.where(chosen)).select("*", numbered) for chosen in (~is_long, is_long)
+    )
+    lines = short.union(long.repartition("file_name", F.floor(F.col("position") / _BLOCK_LINES)))
     line = F.when(F.col("has_columns"), F.col("line"))
     return lines.select(
         *DELIVERY_KEY,

@@ -23,14 +23,14 @@ def dated_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def dated_line_no() -> Column:
-    """The number of a line of ``dated_values`` if its time is readable."""
-    return F.when(F.col("reading_day").isNotNull(), F.col("line_no"))
-
-
 def first_readable_day() -> Column:
     """Aggregate: the day on the first line with a readable time, even if later ones are earlier."""
-    return F.min_by("reading_day", dated_line_no())
+    return F.min_by("reading_day", _dated_line_no())
+
+
+def day_span() -> list[Column]:
+    """Aggregates for the ``earliest_day`` and ``latest_day`` on any of a flight's lines."""
+    return [F.min("reading_day").alias("earliest_day"), F.max("reading_day").alias("latest_day")]
 
 
 def flight_means(readings: DataFrame, *further: Column) -> DataFrame:
@@ -49,6 +49,35 @@ def flight_means(readings: DataFrame, *further: Column) -> DataFrame:
     return flights.select("file_name", name_aircraft().alias("aircraftid"), *flights.columns[1:])
 
 
+def flight_parts(readings: DataFrame, *by: Column) -> DataFrame:
+    """What some of each file's lines contribute to its flight, for jobs that see it in pieces."""
+    return (
+        dated_values(readings)
+        .groupBy("file_name", *by)
+        .agg(
+            first_readable_day().alias("flight_day"),
+            F.min(_dated_line_no()).alias("first_line"),
+            F.count("reading").alias("n_values"),
+            F.sum("reading").alias("value_sum"),
+            *day_span(),
+        )
+    )
+
+
+def whole_flights(parts: DataFrame) -> DataFrame:
+    """Add up ``flight_parts`` to each file's aircraft, day, mean and ``day_span``."""
+    return (
+        parts.groupBy("file_name")
+        .agg(
+            F.min_by("flight_day", "first_line").alias("flight_day"),
+            F.try_divide(F.sum("value_sum"), F.sum("n_values")).alias("flight_mean"),
+            F.min("earliest_day").alias("earliest_day"),
+            F.max("latest_day").alias("latest_day"),
+        )
+        .withColumn("aircraftid", name_aircraft())
+    )
+
+
 def sensor_daily(flights: DataFrame) -> DataFrame:
     """The daily sensor value for training, where a flight's content says which day it is."""
     return _mean_of_flights(flights.withColumnRenamed("flight_day", "timeid"))
@@ -66,3 +95,7 @@ def _mean_of_flights(flights: DataFrame) -> DataFrame:
         .groupBy(DAY_KEY)
         .agg(F.count("*").alias("n_flights"), F.avg("flight_mean").alias("sensoravg"))
     )
+
+
+def _dated_line_no() -> Column:
+    return F.when(F.col("reading_day").isNotNull(), F.col("line_no"))

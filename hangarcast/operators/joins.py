@@ -2,18 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str, only: Column | None = None
+) -> DataFrame:
     """Left join ``rows`` to a ``table`` that is unique by ``key``, spreading hot keys over tasks.
 
     Rows are salted by their id. The table is not copied for every salt, only for the pairs of key
-    and salt that occur, so rare keys cost nothing extra and a hot one reaches every task.
+    and salt that occur, so rare keys cost nothing extra and a hot one reaches every task. With
+    ``only``, nothing is fetched on behalf of the rows that fail that condition.
     """
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(n_salts)))
     salted_key = [*key, "_salt"]
-    found = salted.select(salted_key).distinct().join(table, list(key))
+    asking = salted if only is None else salted.where(only)
+    found = asking.select(salted_key).distinct().join(table, list(key))
     return salted.join(found, salted_key, "left").drop("_salt")

@@ -1,6 +1,6 @@
 """The labelled matrix: one row per aircraft-day that has both usage and a flight."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +40,14 @@ def feature_matrix(feeds: Feeds, target: Target = DEFAULT_TARGET) -> DataFrame:
     return with_label(fleet_features(feeds.usage, feeds.readings), feeds.events, target)
 
 
+def matured(matrix: DataFrame, today: date, target: Target = DEFAULT_TARGET) -> DataFrame:
+    """The days whose horizon ended before today, so that no future event can change their label."""
+    return matrix.where(F.col("timeid") < today - timedelta(days=target.horizon_days))
+
+
 def matrix_as_of(feeds: Feeds, moment: datetime, target: Target = DEFAULT_TARGET) -> DataFrame:
     """The matrix as it was known at a moment, without the days whose horizon was still open."""
-    last_mature_day = moment.date() - timedelta(days=target.horizon_days + 1)
-    matrix = feature_matrix(feeds.arrived_before(moment), target)
-    return matrix.where(F.col("timeid") <= last_mature_day)
+    return matured(feature_matrix(feeds.arrived_before(moment), target), moment.date(), target)
 
 
 def as_examples(matrix: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -3,7 +3,10 @@
 A request that cannot be answered never stops a job. It keeps its row, with the reason as status.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DAY_KEY, DEFAULT_MODEL, FEATURES, OK
@@ -27,7 +30,7 @@ REJECT_REASONS = {
 _RESULT_COLUMNS = [*FEATURES, "prediction", "verdict"]
 ANSWER_COLUMNS = ["request_id", "model_name", "status", *_RESULT_COLUMNS]
 
-# Up to this many requests are turned into filters on the scans.
+# Up to this many aircraft or days are spelled out in filters that reach the Parquet reader.
 FEW_REQUESTS = 100
 
 
@@ -67,31 +70,37 @@ def asked_days(requests: DataFrame) -> DataFrame:
 
 
 class RequestScope:
-    """Narrows the scans to what a few requests can need, so that a lookup need not read it all.
+    """Narrows usage and sensor lines to what the requests can need, before anything is parsed.
 
-    With more than ``FEW_REQUESTS`` rows nothing is narrowed. Answers are the same either way.
+    Any batch is narrowed to its days, which are few enough to list: ``dd-MM-yy`` can name only
+    those of one century. A batch of at most ``FEW_REQUESTS`` rows is narrowed to its aircraft too.
     """
 
     def __init__(self, requests: DataFrame):
-        asked = requests.select("aircraft", request_date(F.col("date_text"))).take(FEW_REQUESTS + 1)
-        self._is_narrow = len(asked) <= FEW_REQUESTS
-        self._aircraft = sorted({aircraft for aircraft, _ in asked if aircraft is not None})
-        self._days = sorted({day for _, day in asked if day is not None})
+        asked = requests.select("aircraft", request_date(F.col("date_text")).alias("day")).dropna()
+        first = asked.take(FEW_REQUESTS + 1)
+        if len(first) <= FEW_REQUESTS:
+            self._aircraft = sorted({row.aircraft for row in first})
+            self._days = sorted({row.day for row in first})
+        else:
+            self._aircraft = None
+            self._days = sorted(row.day for row in asked.select("day").distinct().collect())
 
     def usage(self, usage: DataFrame) -> DataFrame:
-        if not self._is_narrow:
-            return usage
-        aircraft, day = F.col("aircraftid"), F.col("timeid")
-        return usage.where(aircraft.isin(self._aircraft) & day.isin(self._days))
+        """Narrow raw usage rows."""
+        return usage.where(F.col("timeid").isin(self._days) & self._covers(F.col("aircraftid")))
 
     def files(self, files: DataFrame) -> DataFrame:
-        """Narrow anything with a ``file_name``. Prefix tests reach the Parquet reader."""
-        if not self._is_narrow:
-            return files
-        on_asked_day = F.lit(False)
-        for day in self._days:
-            on_asked_day |= F.col("file_name").startswith(f"{day:%d%m%y}")
-        return files.where(on_asked_day & name_aircraft().isin(self._aircraft))
+        """Narrow anything with a ``file_name``. For few days, whole row groups are skipped."""
+        name_starts = [f"{day:%d%m%y}" for day in self._days]
+        if len(name_starts) <= FEW_REQUESTS:
+            on_asked_day = reduce(or_, map(F.col("file_name").startswith, name_starts), F.lit(False))
+        else:
+            on_asked_day = F.substring("file_name", 1, len("ddMMyy")).isin(name_starts)
+        return files.where(on_asked_day & self._covers(name_aircraft()))
+
+    def _covers(self, aircraft: Column) -> Column:
+        return F.lit(True) if self._aircraft is None else aircraft.isin(self._aircraft)
 
 
 def request_features(usage_days: DataFrame, flights: DataFrame) -> DataFrame:
@@ -103,17 +112,18 @@ def request_features(usage_days: DataFrame, flights: DataFrame) -> DataFrame:
 def answer(asked: DataFrame, features: DataFrame, models: SavedModels) -> DataFrame:
     """Answer ``questions`` from ``request_features``; only ``ok`` rows get features and a verdict.
 
-    The columns of the questions pass through.
+    Model and date are checked first, and data is looked up only for the questions that pass. The
+    columns of the questions pass through.
     """
-    status = (
-        F.when(~models.has(F.col("model_name")), "no_model")
-        .when(F.col("timeid").isNull(), "bad_date")
-        .when(F.col("fh").isNull(), "no_usage")
-        .when(F.col("sensoravg").isNull(), "no_sensor")
-        .otherwise(OK)
+    ill_formed = F.when(~models.has(F.col("model_name")), "no_model").when(
+        F.col("timeid").isNull(), "bad_date"
+    )
+    lacks_data = F.when(F.col("fh").isNull(), "no_usage").when(
+        F.col("sensoravg").isNull(), "no_sensor"
     )
-    found = salted_lookup(asked, features, DAY_KEY, "request_id").withColumn("status", status)
-    scored = models.predict(found).withColumn("verdict", class_name(F.col("prediction") == 1))
+    found = salted_lookup(asked, features, DAY_KEY, "request_id", only=ill_formed.isNull())
+    checked = found.withColumn("status", F.coalesce(ill_formed, lacks_data, F.lit(OK)))
+    scored = models.predict(checked).withColumn("verdict", class_name(F.col("prediction") == 1))
     is_ok = F.col("status") == OK
     results = (F.when(is_ok, F.col(name)).alias(name) for name in _RESULT_COLUMNS)
     return scored.select(*asked.columns, "status", *results)

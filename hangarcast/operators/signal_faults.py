@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hangarcast.functions.columns import before, so_far
-from hangarcast.functions.parsing import readable_number, readable_time
+from hangarcast.functions.parsing import readable_number, readable_second
 
 DROPOUT_SECONDS = 900
 CHUNK_LINES = 100_000
@@ -50,12 +50,11 @@ def flight_signal_faults(
 
 def _chunk_summaries(readings: DataFrame, dropout_seconds: int, chunk_lines: int) -> DataFrame:
     """What happens inside each chunk, and how it begins and ends."""
-    since_epoch = readable_time(F.col("date_text")) - F.lit("1970-01-01").cast("timestamp_ntz")
     lines = readings.select(
         "file_name",
         F.floor(F.col("line_no") / chunk_lines).alias("chunk"),
         "line_no",
-        since_epoch.cast("bigint").alias("second"),
+        readable_second(F.col("date_text")).alias("second"),
         readable_number(F.col("value_text")).alias("value"),
     )
     in_order = Window.partitionBy("file_name", "chunk").orderBy("line_no")

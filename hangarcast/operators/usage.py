@@ -20,12 +20,12 @@ def checked_usage(usage: DataFrame) -> DataFrame:
     return _with_measures(usage).select(*DAY_KEY, *MEASURES, status.alias("status"))
 
 
-def usage_daily(usage: DataFrame) -> DataFrame:
-    """Sum the complete rows per aircraft and day. Repeated rows count each time."""
+def usage_daily(usage: DataFrame, *by: Column) -> DataFrame:
+    """Sum the complete rows per aircraft, day and any further keys. Repeated rows count again."""
     return (
         _with_measures(usage)
         .dropna(subset=[*DAY_KEY, *MEASURES])
-        .groupBy(DAY_KEY)
+        .groupBy(*DAY_KEY, *by)
         .agg(*measure_sums(), F.count("*").alias("n_rows"))
     )
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hangarcast.jobs.history import FeedHistory
 from hangarcast.jobs.incremental import LiveMatrix
-from hangarcast.jobs.scoring import publish_request_features
+from hangarcast.jobs.scoring import publish_request_features, store_request_features
 from hangarcast.models.store import ModelStore
 from hangarcast.operators.requests import ANSWER_COLUMNS
 from hangarcast.plans.alerts import FLEET_SCORES_SQL
@@ -12,7 +13,7 @@ from hangarcast.plans.requests import QUESTIONS_SQL
 from hangarcast.plans.sensor_files import LANDED_FLIGHTS_SQL
 from hangarcast.sources.lake import Feeds, Lake
 from hangarcast.sources.workspace import work_folder
-from hangarcast.streaming.answers import ModelChoice, answers_log, as_requested, start_answering
+from hangarcast.streaming.answers import answers_log, as_requested, start_answering
 from hangarcast.streaming.fleet_status import board_table, start_fleet_status
 from hangarcast.streaming.inputs import replay_table
 from hangarcast.streaming.landing import flights_table, start_file_ingest
@@ -84,7 +85,10 @@ WHERE timeid IS NOT NULL GROUP BY request_id, timeid
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed requests, each answered exactly once; in the end ``score_requests``."""
     lake, output = Lake(spark, folder), work_folder(spark, "stream-answers")
-    return _answer_all(lake, as_requested(lake.model_nodes()), output).select(ANSWER_COLUMNS)
+    features = publish_request_features(lake.usage(), lake.readings(), output)
+    requests = replay_table(lake, "prediction_requests")
+    start_answering(requests, features, as_requested(lake.model_nodes()), output).awaitTermination()
+    return answers_log(spark, output).read().select(ANSWER_COLUMNS)
 
 
 def stream_score_with_retraining(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +97,9 @@ def stream_score_with_retraining(spark: SparkSession, folder: str) -> DataFrame:
     ``model_name`` is the model that answered, such as ``model@2024-03``.
     """
     lake, output = Lake(spark, folder), work_folder(spark, "stream-retraining")
-    retraining = MonthlyRetraining(lake.feeds, lake.model_nodes(), ModelStore(spark, output))
-    return _answer_all(lake, retraining, output).drop("batch")
-
-
-def _answer_all(lake: Lake, choose_models: ModelChoice, output: str) -> DataFrame:
-    features = publish_request_features(lake.usage(), lake.readings(), output)
+    history, versions = FeedHistory.store(lake.feeds(), output), ModelStore(spark, output)
+    features = store_request_features(history.usage_days(), history.flights(), output)
+    retraining = MonthlyRetraining(history.matrix_as_of, lake.model_nodes(), versions)
     requests = replay_table(lake, "prediction_requests")
-    start_answering(requests, features, choose_models, output).awaitTermination()
-    return answers_log(lake.spark, output).read()
+    start_answering(requests, features, retraining, output).awaitTermination()
+    return answers_log(spark, output).read().drop("batch")

@@ -4,22 +4,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# With small inputs Spark's fixed costs outweigh the work. No result depends on these settings.
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Recording the Python call site of every column costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is compiled once, and shared by all jobs and micro-batches.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets files of a few megabytes be read by several cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.session.timeZone": "UTC",
+    # On a local disk the default manager starts several shell commands for each file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a local session sized for small inputs. No result depends on these settings."""
-    defaults = {
-        "spark.sql.shuffle.partitions": str(cores),
-        # Lets files of a few megabytes be read by several cores.
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.session.timeZone": "UTC",
-        # Recording the Python call site of every column costs several JVM calls each.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    """Start a local session sized for small inputs; ``settings`` override its defaults."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("hangarcast")
-        .config(map={**defaults, **(settings or {})})
+        .config("spark.sql.shuffle.partitions", cores)
+        .config(map={**_LOCAL_SETTINGS, **(settings or {})})
         .getOrCreate()
     )

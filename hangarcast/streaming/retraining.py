@@ -2,19 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.domain import DEFAULT_MODEL, DEFAULT_TARGET, FEATURES, Target
+from hangarcast.domain import DEFAULT_MODEL, FEATURES
 from hangarcast.functions.columns import month_of
 from hangarcast.models.fitting import DEFAULT_SETTINGS, TreeSettings, fit_tree, side_by_side
 from hangarcast.models.saved import InlinedModels, SavedModels, load_models
 from hangarcast.models.store import ModelStore
 from hangarcast.models.tree import ROOT, Tree
-from hangarcast.operators.matrix import as_examples, matrix_as_of
-from hangarcast.sources.lake import Feeds
+from hangarcast.operators.matrix import as_examples
 from hangarcast.sources.workspace import Scratch
 
 VERSION_PREFIX = f"{DEFAULT_MODEL}@"
@@ -25,19 +24,18 @@ MIN_TRAINING_ROWS = 100
 class MonthlyRetraining:
     """A ``ModelChoice`` that serves requests for the default model with ``model@yyyy-MM``.
 
-    That version is fitted, when the month's first request arrives, to the matured days as they
-    were known at the start of the month. An answer therefore never rests on data from after its
-    request, and does not depend on how the stream was cut into batches. A version with too few
-    training rows is not used; the saved default answers instead.
+    That version is fitted, when the month's first request arrives, to what ``matrix_as_of`` gives
+    for the first day of the month. In service, let it read the ``matured`` days of the stored
+    matrix. To replay the past, pass ``FeedHistory.matrix_as_of``: no answer then rests on data from
+    after its request, or on how the stream was cut into batches.
 
-    ``read_feeds`` is called for each fit, so that it sees the data that has landed meanwhile.
-    Versions are kept in ``versions`` and survive a restart.
+    A version with too few training rows is not used; the saved default answers instead. Versions
+    are kept in ``versions`` and survive a restart.
     """
 
-    read_feeds: Callable[[], Feeds]
+    matrix_as_of: Callable[[date], DataFrame]
     model_nodes: DataFrame
     versions: ModelStore
-    target: Target = DEFAULT_TARGET
     settings: TreeSettings = DEFAULT_SETTINGS
     min_training_rows: int = MIN_TRAINING_ROWS
 
@@ -64,7 +62,7 @@ class MonthlyRetraining:
         return dict(roots.selectExpr("model_name", "n_maintenance + n_nonmaintenance").collect())
 
     def _fit(self, version: str) -> Tree:
-        month_start = datetime.strptime(version.removeprefix(VERSION_PREFIX), "%Y-%m")
-        examples = as_examples(matrix_as_of(self.read_feeds(), month_start, self.target))
+        month_start = date.fromisoformat(f"{version.removeprefix(VERSION_PREFIX)}-01")
+        examples = as_examples(self.matrix_as_of(month_start))
         with Scratch(examples.sparkSession) as scratch:
             return fit_tree(scratch.keep(examples.select(*FEATURES, "label_index")), self.settings)

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import DAY_KEY
 from hangarcast.functions.columns import month_of
-from hangarcast.jobs.incremental import FlightLog, day_span
-from hangarcast.operators.flights import flight_means
+from hangarcast.jobs.incremental import FlightLog
+from hangarcast.operators.flights import day_span, flight_means
 from hangarcast.sources.partitioned import KeyedTable
 from hangarcast.sources.schemas import SENSOR_DAYS
 from hangarcast.sources.workspace import Scratch

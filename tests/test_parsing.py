@@ -57,6 +57,8 @@ def test_times_and_days(spark, generator, moments):
     expected = [python_time(text[:19], shape, "%Y-%m-%d %H:%M:%S") for text in texts]
     assert read_all(spark, parsing.readable_time, texts) == expected
     assert read_all(spark, parsing.readable_day, texts) == [t and t.date() for t in expected]
+    seconds = [t and (t - datetime(1970, 1, 1)).total_seconds() for t in expected]
+    assert read_all(spark, parsing.readable_second, texts) == seconds
 
 
 @in_bulk

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hangarcast.jobs.history import FeedHistory
 from hangarcast.jobs.incremental import LiveMatrix
 from hangarcast.jobs.scoring import publish_request_features
 from hangarcast.models.saved import load_models
@@ -161,7 +162,8 @@ def test_retraining_serves_each_month_with_what_was_known_before_it(
 ):
     lake, versions = awkward_lake, ModelStore(spark, output)
     features = publish_request_features(lake.usage(), lake.readings(), output)
-    retraining = MonthlyRetraining(lake.feeds, lake.model_nodes(), versions, min_training_rows=20)
+    known_on = FeedHistory.store(lake.feeds(), output).matrix_as_of
+    retraining = MonthlyRetraining(known_on, lake.model_nodes(), versions, min_training_rows=20)
     run_with_a_crash(
         lambda asked: start_answering(asked, features, retraining, output), "prediction_requests"
     )
