@@ -10,6 +10,7 @@ FEATURES = ["fh", "fc", "dm", "sensoravg"]
 # The two classes. Maintenance always has index 1.
 MAINTENANCE = "Maintenance"
 NON_MAINTENANCE = "NonMaintenance"
+CLASSES = (NON_MAINTENANCE, MAINTENANCE)
 
 # The subsystem whose sensor is recorded, and the kinds of event that nobody planned.
 WATCHED_SUBSYSTEM = "3453"

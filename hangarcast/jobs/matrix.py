@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.domain import DEFAULT_TARGET, MAINTENANCE, NON_MAINTENANCE, Target
+from hangarcast.domain import CLASSES, DEFAULT_TARGET, Target
 from hangarcast.functions.classes import class_name
 from hangarcast.jobs.result import JobResult, count_each, finish
 from hangarcast.operators.deliveries import WITHOUT_FLIGHT, delivered_flights
@@ -62,8 +62,7 @@ def store_matrix(matrix: DataFrame, output: str, **report: Any) -> JobResult:
     ``<output>/matrix`` is Parquet with aircraft and day. ``<output>/matrix_csv`` is the exchange
     format without them, written from the former so that the sources are read only once.
     """
-    per_label = count_each("label", (MAINTENANCE, NON_MAINTENANCE))
-    stored, counts = write_counted(matrix, f"{output}/matrix", per_label)
+    stored, counts = write_counted(matrix, f"{output}/matrix", count_each("label", CLASSES))
     write_matrix_csv(stored, f"{output}/matrix_csv")
     examples = [row.asDict() for row in preview(stored).collect()]
     return finish(stored, output, rows_per_label=counts, examples=examples, **report)

@@ -73,11 +73,8 @@ class ValidatedTree:
         return first.select(*key, *FEATURES, "label_index", "prediction")
 
     def report(self) -> dict[str, Any]:
-        return {
-            "validation": self.validation_figures().first().asDict(),
-            "depth": self.tree.depth,
-            "n_nodes": len(self.tree.nodes),
-        }
+        """The validation figures and the tree's shape."""
+        return {"validation": self.validation_figures().first().asDict(), **self.tree.shape}
 
 
 def text_examples(text_matrix: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
@@ -135,8 +132,7 @@ def training_report(matrix: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS
             (n_train + n_validation).alias("n_rows"),
             n_train.alias("n_train"),
             *("tp", "fp", "fn", "tn", "accuracy", "weighted_recall", "weighted_precision"),
-            F.lit(fitted.tree.depth).alias("depth"),
-            F.lit(len(fitted.tree.nodes)).alias("n_nodes"),
+            *(F.lit(size).alias(name) for name, size in fitted.tree.shape.items()),
         )
     )
 
@@ -163,8 +159,7 @@ def publish_model(
     reloaded = store.load(name).predict_with(fitted, name)
     if not reloaded.where(outcome != F.col("fitted")).isEmpty():
         raise RuntimeError(f"The saved model {name!r} does not predict like the one just fitted")
-    shape = {"depth": tree.depth, "n_nodes": len(tree.nodes)}
-    return finish(store.nodes(), model_folder, model_name=name, published=True, **shape)
+    return finish(store.nodes(), model_folder, model_name=name, published=True, **tree.shape)
 
 
 def train_challenger(

@@ -56,10 +56,17 @@ def fit_tree(
     """A Gini tree for ``label_index``. Node counts include the weight of Maintenance rows."""
     if examples.isEmpty():
         return Tree.untrained()
+    return Tree.from_mllib(fit_tree_pipeline(examples, settings, maintenance_weight).stages[-1])
+
+
+def fit_tree_pipeline(
+    examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS, maintenance_weight: float = 1.0
+) -> PipelineModel:
+    """That tree as an MLlib pipeline. It needs only the four features, and adds ``prediction``."""
     weight = F.when(F.col("label") == 1, maintenance_weight).otherwise(1.0)
-    rows = _assembler().transform(_labelled(examples).withColumn("weight", weight))
-    classifier = DecisionTreeClassifier(impurity="gini", weightCol="weight", **settings.as_params())
-    return Tree.from_mllib(classifier.fit(rows))
+    tree = DecisionTreeClassifier(impurity="gini", weightCol="weight", **settings.as_params())
+    weighted = _labelled(examples).withColumn("weight", weight)
+    return Pipeline(stages=[_assembler(), tree]).fit(weighted)
 
 
 def fit_forest(

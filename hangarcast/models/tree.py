@@ -5,12 +5,12 @@ or below the threshold, and otherwise to ``2n + 1``.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
 
-from hangarcast.domain import FEATURES
+from hangarcast.domain import CLASSES, FEATURES, MAINTENANCE, NON_MAINTENANCE
 
 ROOT = 1
 
@@ -54,18 +54,25 @@ class Tree:
         return cls({ROOT: Node(None, None, 0, 0)})
 
     @classmethod
-    def from_mllib(cls, model: DecisionTreeClassificationModel) -> "Tree":
-        """Read out a tree that MLlib fitted to the four features, with Maintenance as class 1."""
+    def from_mllib(
+        cls,
+        model: DecisionTreeClassificationModel,
+        classes: Sequence[str] = CLASSES,
+        features: Sequence[str] = FEATURES,
+    ) -> "Tree":
+        """Read out a tree of MLlib, given the names of its classes and features in index order."""
         nodes = {}
         queue = [(ROOT, model._call_java("rootNode"))]
         for number, fitted in queue:
-            others, maintenance = map(_whole_rows, fitted.impurityStats().stats())
+            counts = dict(zip(classes, map(_whole_rows, fitted.impurityStats().stats())))
             feature = threshold = None
             if fitted.numDescendants():
                 split = fitted.split()
-                feature, threshold = FEATURES[split.featureIndex()], split.threshold()
+                feature, threshold = features[split.featureIndex()], split.threshold()
                 queue += [(2 * number, fitted.leftChild()), (2 * number + 1, fitted.rightChild())]
-            nodes[number] = Node(feature, threshold, maintenance, others)
+            nodes[number] = Node(
+                feature, threshold, counts.get(MAINTENANCE, 0), counts.get(NON_MAINTENANCE, 0)
+            )
         return cls(nodes)
 
     @property
@@ -73,6 +80,11 @@ class Tree:
         """The most splits on any path."""
         return max(self.nodes).bit_length() - 1
 
+    @property
+    def shape(self) -> dict[str, int]:
+        """Depth and node count, for reports."""
+        return {"depth": self.depth, "n_nodes": len(self.nodes)}
+
     @property
     def n_rows(self) -> int:
         """The number of rows that the tree learned from."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DAY_KEY, DEFAULT_MODEL, HORIZON_DAYS, MAINTENANCE
+from hangarcast.functions.columns import month_of, so_far
 from hangarcast.models.saved import SavedModels
 from hangarcast.operators.distributions import feature_values
 from hangarcast.operators.events import days_around
@@ -13,15 +14,33 @@ INSPECTIONS_PER_DAY = 10
 
 
 def riskiest_per_day(scores: DataFrame, n_aircraft: int = INSPECTIONS_PER_DAY) -> DataFrame:
-    """Each day's aircraft with the highest risk; ties go to the smaller id.
+    """Each day's aircraft with the highest risk; ties go to the smaller id."""
+    listed = _top_of_each_day(scores, n_aircraft)
+    return listed.select("timeid", "risk_rank", "aircraftid", "risk", "prediction", "sensoravg")
 
-    Spark applies the rank limit in every task before the shuffle, so no task sorts a whole day.
+
+def inspection_yield(
+    labelled_scores: DataFrame, max_per_day: int = INSPECTIONS_PER_DAY
+) -> DataFrame:
+    """Per month and daily ``capacity``: what inspecting that many riskiest aircraft would find.
+
+    An inspection is a hit if its day is labelled Maintenance. ``marginal_hit_rate`` is that of the
+    last place on the list alone, and so tells whether one more inspection a day pays.
     """
-    by_risk = Window.partitionBy("timeid").orderBy(F.desc("risk"), "aircraftid")
-    return (
-        scores.withColumn("risk_rank", F.row_number().over(by_risk))
-        .where(F.col("risk_rank") <= n_aircraft)
-        .select("timeid", "risk_rank", "aircraftid", "risk", "prediction", "sensoravg")
+    per_place = (
+        _top_of_each_day(labelled_scores, max_per_day)
+        .groupBy(month_of("timeid").alias("year_month"), F.col("risk_rank").alias("capacity"))
+        .agg(F.count("*").alias("listed"), F.count_if(F.col("label") == MAINTENANCE).alias("hits"))
+    )
+    up_to_here = so_far(Window.partitionBy("year_month").orderBy("capacity"))
+    n_inspections, n_hits = F.sum("listed").over(up_to_here), F.sum("hits").over(up_to_here)
+    return per_place.select(
+        "year_month",
+        "capacity",
+        n_inspections.alias("n_inspections"),
+        n_hits.alias("n_hits"),
+        (n_hits / n_inspections).alias("hit_rate"),
+        (F.col("hits") / F.col("listed")).alias("marginal_hit_rate"),
     )
 
 
@@ -91,3 +110,10 @@ def warning_lead(
         )
         .withColumn("outcome", outcome)
     )
+
+
+def _top_of_each_day(scores: DataFrame, n_aircraft: int) -> DataFrame:
+    """Spark applies the rank limit in every task before the shuffle, so none sorts a whole day."""
+    by_risk = Window.partitionBy("timeid").orderBy(F.desc("risk"), "aircraftid")
+    ranked = scores.withColumn("risk_rank", F.row_number().over(by_risk))
+    return ranked.where(F.col("risk_rank") <= n_aircraft)

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DAY_KEY, OK
-from hangarcast.functions.columns import so_far
+from hangarcast.functions.columns import aircraft_history, so_far
 from hangarcast.functions.file_names import name_day
 from hangarcast.functions.parsing import is_registration
 from hangarcast.operators.flights import flight_means
 from hangarcast.sources.lake import Feeds
 
+MIN_SILENT_DAYS = 2
+
 
 def name_audit(flights: DataFrame) -> DataFrame:
     """Per file: the day by name and by content, and the first thing that is wrong with them."""
@@ -68,6 +70,34 @@ def source_coverage(usage_days: DataFrame, sensor_days: DataFrame) -> DataFrame:
     )
 
 
+def recorder_outages(
+    usage_days: DataFrame, sensor_days: DataFrame, min_days: int = MIN_SILENT_DAYS
+) -> DataFrame:
+    """Stretches in which an aircraft flew on at least ``min_days`` days and its sensor was silent.
+
+    The model gives no warning on such days. A day counts as flown if it has cycles; days on the
+    ground neither count nor end a stretch. It is ``ongoing`` if no sensor day follows.
+    """
+    is_silent = F.col("n_flights").isNull() & (F.col("fc") > 0)
+    heard = F.count("n_flights")
+    return (
+        usage_days.join(sensor_days, DAY_KEY, "full")
+        .withColumn("stretch", heard.over(so_far(aircraft_history())))
+        .withColumn("ongoing", F.col("stretch") == heard.over(Window.partitionBy("aircraftid")))
+        .where(is_silent)
+        .groupBy("aircraftid", "stretch")
+        .agg(
+            F.min("timeid").alias("first_day"),
+            F.max("timeid").alias("last_day"),
+            F.count("*").alias("n_days"),
+            F.sum("fh").alias("fh_unwatched"),
+            F.bool_or("ongoing").alias("ongoing"),
+        )
+        .where(F.col("n_days") >= min_days)
+        .drop("stretch")
+    )
+
+
 def source_lateness(feeds: Feeds) -> DataFrame:
     """Per source, how many items arrived how many days after their own day.
 

@@ -7,9 +7,11 @@ week, whose number does not grow with the rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hangarcast.domain import DEFAULT_MODEL, HORIZON_DAYS
+from hangarcast.domain import DAY_KEY, DEFAULT_MODEL, DEFAULT_TARGET, HORIZON_DAYS, OK, Target
 from hangarcast.functions.metrics import confusion_counts, figures, share
 from hangarcast.models.saved import SavedModels, node_risk
+from hangarcast.operators.labels import with_label
+from hangarcast.operators.matrix import as_examples
 
 LEAF_KEY = ["model_name", "leaf"]
 THRESHOLD_STEP_PCT = 5
@@ -151,6 +153,19 @@ def weekly_backtest(
     )
 
 
+def served_accuracy(
+    answers: DataFrame, events: DataFrame, target: Target = DEFAULT_TARGET
+) -> DataFrame:
+    """Per model, how its answers turned out. A day counts once, however often it was asked."""
+    served = answers.where(F.col("status") == OK).select("model_name", *DAY_KEY, "prediction")
+    return (
+        as_examples(with_label(served.distinct(), events, target))
+        .groupBy("model_name")
+        .agg(*confusion_counts())
+        .select("*", *figures("accuracy", *_MAINTENANCE_FIGURES))
+    )
+
+
 def _leaves(models: SavedModels) -> DataFrame:
     leaves = models.nodes.where("feature IS NULL").withColumnRenamed("node_no", "leaf")
     return leaves.withColumn("risk", node_risk())

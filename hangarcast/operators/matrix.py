@@ -5,14 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.domain import (
-    DAY_KEY,
-    DEFAULT_TARGET,
-    FEATURES,
-    MAINTENANCE,
-    NON_MAINTENANCE,
-    Target,
-)
+from hangarcast.domain import CLASSES, DAY_KEY, DEFAULT_TARGET, FEATURES, Target
 from hangarcast.functions.classes import TRAIN_SHARE, class_index, subset_by
 from hangarcast.operators.flights import flight_means, sensor_daily
 from hangarcast.operators.labels import with_label
@@ -74,7 +67,7 @@ def label_counts(matrix: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("count")))).alias("n_rows"),
             F.count_if(F.col("label") == label).alias("n_aircraft"),
         )
-        for label in (MAINTENANCE, NON_MAINTENANCE)
+        for label in CLASSES
     ]
     totals = per_aircraft.agg(F.array(*classes).alias("classes"), F.sum("count").alias("total"))
     return totals.select(F.inline("classes"), "total").select(

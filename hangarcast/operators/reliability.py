@@ -44,6 +44,39 @@ def repeat_fault_episodes(
     )
 
 
+def repair_survival(
+    events: DataFrame, usage_days: DataFrame, kinds: Sequence[str] = UNSCHEDULED_KINDS
+) -> DataFrame:
+    """Per subsystem, the Kaplan-Meier estimate that a repair holds for more than ``days_held``.
+
+    Each event day starts a spell that ends with the next one of that aircraft and subsystem. The
+    last spell has not failed yet; it is censored on the aircraft's last day of use, if that is
+    later. Leaving such spells out would make repairs look worse than they are.
+    """
+    fault_days = faults(events, kinds).select("subsystem", "aircraftid", "event_day").distinct()
+    last_use = usage_days.groupBy("aircraftid").agg(F.max("timeid").alias("last_use"))
+    history = Window.partitionBy("aircraftid", "subsystem").orderBy("event_day")
+    per_length = (
+        fault_days.join(last_use, "aircraftid", "left")
+        .withColumn("failed_on", F.lead("event_day").over(history))
+        .withColumn("days_held", F.datediff(F.coalesce("failed_on", "last_use"), "event_day"))
+        .where("days_held > 0")
+        .groupBy("subsystem", "days_held")
+        .agg(F.count("*").alias("n_ended"), F.count("failed_on").alias("n_failed"))
+    )
+    subsystem = Window.partitionBy("subsystem")
+    n_at_risk = F.sum("n_ended").over(so_far(subsystem.orderBy(F.desc("days_held"))))
+    holds = 1 - F.col("n_failed") / F.col("n_at_risk")
+    return per_length.withColumn("n_at_risk", n_at_risk).select(
+        "subsystem",
+        "days_held",
+        "n_at_risk",
+        "n_failed",
+        (F.col("n_ended") - F.col("n_failed")).alias("n_censored"),
+        F.product(holds).over(so_far(subsystem.orderBy("days_held"))).alias("survival"),
+    )
+
+
 def kpi_rollup(usage_days: DataFrame, unscheduled: DataFrame) -> DataFrame:
     """Usage and events per aircraft and month, with subtotals for both and a fleet total."""
     facts = usage_days.select(*DAY_KEY, *MEASURES).unionByName(

@@ -129,21 +129,26 @@ def answer(asked: DataFrame, features: DataFrame, models: SavedModels) -> DataFr
     return scored.select(*asked.columns, "status", *results)
 
 
-def score_requests(
+def answer_from_raw(
     requests: DataFrame, usage: DataFrame, readings: DataFrame, models: SavedModels
 ) -> DataFrame:
-    """Rebuild the features that the requests need from raw data, and answer each request once."""
-    features = _features_for(requests, usage, readings)
-    return answer(questions(requests), features, models).select(ANSWER_COLUMNS)
+    """Rebuild the features that the requests need from raw data, and ``answer`` each one once."""
+    scope = RequestScope(requests)
+    usage_days, flights = usage_daily(scope.usage(usage)), flight_means(scope.files(readings))
+    return answer(questions(requests), request_features(usage_days, flights), models)
 
 
-def reject_counts(
+def score_requests(
     requests: DataFrame, usage: DataFrame, readings: DataFrame, models: SavedModels
 ) -> DataFrame:
+    """``answer_from_raw`` in the form that goes back to those who asked."""
+    return answer_from_raw(requests, usage, readings, models).select(ANSWER_COLUMNS)
+
+
+def reject_counts(answers: DataFrame) -> DataFrame:
     """Per reason and aircraft as typed: the rejected requests, and the days that they ask about."""
     return (
-        answer(questions(requests), _features_for(requests, usage, readings), models)
-        .where(F.col("status") != OK)
+        answers.where(F.col("status") != OK)
         .groupBy("status", "aircraftid")
         .agg(
             F.count("*").alias("n_requests"),
@@ -168,8 +173,3 @@ def requested_usage(requests: DataFrame, usage: DataFrame) -> DataFrame:
     """The daily usage of the requested aircraft-days that have any."""
     days = usage_daily(RequestScope(requests).usage(usage))
     return days.join(asked_days(requests), DAY_KEY).select(*DAY_KEY, "n_requests", *MEASURES)
-
-
-def _features_for(requests: DataFrame, usage: DataFrame, readings: DataFrame) -> DataFrame:
-    scope = RequestScope(requests)
-    return request_features(usage_daily(scope.usage(usage)), flight_means(scope.files(readings)))

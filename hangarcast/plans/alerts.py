@@ -56,6 +56,23 @@ FROM ({FLEET_SCORES_SQL}) QUALIFY risk_rank <= 10
 """
 
 
+def inspection_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What inspecting each day's 1 to 10 riskiest aircraft would find, to size the hangar crew."""
+    return alerts.inspection_yield(_labelled_scores(spark, folder))
+
+
+INSPECTION_YIELD_SQL = f"""
+WITH listed AS (
+    SELECT *, row_number() OVER (PARTITION BY timeid ORDER BY risk DESC, aircraftid) AS place
+    FROM ({LABELLED_SCORES_SQL}))
+SELECT strftime(timeid, '%Y-%m') AS year_month, capacity::INTEGER AS capacity,
+       count(*) AS n_inspections, sum(label_index)::BIGINT AS n_hits, avg(label_index) AS hit_rate,
+       avg(label_index) FILTER (place = capacity) AS marginal_hit_rate
+FROM (SELECT *, unnest(range(place, 11)) AS capacity FROM listed)
+GROUP BY 1, 2 HAVING marginal_hit_rate IS NOT NULL
+"""
+
+
 def alert_cooldown(spark: SparkSession, folder: str) -> DataFrame:
     """Inspection alerts, none repeated while the week of the previous one is still open."""
     return alerts.alerts_with_cooldown(_labelled_scores(spark, folder))

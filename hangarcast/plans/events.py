@@ -52,6 +52,30 @@ FROM placed GROUP BY ALL
 """
 
 
+def repair_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subsystem, the share of repairs that still hold after so many days."""
+    return reliability.repair_survival(Lake(spark, folder).events(), usage_daily(spark, folder))
+
+
+REPAIR_SURVIVAL_SQL = f"""
+WITH repairs AS (SELECT DISTINCT subsystem, aircraftid, event_day FROM ({FAULTS_SQL})),
+last_uses AS (SELECT aircraftid, max(timeid) AS last_use FROM ({USAGE_DAILY_SQL}) GROUP BY 1),
+spells AS (
+    SELECT *, (coalesce(failed_on, last_use) - event_day)::INTEGER AS days_held
+    FROM (SELECT *, (SELECT min(event_day) FROM repairs n WHERE n.aircraftid = r.aircraftid
+                     AND n.subsystem = r.subsystem AND n.event_day > r.event_day) AS failed_on
+          FROM repairs r) LEFT JOIN last_uses USING (aircraftid)),
+lengths AS (
+    SELECT subsystem, days_held,
+           (SELECT count(*) FROM spells o
+            WHERE o.subsystem = s.subsystem AND o.days_held >= s.days_held) AS n_at_risk,
+           count(failed_on) AS n_failed, count(*) - count(failed_on) AS n_censored
+    FROM spells s WHERE days_held > 0 GROUP BY subsystem, days_held)
+SELECT *, product(1 - n_failed / n_at_risk) OVER shorter AS survival
+FROM lengths WINDOW shorter AS (PARTITION BY subsystem ORDER BY days_held)
+"""
+
+
 def fleet_kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Usage and unscheduled events per thousand hours by aircraft and month, with all totals."""
     unscheduled = events.unscheduled_events(Lake(spark, folder).events())

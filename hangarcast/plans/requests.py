@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.jobs.scoring import answer_requests
 from hangarcast.models.saved import load_models
-from hangarcast.operators import requests
-from hangarcast.plans.models import VISITS_SQL
+from hangarcast.operators import evaluation, requests
+from hangarcast.plans.labels import LABEL_NEXT7_SQL
+from hangarcast.plans.models import CONFUSION_COUNTS_SQL, VISITS_SQL
 from hangarcast.plans.sensors import FLIGHT_MEANS_SQL
 from hangarcast.plans.usage import REGISTRATION_SQL, USAGE_DAILY_SQL
 from hangarcast.sources.lake import Lake
@@ -91,11 +92,14 @@ FROM checked LEFT JOIN leaves USING (request_id, model_name)
 """
 
 
+def _answers(lake: Lake) -> DataFrame:
+    models = load_models(lake.model_nodes())
+    return requests.answer_from_raw(lake.requests(), lake.usage(), lake.readings(), models)
+
+
 def request_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected requests counted by reason and aircraft, to show which gap to close first."""
-    lake = Lake(spark, folder)
-    models = load_models(lake.model_nodes())
-    return requests.reject_counts(lake.requests(), lake.usage(), lake.readings(), models)
+    return requests.reject_counts(_answers(Lake(spark, folder)))
 
 
 REQUEST_REJECTS_SQL = f"""
@@ -103,3 +107,18 @@ SELECT status, aircraftid, count(*) AS n_requests, count(DISTINCT timeid) AS n_d
        min(timeid) AS first_day, max(timeid) AS last_day
 FROM ({CHECKED_REQUESTS_SQL}) WHERE status <> 'ok' GROUP BY ALL
 """
+
+
+def served_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's hits and misses on the aircraft-days that it was actually asked about."""
+    lake = Lake(spark, folder)
+    return evaluation.served_accuracy(_answers(lake), lake.events())
+
+
+SERVED_ACCURACY_SQL = f"""
+SELECT model_name, {CONFUSION_COUNTS_SQL}
+FROM (SELECT DISTINCT model_name, aircraftid, timeid, prediction, sign(n_events) AS label_index
+      FROM ({SCORE_REQUESTS_SQL}) JOIN ({QUESTIONS_SQL}) USING (request_id, model_name)
+      JOIN ({LABEL_NEXT7_SQL}) USING (aircraftid, timeid) WHERE status = 'ok')
+GROUP BY model_name
+"""

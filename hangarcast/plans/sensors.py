@@ -143,6 +143,24 @@ GROUP BY 1
 """
 
 
+def recorder_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches in which an aircraft kept flying without sensor data, and so went unwatched."""
+    return audits.recorder_outages(usage_daily(spark, folder), sensor_daily(spark, folder))
+
+
+RECORDER_OUTAGES_SQL = f"""
+WITH flown AS (
+    SELECT u.aircraftid, u.timeid, fh, min(s.timeid) AS next_heard
+    FROM ({USAGE_DAILY_SQL}) u LEFT JOIN ({SENSOR_DAILY_SQL}) s
+      ON u.aircraftid = s.aircraftid AND s.timeid >= u.timeid
+    WHERE fc > 0 GROUP BY ALL)
+SELECT aircraftid, min(timeid) AS first_day, max(timeid) AS last_day, count(*) AS n_days,
+       sum(fh) AS fh_unwatched, next_heard IS NULL AS ongoing
+FROM flown WHERE next_heard IS DISTINCT FROM timeid
+GROUP BY aircraftid, next_heard HAVING n_days >= 2
+"""
+
+
 def source_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How many days late each source delivers, which says how far back refreshes must reach."""
     return audits.source_lateness(Lake(spark, folder).feeds())

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.jobs import training
 from hangarcast.jobs.chain import run_chain
+from hangarcast.jobs.model_exchange import export_pipeline, import_pipeline
+from hangarcast.models.saved import load_models
 from hangarcast.models.store import ModelStore
 from hangarcast.operators import experiments
-from hangarcast.plans.matrix import current_matrix
+from hangarcast.plans.matrix import current_matrix, usage_sensor_join
 from hangarcast.sources.lake import Lake
 from hangarcast.sources.workspace import work_folder
 
@@ -41,6 +43,16 @@ def model_publish(spark: SparkSession, folder: str) -> DataFrame:
     return training.publish_model(lake.text_matrix(), model_folder).rows
 
 
+def model_reload_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Save a tree of the stored matrix as an MLlib pipeline, import it, and score the fleet."""
+    model_folder = work_folder(spark, "model")
+    pipeline_folder = export_pipeline(Lake(spark, folder).text_matrix(), model_folder)
+    if pipeline_folder:
+        import_pipeline(spark, pipeline_folder, model_folder)
+    imported = load_models(ModelStore(spark, model_folder).nodes())
+    return imported.predict_with(usage_sensor_join(spark, folder))
+
+
 def train_report(spark: SparkSession, folder: str) -> DataFrame:
     """The validation figures and shape of a tree trained on the current fleet's matrix."""
     return training.training_report(current_matrix(spark, folder))

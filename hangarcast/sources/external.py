@@ -6,7 +6,7 @@ table, so it is checked before use: a Parquet file would otherwise give nulls fo
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +75,14 @@ class JdbcSource:
         return spark.read.format("jdbc").options(**self.reader_options()).load()
 
 
+def source_from(settings: Mapping[str, Any]) -> Source:
+    """A source from configuration: the fields of ``JdbcSource``, or those of ``FileSource``."""
+    if "url" not in settings:
+        return FileSource(**settings)
+    slices = Slices(**settings["slices"]) if "slices" in settings else None
+    return JdbcSource(**{**settings, "slices": slices})
+
+
 def read_source(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """The columns of ``schema``, matched in any letter case; values that don't fit become null."""
     table = source.load(spark)

@@ -31,8 +31,10 @@ def watch_sensor_folder(spark: SparkSession, folder: str, files_per_batch: int)
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
     since_epoch = F.make_dt_interval(secs=F.unix_millis("modificationTime") / 1000)
+    # Taken from the metadata, so that a filter on the name decides which files are opened at all.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        name.alias("file_name"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("landed_at"),
         F.col("content").cast("string").alias("csv_text"),
     )

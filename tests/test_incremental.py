@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from hangarcast.jobs.backfill import backfill_matrix
+from hangarcast.jobs.history import FeedHistory
 from hangarcast.jobs.refresh import refresh_matrix
-from hangarcast.plans.matrix import FEATURE_MATRIX_SQL
+from hangarcast.plans.matrix import DEFAULT_MOMENT, FEATURE_MATRIX_SQL, MATRIX_AS_OF_SQL
 from hangarcast.sources.partitioned import KeyedTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.lakes import AIRCRAFT, DAY, file_name, line, usage_row
@@ -60,3 +61,8 @@ def test_backfill_keeps_finished_months_and_replaces_a_half_written_one(small_la
     assert second.report == {"written_months": ["2024-02", "2024-03"], "pending_months": []}
     assert set(finished) < set(files_in(output, "matrix"))
     assert_matches_sql(second.rows, small_lake.folder, FEATURE_MATRIX_SQL)
+
+
+def test_history_gives_the_matrix_that_was_known_on_a_day(awkward_lake, output):
+    known = FeedHistory.store(awkward_lake.feeds(), output).matrix_as_of(DEFAULT_MOMENT.date())
+    assert_matches_sql(known, awkward_lake.folder, MATRIX_AS_OF_SQL)

@@ -12,6 +12,7 @@ from hangarcast.jobs.sensor_files import (
     ingest_folder,
     merge_into_archive,
 )
+from hangarcast.operators.deliveries import data_lines, latest_deliveries
 from hangarcast.plans.sensor_files import SENSOR_ARCHIVE_MERGE_SQL
 from hangarcast.sources.sensor_folder import read_sensor_folder, watch_sensor_folder
 from hangarcast.streaming.landing import flights_table, start_file_ingest
@@ -46,6 +47,13 @@ def test_folder_gives_one_delivery_per_file(spark, configure, landing):
     assert_rows(read_sensor_folder(spark, str(landing)), expected)
 
 
+def test_filter_on_the_name_leaves_other_files_unopened(spark, landing):
+    wanted = file_name(flight=2)
+    lines = data_lines(latest_deliveries(read_sensor_folder(spark, str(landing))))
+    (landing / file_name(flight=1)).unlink()
+    assert_rows(lines.where(lines.file_name.startswith(wanted)).select("value_text"), [("10",)])
+
+
 def test_ingest_finds_columns_by_each_header(spark, landing, output):
     result = ingest_folder(spark, str(landing), output)
     moment = datetime.fromisoformat(TIME)

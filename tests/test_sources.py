@@ -1,5 +1,6 @@
 """External sources, updatable tables and the shared work folder."""
 
+from dataclasses import asdict
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 
 from hangarcast.domain import Target
 from hangarcast.jobs.extracts import extract_events, extract_usage
-from hangarcast.sources.external import FileSource, JdbcSource, MissingColumnsError, Slices
+from hangarcast.sources.external import (
+    FileSource,
+    JdbcSource,
+    MissingColumnsError,
+    Slices,
+    source_from,
+)
 from hangarcast.sources.partitioned import BatchLog, KeyedTable
 from hangarcast.sources.storage import small_table
 from hangarcast.sources.workspace import Scratch, shared_folder, work_folder
@@ -53,6 +60,7 @@ def test_database_source_is_sliced_and_keeps_its_secrets():
     assert (options["partitionColumn"], options["numPartitions"]) == ("timeid", "12")
     assert (options["dbtable"], options["password"]) == ("usage", "made-up-password")
     assert "made-up" not in repr(source)
+    assert source_from(asdict(source)) == source
 
 
 @pytest.fixture

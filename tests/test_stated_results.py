@@ -34,6 +34,7 @@ STATED = {
     requests.requested_flights: requests.REQUESTED_FLIGHTS_SQL,
     requests.score_requests: requests.SCORE_REQUESTS_SQL,
     requests.request_rejects: requests.REQUEST_REJECTS_SQL,
+    requests.served_accuracy: requests.SERVED_ACCURACY_SQL,
     models.saved_model_predictions: models.SAVED_MODEL_PREDICTIONS_SQL,
     models.eval_metrics: models.EVAL_METRICS_SQL,
     models.risk_threshold_curve: models.RISK_THRESHOLD_CURVE_SQL,
@@ -42,6 +43,7 @@ STATED = {
     models.model_summary: models.MODEL_SUMMARY_SQL,
     alerts.fleet_scores: alerts.FLEET_SCORES_SQL,
     alerts.riskiest_aircraft_daily: alerts.RISKIEST_AIRCRAFT_DAILY_SQL,
+    alerts.inspection_yield: alerts.INSPECTION_YIELD_SQL,
     alerts.alert_cooldown: alerts.ALERT_COOLDOWN_SQL,
     alerts.alert_explanations: alerts.ALERT_EXPLANATIONS_SQL,
     alerts.event_warning_lead: alerts.EVENT_WARNING_LEAD_SQL,
@@ -51,6 +53,7 @@ STATED = {
     usage.usage_quality: usage.USAGE_QUALITY_SQL,
     events.unscheduled_events: events.UNSCHEDULED_EVENTS_SQL,
     events.repeat_fault_episodes: events.REPEAT_FAULT_EPISODES_SQL,
+    events.repair_survival: events.REPAIR_SURVIVAL_SQL,
     events.fleet_kpi_rollup: events.FLEET_KPI_ROLLUP_SQL,
     labels.label_next7: labels.LABEL_NEXT7_SQL,
     labels.late_label_flips: labels.LATE_LABEL_FLIPS_SQL,
@@ -62,6 +65,7 @@ STATED = {
     sensors.train_score_skew: sensors.TRAIN_SCORE_SKEW_SQL,
     sensors.flight_signal_faults: sensors.FLIGHT_SIGNAL_FAULTS_SQL,
     sensors.source_coverage: sensors.SOURCE_COVERAGE_SQL,
+    sensors.recorder_outages: sensors.RECORDER_OUTAGES_SQL,
     sensors.source_lateness: sensors.SOURCE_LATENESS_SQL,
     sensor_files.sensor_folder_ingest: sensor_files.SENSOR_FOLDER_INGEST_SQL,
     sensor_files.sensor_file_quality: sensor_files.SENSOR_FILE_QUALITY_SQL,
