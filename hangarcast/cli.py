@@ -17,9 +17,11 @@ from hangarcast.jobs.matrix import build_matrix, build_matrix_from_folder
 from hangarcast.jobs.model_exchange import import_pipeline
 from hangarcast.jobs.refresh import refresh_matrix
 from hangarcast.jobs.scoring import RequestRejectedError, answer_requests, classify, score_fleet
+from hangarcast.jobs.sensor_files import check_deliveries, ingest_deliveries, merge_into_archive
 from hangarcast.jobs.training import train_tree
 from hangarcast.models.fitting import DEFAULT_SETTINGS, TreeSettings
 from hangarcast.models.pipelines import UnsupportedPipelineError
+from hangarcast.models.saved import load_models
 from hangarcast.models.store import ModelNotFoundError, ModelStore
 from hangarcast.operators.deliveries import data_lines, latest_deliveries
 from hangarcast.session import local_session
@@ -42,6 +44,19 @@ class _Run:
     def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
         self.spark, self.args = spark, arguments
 
+    def ingest(self) -> Report:
+        """Turn landed sensor files into a table of typed readings."""
+        return ingest_deliveries(self._deliveries(), self.args.output).report
+
+    def check_files(self) -> Report:
+        """Say of every landed sensor file whether it gives a flight, and quarantine the others."""
+        return check_deliveries(self._deliveries(), self.args.output).report
+
+    def archive(self) -> Report:
+        """Merge landed sensor files into an archive, which at first is a copy of the lake's."""
+        start_from = self._lake().readings() if self.args.lake else None
+        return merge_into_archive(self._deliveries(), self.args.output, start_from).report
+
     def matrix(self) -> Report:
         """Build the labelled matrix and store it as Parquet and CSV."""
         folder, output, target = self.args.sensor_folder, self.args.output, self._target()
@@ -87,7 +102,10 @@ class _Run:
 
     def score_fleet(self) -> Report:
         """Score every aircraft-day, and upsert the scores into a table."""
-        scores = score_fleet(*self._scoring_inputs(), self.args.output, self.args.model)
+        usage, readings, nodes = self._scoring_inputs()
+        if not load_models(nodes, only=self.args.model).names:
+            raise ModelNotFoundError(f"No model named {self.args.model!r} is saved")
+        scores = score_fleet(usage, readings, nodes, self.args.output, self.args.model)
         return {"stored_scores": scores.count()}
 
     def run_all(self) -> Report:
@@ -112,10 +130,13 @@ class _Run:
     def _events(self) -> DataFrame:
         return self._table("maintenance_events", EVENT_FACTS)
 
-    def _readings(self) -> DataFrame:
+    def _deliveries(self) -> DataFrame:
         folder = self.args.sensor_folder
-        if folder:
-            return data_lines(latest_deliveries(read_sensor_folder(self.spark, folder)))
+        return read_sensor_folder(self.spark, folder) if folder else self._lake().deliveries()
+
+    def _readings(self) -> DataFrame:
+        if self.args.sensor_folder:
+            return data_lines(latest_deliveries(self._deliveries()))
         return self._lake().readings()
 
     def _feeds(self) -> Feeds:
@@ -153,6 +174,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 _RAW_DATA = ("lake", "sources", "sensor-folder")
 _TARGET = ("subsystem", "kinds", "horizon-days")
 _COMMANDS = {
+    _Run.ingest: ("lake", "sensor-folder", "output"),
+    _Run.check_files: ("lake", "sensor-folder", "output"),
+    _Run.archive: ("lake", "sensor-folder", "output"),
     _Run.matrix: (*_RAW_DATA, "output", *_TARGET),
     _Run.refresh: ("lake", "output", *_TARGET),
     _Run.backfill: (*_RAW_DATA, "output", *_TARGET),

@@ -1,6 +1,7 @@
 """Small general-purpose column helpers."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def number_array(values: Sequence[float], element_type: str) -> Column:
     return F.split(F.lit(",".join(map(repr, values))), ",").try_cast(f"array<{element_type}>")
 
 
+def local_time(moment: datetime | str | None) -> Column:
+    """A constant time without a zone. ``lit`` would read it in the zone of this machine."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
+
+
 def month_of(day: Column | str) -> Column:
     """The month of a date as ``yyyy-MM``."""
     return F.substring(F.to_date(day).cast("string"), 1, len("yyyy-MM"))

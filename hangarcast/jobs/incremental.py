@@ -33,12 +33,14 @@ class FlightLog:
         self._log = BatchLog(spark, f"{output}/flight_log", schema, month_of("timeid"))
 
     def months(self) -> list[str]:
+        """The months in which any flight has been filed."""
         return self._log.partitions()
 
     def record(self, flights: DataFrame, batch: int) -> Appended:
-        """Log the changed flights, each described by all its lines so far, with its ``day_span``."""
+        """Log the changed flights, each described by all its lines so far, with ``day_span``."""
         complete = flights.dropna(subset=["flight_day", "flight_mean"])
-        versions = complete.selectExpr("aircraftid", "flight_day AS timeid", "file_name", "flight_mean")
+        dated = complete.withColumnRenamed("flight_day", "timeid")
+        versions = dated.select(*DAY_KEY, "file_name", "flight_mean")
         if self.months():
             withdrawals = self._withdrawals(complete, batch)
             versions = versions.unionByName(withdrawals, allowMissingColumns=True)
@@ -63,8 +65,7 @@ class FlightLog:
         spanned = F.expr("sequence(trunc(earliest_day, 'month'), latest_day, INTERVAL 1 MONTH)")
         months = self._log.partitions_of(movable.select(F.explode(spanned).alias("timeid")))
         return (
-            self._log.read(months)
-            .where(F.col("batch") < batch)
+            self._log.earlier(batch, months)
             .join(movable.select("file_name", "flight_day"), "file_name")
             .where("timeid != flight_day")
             .select(*DAY_KEY, "file_name")
@@ -86,7 +87,8 @@ class LiveMatrix:
         """Insert, update or delete the aircraft-days that new usage, flights and events affect."""
         labels = days_before_events(events, self._target)
         facts = usage_daily(usage).drop("n_rows").unionByName(labels, allowMissingColumns=True)
-        new_days, new_flights = self._days.append(facts, batch), self._flights.record(flights, batch)
+        new_days = self._days.append(facts, batch)
+        new_flights = self._flights.record(flights, batch)
         months = {*new_days.partitions, *new_flights.partitions}
         affected = new_days.rows.select(DAY_KEY).union(new_flights.rows.select(DAY_KEY)).distinct()
 

@@ -8,10 +8,11 @@ same rows, and a run with nothing new does nothing.
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DAY_KEY, DEFAULT_TARGET, Target
+from hangarcast.functions.columns import local_time
 from hangarcast.functions.file_names import name_month
 from hangarcast.jobs.incremental import LiveMatrix
 from hangarcast.jobs.result import JobResult, finish
@@ -90,12 +91,10 @@ def _newest_arrivals(feeds: Feeds) -> Bounds:
 
 
 def _after(feeds: Feeds, bounds: Bounds) -> Feeds:
-    return feeds.where_arrival(lambda at: F.lit(at not in bounds) | (F.col(at) > _bound(bounds, at)))
+    return feeds.where_arrival(
+        lambda at: F.col(at) > local_time(bounds[at]) if at in bounds else F.lit(True)
+    )
 
 
 def _through(feeds: Feeds, bounds: Bounds) -> Feeds:
-    return feeds.where_arrival(lambda at: F.col(at) <= _bound(bounds, at))
-
-
-def _bound(bounds: Bounds, arrival: str) -> Column:
-    return F.lit(bounds.get(arrival)).cast("timestamp_ntz")
+    return feeds.where_arrival(lambda at: F.col(at) <= local_time(bounds.get(at)))

@@ -70,7 +70,7 @@ def merge_into_archive(
     archive = archive_table(deliveries.sparkSession, output)
     archive.recover()
     is_new = start_from is not None and not archive.is_written()
-    archived = start_from if is_new else archive.read()
+    archived = start_from if is_new else archive.read(archive.partitions_of(deliveries))
 
     broken, quarantined = _quarantine(deliveries, WITHOUT_LINES, output)
     accepted, counts = write_counted(
@@ -79,13 +79,13 @@ def merge_into_archive(
         count_each("merge_action", ("inserted", "replaced")),
     )
     new_lines = data_lines(latest_deliveries(deliveries).join(accepted, "file_name", "left_semi"))
-    # The archive is far too large to shuffle only to even out the sizes of its files.
     if is_new:
         replaced = accepted.where(F.col("merge_action") == "replaced")
         kept = archived.join(replaced, "file_name", "left_anti")
+        # The archive is far too large to shuffle only to even out the sizes of its files.
         archive.write(kept.unionByName(new_lines), rebalance=False)
     else:
-        archive.merge(new_lines, ["file_name"], outdated=accepted, rebalance=False)
+        archive.merge(new_lines, ["file_name"], outdated=accepted)
 
     files = flight_means(archive.read(), F.max("landed_at").alias("landed_at"))
     action = F.coalesce("merge_action", F.lit("kept")).alias("merge_action")

@@ -62,6 +62,7 @@ class Tree:
     ) -> "Tree":
         """Read out a tree of MLlib, given the names of its classes and features in index order."""
         nodes = {}
+        # PySpark shows a tree's nodes only as debug text, which lacks their counts.
         queue = [(ROOT, model._call_java("rootNode"))]
         for number, fitted in queue:
             counts = dict(zip(classes, map(_whole_rows, fitted.impurityStats().stats())))

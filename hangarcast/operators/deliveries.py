@@ -24,9 +24,8 @@ WITHOUT_HEADER = ("empty", "bad_header")
 WITHOUT_LINES = (*WITHOUT_HEADER, "header_only")
 WITHOUT_FLIGHT = (*WITHOUT_LINES, "no_time", "no_value")
 
-# The lines of a file with more bytes than this are dealt out to many tasks, in blocks.
+# The lines of a file with more bytes than this are dealt out to many tasks.
 LONG_FILE_BYTES = 1 << 20
-_BLOCK_LINES = 4096
 
 _SEPARATOR = ";"
 
@@ -151,7 +150,7 @@ def _each_line(deliveries: DataFrame) -> DataFrame:
     short, long = (
         _opened(deliveries.where(chosen)).select("*", numbered) for chosen in (~is_long, is_long)
     )
-    lines = short.union(long.repartition("file_name", F.floor(F.col("position") / _BLOCK_LINES)))
+    lines = short.union(long.repartition("file_name", "position"))
     line = F.when(F.col("has_columns"), F.col("line"))
     return lines.select(
         *DELIVERY_KEY,

@@ -128,19 +128,17 @@ def feature_drift(stored: DataFrame, live: DataFrame, n_bins: int = DRIFT_BINS)
         .agg(F.count_if(is_stored).alias("n_stored"), F.count_if(~is_stored).alias("n_live"))
     )
     feature = Window.partitionBy("feature")
-    shares = bins.withColumns(
-        {
-            "stored_share": F.try_divide("n_stored", F.sum("n_stored").over(feature)),
-            "live_share": F.try_divide("n_live", F.sum("n_live").over(feature)),
-        }
-    ).dropna()
-    then, now = (F.greatest(name, F.lit(_SMALLEST_SHARE)) for name in shares.columns[-2:])
+    shares = {
+        "stored_share": F.try_divide("n_stored", F.sum("n_stored").over(feature)),
+        "live_share": F.try_divide("n_live", F.sum("n_live").over(feature)),
+    }
+    then, now = (F.greatest(name, F.lit(_SMALLEST_SHARE)) for name in shares)
     psi = F.sum((now - then) * F.log(now / then)).over(feature)
-    return shares.select(*bins.columns, psi.alias("psi"))
+    return bins.withColumns(shares).dropna().select(*bins.columns, psi.alias("psi"))
 
 
 def quantile_edges(rows: DataFrame, n_bins: int) -> dict[str, list[float]]:
-    """Per feature, the distinct values at the ranks ``ceil(k * n / n_bins)``, for 0 < k < n_bins."""
+    """Per feature, the distinct values at ranks ``ceil(k * n / n_bins)``, for 0 < k < n_bins."""
     counts = feature_values(rows).groupBy("feature", "value").agg(F.count("*").alias("n"))
     # A value holds such a rank if more of them are reached with it than without it.
     reached = F.least(F.expr(f"n_so_far * {n_bins} div n_total"), F.lit(n_bins - 1))

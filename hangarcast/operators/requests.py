@@ -94,7 +94,8 @@ class RequestScope:
         """Narrow anything with a ``file_name``. For few days, whole row groups are skipped."""
         name_starts = [f"{day:%d%m%y}" for day in self._days]
         if len(name_starts) <= FEW_REQUESTS:
-            on_asked_day = reduce(or_, map(F.col("file_name").startswith, name_starts), F.lit(False))
+            tests = (F.col("file_name").startswith(start) for start in name_starts)
+            on_asked_day = reduce(or_, tests, F.lit(False))
         else:
             on_asked_day = F.substring("file_name", 1, len("ddMMyy")).isin(name_starts)
         return files.where(on_asked_day & self._covers(name_aircraft()))

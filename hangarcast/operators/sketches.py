@@ -8,8 +8,10 @@ from hangarcast.functions.columns import computed_once, number_array
 from hangarcast.functions.file_names import name_aircraft
 from hangarcast.functions.parsing import readable_day, readable_number
 
-# A quantile's rank is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 1_000
+# A quantile's rank is off by at most the row count divided by the accuracy. Bands need a sketch for
+# every aircraft in every task, so theirs are smaller.
+BIN_ACCURACY = 1_000
+BAND_ACCURACY = 250
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
@@ -18,7 +20,7 @@ def feature_bins(examples: DataFrame, n_bins: int = 32) -> DataFrame:
     """Per feature, values that cut its rows into ``n_bins`` about equally filled bins."""
     quantiles = number_array([k / n_bins for k in range(1, n_bins)], "double")
     cuts = (
-        F.percentile_approx(F.col(name).cast("double"), quantiles, QUANTILE_ACCURACY).alias(name)
+        F.percentile_approx(F.col(name).cast("double"), quantiles, BIN_ACCURACY).alias(name)
         for name in FEATURES
     )
     return (
@@ -32,7 +34,7 @@ def feature_bins(examples: DataFrame, n_bins: int = 32) -> DataFrame:
 def sensor_bands(readings: DataFrame) -> DataFrame:
     """Per aircraft, about the 5th, 50th and 95th percentile of all its readable values."""
     reading = computed_once(reading=readable_number(F.col("value_text")))
-    band = F.percentile_approx("reading", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
+    band = F.percentile_approx("reading", [0.05, 0.5, 0.95], BAND_ACCURACY)
     return (
         readings.select(name_aircraft().alias("aircraftid"), reading)
         .where("reading IS NOT NULL")

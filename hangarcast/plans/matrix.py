@@ -111,7 +111,7 @@ MATRIX_AS_OF_SQL = f"SELECT * FROM ({KNOWN_MATRIX_SQL}) WHERE timeid <= DATE '20
 def matrix_incremental_refresh(
     spark: SparkSession, folder: str, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Store the matrix as of a moment, merge all that arrived since, and show the old labels too."""
+    """Store the matrix as of a moment, merge all that arrived since, and show both labels."""
     feeds, output = Lake(spark, folder).feeds(), work_folder(spark, "refresh")
     first_build = refresh_matrix(feeds, output, until=moment).rows
     first_labels = pinned(first_build.select(*DAY_KEY, "label"))

@@ -86,7 +86,8 @@ SCORE_REQUESTS_SQL = f"""
 WITH checked AS MATERIALIZED ({CHECKED_REQUESTS_SQL}),
 answerable AS (SELECT request_id, fh, fc, dm, sensoravg FROM checked WHERE status = 'ok'),
 leaves AS (FROM ({VISITS_SQL.format("FROM answerable")}) WHERE NOT is_split)
-SELECT request_id, model_name, status, leaves.fh, leaves.fc, leaves.dm, leaves.sensoravg, prediction,
+SELECT request_id, model_name, status, leaves.fh, leaves.fc, leaves.dm, leaves.sensoravg,
+       prediction,
        CASE prediction WHEN 1 THEN 'Maintenance' WHEN 0 THEN 'NonMaintenance' END AS verdict
 FROM checked LEFT JOIN leaves USING (request_id, model_name)
 """

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarcast.functions.columns import local_time
 from hangarcast.sources.schemas import LAKE_TABLES
 
 # The column that says when a row arrived, for each of the feeds in turn.
@@ -27,8 +28,7 @@ class Feeds(NamedTuple):
 
     def arrived_before(self, moment: datetime) -> "Feeds":
         """The rows that were known strictly before the moment, which has no time zone."""
-        limit = F.lit(moment.isoformat()).cast("timestamp_ntz")
-        return self.where_arrival(lambda at: F.col(at) < limit)
+        return self.where_arrival(lambda at: F.col(at) < local_time(moment))
 
 
 @dataclass(frozen=True)

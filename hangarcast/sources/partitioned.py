@@ -81,12 +81,9 @@ class BatchLog(_Partitioned):
             return Appended(small_table(self.spark, [], self.schema), [])
         return Appended(self.spark.read.schema(self.schema).parquet(*written.values()), [*written])
 
-    def unseen(
-        self, rows: DataFrame, key: Sequence[str], batch: int, partitions: Collection[str]
-    ) -> DataFrame:
-        """The rows whose key no earlier batch has written to the partitions that they belong in."""
-        earlier = self.read(partitions).where(F.col("batch") < batch)
-        return rows.join(earlier, list(key), "left_anti")
+    def earlier(self, batch: int, partitions: Collection[str]) -> DataFrame:
+        """What the batches before this one wrote, and so not what a stopped try of it has left."""
+        return self.read(partitions).where(F.col("batch") < batch)
 
 
 class KeyedTable(_Partitioned):
@@ -125,7 +122,6 @@ class KeyedTable(_Partitioned):
         key: Sequence[str],
         outdated: DataFrame,
         partitions: Collection[str] | None = None,
-        rebalance: bool = True,
     ) -> None:
         """Drop the stored rows whose key is in ``outdated``, and add ``rows``.
 
@@ -141,11 +137,12 @@ class KeyedTable(_Partitioned):
             partitions = self.partitions_of(outdated)
         touched = [each for each in stored if each in partitions]
         if not touched:
-            self.write(rows, rebalance)
+            self.write(rows)
             return
         kept = self.read(touched).join(outdated.select(*key), list(key), "left_anti")
         with Scratch(self.spark, self._merge_folder) as staged:
-            merged = self._placed(rows.unionByName(kept), rebalance)
+            # The kept rows are the bulk. They go from file to file without being rebalanced.
+            merged = self._placed(rows).unionByName(self._placed(kept, rebalance=False))
             merged.write.parquet(staged.folder, partitionBy=self.partition_name)
             write_json(self.spark, self._pending, {"staged": staged.name, "touched": touched})
             self._publish(staged.folder, touched)

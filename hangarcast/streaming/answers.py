@@ -1,7 +1,8 @@
 """Answer requests as they arrive, each exactly once.
 
 Retries are recognised in the table of answers, not in query state, so a copy may come any time
-later. Copies share their ``requested_at``, so only that month of answers has to be searched.
+later. Copies share their ``requested_at``, so only the answers from a batch's own span of
+time have to be searched.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hangarcast.functions.columns import month_of
+from hangarcast.functions.columns import local_time, month_of
 from hangarcast.models.saved import SavedModels, load_models
 from hangarcast.operators.requests import answer, questions
 from hangarcast.sources.partitioned import BatchLog, KeyedTable
@@ -55,9 +56,15 @@ def start_answering(
 
     def apply(arrived: DataFrame, batch: int, scratch: Scratch) -> None:
         asked = scratch.keep(questions(arrived))
-        months = asked.agg(F.collect_set(log.partition), F.collect_set(features.partition))
-        asked_in, asked_about = months.first()
-        new, models = choose_models(log.unseen(asked, ["request_id"], batch, asked_in), asked_in)
-        log.append(answer(new, features.read(asked_about), models), batch)
+        span = asked.agg(
+            F.collect_set(log.partition).alias("asked_in"),
+            F.collect_set(features.partition).alias("asked_about"),
+            F.min("requested_at").alias("first"),
+            F.max("requested_at").alias("last"),
+        ).first()
+        in_span = F.col("requested_at").between(local_time(span.first), local_time(span.last))
+        answered = log.earlier(batch, span.asked_in).where(in_span)
+        new, models = choose_models(asked.join(answered, "request_id", "left_anti"), span.asked_in)
+        log.append(answer(new, features.read(span.asked_about), models), batch)
 
     return start_batches(requests, output, apply, interval)

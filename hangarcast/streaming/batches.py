@@ -56,7 +56,7 @@ def strand(interleaved: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the caller has not chosen, just long enough for a query to copy them."""
+    """Fill in settings that the caller has not chosen, until a starting query has copied them."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -27,7 +27,7 @@ def board_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def latest_status(scores: DataFrame) -> DataFrame:
-    """Each aircraft's latest scored day, with the number of warnings in the week that ends on it."""
+    """Each aircraft's latest scored day, with the warnings in the week that ends on it."""
     history = aircraft_history()
     warnings = F.count_if(F.col("prediction") == 1).over(history.rangeBetween(-TRAILING_DAYS, 0))
     return (
@@ -63,7 +63,8 @@ def start_fleet_status(
         months = [month for month in log.months() if month >= first_month]
         in_scope = F.expr("aircraftid = affected AND timeid >= since")
         sensor_days = log.sensor_days(months).join(scope, in_scope, "left_semi")
-        scores = models.predict_with(daily_features(usage_days.read(months), sensor_days), model_name)
+        features = daily_features(usage_days.read(months), sensor_days)
+        scores = models.predict_with(features, model_name)
         affected = changes.select("aircraftid").distinct()
         board.merge(latest_status(scores), ["aircraftid"], affected, board.partitions())
 

@@ -46,8 +46,8 @@ def start_file_ingest(
     def apply(landed: DataFrame, batch: int, scratch: Scratch) -> None:
         arrived = scratch.keep(delivery_summaries(landed))
         months = flights.partitions_of(arrived)
-        broken = broken_deliveries(landed, WITHOUT_LINES)
-        quarantine.append(quarantine.unseen(broken, DELIVERY_KEY, batch, months), batch)
+        broken, known = broken_deliveries(landed, WITHOUT_LINES), quarantine.earlier(batch, months)
+        quarantine.append(broken.join(known, DELIVERY_KEY, "left_anti"), batch)
 
         rivals = flights.read(months).join(arrived, "file_name", "left_semi")
         winners = latest_deliveries(rivals.union(arrived.select(rivals.columns)))

@@ -6,12 +6,12 @@ import pytest
 
 from hangarcast.session import local_session
 from hangarcast.sources.lake import Lake
-from tests.lakes import awkward_tables, write_lake
+from tests.lakes import awkward_tables, wearing_fleet_tables, write_lake
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, settings={"spark.driver.memory": "4g"})
+    session = local_session(cores=4, settings={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -37,6 +37,11 @@ def awkward_lake(make_lake):
     return make_lake(**awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def wearing_lake(make_lake):
+    return make_lake(**wearing_fleet_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_lake(make_lake):
     return make_lake()

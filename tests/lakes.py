@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hangarcast.domain import FEATURES
+from hangarcast.domain import CLASSES, FEATURES
 from hangarcast.sources.schemas import LAKE_TABLES
 
 AIRCRAFT = "XY-ABC"
@@ -115,6 +115,37 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     return tables
 
 
+def wearing_fleet_tables(seed: int = 2) -> dict[str, list[tuple]]:
+    """A fleet with a pattern to learn, among odd rows: the sensor rises until the part fails."""
+    draw = _Draw(seed)
+    usage, readings, events, requests, text_matrix = [], [], [], [], []
+    for aircraft in (f"WE-AR{letter}" for letter in "ABCDEFGHIJKLMNOPQRSTUVWX"):
+        days_left = draw.randrange(40)
+        for day in (_FIRST_DAY + timedelta(days=offset) for offset in range(-45, 60)):
+            number = len(usage)
+            hours = draw.mostly(draw.randrange(1, 40) / 4, [None, math.nan], 0.03)
+            level = round(60 + max(0, 12 - days_left) + draw.gauss(0, 2), 2)
+            values = [draw.mostly(str(level), _ODD_NUMBERS, 0.03) for _ in range(2)]
+            label = draw.mostly(CLASSES[days_left <= 7], [None, "maintenance"], 0.02)
+            usage.append(usage_row(day, aircraft, hours, delay=draw.choice(["0", "2.9", "15"])))
+            readings += flight(values, day, aircraft)
+            day_text = draw.mostly(f"{day:%d-%m-%y}", _ODD_REQUEST_DATES)
+            requests.append(request(number, day_text, aircraft))
+            text_matrix.append((number, str(hours), "1", "0", values[0], label))
+            if days_left == 0:
+                events.append(event(number, datetime.combine(day, time.max), aircraft))
+                days_left = draw.randrange(15, 45)
+            days_left -= 1
+    return {
+        "aircraft_utilization": draw.with_copies(usage),
+        "sensor_readings": readings,
+        "maintenance_events": draw.with_copies(events),
+        "prediction_requests": draw.with_copies(requests),
+        "training_matrix": text_matrix,
+        "model_nodes": stump(),
+    }
+
+
 class _Draw(random.Random):
     def mostly(self, usual, oddities, odd_share=0.15):
         return self.choice(oddities) if self.random() < odd_share else usual

@@ -74,11 +74,19 @@ def test_scoring_commands_cover_the_lake(run, small_lake, output):
     assert scored == {"stored_scores": len(sql_rows(small_lake.folder, FEATURE_MATRIX_SQL))}
 
 
+def test_landing_folder_is_checked_ingested_and_archived(run, raw_data, output):
+    folders = {"sensor_folder": raw_data["sensor_folder"], "output": output}
+    assert run("check-files", **folders)["files_per_status"]["ok"] == 40
+    assert run("ingest", **folders)["lines"] == 40
+    assert [run("archive", **folders)["inserted"] for _ in range(2)] == [40, 0]
+
+
 def test_unusable_input_is_explained(spark, small_lake, output, capsys):
     question = ["classify", "--aircraft", AIRCRAFT, "--date", "31-02-24"]
     for arguments, message in (
         (question, "add --lake"),
         ([*question, "--lake", small_lake.folder], "not a real date"),
+        (["score-fleet", "--lake", small_lake.folder, "--output", output, "--model", "x"], "'x'"),
         (["import-model", "--pipeline", output, "--output", output], "No MLlib pipeline"),
     ):
         assert main(arguments) == 1

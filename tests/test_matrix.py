@@ -104,8 +104,9 @@ def test_as_of_needs_a_closed_horizon_and_a_recorded_event(make_lake):
     assert labels(start(9, time(0, 0, 1))) == ["Maintenance"]
 
 
-def test_split_is_70_30_and_depends_only_on_the_key(medium_lake):
-    feeds = medium_lake.feeds()
+@pytest.mark.parametrize("lake_name", ["medium_lake", "wearing_lake"])
+def test_split_is_70_30_and_depends_only_on_the_key(request, lake_name):
+    feeds = request.getfixturevalue(lake_name).feeds()
     rows = as_examples(feature_matrix(feeds)).collect()
     for label in ("Maintenance", "NonMaintenance"):
         subsets = [row.subset for row in rows if row.label == label]

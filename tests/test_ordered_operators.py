@@ -55,6 +55,7 @@ def test_health_index_follows_its_recurrence_over_very_long_runs(spark, smoothin
         sensor_days.append((AIRCRAFT, day, 1, value))
         expected.append((AIRCRAFT, day, position, index))
 
-    events = small_table(spark, [(AIRCRAFT, d) for d in repairs], "aircraftid string, event_day date")
+    event_days = [(AIRCRAFT, day) for day in repairs]
+    events = small_table(spark, event_days, "aircraftid string, event_day date")
     found = health_index(small_table(spark, sensor_days, SENSOR_DAYS), events, smoothing)
     assert_rows(found, expected)

@@ -61,10 +61,11 @@ def test_store_too_large_to_inline_gives_the_same_results(awkward_lake):
     assert_rows(inspection.pruned_trees(examples, joined), pruned_by_recursion(lake.folder))
 
     scores = joined.predict_with(fleet_features(lake.usage(), lake.readings()))
+    answers = score_requests(lake.requests(), lake.usage(), lake.readings(), joined)
     for found, sql in (
         (evaluation.threshold_curve(examples, joined), RISK_THRESHOLD_CURVE_SQL),
         (alerts.explanations(scores, joined), ALERT_EXPLANATIONS_SQL),
-        (score_requests(lake.requests(), lake.usage(), lake.readings(), joined), SCORE_REQUESTS_SQL),
+        (answers, SCORE_REQUESTS_SQL),
     ):
         assert_matches_sql(found, lake.folder, sql)
 

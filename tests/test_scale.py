@@ -46,6 +46,7 @@ ON_OTHER_TABLES = [
 def as_if_large(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "8")
     configure("spark.sql.maxMetadataStringLength", "10000")
 
 

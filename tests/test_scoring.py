@@ -55,14 +55,16 @@ def test_rejected_requests_are_kept_under_their_reason(spark, lake, output):
     inputs = (lake.requests(), lake.usage(), lake.readings(), lake.model_nodes())
     counts = answer_requests(*inputs, output).report["requests_per_status"]
     assert counts == {"ok": 1, "no_model": 1, "bad_date": 1, "no_usage": 0, "no_sensor": 0}
-    assert_rows(spark.read.parquet(f"{output}/answers/status=bad_date").select("request_id"), [(2,)])
+    with_bad_date = spark.read.parquet(f"{output}/answers/status=bad_date")
+    assert_rows(with_bad_date.select("request_id"), [(2,)])
 
 
 def test_narrowing_the_scans_changes_no_answer(awkward_lake):
     lake, some = awkward_lake, "request_id < 60"
     requests = lake.requests().where(some)
     assert requests.count() <= FEW_REQUESTS
-    answers = score_requests(requests, lake.usage(), lake.readings(), load_models(lake.model_nodes()))
+    models = load_models(lake.model_nodes())
+    answers = score_requests(requests, lake.usage(), lake.readings(), models)
     assert_matches_sql(answers, lake.folder, f"FROM ({SCORE_REQUESTS_SQL}) WHERE {some}")
 
 

@@ -106,7 +106,7 @@ def test_log_replaces_a_repeated_batch(spark, output, rows):
     log.append(rows(a2=2, b1=3), 1)
     assert log.append(rows(a2=2, b1=3), 1).partitions == ["a", "b"]
     assert_rows(log.read(), [("a1", 1, 0), ("a2", 2, 1), ("b1", 3, 1)])
-    assert_rows(log.unseen(rows(a1=1, a2=2), ["key"], 1, ["a"]), [("a2", 2)])
+    assert_rows(log.earlier(1, ["a", "b"]), [("a1", 1, 0)])
 
 
 def test_work_folders_lie_in_the_configured_folder(spark):

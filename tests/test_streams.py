@@ -138,9 +138,8 @@ def test_board_follows_each_batch_and_falls_back_when_a_day_is_withdrawn(
     long_ago, no_usage = DAY - timedelta(days=90), DAY + timedelta(days=1)
     lake = make_lake(aircraft_utilization=[usage_row(), usage_row(long_ago)], model_nodes=stump())
     inbox.deliver("sensor_readings", [line(file_name(), 5, DAY, 70)])
-    query = start_fleet_status(
-        inbox.watch("sensor_readings"), lake.usage(), lake.model_nodes(), output, interval="1 second"
-    )
+    inputs = (inbox.watch("sensor_readings"), lake.usage(), lake.model_nodes())
+    query = start_fleet_status(*inputs, output, interval="1 second")
 
     def board_after(lines):
         inbox.deliver("sensor_readings", lines)

@@ -60,19 +60,24 @@ def class_weights(rows):
     return 1 / rows.groupby("label_index").label_index.transform("size")
 
 
+@pytest.fixture(scope="module", params=["medium_lake", "wearing_lake"])
+def lake(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def stored(medium_lake):
-    return table(medium_lake, USABLE_ROWS_SQL)
+def stored(lake):
+    return table(lake, USABLE_ROWS_SQL)
 
 
 @pytest.fixture(scope="module")
-def matrix(medium_lake):
-    return table(medium_lake, FEATURE_MATRIX_SQL)
+def matrix(lake):
+    return table(lake, FEATURE_MATRIX_SQL)
 
 
 @pytest.mark.parametrize("balanced", [False, True])
-def test_tree_on_the_stored_matrix(spark, medium_lake, stored, output, balanced):
-    result = training.train_tree(medium_lake.text_matrix(), output, balance_classes=balanced)
+def test_tree_on_the_stored_matrix(spark, lake, stored, output, balanced):
+    result = training.train_tree(lake.text_matrix(), output, balance_classes=balanced)
     rows = result.rows.toPandas().merge(stored, validate="one_to_one")
     train, held_out = rows[rows.subset == "train"], rows[rows.subset == "validation"]
     assert len(train) + len(held_out) == len(stored)
@@ -89,10 +94,10 @@ def test_tree_on_the_stored_matrix(spark, medium_lake, stored, output, balanced)
     assert_as_good_as_a_threshold(held_out, held_out.label_index, weights)
 
     report = result.report
-    assert report["unusable_rows"] == medium_lake.text_matrix().count() - len(stored)
+    assert report["unusable_rows"] == lake.text_matrix().count() - len(stored)
     assert report["validation"]["accuracy"] == (held_out.prediction == held_out.label_index).mean()
     assert (len(report["examples"]), report["n_nodes"]) == (5, 2 * len(boxes) - 1)
-    examples = training.text_examples(medium_lake.text_matrix())
+    examples = training.text_examples(lake.text_matrix())
     reloaded = ModelStore(spark, output).load().predict_with(examples)
     assert_rows(reloaded.select(result.rows.columns), result.rows.collect())
 
@@ -128,10 +133,17 @@ def test_cutting_a_deep_tree_predicts_like_a_shallow_fit(medium_lake):
     examples = training.text_examples(medium_lake.text_matrix())
     cut = fit_tree(examples, TreeSettings(max_depth=8)).cut_at(3)
     shallow = fit_tree(examples, TreeSettings(max_depth=3))
-    found, expected = (apply_tree(t, examples).select("row_id", "prediction") for t in (cut, shallow))
+    found, expected = (apply_tree(tree, examples).drop("leaf", "risk") for tree in (cut, shallow))
     assert_rows(found, expected.collect())
 
 
+def test_preview_shows_the_first_held_out_predictions(spark, awkward_lake):
+    rows = plans.train_validate(spark, awkward_lake.folder).where("subset = 'validation'")
+    shown = ["row_id", "label_index", "prediction"]
+    preview = plans.prediction_preview(spark, awkward_lake.folder)
+    assert_rows(preview.select(shown), sorted(rows.select(shown).collect())[:5])
+
+
 @pytest.mark.parametrize(("label", "index"), [("Maintenance", 1), ("NonMaintenance", 0)])
 def test_rows_of_one_class_predict_that_class(spark, make_lake, label, index):
     lake = make_lake(training_matrix=[(n, str(n), "1", "0", "60", label) for n in range(20)])
@@ -161,8 +173,8 @@ def test_nothing_is_published_without_usable_rows(spark, make_lake):
     assert_rows(plans.model_publish(spark, lake.folder), stump())
 
 
-def test_forest_ranks_at_least_as_well_as_any_feature(medium_lake, stored, output):
-    result = training.train_challenger(medium_lake.text_matrix(), output)
+def test_forest_ranks_at_least_as_well_as_any_feature(lake, stored, output):
+    result = training.train_challenger(lake.text_matrix(), output)
     rows = result.rows.toPandas().merge(stored, validate="one_to_one")
     held_out = rows[rows.subset == "validation"]
     noise, area = len(held_out) ** -0.5, roc_auc(held_out.risk, held_out.label_index)
@@ -175,8 +187,8 @@ def test_forest_ranks_at_least_as_well_as_any_feature(medium_lake, stored, outpu
     assert PipelineModel.load(f"{output}/forest").stages[-1].getNumTrees >= 20
 
 
-def test_report_on_the_current_fleet(spark, medium_lake, matrix):
-    [report] = plans.train_report(spark, medium_lake.folder).collect()
+def test_report_on_the_current_fleet(spark, lake, matrix):
+    [report] = plans.train_report(spark, lake.folder).collect()
     n_held_out = report.tp + report.fp + report.fn + report.tn
     assert report.n_rows == len(matrix) == report.n_train + n_held_out
     assert 2 * report.depth + 1 <= report.n_nodes < 2 ** (report.depth + 1) <= 64
@@ -184,8 +196,8 @@ def test_report_on_the_current_fleet(spark, medium_lake, matrix):
     assert report.accuracy >= baseline - 0.02 - n_held_out**-0.5
 
 
-def test_walk_forward_learns_only_from_matured_days(medium_lake, matrix):
-    current = feature_matrix(medium_lake.feeds())
+def test_walk_forward_learns_only_from_matured_days(lake, matrix):
+    current = feature_matrix(lake.feeds())
     predictions = walk_forward(current)
     rows = predictions.toPandas().merge(matrix, validate="one_to_one")
     month_starts = matrix.timeid.map(lambda day: day.replace(day=1))
@@ -200,8 +212,8 @@ def test_walk_forward_learns_only_from_matured_days(medium_lake, matrix):
     assert_rows(misled.drop("label"), predictions.drop("label").collect())
 
 
-def test_depth_tuning(spark, medium_lake, matrix):
-    trials = plans.tune_depth_by_aircraft_folds(spark, medium_lake.folder).toPandas()
+def test_depth_tuning(spark, lake, matrix):
+    trials = plans.tune_depth_by_aircraft_folds(spark, lake.folder).toPandas()
     pooled = trials.groupby("max_depth").sum()
     assert len(trials) == 12 and list(pooled.index) == [2, 3, 5, 8]
     assert set(pooled.n_rows) == set(trials.n_total) == {len(matrix)}
@@ -212,15 +224,15 @@ def test_depth_tuning(spark, medium_lake, matrix):
 
 
 @pytest.mark.parametrize(("n_aircraft", "fold_sizes"), [(2, []), (3, [1] * 12)])
-def test_no_fold_is_ever_empty(medium_lake, matrix, n_aircraft, fold_sizes):
+def test_no_fold_is_ever_empty(lake, matrix, n_aircraft, fold_sizes):
     chosen = F.col("aircraftid").isin(sorted(set(matrix.aircraftid))[:n_aircraft])
-    trials = tune_depth(feature_matrix(medium_lake.feeds()).where(chosen)).collect()
+    trials = tune_depth(feature_matrix(lake.feeds()).where(chosen)).collect()
     assert [trial.n_aircraft for trial in trials] == fold_sizes
 
 
-def test_days_to_event(medium_lake, matrix, output):
-    result = training.train_days_to_event(medium_lake.feeds(), output)
-    rows = result.rows.toPandas().merge(matrix).merge(table(medium_lake, DAYS_TO_NEXT_EVENT_SQL))
+def test_days_to_event(lake, matrix, output):
+    result = training.train_days_to_event(lake.feeds(), output)
+    rows = result.rows.toPandas().merge(matrix).merge(table(lake, DAYS_TO_NEXT_EVENT_SQL))
     assert len(rows) == len(matrix) and rows.predicted_days.between(0, 14).all()
     assert (rows.target_days == rows.days_to_event.fillna(14).clip(upper=14)).all()
 
@@ -233,9 +245,9 @@ def test_days_to_event(medium_lake, matrix, output):
     assert PipelineModel.load(f"{output}/days_to_event").stages[-1].depth <= 5
 
 
-def test_whole_chain(spark, medium_lake, matrix, output):
-    result = run_chain(medium_lake.feeds(), medium_lake.requests(), output)
-    checked = table(medium_lake, CHECKED_REQUESTS_SQL).set_index("request_id").sort_index()
+def test_whole_chain(spark, lake, matrix, output):
+    result = run_chain(lake.feeds(), lake.requests(), output)
+    checked = table(lake, CHECKED_REQUESTS_SQL).set_index("request_id").sort_index()
     answers = result.rows.toPandas().set_index("request_id").sort_index()
     has_model, answered = checked.status != "no_model", answers.status == "ok"
     assert (answers.status == checked.status)[has_model].all()
