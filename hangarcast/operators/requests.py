@@ -18,6 +18,7 @@ from hangarcast.models.saved import SavedModels
 from hangarcast.operators.flights import flight_means, sensor_daily_by_name
 from hangarcast.operators.joins import salted_lookup
 from hangarcast.operators.usage import MEASURES, usage_daily
+from hangarcast.sources.workspace import pinned
 
 # Why a request is rejected, in the order in which the reasons are checked.
 REJECT_REASONS = {
@@ -162,10 +163,12 @@ def reject_counts(answers: DataFrame) -> DataFrame:
 
 def requested_flights(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The flights whose file name carries a requested aircraft and day."""
-    flights = flight_means(RequestScope(requests).files(readings))
+    flights = flight_means(RequestScope(requests).files(readings)).drop("flight_day", "n_lines")
+    # The lookup reads its rows twice, and the archive should be read only once.
+    named = pinned(flights.withColumn("timeid", name_day()))
     return (
-        flights.select("*", computed_once(timeid=name_day()))
-        .join(asked_days(requests), DAY_KEY)
+        salted_lookup(named, asked_days(requests), DAY_KEY, "file_name")
+        .where("n_requests IS NOT NULL")
         .select("file_name", *DAY_KEY, "n_requests", "n_values", "flight_mean")
     )
 

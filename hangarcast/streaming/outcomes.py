@@ -46,8 +46,11 @@ def start_outcomes(
         new_days = event_log.append(days_before_events(strand(kept, "events"), target), batch)
         months = {*outcomes.partitions_of(asked), *new_days.partitions}
 
-        reopened = outcomes.read(months).join(new_days.rows, DAY_KEY, "left_semi")
-        unsettled = asked.union(reopened.select(_REQUEST)).distinct()
+        stored = outcomes.read(new_days.partitions).select(_REQUEST)
+        with_new_events = salted_lookup(stored, new_days.rows, DAY_KEY, "request_id")
+        reopened = with_new_events.where("first_event_day IS NOT NULL").select(_REQUEST)
+        unsettled = scratch.keep(asked.union(reopened).distinct())
+
         first_event = F.min("first_event_day").alias("first_event_day")
         truth = event_log.read(months).groupBy(DAY_KEY).agg(first_event)
         settled = salted_lookup(unsettled, truth, DAY_KEY, "request_id").withColumn(
