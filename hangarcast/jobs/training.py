@@ -59,6 +59,7 @@ class ValidatedTree:
         settings: TreeSettings = DEFAULT_SETTINGS,
         maintenance_weight: float = 1.0,
     ) -> "ValidatedTree":
+        """Fit to stored or pinned rows that have the features, ``label_index`` and ``subset``."""
         tree = fit_tree(_subset(examples, TRAIN), settings, maintenance_weight)
         return cls(tree, apply_tree(tree, examples))
 

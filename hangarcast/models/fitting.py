@@ -39,6 +39,7 @@ class TreeSettings:
     seed: int = 7
 
     def as_params(self) -> dict[str, int]:
+        """The settings under their MLlib names."""
         return {
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,

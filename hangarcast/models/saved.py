@@ -41,14 +41,14 @@ class SavedModels(ABC):
     def as_lookup(self, per_node: DataFrame) -> DataFrame:
         """Prepare a table with a few rows per node for a join: broadcast if known to be small."""
 
+    @abstractmethod
+    def mark_saved(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_saved``: whether there is a model of the row's ``model_name``."""
+
     @abstractmethod
     def _descend(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf``, ``n_maintenance`` and ``n_nonmaintenance`` to rows with ``_values``."""
 
-    def has(self, model_name: Column) -> Column:
-        """Whether a model of that name is saved."""
-        return model_name.isin(self.names)
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf``, ``risk`` and ``prediction`` of each row's ``model_name``, null if unknown.
 
@@ -59,8 +59,8 @@ class SavedModels(ABC):
         values = F.array(*FEATURES).cast("array<double>")
         return self._descend(rows.withColumn("_values", values)).select(
             *rows.columns,
-            "leaf",
-            F.when(F.col("leaf").isNotNull(), node_risk()).alias("risk"),
+            F.when(maintenance.isNotNull(), F.col("leaf")).alias("leaf"),
+            F.when(maintenance.isNotNull(), node_risk()).alias("risk"),
             (maintenance > others).cast("int").alias("prediction"),
         )
 
@@ -96,6 +96,9 @@ class InlinedModels(SavedModels):
     def as_lookup(self, per_node: DataFrame) -> DataFrame:
         return F.broadcast(per_node)
 
+    def mark_saved(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("is_saved", F.col("model_name").isin(self.names))
+
     def _descend(self, rows: DataFrame) -> DataFrame:
         slot_of = {(name, number): slot for slot, (name, number, _) in enumerate(self._slots)}
         # A leaf leads to itself: Spark sorts NaN last, so no value exceeds its threshold.
@@ -141,9 +144,13 @@ class JoinedModels(SavedModels):
             work_folder(model_nodes.sparkSession, "model-levels"),
             partition_by=["level"],
         )
-        depths = dict(self._nodes.groupBy("model_name").agg(F.max("level")).collect())
-        self.names = sorted(depths)
-        self.depth = max(depths.values(), default=0)
+        self._roots = self._nodes.where("level = 0").select("model_name")
+        self.depth = self._nodes.agg(F.max("level")).first()[0] or 0
+
+    @cached_property
+    def names(self) -> list[str]:
+        """Listed only on demand. Rows that name their own model are answered without it."""
+        return sorted(row.model_name for row in self._roots.collect())
 
     @property
     def nodes(self) -> DataFrame:
@@ -152,13 +159,17 @@ class JoinedModels(SavedModels):
     def as_lookup(self, per_node: DataFrame) -> DataFrame:
         return per_node
 
+    def mark_saved(self, rows: DataFrame) -> DataFrame:
+        saved = self._roots.withColumn("is_saved", F.lit(True))
+        return rows.join(saved, "model_name", "left").fillna({"is_saved": False})
+
     def _descend(self, rows: DataFrame) -> DataFrame:
         position = ["model_name", "leaf"]
         nodes = self._nodes.withColumnRenamed("node_no", "leaf")
         feature = (F.array_position(F.lit(FEATURES), F.col("feature")) - 1).cast("int")
         goes_right = F.get("_values", feature) > F.col("threshold")
         next_node = F.coalesce(F.shiftleft("leaf", 1) + goes_right.cast("int"), "leaf")
-        walked = rows.withColumn("leaf", F.when(self.has(F.col("model_name")), ROOT).cast("bigint"))
+        walked = rows.withColumn("leaf", F.lit(ROOT).cast("bigint"))
         for level in range(self.depth):
             tests = nodes.where(F.col("level") == level).select(*position, "feature", "threshold")
             walked = (

@@ -31,6 +31,7 @@ class ModelStore:
         self._table.write(model_nodes)
 
     def save(self, tree: Tree, name: str = DEFAULT_MODEL) -> None:
+        """Save one tree under a name."""
         self.save_nodes(InlinedModels(self._table.spark, {name: tree}).nodes)
 
     def load(self, name: str = DEFAULT_MODEL) -> SavedModels:

@@ -144,8 +144,10 @@ def _each_line(deliveries: DataFrame) -> DataFrame:
     """One row per line. The header is line 0; a file without any line gets a null ``line_no``.
 
     The task that reads a long file only cuts it into lines, and leaves their parsing to the others.
+    Long and short files are scanned separately. If ``n_bytes`` is given, each is opened only once.
     """
-    is_long = F.zeroifnull(F.octet_length("csv_text")) > LONG_FILE_BYTES
+    size = F.col("n_bytes") if "n_bytes" in deliveries.columns else F.octet_length("csv_text")
+    is_long = F.zeroifnull(size) > LONG_FILE_BYTES
     numbered = F.posexplode_outer("lines").alias("position", "line")
     short, long = (
         _opened(deliveries.where(chosen)).select("*", numbered) for chosen in (~is_long, is_long)

@@ -1,4 +1,4 @@
-"""Judge saved models against labelled rows.
+"""Evaluate saved models against labelled rows.
 
 Rows are scored and counted in one pass. Everything after that works on counts per leaf, model or
 week, whose number does not grow with the rows.

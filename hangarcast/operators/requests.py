@@ -117,14 +117,16 @@ def answer(asked: DataFrame, features: DataFrame, models: SavedModels) -> DataFr
     Model and date are checked first, and data is looked up only for the questions that pass. The
     columns of the questions pass through.
     """
-    ill_formed = F.when(~models.has(F.col("model_name")), "no_model").when(
-        F.col("timeid").isNull(), "bad_date"
+    status = (
+        F.when(~F.col("is_saved"), "no_model")
+        .when(F.col("timeid").isNull(), "bad_date")
+        .when(F.col("fh").isNull(), "no_usage")
+        .when(F.col("sensoravg").isNull(), "no_sensor")
+        .otherwise(OK)
     )
-    lacks_data = F.when(F.col("fh").isNull(), "no_usage").when(
-        F.col("sensoravg").isNull(), "no_sensor"
-    )
-    found = salted_lookup(asked, features, DAY_KEY, "request_id", only=ill_formed.isNull())
-    checked = found.withColumn("status", F.coalesce(ill_formed, lacks_data, F.lit(OK)))
+    is_valid = F.col("is_saved") & F.col("timeid").isNotNull()
+    found = salted_lookup(models.mark_saved(asked), features, DAY_KEY, "request_id", only=is_valid)
+    checked = found.withColumn("status", status)
     scored = models.predict(checked).withColumn("verdict", class_name(F.col("prediction") == 1))
     is_ok = F.col("status") == OK
     results = (F.when(is_ok, F.col(name)).alias(name) for name in _RESULT_COLUMNS)

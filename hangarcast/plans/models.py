@@ -1,4 +1,4 @@
-"""Queries that apply, judge and describe all saved models."""
+"""Queries that apply, evaluate and describe all saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -96,7 +96,7 @@ SELECT * EXCLUDE (day_no) FROM smoothed
 
 
 def sensor_before_event(spark: SparkSession, folder: str) -> DataFrame:
-    """The sensor's level around events, to judge whether a week is the right horizon."""
+    """The sensor's level around events, to tell whether a week is the right horizon."""
     events = event_days(Lake(spark, folder).events())
     return reliability.sensor_around_events(sensor_daily(spark, folder), events)
 

@@ -61,6 +61,7 @@ class JdbcSource:
     slices: Slices | None = None
 
     def reader_options(self) -> dict[str, str]:
+        """The options for Spark's JDBC reader; the caller's own take precedence."""
         # Some databases send the whole result at once unless a fetch size is set.
         options = {"url": self.url, "dbtable": self.table, "fetchsize": "10000"}
         options["preferTimestampNTZ"] = "true"

@@ -45,25 +45,33 @@ class Lake:
         return self.spark.read.schema(LAKE_TABLES[name]).parquet(self.path(name))
 
     def usage(self) -> DataFrame:
+        """The warehouse's usage facts, as a rule one per flight."""
         return self.table("aircraft_utilization")
 
     def readings(self) -> DataFrame:
+        """The archive of sensor files, one row per line, with fields still as text."""
         return self.table("sensor_readings")
 
     def deliveries(self) -> DataFrame:
+        """Sensor files that have landed but are not archived, each as one text."""
         return self.table("sensor_files")
 
     def events(self) -> DataFrame:
+        """Maintenance events of all kinds and subsystems."""
         return self.table("maintenance_events")
 
     def requests(self) -> DataFrame:
+        """Questions to the classifier as they were typed, retries included."""
         return self.table("prediction_requests")
 
     def text_matrix(self) -> DataFrame:
+        """A matrix that was stored as text, without aircraft or day."""
         return self.table("training_matrix")
 
     def model_nodes(self) -> DataFrame:
+        """Saved decision trees, one row per node."""
         return self.table("model_nodes")
 
     def feeds(self) -> Feeds:
+        """Usage, readings and events together."""
         return Feeds(self.usage(), self.readings(), self.events())

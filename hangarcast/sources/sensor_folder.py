@@ -1,4 +1,4 @@
-"""A landing folder of per-flight CSV files, read as deliveries: name, landing time and text.
+"""A landing folder of per-flight CSV files, read as deliveries: name, landing time, text and size.
 
 Spark's CSV reader binds all files of a scan to one column order, but recorders differ. So files
 are read whole, many per task, and ``operators.deliveries`` interprets each by its own header.
@@ -31,12 +31,13 @@ def watch_sensor_folder(spark: SparkSession, folder: str, files_per_batch: int)
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
     since_epoch = F.make_dt_interval(secs=F.unix_millis("modificationTime") / 1000)
-    # Taken from the metadata, so that a filter on the name decides which files are opened at all.
+    # Name and size come from the listing, so that filters on them decide which files are opened.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(
         name.alias("file_name"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("landed_at"),
         F.col("content").cast("string").alias("csv_text"),
+        F.col("_metadata.file_size").alias("n_bytes"),
     )
 
 
@@ -52,5 +53,5 @@ def _zero_byte_files(files: DataFrame) -> DataFrame:
     for row in listed.join(files, same_file, "left_anti").toLocalIterator():
         file_system, location = locate(spark, row.listed)
         age = timedelta(milliseconds=file_system.getFileStatus(location).getModificationTime())
-        deliveries.append((location.getName(), datetime(1970, 1, 1) + age, ""))
-    return small_table(spark, deliveries, LAKE_TABLES["sensor_files"])
+        deliveries.append((location.getName(), datetime(1970, 1, 1) + age, "", 0))
+    return small_table(spark, deliveries, f"{LAKE_TABLES['sensor_files']}, n_bytes bigint")

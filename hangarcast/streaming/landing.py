@@ -44,10 +44,15 @@ def start_file_ingest(
     quarantine = quarantine_log(deliveries.sparkSession, output)
 
     def apply(landed: DataFrame, batch: int, scratch: Scratch) -> None:
-        arrived = scratch.keep(delivery_summaries(landed))
-        months = flights.partitions_of(arrived)
-        broken, known = broken_deliveries(landed, WITHOUT_LINES), quarantine.earlier(batch, months)
-        quarantine.append(broken.join(known, DELIVERY_KEY, "left_anti"), batch)
+        landed.persist()
+        try:
+            arrived = scratch.keep(delivery_summaries(landed))
+            months = flights.partitions_of(arrived)
+            broken = broken_deliveries(landed, WITHOUT_LINES)
+            known = quarantine.earlier(batch, months)
+            quarantine.append(broken.join(known, DELIVERY_KEY, "left_anti"), batch)
+        finally:
+            landed.unpersist()
 
         rivals = flights.read(months).join(arrived, "file_name", "left_semi")
         winners = latest_deliveries(rivals.union(arrived.select(rivals.columns)))

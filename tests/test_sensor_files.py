@@ -12,7 +12,7 @@ from hangarcast.jobs.sensor_files import (
     ingest_folder,
     merge_into_archive,
 )
-from hangarcast.operators.deliveries import data_lines, latest_deliveries
+from hangarcast.operators.deliveries import LONG_FILE_BYTES, data_lines, latest_deliveries
 from hangarcast.plans.sensor_files import SENSOR_ARCHIVE_MERGE_SQL
 from hangarcast.sources.sensor_folder import read_sensor_folder, watch_sensor_folder
 from hangarcast.streaming.landing import flights_table, start_file_ingest
@@ -43,7 +43,7 @@ def landing(tmp_path):
 
 def test_folder_gives_one_delivery_per_file(spark, configure, landing):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
-    expected = [(name, datetime(1970, 1, 2), text) for name, text in FILES.items()]
+    expected = [(name, datetime(1970, 1, 2), text, len(text)) for name, text in FILES.items()]
     assert_rows(read_sensor_folder(spark, str(landing)), expected)
 
 
@@ -76,7 +76,11 @@ def test_ingest_finds_columns_by_each_header(spark, landing, output):
     }
 
 
-def test_matrix_from_a_folder_uses_the_corrected_file(make_lake, landing, output):
+@pytest.mark.parametrize("long_file_bytes", [LONG_FILE_BYTES, 40])
+def test_matrix_from_a_folder_uses_the_corrected_file(
+    make_lake, landing, output, monkeypatch, long_file_bytes
+):
+    monkeypatch.setattr("hangarcast.operators.deliveries.LONG_FILE_BYTES", long_file_bytes)
     (landing / "corrections").mkdir()
     (landing / "corrections" / file_name(flight=2)).write_text(f"date;value\n{TIME};20\n")
     lake = make_lake(aircraft_utilization=[usage_row()])
