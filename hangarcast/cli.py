@@ -33,6 +33,9 @@ from hangarcast.sources.sensor_folder import read_sensor_folder
 
 Report = dict[str, Any]
 
+# The tables that --sources can locate, and the columns needed from each.
+_EXTERNAL_TABLES = {"aircraft_utilization": USAGE_MEASURES, "maintenance_events": EVENT_FACTS}
+
 
 class MissingInputError(ValueError):
     """The arguments do not say where a table that the job needs is."""
@@ -118,17 +121,19 @@ class _Run:
             raise MissingInputError("Some of this command's inputs are not given; add --lake")
         return Lake(self.spark, self.args.lake)
 
-    def _table(self, name: str, schema: str) -> DataFrame:
+    def _table(self, name: str) -> DataFrame:
         sources = json.loads(self.args.sources.read_text()) if self.args.sources else {}
+        if unknown := sorted(sources.keys() - _EXTERNAL_TABLES.keys()):
+            raise MissingInputError(f"--sources names {unknown}, not one of {[*_EXTERNAL_TABLES]}")
         if name in sources:
-            return read_source(self.spark, source_from(sources[name]), schema)
+            return read_source(self.spark, source_from(sources[name]), _EXTERNAL_TABLES[name])
         return self._lake().table(name)
 
     def _usage(self) -> DataFrame:
-        return self._table("aircraft_utilization", USAGE_MEASURES)
+        return self._table("aircraft_utilization")
 
     def _events(self) -> DataFrame:
-        return self._table("maintenance_events", EVENT_FACTS)
+        return self._table("maintenance_events")
 
     def _deliveries(self) -> DataFrame:
         folder = self.args.sensor_folder

@@ -19,7 +19,8 @@ def load_pipeline_tree(spark: SparkSession, folder: str) -> Tree:
     """The tree of a saved pipeline, which may start with a label indexer and a vector assembler.
 
     An indexer numbers the classes by frequency, so its 1 need not mean Maintenance. Its labels and
-    the assembler's columns say what the tree's indexes stand for.
+    the assembler's columns say what the tree's indexes stand for; without them, this library's
+    order is assumed.
     """
     if not exists(spark, f"{folder}/metadata"):
         raise ModelNotFoundError(f"No MLlib pipeline is saved in {folder}")

@@ -31,8 +31,11 @@ REJECT_REASONS = {
 _RESULT_COLUMNS = [*FEATURES, "prediction", "verdict"]
 ANSWER_COLUMNS = ["request_id", "model_name", "status", *_RESULT_COLUMNS]
 
-# Up to this many aircraft or days are spelled out in filters that reach the Parquet reader.
+# The aircraft of up to this many requests are spelled out in the filters on the scans.
 FEW_REQUESTS = 100
+# Up to this many days each get a test of the file name that reaches the Parquet reader. Many such
+# tests would make the scan's generated code too long for the JVM to compile.
+FEW_DAYS = 10
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ class RequestScope:
     def files(self, files: DataFrame) -> DataFrame:
         """Narrow anything with a ``file_name``. For few days, whole row groups are skipped."""
         name_starts = [f"{day:%d%m%y}" for day in self._days]
-        if len(name_starts) <= FEW_REQUESTS:
+        if len(name_starts) <= FEW_DAYS:
             tests = (F.col("file_name").startswith(start) for start in name_starts)
             on_asked_day = reduce(or_, tests, F.lit(False))
         else:

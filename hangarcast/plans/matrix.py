@@ -18,6 +18,7 @@ from hangarcast.sources.lake import Lake
 from hangarcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
 from hangarcast.sources.workspace import pinned, work_folder
 
+# The moment that the point-in-time queries look back to, unless the caller names another.
 DEFAULT_MOMENT = datetime(2024, 3, 1)
 
 

@@ -80,7 +80,7 @@ def source_from(settings: Mapping[str, Any]) -> Source:
     """A source from configuration: the fields of ``JdbcSource``, or those of ``FileSource``."""
     if "url" not in settings:
         return FileSource(**settings)
-    slices = Slices(**settings["slices"]) if "slices" in settings else None
+    slices = Slices(**settings["slices"]) if settings.get("slices") else None
     return JdbcSource(**{**settings, "slices": slices})
 
 

@@ -81,10 +81,13 @@ def test_landing_folder_is_checked_ingested_and_archived(run, raw_data, output):
     assert [run("archive", **folders)["inserted"] for _ in range(2)] == [40, 0]
 
 
-def test_unusable_input_is_explained(spark, small_lake, output, capsys):
+def test_unusable_input_is_explained(spark, small_lake, output, tmp_path, capsys):
+    mistyped = tmp_path / "sources.json"
+    mistyped.write_text('{"aircraft_usage": {}}')
     question = ["classify", "--aircraft", AIRCRAFT, "--date", "31-02-24"]
     for arguments, message in (
         (question, "add --lake"),
+        ([*question, "--lake", small_lake.folder, "--sources", str(mistyped)], "aircraft_usage"),
         ([*question, "--lake", small_lake.folder], "not a real date"),
         (["score-fleet", "--lake", small_lake.folder, "--output", output, "--model", "x"], "'x'"),
         (["import-model", "--pipeline", output, "--output", output], "No MLlib pipeline"),

@@ -95,15 +95,28 @@ def test_applying_a_small_store_needs_no_shuffle(small_lake, plan_of):
     assert "Exchange" not in plan
 
 
-def test_many_requests_about_one_day_read_only_that_day(make_lake, plan_of):
-    requests = [request(number) for number in range(3 * FEW_REQUESTS)]
-    lake = make_lake(prediction_requests=requests, model_nodes=stump())
-    saved = load_models(lake.model_nodes())
-    plan = plan_of(score_requests(lake.requests(), lake.usage(), lake.readings(), saved))
+@pytest.fixture
+def plan_for_requests(make_lake, plan_of):
+    def plan(requests):
+        lake = make_lake(prediction_requests=requests, model_nodes=stump())
+        saved = load_models(lake.model_nodes())
+        return plan_of(score_requests(lake.requests(), lake.usage(), lake.readings(), saved))
+
+    return plan
+
+
+def test_many_requests_about_one_day_read_only_that_day(plan_for_requests):
+    plan = plan_for_requests([request(number) for number in range(3 * FEW_REQUESTS)])
     assert "StringStartsWith(file_name,100124)" in scans(plan, "sensor_readings")[0]
     assert "EqualTo(timeid,2024-01-10)" in scans(plan, "aircraft_utilization")[0]
 
 
+def test_requests_about_many_days_are_matched_with_one_lookup_per_line(plan_for_requests):
+    plan = plan_for_requests([request(day, f"{day:02}-01-24") for day in range(1, 32)])
+    [readings] = scans(plan, "sensor_readings")
+    assert "INSET" in readings and "StartsWith" not in readings
+
+
 def test_lookup_spreads_a_hot_key(spark):
     rows = spark.range(4000).selectExpr("id", "if(id < 3900, 0, id) AS key")
     table = spark.range(0, 4000, 2).selectExpr("id AS key", "-id AS value")
