@@ -7,6 +7,7 @@ occurs there, a merge is one array operation for all words, and no text is shuff
 
 import base64
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hangarcast.llm.batches import text_function
-from hangarcast.llm.kernels.arrays import bounds_of, from_binary, ranges, to_binary, to_lists
+from hangarcast.llm.kernels.arrays import bounds_of, from_binary, sorted_set, to_binary, to_lists
 from hangarcast.llm.kernels.merge_replay import MergeTable, replay_merges
+from hangarcast.llm.kernels.words import bytes_among
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,6 +27,8 @@ TOKEN_BYTES = 4
 REPLAY_BYTES = 6 << 20
 
 _TOKEN_TYPE = "<u4"
+# ASCII controls and the space, and the first bytes of the other white space characters in UTF-8.
+_MAY_START_WHITE_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
 
 @dataclass(frozen=True)
@@ -62,9 +66,7 @@ class BytePairCodec:
 
         def decode_ids(encoded: pa.Array) -> pa.Array:
             ids, bounds = _ids(encoded)
-            known = np.minimum(ids, len(spellings) - 1)
-            data, token_bounds = from_binary(spellings.take(known))
-            return to_binary(data, token_bounds[bounds])
+            return _joined(spellings, np.minimum(ids, len(spellings) - 1), bounds)
 
         return text_function(decode_ids, "binary")(token_ids)
 
@@ -92,14 +94,33 @@ def _ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode(texts: pa.Array, pattern: str, table: MergeTable) -> pa.Array:
+    data, bounds = from_binary(texts)
+    cuts = sorted_set(np.concatenate([bounds, _sure_word_starts(data, pattern)]))
+    chunks = to_binary(data, cuts).dictionary_encode()
+
     splitter = regex.compile(pattern)
-    split = [pa.array(splitter.findall(text or ""), pa.string()) for text in texts.to_pylist()]
-    words = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
+    split = [splitter.findall(c.decode(errors="replace")) for c in chunks.dictionary.to_numpy(False)]
+    words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
     whole = pc.index_in(words.dictionary, table.tokens).fill_null(-1).to_numpy()
     tokens, token_bounds = replay_merges(*from_binary(words.dictionary), whole, table)
 
-    codes = words.indices.to_numpy()
-    lengths = np.diff(token_bounds)[codes]
-    ids = tokens.astype(_TOKEN_TYPE)[ranges(token_bounds[codes], lengths)]
-    first_words = bounds_of([len(text) for text in split])
-    return to_binary(ids, TOKEN_BYTES * bounds_of(lengths)[first_words])
+    by_word = to_binary(tokens.astype(_TOKEN_TYPE), TOKEN_BYTES * token_bounds)
+    by_chunk = _joined(by_word, words.indices, bounds_of([len(chunk) for chunk in split]))
+    return _joined(by_chunk, chunks.indices, np.searchsorted(cuts, bounds))
+
+
+def _sure_word_starts(data: np.ndarray, pattern: str) -> np.ndarray:
+    """Places where a text can be cut without changing its words, so that equal chunks split once.
+
+    Under ``SPLIT_PATTERN`` a word starts at every space that no white space follows.
+    """
+    if pattern != SPLIT_PATTERN:
+        return np.zeros(0, np.int64)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    return spaces[~bytes_among(data[spaces + 1].tobytes(), _MAY_START_WHITE_SPACE)]
+
+
+def _joined(parts: pa.BinaryArray, chosen: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each row of ``chosen``, the parts that it names, end to end."""
+    data, part_bounds = from_binary(parts.take(chosen))
+    return to_binary(data, part_bounds[bounds])

@@ -52,6 +52,36 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """Like a stable ``argsort`` of integers, but several times as fast.
+
+    Positions ride in the low bits of the keys through numpy's vectorised sort. Where that pushes
+    out bits of the keys, a second sort finds them all but in order already.
+    """
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    position_bits = len(keys).bit_length()
+    packed = (keys.astype(np.int64, copy=False) - keys.min()).view(np.uint64)
+    lost_bits = max(int(packed.max()).bit_length() + position_bits - 64, 0)
+    packed >>= np.uint64(lost_bits)
+    packed <<= np.uint64(position_bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64)
+    order &= (1 << position_bits) - 1
+    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
+def pair_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """The stable order by ``major``, and among equals by ``minor``."""
+    low = [int(column.min(initial=0)) for column in (major, minor)]
+    spans = [int(column.max(initial=0)) - least + 1 for column, least in zip((major, minor), low)]
+    if spans[0] * spans[1] < 1 << 63:
+        return stable_order((major.astype(np.int64) - low[0]) * spans[1] + (minor - low[1]))
+    order = stable_order(minor)
+    return order[stable_order(major[order])]
+
+
 def find(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
     """The position of each key among the sorted ones, or -1."""
     if not len(sorted_keys):

@@ -7,7 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from hangarcast.llm.kernels.arrays import bounds_of, find, ranges, run_bounds, sorted_set
+from hangarcast.llm.kernels.arrays import (
+    bounds_of,
+    find,
+    ranges,
+    run_bounds,
+    sorted_set,
+    stable_order,
+)
 
 _GONE = -1
 
@@ -28,7 +35,7 @@ class MergeTable(NamedTuple):
         if missing:
             raise ValueError(f"The vocabulary lacks the single bytes {missing}")
         merges = sorted(
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            (ranks[token[:cut]] * len(tokens) + ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
@@ -48,9 +55,10 @@ class _PairIndex:
 
     def add(self, positions: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         """Note the pairs of tokens that now start at these positions."""
-        pairs = left.astype(np.int64) << 32 | right
-        order = np.argsort(pairs)
-        pairs, positions = pairs[order], positions[order]
+        inside = (left != _GONE) & (right != _GONE)
+        pairs = (left.astype(np.int64) * len(self._table.tokens) + right)[inside]
+        order = stable_order(pairs)
+        pairs, positions = pairs[order], positions[inside][order]
         bounds = run_bounds(pairs)
         entries = find(pairs[bounds[:-1]], self._table.pairs)
         known = np.flatnonzero(entries >= 0)
@@ -66,7 +74,7 @@ class _PairIndex:
         while self._by_rank:
             rank, pair = heapq.heappop(self._by_rank)
             positions = sorted_set(np.concatenate(self._positions.pop(pair)))
-            yield rank, pair >> 32, pair & 0xFFFFFFFF, positions
+            yield rank, *divmod(pair, len(self._table.tokens)), positions
 
 
 def replay_merges(
@@ -79,13 +87,13 @@ def replay_merges(
     """
     lengths = np.diff(bounds)
     firsts = bounds[:-1] + np.arange(1, len(bounds))
-    tokens = np.full(len(data) + len(bounds), _GONE, np.int32)
+    cells = np.arange(len(data) + len(bounds), dtype=np.int32)
+    # The three numbers of a cell lie side by side, since a merge needs them together.
+    tokens, before, after = np.column_stack([np.full_like(cells, _GONE), cells - 1, cells + 1]).T
     split = whole < 0
     spelled = data[ranges(bounds[:-1][split], lengths[split])]
     tokens[ranges(firsts[split], lengths[split])] = table.byte_tokens[spelled]
     tokens[firsts[~split]] = whole[~split]
-    cells = np.arange(len(tokens), dtype=np.int32)
-    before, after = cells - 1, cells + 1
 
     index = _PairIndex(table)
     index.add(cells[:-1], tokens[:-1], tokens[1:])

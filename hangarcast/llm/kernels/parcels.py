@@ -51,16 +51,16 @@ def take(records: Records, rows: np.ndarray | slice) -> Records:
 
 
 class Parcels:
-    """A layout of parcels: the long column ``address``, then a binary column for each field."""
+    """A layout of parcels: the int column ``address``, then a binary column for each field."""
 
     def __init__(self, address: str, **codings: str):
         self.address, self.codings = address, codings
-        self.schema = ", ".join([f"{address} long", *(f"{name} binary" for name in codings)])
+        self.schema = ", ".join([f"{address} int", *(f"{name} binary" for name in codings)])
 
     def pack(self, addresses: np.ndarray, records: Mapping[str, np.ndarray]) -> pa.RecordBatch:
         """A parcel for each address, in ascending order. Its records keep their order."""
         order = by_address(addresses)
-        addresses = addresses[order].astype(np.int64, copy=False)
+        addresses = addresses[order].astype(np.int32, copy=False)
         bounds = run_bounds(addresses)
         fields = {
             name: encode(records[name][order], bounds, coding)

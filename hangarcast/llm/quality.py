@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from hangarcast.llm.batches import struct_array, text_function
 from hangarcast.llm.columns import with_fields
 from hangarcast.llm.decision_list import Rule, first_match, learn_rules
-from hangarcast.llm.kernels.arrays import covered, from_binary, owners, row_sums, sorted_set
+from hangarcast.llm.kernels.arrays import (
+    covered,
+    from_binary,
+    owners,
+    row_sums,
+    sorted_set,
+    stable_order,
+)
 from hangarcast.llm.kernels.words import (
     WHITESPACE,
     Words,
@@ -171,7 +178,7 @@ def _distinct_per_text(words: Words, chosen: np.ndarray | slice) -> np.ndarray:
 def _in_repeated_window(words: Words) -> np.ndarray:
     starts = words.window_starts(REPEAT_WINDOW)
     keys = hash_pairs(hash_windows(words.codes, REPEAT_WINDOW)[starts], owners(words.bounds)[starts])
-    order = np.argsort(keys)
+    order = stable_order(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)
     repeated = starts[order[np.concatenate([twins, twins + 1])]]
     return covered(repeated, repeated + REPEAT_WINDOW, len(words.codes))

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from hangarcast.llm.bpe import BytePairCodec, token_count
 from hangarcast.llm.corpus import read_table
 from hangarcast.llm.decontamination import contamination_report
+from hangarcast.llm.html_text import extract_main_text, learn_block_tree
+from hangarcast.llm.katz import fit_and_score
+from hangarcast.llm.licences import learn_licence_model, scan_licences
 from hangarcast.llm.near_duplicates import near_duplicate_groups
 from hangarcast.llm.quality import judge_quality, learn_quality_rules
 from hangarcast.llm.secrets import learn_secret_forest, scan_secrets
 from hangarcast.llm.seeds.findings import seed_findings
+from hangarcast.llm.seeds.licences import licence_templates, seed_paragraphs
+from hangarcast.llm.seeds.pages import seed_pages
+from hangarcast.llm.substrings import remove_repeats
+from hangarcast.sources.workspace import work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+FOLDS = 10
 
 
 def default_codec(tokenizer_folder: str | None = None) -> BytePairCodec:
@@ -66,3 +74,40 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
+    documents = read_table(spark, folder, "documents")
+    training = F.crc32(F.col("doc_id").cast("string")) % FOLDS != 0
+    model, scores = fit_and_score(documents, training, work_folder(spark, "katz-model"))
+    return scores.select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words repeat earlier text, and a digest of the others."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "longest_repeat"
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without menus, adverts and the like."""
+    tree = learn_block_tree(seed_pages(spark))
+    extracted = extract_main_text(read_table(spark, folder, "pages"), tree)
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document names, and the paragraphs that do so."""
+    model = learn_licence_model(seed_paragraphs(spark), licence_templates())
+    scanned = scan_licences(read_table(spark, folder, "documents"), model)
+    return scanned.select("doc_id", "licences", "licence_findings")

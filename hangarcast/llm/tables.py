@@ -1,5 +1,6 @@
 """Intermediate tables and joins that the corpus-wide operators share."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from hangarcast.sources.workspace import work_folder
 BROADCAST_ROWS = 500_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows may be megabytes long. Small row groups, measured from the first row on, bound the memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
 class WorkTables:
@@ -62,7 +65,7 @@ def write_compact(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table, release the shuffle files behind it, and return it as stored."""
     spark = rows.sparkSession
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -97,6 +100,18 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
+def shard_count(spark: SparkSession, n_records: int, shard_records: int) -> int:
+    """Enough shards that each holds about ``shard_records`` at most, and that no task is idle."""
+    busy_tasks = min(shuffle_partitions(spark), math.ceil(16 * n_records / shard_records))
+    return max(math.ceil(n_records / shard_records), busy_tasks, 1)
+
+
+def deliver(parcels: DataFrame, address: str, n_addresses: int) -> DataFrame:
+    """Shuffle parcels so that the tasks take the addresses in turn."""
+    n_tasks = min(shuffle_partitions(parcels.sparkSession), n_addresses)
+    return parcels.repartitionById(n_tasks, F.col(address))
+
+
 def join_spreading_hot_keys(
     rows: DataFrame, table: DataFrame, key: str, count: str, row_id: str, rows_per_salt: int = 64
 ) -> DataFrame:
