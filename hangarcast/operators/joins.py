@@ -5,6 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a few short columns that are broadcast.
+BROADCAST_ROWS = 500_000
+_MOST_COPIES = 64
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for a broadcast if they are few; otherwise Spark shuffles them."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def replicated_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], count: int
+) -> DataFrame:
+    """Left join ``rows``, read once, to a ``table`` of ``count`` rows that is unique by ``key``.
+
+    A table that is too large to broadcast is copied for every salt, and the rows are salted by all
+    their values.
+    """
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(key), "left")
+    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_COPIES)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str, only: Column | None = None
