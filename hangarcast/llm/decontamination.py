@@ -20,10 +20,13 @@ from hangarcast.llm.batches import small_batches, text_function
 from hangarcast.llm.kernels.arrays import bounds_of
 from hangarcast.llm.kernels.containment import PrefixJoin, ProbeIndex
 from hangarcast.llm.kernels.words import NOT_ALPHANUMERIC, Words, split_words
-from hangarcast.llm.tables import WorkTables, broadcast_if_few
+from hangarcast.llm.tables import WorkTables
+from hangarcast.operators.joins import broadcast_if_few
 from hangarcast.sources.storage import small_table
 
-_SPAN_SCHEMA = "doc_id long, text_key long, item_id string, start long, end long, containment double"
+_SPAN_SCHEMA = (
+    "doc_id long, text_key long, item_id string, start long, end long, containment double"
+)
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ def contamination_report(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
-    ``n_hit`` counts the words inside any of the ``benchmark_spans``. ``item_ids`` holds the distinct
+    ``n_hit`` counts the words inside the ``benchmark_spans``. ``item_ids`` holds the distinct
     ids as sorted strings; an item without an id hits words but is not listed. Repeated rows and
     rows without an id each get their own result, other columns are ignored, and an empty
     benchmark contaminates nothing.

@@ -24,14 +24,8 @@ from hangarcast.llm.batches import struct_array, text_function
 from hangarcast.llm.components import connected_components
 from hangarcast.llm.kernels import bottom_k
 from hangarcast.llm.kernels.arrays import bounds_of, from_lists, to_lists
-from hangarcast.llm.tables import (
-    WorkTables,
-    broadcast_if_few,
-    join_spreading_hot_keys,
-    one_text_per_id,
-    spread,
-)
-from hangarcast.operators.joins import salted_lookup
+from hangarcast.llm.tables import WorkTables, join_spreading_hot_keys, one_text_per_id, spread
+from hangarcast.operators.joins import broadcast_if_few, salted_lookup
 
 # A document fills one place of a block for so many shingles, so long ones get smaller blocks.
 _SHINGLES_PER_PLACE = 8192
@@ -246,11 +240,12 @@ def _screen(tiles: DataFrame, originals: DataFrame, rule: Similarity) -> DataFra
 
     sketches = originals.select("doc_id", F.col("sketch").alias("values"))
     grouped = spread(tiles.join(sketches, "doc_id"), "tile").groupBy("tile")
-    return grouped.applyInArrow(screen, "doc_id long, component long, side long, tile long").distinct()
+    schema = "doc_id long, component long, side long, tile long"
+    return grouped.applyInArrow(screen, schema).distinct()
 
 
 def _verify(tiles: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """``(node, parent)``: in each tile, a link to the smallest id that exact similarity leads to."""
+    """``(node, parent)``: in each tile, links to the smallest id that exact similarity reaches."""
     percent = rule.min_percent
 
     def verify(tile: pa.Table) -> pa.Table:

@@ -19,25 +19,22 @@ from pyspark.sql import functions as F
 
 from hangarcast.llm.batches import BATCH_BYTES, small_batches
 from hangarcast.llm.kernels import doubling
-from hangarcast.llm.kernels.arrays import bounds_of, covered, from_lists, owners, to_lists
+from hangarcast.llm.kernels.arrays import bounds_of, covered, from_lists, owners, row_sums, to_lists
 from hangarcast.llm.kernels.doubling import PLACES, WINDOWS
 from hangarcast.llm.kernels.parcels import SMALL, decode
 from hangarcast.llm.kernels.words import split_words
-from hangarcast.llm.tables import (
-    WorkTables,
-    broadcast_if_few,
-    deliver,
-    one_text_per_id,
-    shard_count,
-)
+from hangarcast.llm.tables import WorkTables, deliver, one_text_per_id, shard_count
+from hangarcast.operators.joins import broadcast_if_few
 
 # Only sizes the first level's buckets, which denser text makes at most three times as large.
 _BYTES_PER_WORD = 6
+# Beyond the length that is removed, so many levels run before their survivors are stored.
+_LEVELS_PER_JOB = 3
 
 
 @dataclass(frozen=True)
 class Doubling:
-    """Repeats of ``window_words`` are removed. The other settings shape the work, not that result."""
+    """Repeats of ``window_words`` are removed. The other settings do not change which."""
 
     window_words: int = 20
     first_words: int = 10
@@ -64,7 +61,7 @@ def repeated_spans(documents: DataFrame, rule: Doubling = Doubling()) -> DataFra
 
 
 def remove_repeats(documents: DataFrame, rule: Doubling = Doubling()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``n_removed``, ``longest_repeat`` and the kept ``text``.
+    """Per document: ``doc_id``, ``n_words``, ``n_removed``, ``longest_repeat`` and kept ``text``.
 
     Words are split at ASCII white space and compared unchanged. Those in ``repeated_spans`` go,
     and the others are joined by single spaces. A null text has no words and becomes empty. Rows
@@ -92,26 +89,23 @@ class _Level:
     n_records: int
     n_shards: int
 
-    def by_shard(self, *columns: str) -> GroupedData:
-        parcels = self.windows.select("bucket", *columns)
-        return deliver(parcels, "bucket", self.n_shards).groupBy("bucket")
-
 
 def _spans(texts: DataFrame, rule: Doubling) -> tuple[DataFrame, int]:
     """The stored result of ``repeated_spans``, and how many rows and spans it holds."""
     tables = WorkTables(texts.sparkSession, "repeated-spans")
     level = _first_level(texts.where(F.isnotnull("doc_id")), rule, tables)
     while level.length < rule.window_words:
-        level = _next_level(level, rule, tables)
+        level = _later_level(level, 1, rule, tables)
     window_words = rule.window_words
+    places = level.windows.select("bucket", *PLACES.codings)
     spans = tables.keep(
-        level.by_shard(*PLACES.codings).applyInArrow(
+        _by_bucket(places, level.n_shards).applyInArrow(
             lambda shard: doubling.later_spans(shard, window_words),
             "doc_id long, starts array<long>, ends array<long>",
         )
     )
     while level.n_windows:
-        level = _next_level(level, rule, tables)
+        level = _later_level(level, _LEVELS_PER_JOB, rule, tables)
 
     receipts = level.windows.mapInArrow(_read_receipts, "doc_id long, length long")
     longest = receipts.groupBy("doc_id").agg(F.max("length").alias("longest_repeat"))
@@ -132,36 +126,51 @@ def _first_level(texts: DataFrame, rule: Doubling, tables: WorkTables) -> _Level
         for batch in small_batches(batches, 2 * BATCH_BYTES):
             yield doubling.first_windows(batch, length, n_buckets)
 
-    return _compare(texts.mapInArrow(cut, WINDOWS.schema), length, n_buckets, tables)
+    repeated = _compare(texts.mapInArrow(cut, WINDOWS.schema), n_buckets)
+    return _store(repeated, length, n_buckets, tables)
 
 
-def _next_level(level: _Level, rule: Doubling, tables: WorkTables) -> _Level:
-    length, longer = level.length, rule.after(level.length)
+def _later_level(level: _Level, n_steps: int, rule: Doubling, tables: WorkTables) -> _Level:
+    windows, length, n_shards = level.windows, level.length, level.n_shards
     n_buckets = shard_count(tables.spark, level.n_records, rule.bucket_windows)
+    for _ in range(n_steps):
+        longer = rule.after(length)
+        windows = _compare(_extend(windows, n_shards, length, longer, n_buckets), n_buckets)
+        length, n_shards = longer, n_buckets
+    stored = _store(windows, length, n_shards, tables)
+    tables.drop(level.windows)
+    return stored
+
 
+def _extend(
+    windows: DataFrame, n_shards: int, length: int, longer: int, n_buckets: int
+) -> DataFrame:
     def extend(shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches(doubling.extended(shard, length, longer - length, n_buckets))
 
-    candidates = level.by_shard(*WINDOWS.codings).applyInArrow(extend, WINDOWS.schema)
-    compared = _compare(candidates, longer, n_buckets, tables)
-    tables.drop(level.windows)
-    return compared
+    return _by_bucket(windows, n_shards).applyInArrow(extend, WINDOWS.schema)
 
 
-def _compare(candidates: DataFrame, length: int, n_buckets: int, tables: WorkTables) -> _Level:
+def _compare(candidates: DataFrame, n_buckets: int) -> DataFrame:
     def keep_repeated(bucket: pa.Table) -> pa.Table:
         parcels = doubling.survivors(bucket, n_buckets)
         states, bounds = decode(parcels["state"], SMALL)
-        live = np.diff(bounds_of(states != doubling.RECEIPT)[bounds])
+        live = row_sums(states != doubling.RECEIPT, bounds)
         counted = parcels.append_column("n_records", pa.array(np.diff(bounds)))
         return pa.table(counted.append_column("n_windows", pa.array(live)))
 
-    buckets = deliver(candidates, "bucket", n_buckets).groupBy("bucket")
-    windows, seen = tables.keep_measured(
-        buckets.applyInArrow(keep_repeated, f"{WINDOWS.schema}, n_records long, n_windows long"),
-        **{count: F.zeroifnull(F.sum(count)) for count in ("n_records", "n_windows")},
-    )
-    return _Level(length, windows, n_shards=n_buckets, **seen)
+    schema = f"{WINDOWS.schema}, n_records long, n_windows long"
+    return _by_bucket(candidates, n_buckets).applyInArrow(keep_repeated, schema)
+
+
+def _store(windows: DataFrame, length: int, n_shards: int, tables: WorkTables) -> _Level:
+    counts = {count: F.zeroifnull(F.sum(count)) for count in ("n_records", "n_windows")}
+    stored, seen = tables.keep_measured(windows, **counts)
+    return _Level(length, stored, n_shards=n_shards, **seen)
+
+
+def _by_bucket(parcels: DataFrame, n_buckets: int) -> GroupedData:
+    return deliver(parcels, "bucket", n_buckets).groupBy("bucket")
 
 
 def _read_receipts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

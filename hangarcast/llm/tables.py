@@ -9,12 +9,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hangarcast.operators.joins import broadcast_if_few
 from hangarcast.sources.storage import locate
 from hangarcast.sources.workspace import work_folder
 
-# The most rows of a few numbers each that are broadcast; larger tables are shuffled.
-BROADCAST_ROWS = 500_000
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes long. Small row groups, measured from the first row on, bound the memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
@@ -39,7 +37,9 @@ class WorkTables:
         self._paths[table] = path
         return table
 
-    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def keep_measured(
+        self, rows: DataFrame, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and evaluate aggregates during the same pass."""
         seen = Observation()
         table = self.keep(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
@@ -69,11 +69,6 @@ def write_compact(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for a broadcast if they are few, so that texts need no shuffle."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
 def one_text_per_id(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``. Rows that share an id become one, with their greatest text.
 
@@ -101,8 +96,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def shard_count(spark: SparkSession, n_records: int, shard_records: int) -> int:
-    """Enough shards that each holds about ``shard_records`` at most, and that no task is idle."""
-    busy_tasks = min(shuffle_partitions(spark), math.ceil(16 * n_records / shard_records))
+    """Shards of about ``shard_records``, or down to a quarter of that to keep all tasks busy."""
+    busy_tasks = min(shuffle_partitions(spark), math.ceil(4 * n_records / shard_records))
     return max(math.ceil(n_records / shard_records), busy_tasks, 1)
 
 
@@ -115,7 +110,7 @@ def deliver(parcels: DataFrame, address: str, n_addresses: int) -> DataFrame:
 def join_spreading_hot_keys(
     rows: DataFrame, table: DataFrame, key: str, count: str, row_id: str, rows_per_salt: int = 64
 ) -> DataFrame:
-    """Inner join to a stored ``table``, unique by ``key``, whose ``count`` says how many rows match.
+    """Join to a stored ``table``, unique by ``key``, whose ``count`` says how many rows match.
 
     Only the most frequent keys are salted, sixteen for each task, which bounds the list that is
     broadcast. Any other key holds less than a sixteenth of an average task's rows.

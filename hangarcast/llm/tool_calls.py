@@ -16,15 +16,15 @@ from pyspark.sql.types import DataType
 
 from hangarcast.llm.kernels.chat_records import CALL, MESSAGE, RECORD_TYPE, RESULT, message_records
 from hangarcast.llm.kernels.json_values import check_schema
-from hangarcast.llm.tables import WorkTables, broadcast_if_few
+from hangarcast.llm.tables import WorkTables
 from hangarcast.operators.distributions import running_totals
-from hangarcast.operators.joins import salted_lookup
+from hangarcast.operators.joins import broadcast_if_few, salted_lookup
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row for each text, call and result: ``conv_id``, ``place``, ``kind``, ``json``, ``problems``.
+    """Per text, call and result: ``conv_id``, ``place``, ``kind``, ``json``, ``problems``.
 
     ``tools`` holds the JSON Schema of each tool's arguments. Sorting by ``place`` gives the turns
     in order, a message's calls after those that they depend on, and each result right after its
@@ -38,7 +38,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     tables = WorkTables(messages.sparkSession, "tool-calls")
     records = tables.keep(_records(messages, tools))
     links = tables.keep(_links(records))
-    linked = salted_lookup(records.where(F.col("kind") != MESSAGE), links, ["link"], row_id="origin")
+    calls_and_results = records.where(F.col("kind") != MESSAGE)
+    linked = salted_lookup(calls_and_results, links, ["link"], row_id="origin")
     linked = linked.join(_unmet_dependencies(records, links), "origin", "left")
 
     origin, call, result = F.col("origin"), F.col("call"), F.col("result")
@@ -79,7 +80,8 @@ def transcripts(records: DataFrame, max_records: int = 1000) -> DataFrame:
         )
         numbered = running_totals(ordered, ["conversation"], ["records"])
         cut = numbered.withColumn("part", F.floor((F.col("records_so_far") - 1) / max_records))
-        parted = parted.join(long_ones, "conversation", "anti").unionByName(cut.select(parted.columns))
+        short_ones = parted.join(long_ones, "conversation", "anti")
+        parted = short_ones.unionByName(cut.select(parted.columns))
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
     return parted.groupBy("conv_id", "part").agg(
@@ -98,15 +100,16 @@ def _records(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     @F.arrow_udf(f"array<{RECORD_TYPE}>")
     def unfold(contents: pa.Array) -> pa.Array:
-        return pa.array([message_records(content.as_py(), tools) for content in contents], arrow_type)
+        return pa.array(
+            [message_records(content.as_py(), tools) for content in contents], arrow_type
+        )
 
     optional = {"tool_calls": CALLS_TYPE, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - messages.columns}
     content = F.struct("role", "text", *optional).alias("content")
     distinct = messages.withColumns(absent).select("conv_id", "turn", content).distinct()
-    unfolded = distinct.select(
-        "conv_id", "turn", F.xxhash64(F.to_json("content")).alias("message"), unfold("content").alias("all")
-    )
+    message = F.xxhash64(F.to_json("content")).alias("message")
+    unfolded = distinct.select("conv_id", "turn", message, unfold("content").alias("all"))
     return unfolded.select("*", F.inline("all")).select(
         "conv_id",
         F.struct("conv_id", "turn", "message", "step").alias("origin"),
@@ -139,7 +142,9 @@ def _links(records: DataFrame) -> DataFrame:
 def _unmet_dependencies(records: DataFrame, links: DataFrame) -> DataFrame:
     """The origins of calls that depend on a call that no earlier message makes."""
     needs = records.select("conv_id", "origin", F.explode("needs").alias("needed"))
-    sought = salted_lookup(needs.select("origin", _link(F.col("needed"))), links, ["link"], "origin")
+    sought = salted_lookup(
+        needs.select("origin", _link(F.col("needed"))), links, ["link"], "origin"
+    )
     unmet = sought.where(F.isnull("call") | (F.col("call") > F.col("origin")))
     return unmet.select("origin", F.lit(True).alias("unmet")).distinct()
 
@@ -149,4 +154,6 @@ def _placed(records: DataFrame, anchor: Column, problems: Column) -> DataFrame:
         *(anchor[name].alias(name) for name in ("turn", "message", "step")),
         (F.col("kind") == RESULT).alias("is_result"),
     )
-    return records.select("conv_id", place.alias("place"), "kind", "json", problems.alias("problems"))
+    return records.select(
+        "conv_id", place.alias("place"), "kind", "json", problems.alias("problems")
+    )
