@@ -99,7 +99,8 @@ def _encode(texts: pa.Array, pattern: str, table: MergeTable) -> pa.Array:
     chunks = to_binary(data, cuts).dictionary_encode()
 
     splitter = regex.compile(pattern)
-    split = [splitter.findall(c.decode(errors="replace")) for c in chunks.dictionary.to_numpy(False)]
+    distinct_chunks = chunks.dictionary.to_numpy(zero_copy_only=False)
+    split = [splitter.findall(chunk.decode(errors="replace")) for chunk in distinct_chunks]
     words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
     whole = pc.index_in(words.dictionary, table.tokens).fill_null(-1).to_numpy()
     tokens, token_bounds = replay_merges(*from_binary(words.dictionary), whole, table)

@@ -1,4 +1,4 @@
-"""Ordered threshold rules, learned by sequential covering (Cohen 1995, "Fast effective rule induction")."""
+"""Ordered threshold rules, learned by sequential covering (Cohen 1995)."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -65,7 +65,7 @@ def learn_rules(
         grown = _grow(_rows(features, ~held_back), target[~held_back])
         if not grown:
             break
-        rule = _prune(grown, _rows(features, held_back), target[held_back])
+        rule = _prune(grown, _rows(features, held_back), target[held_back], min_precision)
         covers = rule.holds(features)
         tested = target[covers & held_back]
         if target[covers].sum() < min_rows or not len(tested):
@@ -98,7 +98,7 @@ def _grow(features: Features, target: np.ndarray) -> tuple[Condition, ...]:
 def _best_cuts(
     name: str, values: np.ndarray, target: np.ndarray
 ) -> list[tuple[float, float, Condition]]:
-    """The best cut in each direction, with its FOIL gain and, to break ties, its relative margin."""
+    """The best cut in each direction, with its FOIL gain and, for ties, its relative margin."""
     order = np.argsort(values, kind="stable")
     values, hits = values[order], np.cumsum(target[order])
     cuts = np.flatnonzero(values[1:] > values[:-1])
@@ -114,11 +114,15 @@ def _best_cuts(
     return offers
 
 
-def _prune(conditions: tuple[Condition, ...], features: Features, target: np.ndarray) -> Rule:
-    """The shortest start of the conditions that is the most precise on rows that did not grow it."""
+def _prune(
+    conditions: tuple[Condition, ...], features: Features, target: np.ndarray, min_precision: float
+) -> Rule:
+    """The shortest start of the conditions that does best on rows that did not grow it.
 
-    def precision(rule: Rule) -> float:
-        hits = target[rule.holds(features)]
-        return (hits.sum() + 1) / (len(hits) + 2)
+    A final condition goes if the rows that it alone keeps out reach ``min_precision``.
+    """
+
+    def worth(rule: Rule) -> float:
+        return (target[rule.holds(features)] - min_precision).sum()
 
-    return max((Rule(conditions[: n + 1]) for n in range(len(conditions))), key=precision)
+    return max((Rule(conditions[: n + 1]) for n in range(len(conditions))), key=worth)

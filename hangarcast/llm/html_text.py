@@ -73,6 +73,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
 def _with_features(blocks: Column) -> Column:
     def describe(block: Column, number: Column, best_region: Column) -> Column:
         previous, following = F.get(blocks, number - 1), F.get(blocks, number + 1)
+        in_main_region = _region(block) >= F.greatest(best_region, F.lit(1))
         own = ("text", "n_words", "link_density")
         return F.struct(
             *(block[name].alias(name) for name in own),
@@ -82,7 +83,7 @@ def _with_features(blocks: Column) -> Column:
             F.zeroifnull(following["link_density"]).alias("next_link_density"),
             block["heading"].cast("int").alias("heading"),
             block["furniture"].cast("int").alias("furniture"),
-            (_region(block) >= F.greatest(best_region, F.lit(1))).cast("int").alias("in_main_region"),
+            in_main_region.cast("int").alias("in_main_region"),
             (_region(block) < best_region).cast("int").alias("beside_main_region"),
         )
 

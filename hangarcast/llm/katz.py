@@ -230,7 +230,10 @@ class _Corpus:
         )
 
     def _with_replies(
-        self, replies: DataFrame, use: Callable[[Block, pa.Table], pa.Table], schema: StructType | str
+        self,
+        replies: DataFrame,
+        use: Callable[[Block, pa.Table], pa.Table],
+        schema: StructType | str,
     ) -> DataFrame:
         levels = list(self.levels)
         sides = (spread(rows, "block").groupBy("block") for rows in (self.blocks, replies))
@@ -272,7 +275,7 @@ def _fit(corpus: _Corpus, level: Level, folder: str) -> tuple[Level, int]:
     counts_of_counts[1] += corpus.n_grams[level.order - 1] - seen["n_counted"]
     fitted = level._replace(discounts=good_turing_discounts(counts_of_counts, level.min_count))
 
-    shards = corpus.tables.spark.range(level.n_shards).select(F.col("id").cast("int").alias("shard"))
+    shards = corpus.tables.spark.range(level.n_shards).selectExpr("int(id) AS shard")
     table = shards.join(counted.select("shard", *STORED.codings), "shard", "left").join(
         _backoff_weights(counted, fitted, corpus.levels[-1:]), "shard", "left"
     )
@@ -334,7 +337,9 @@ def _answer(
                 contexts, bounds = decode(parcels["context"], STEPS)
                 answers = shard.answer(contexts, decode(parcels["word"], word_coding)[0])
                 fields = {n: encode(answers[n], bounds, how) for n, how in ANSWERS.codings.items()}
-                yield pa.record_batch({"shard": parcels["shard"], **fields, "block": parcels["block"]})
+                yield pa.record_batch(
+                    {"shard": parcels["shard"], **fields, "block": parcels["block"]}
+                )
 
 
 def _training_grams(order: int) -> Column:

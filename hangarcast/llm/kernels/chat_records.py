@@ -31,9 +31,9 @@ def message_records(message: dict, tools: Mapping[str, Mapping]) -> list[dict]:
         arguments, problems = _checked_arguments(call, tools)
         problems += ["cyclic dependency"] * (place >= len(order))
         needs = _dependencies(call)
-        shown = {"arguments": arguments, "depends_on": needs, "id": call["id"], "name": call["name"]}
+        shown = {"role": role, "tool_call": call | {"arguments": arguments, "depends_on": needs}}
         outside = [name for name in needs if name not in own_ids]
-        records.append(_record(CALL, call["id"], {"role": role, "tool_call": shown}, outside, problems))
+        records.append(_record(CALL, call["id"], shown, outside, problems))
     return [record | {"step": step} for step, record in enumerate(records)]
 
 
@@ -47,7 +47,7 @@ def _dependencies(call: dict) -> list[str]:
 
 
 def _topological_order(calls: list[dict]) -> list[int]:
-    """Kahn's algorithm, taking the first listed of the ready calls. Those on cycles are left out."""
+    """Kahn's algorithm, taking the first of the ready calls. Those behind a cycle are left out."""
     first_with_id = {call["id"]: number for number, call in reversed(list(enumerate(calls)))}
     followers, n_waiting = defaultdict(list), [0] * len(calls)
     for number, call in enumerate(calls):

@@ -106,7 +106,8 @@ def _mark_twins(windows: Records) -> None:
         return values == np.repeat(np.minimum.reduceat(values, firsts), sizes)
 
     in_first_document = is_least(windows["doc"][twins])
-    earliest = is_least(np.where(in_first_document, windows["start"][twins], np.iinfo(np.int64).max))
+    starts = np.where(in_first_document, windows["start"][twins], np.iinfo(np.int64).max)
+    earliest = is_least(starts)
     state = windows["state"]
     state[twins] = np.maximum(state[twins], np.where(earliest, REPEATED, LATER))
 

@@ -30,6 +30,7 @@ _FURNITURE_WORDS = set(
 _REGIONS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 # Names such as "has-sidebar" or "tag-social" describe an element's content, not its kind.
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
+_TAG_START = re.compile("<[!/a-zA-Z]")
 
 
 class _Setting(NamedTuple):
@@ -44,10 +45,12 @@ class _Setting(NamedTuple):
 
 
 def text_blocks(html: str) -> list[dict]:
-    """The page's visible blocks in order, as values of ``BLOCK_TYPE``. Broken markup is tolerated."""
+    """The visible blocks in order, as values of ``BLOCK_TYPE``. Broken markup is tolerated."""
     parser = _Flattener()
-    parser.feed(html)
-    parser.close()
+    cut_off_tag = _TAG_START.search(html, html.rfind(">") + 1)
+    parser.feed(html[: cut_off_tag.start()] if cut_off_tag else html)
+    if not parser.rawdata.startswith("<!--"):
+        parser.close()
     parser.end_block()
     return parser.blocks
 
@@ -125,7 +128,8 @@ def _inside(outer: _Setting, tag: str, attributes: dict[str, str | None]) -> _Se
     # An article's own header holds its title; any other header is the site's.
     is_site_header = (tag == "header" or "header" in words) and outer.region < _REGIONS["article"]
     is_furniture = tag in _FURNITURE_TAGS or is_site_header or bool(words & _FURNITURE_WORDS)
-    hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    style = (attributes.get("style") or "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in style
     return _Setting(
         tag,
         outer.unseen or hidden or tag in _UNSEEN,

@@ -74,7 +74,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
 
 def _broken_keywords(value: Any, schema: Mapping) -> Iterator[str]:
     names = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([names] if isinstance(names, str) else names)):
+    names = [names] if isinstance(names, str) else names
+    if not any(type(value) in _TYPES[name] for name in names):
         yield "type"
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield "enum"
@@ -87,7 +88,10 @@ def _broken_keywords(value: Any, schema: Mapping) -> Iterator[str]:
     if type(value) in _LIMITS:
         least, most = _LIMITS[type(value)]
         size = len(value) if isinstance(value, str | list) else value
-        yield from [least] * (size < schema.get(least, size)) + [most] * (size > schema.get(most, size))
+        if size < schema.get(least, size):
+            yield least
+        if size > schema.get(most, size):
+            yield most
 
 
 def _number(text: str) -> int | float:

@@ -20,7 +20,7 @@ _GONE = -1
 
 
 class MergeTable(NamedTuple):
-    """A vocabulary's tokens, those of the single bytes, and what each pair of tokens merges into."""
+    """A vocabulary's tokens, those of the single bytes, and what each pair merges into."""
 
     tokens: pa.BinaryArray
     byte_tokens: np.ndarray
@@ -63,7 +63,8 @@ class _PairIndex:
         entries = find(pairs[bounds[:-1]], self._table.pairs)
         known = np.flatnonzero(entries >= 0)
         starts, ends, ranks = bounds[known], bounds[known + 1], self._table.merged[entries[known]]
-        for rank, pair, start, end in np.column_stack([ranks, pairs[starts], starts, ends]).tolist():
+        runs = np.column_stack([ranks, pairs[starts], starts, ends])
+        for rank, pair, start, end in runs.tolist():
             if pair not in self._positions:
                 self._positions[pair] = []
                 heapq.heappush(self._by_rank, (rank, pair))

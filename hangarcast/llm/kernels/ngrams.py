@@ -47,7 +47,7 @@ _WORD_ID_BITS = 40
 
 
 class Level(NamedTuple):
-    """One order of a model. ``discounts[c]`` is taken off a count ``c``, the last off all larger."""
+    """One order of a model. ``discounts[c]`` comes off a count ``c``, the last off all larger."""
 
     order: int
     min_count: int
@@ -176,7 +176,7 @@ class Block:
         return level.questions().pack(level.shards(records), records)
 
     def receive(self, level: Level, replies: pa.Table) -> Records:
-        """Learn from the shards' replies to ``questions``, and return them in the n-grams' order."""
+        """Learn from the replies to ``questions``, and return them in the n-grams' order."""
         grams = self.grams(level)
         sent_as = _inverse(by_address(level.shards(grams.records)))
         answers = take(ANSWERS.unpack(replies.sort_by("shard")), sent_as)
@@ -184,7 +184,7 @@ class Block:
         return answers
 
     def log_probabilities(self, order: int) -> np.ndarray:
-        """Each token's log10 probability: its discounted share if seen, else weight times backoff."""
+        """Each token's log10 probability: its discounted share if seen, or else by backoff."""
         if order == 0:
             return np.zeros(len(self.codes))
         result = self.log_probabilities(order - 1)
@@ -234,7 +234,8 @@ class Shard:
         self._ids = np.zeros_like(self._counts)
         if least_extended:
             ranked = stable_order(-counts)[: np.count_nonzero(counts >= least_extended)]
-            self._ids[ranked] = np.arange(len(ranked)) * level.n_shards + row["shard"][0].as_py() + 1
+            first_id = row["shard"][0].as_py() + 1
+            self._ids[ranked] = first_id + np.arange(len(ranked)) * level.n_shards
 
     def answer(self, contexts: np.ndarray, words: np.ndarray) -> Records:
         """Id and count of each n-gram, or, for an unseen one, the weight of its context."""

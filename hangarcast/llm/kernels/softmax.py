@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from hangarcast.llm.kernels.arrays import find, owners, run_bounds, sorted_set, stable_order
 from hangarcast.llm.kernels.words import Words
 
-_STEPS, _STEP_SIZE, _WEIGHT_PENALTY = 80, 0.3, 2e-5
+_STEPS, _STEP_SIZE, _WEIGHT_PENALTY, _HEAD_START = 80, 0.3, 1e-4, 8
 _TEMPERATURES = np.geomspace(0.5, 4, 25)
 
 
@@ -44,7 +44,9 @@ def fit_softmax(words: Words, labels: np.ndarray, n_classes: int) -> SoftmaxMode
     texts, keys = texts[~held_back[texts]], keys[~held_back[texts]]
     seen = sorted_set(keys)
     ngrams = seen[np.bincount(_distinct(texts, find(keys, seen))[1], minlength=len(seen)) > 1]
-    fitted = _descend(*_distinct(texts, find(keys, ngrams)), labels, ~held_back, len(ngrams), n_classes)
+    fitted = _descend(
+        *_distinct(texts, find(keys, ngrams)), labels, ~held_back, len(ngrams), n_classes
+    )
     model = SoftmaxModel(words.vocabulary, ngrams, fitted[:-1], fitted[-1])
 
     logits, truth = model.logits(words)[held_back], labels[held_back]
@@ -66,7 +68,10 @@ def _descend(
 ) -> np.ndarray:
     """Minimise the penalised cross-entropy with Adam. The last row of the result is the bias."""
     weights = np.zeros((n_features + 1, n_classes), np.float32)
-    mean, variance, by_feature = np.zeros_like(weights), np.zeros_like(weights), stable_order(features)
+    # The most frequent class starts far ahead, so that the others have to win by their n-grams.
+    weights[-1, np.bincount(labels).argmax()] = _HEAD_START
+    mean, variance = np.zeros_like(weights), np.zeros_like(weights)
+    by_feature = stable_order(features)
     for step in range(1, _STEPS + 1):
         errors = _softmax(weights[-1] + _sum_rows(weights[features], texts, len(labels)))
         errors[np.arange(len(labels)), labels] -= 1
@@ -84,7 +89,8 @@ def _ngram_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     at = np.flatnonzero(words.codes >= 0)
     texts, codes = owners(words.bounds)[at], words.codes[at].astype(np.int64)
     pairs = np.flatnonzero((np.diff(at) == 1) & (np.diff(texts) == 0))
-    return np.append(texts, texts[pairs]), np.append(codes, codes[pairs] + 1 << 32 | codes[pairs + 1])
+    bigrams = (codes[pairs] + 1) << 32 | codes[pairs + 1]
+    return np.append(texts, texts[pairs]), np.append(codes, bigrams)
 
 
 def _distinct(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from hangarcast.llm.kernels.softmax import SoftmaxModel, fit_softmax
 from hangarcast.llm.kernels.words import NOT_ALPHANUMERIC, Words, hash_windows, split_words
 from hangarcast.llm.seeds.licences import NO_LICENCE, UNKNOWN
 
-# A paragraph ends at a blank line, or with a line that ends a sentence. Wrapped lines stay together.
+# A paragraph ends at a blank line, or with a line that ends a sentence; not at a wrapped line.
 _PARAGRAPH_END = re.compile(r"\n(?:[ \t\r]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))")
 _FINDINGS_TYPE = (
     "array<struct<paragraph: long, family: string, probability: double, template_match: double>>"
@@ -50,8 +50,11 @@ def learn_licence_model(
     classes, labels = np.unique(sample["family"].to_numpy(), return_inverse=True)
     if NO_LICENCE not in classes:
         raise ValueError(f"The labelled paragraphs must include the family {NO_LICENCE!r}")
-    bigrams = {family: _bigrams(pa.array(texts, pa.string())) for family, texts in templates.items()}
-    return LicenceModel(fit_softmax(_words(sample["text"]), labels, len(classes)), list(classes), bigrams)
+    bigrams = {
+        family: _bigrams(pa.array(texts, pa.string())) for family, texts in templates.items()
+    }
+    classifier = fit_softmax(_words(sample["text"]), labels, len(classes))
+    return LicenceModel(classifier, list(classes), bigrams)
 
 
 def scan_licences(
@@ -99,7 +102,9 @@ def _findings(texts: pa.Array, model: LicenceModel, min_probability: float) -> p
     return to_lists(findings, bounds)
 
 
-def _template_matches(paragraphs: pa.Array, families: np.ndarray, model: LicenceModel) -> np.ndarray:
+def _template_matches(
+    paragraphs: pa.Array, families: np.ndarray, model: LicenceModel
+) -> np.ndarray:
     pairs, bounds = _bigrams(paragraphs)
     matches = np.zeros(len(families))
     for number, family in enumerate(families):

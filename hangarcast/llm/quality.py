@@ -177,7 +177,9 @@ def _distinct_per_text(words: Words, chosen: np.ndarray | slice) -> np.ndarray:
 
 def _in_repeated_window(words: Words) -> np.ndarray:
     starts = words.window_starts(REPEAT_WINDOW)
-    keys = hash_pairs(hash_windows(words.codes, REPEAT_WINDOW)[starts], owners(words.bounds)[starts])
+    keys = hash_pairs(
+        hash_windows(words.codes, REPEAT_WINDOW)[starts], owners(words.bounds)[starts]
+    )
     order = stable_order(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)
     repeated = starts[order[np.concatenate([twins, twins + 1])]]

@@ -23,7 +23,8 @@ _ASSIGNED = (
     rf"""(?<=[=:][ "']{{0,2}})(?<=(?i:{_CREDENTIAL_NAME})["']? ?[=:] ?["']?)[^\s"',;]{{6,}}+"""
 )
 _IN_URL = r"(?<=:)(?<=://[\w.-]{1,40}:)[^\s@/]{4,}+(?=@)"
-_LONG_TOKEN = rf"{_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{8,}}+){{0,2}}(?:={{1,2}}+(?![\w/+]))?"
+_PADDING = r"(?:={1,2}+(?![\w/+]))?"
+_LONG_TOKEN = rf"{_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{8,}}+){{0,2}}{_PADDING}"
 CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_ASSIGNED}|{_IN_URL}|{_LONG_TOKEN})"
 
 # Words that speak for or against a secret when they stand in, before or after it, or in its path.

@@ -129,4 +129,6 @@ def _long_word(dice: random.Random) -> str:
 def _stand_in(dice: random.Random) -> str:
     name = _identifier(dice)
     filler = dice.choice("xX0*") * dice.randint(8, 40)
-    return dice.choice([f"<{name}>", f"${{{name}}}", f"your_{name}", f"{name}()", "[SECRET]", filler])
+    return dice.choice(
+        [f"<{name}>", f"${{{name}}}", f"your_{name}", f"{name}()", "[SECRET]", filler]
+    )

@@ -88,9 +88,12 @@ _LOOKALIKES = [
     "a licensed doctor may work in the public domain of health",
     "creative people in the commons",
 ]
+# By falling frequency. The last one is German, and no licence.
 _FUNCTION_WORDS = (
-    "a an and are as at be by for from in is it mit no of on or that the this to was with".split()
-)
+    "the of and to a in is that for it as was with be by on not this are or from at an you all any "
+    "no may can under mit"
+).split()
+_FUNCTION_WORD_WEIGHTS = [1 / rank for rank in range(2, len(_FUNCTION_WORDS) + 2)]
 
 
 def licence_templates() -> dict[str, list[str]]:
@@ -104,7 +107,7 @@ def licence_templates() -> dict[str, list[str]]:
 
 
 def seed_paragraphs(spark: SparkSession, per_family: int = 120, seed: int = 0) -> DataFrame:
-    """Rows of ``text`` and ``family``: templates amid filler words, other licences, and plain text."""
+    """Rows of ``text`` and ``family``: templates amid filler, other licences, and plain text."""
     dice = random.Random(seed)
     wordings = [
         (dice.choice(dice.choice([templates, templates, _PASSAGES.get(family, templates)])), family)
@@ -113,23 +116,33 @@ def seed_paragraphs(spark: SparkSession, per_family: int = 120, seed: int = 0) -
     ]
     wordings += [(_other_notice(dice), UNKNOWN) for _ in range(3 * per_family)]
     wordings += [(dice.choice(_LOOKALIKES), NO_LICENCE) for _ in range(per_family)]
-    wordings += [(_filler(dice, 80), NO_LICENCE) for _ in range(4 * per_family)]
+    wordings += [("", NO_LICENCE)] * per_family
     rows = [(_in_context(dice, wording), family) for wording, family in wordings]
+    rows += [
+        (_filler(dice, dice.choice([10, 30, 150])), NO_LICENCE) for _ in range(10 * per_family)
+    ]
     return small_table(spark, rows, "text string, family string")
 
 
 def _other_notice(dice: random.Random) -> str:
     name = dice.choice([dice.choice(_OTHER_NAMES), "".join(dice.choices(DICTIONARY, k=2))])
-    kind = dice.choice(["License", "Public License", "Software License", "Community Licence", "1.0"])
+    kind = dice.choice(
+        ["License", "Public License", "Software License", "Community Licence", "1.0"]
+    )
     return dice.choice(_NOTICES).format(f"{name} {kind}")
 
 
 def _in_context(dice: random.Random, wording: str) -> str:
-    opening = dice.choice(["", "", "This work is", "Copyright (c) 2020 The authors.", "This file is"])
+    opening = dice.choice(
+        ["", "", "This work is", "Copyright (c) 2020 The authors.", "This file is"]
+    )
     closing = dice.choice(["", "", ", version 3", ", version 2 or later", ". See the LICENSE file"])
     return f"{_filler(dice, 20)} {opening} {wording}{closing}. {_filler(dice, 20)}".strip()
 
 
 def _filler(dice: random.Random, most: int) -> str:
-    length = dice.randint(0, dice.choice([0, 4, most]))
-    return " ".join(dice.choice(dice.choice([_FUNCTION_WORDS, DICTIONARY])) for _ in range(length))
+    """Words in about the mix of prose, in which a few function words are very frequent."""
+    length = dice.randint(0, dice.choice([most // 8, most]))
+    frequent = dice.choices(_FUNCTION_WORDS, _FUNCTION_WORD_WEIGHTS, k=length)
+    others = dice.choice([DICTIONARY, _FUNCTION_WORDS, ["something"]])
+    return " ".join(dice.choice([word, dice.choice(others)]) for word in frequent)

@@ -26,7 +26,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, pattern):
     codec = default_codec()
     codec = BytePairCodec(codec.tokens, pattern or codec.pattern)
     ranks = {token: rank for rank, token in enumerate(codec.tokens)}
-    library = tiktoken.Encoding("test", pat_str=codec.pattern, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "test", pat_str=codec.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     encoded = documents(spark, [(None, text) for text in awkward_texts()], "ids").withColumn(
         "ids", codec.encode("text")
     )

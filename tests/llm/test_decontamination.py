@@ -16,7 +16,9 @@ def benchmark(spark, items):
 def matches(probe, window, rule):
     if rule.verbatim:
         return probe == window
-    wanted, offered = (set(windows(x, min(rule.shingle_words, len(probe)))) for x in (probe, window))
+    wanted, offered = (
+        set(windows(x, min(rule.shingle_words, len(probe)))) for x in (probe, window)
+    )
     return 100 * len(wanted & offered) >= rule.min_percent * len(wanted)
 
 
@@ -52,7 +54,7 @@ def test_hits_equal_those_of_a_scan_of_all_windows(spark, rule):
         [
             *(text and text[:300] for text in ODD_TEXTS),
             *quotes,
-            *(f"{prose(dice, 12)}; {q.upper().replace(' ', ', ')}-{prose(dice, 3)}" for q in quotes),
+            *(f"{prose(dice, 12)}; {q.upper().replace(' ', ', ')}-w7 w8" for q in quotes),
             *(f"{prose(dice, 5)} {edited(dice, p, n)} {p}" for p in passages for n in (1, 3)),
             *(edited(dice, passage, 2) for passage in passages),
             *(prose(dice, 80, vocabulary=3) for _ in range(8)),
@@ -68,7 +70,8 @@ def test_each_row_is_dropped_for_its_own_text(spark):
     leak = "what is the capital of peru"
     rows = [(1, leak), (1, "clean"), (None, leak), (None, "fine"), (2, "word " * 400_000 + leak)]
     kept = drop_contaminated(documents(spark, rows * 2, "text_key"), benchmark(spark, [(0, leak)]))
-    assert sorted(row[1:] for row in kept.collect()) == [("clean", "mine")] * 2 + [("fine", "mine")] * 2
+    expected = [("clean", "mine")] * 2 + [("fine", "mine")] * 2
+    assert sorted(row[1:] for row in kept.collect()) == expected
 
 
 def test_empty_tables(spark):

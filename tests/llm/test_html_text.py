@@ -21,10 +21,8 @@ PAGES = {
         <section id="comments"><article><p>{LONG}</p></article></section><footer>&copy; Us""": (
         f"Fish & chips Unclosed line two No. {LONG} é< End."
     ),
-    f'<div>{MENU}</div><div><p>{LONG}</p><p>{LONG} <a href="/">more</a></p></div><div>{MENU}</div>': (
-        f"{LONG} {LONG} more"
-    ),
-    f'<div class="has-sidebar"><main><p>{LONG}</p><p hidden>Not this</p></main><div>{LONG}</div></div>': LONG,
+    f'{MENU}<div><p>{LONG}</p><p>{LONG} <a href="/">more</a></div>{MENU}': f"{LONG} {LONG} more",
+    f'<div class="has-sidebar"><main><p>{LONG}<p hidden>Not this</main><div>{LONG}</div>': LONG,
     "<article>" + "<div>" * 5000 + f"<p>{LONG}" * 3000: " ".join([LONG] * 3000),
 }
 

@@ -74,7 +74,9 @@ def test_scores_equal_those_of_a_dictionary_model(spark, output, min_counts):
     for (key, text), found in zip(rows, sorted(scores.collect()), strict=True):
         seen = [counts[token] for token in tokens(text)]
         assert found[:4] == (key, key % 4 != 0, len(seen), len(seen) - seen.count(0))
-        assert found.unigram_score == pytest.approx(sum(math.log10((c + 0.1) / smoothed) for c in seen))
+        assert found.unigram_score == pytest.approx(
+            sum(math.log10((c + 0.1) / smoothed) for c in seen)
+        )
         assert found.score == pytest.approx(expected.score(text), rel=1e-7)
 
 
@@ -82,7 +84,8 @@ def test_every_distribution_sums_to_one():
     model = DictionaryModel([text for _, text in corpus()], (1, 1, 2))
     vocabulary = [*model.followers[()], UNSEEN]
     for context in [(), (START,), ("w1",), ("w1", "w1"), (START, "w2"), ("a", "a"), ("no", "such")]:
-        assert sum(model.probability(context, word) for word in vocabulary) == pytest.approx(1, abs=1e-9)
+        total = sum(model.probability(context, word) for word in vocabulary)
+        assert total == pytest.approx(1, abs=1e-9)
 
 
 def test_discounts_free_the_mass_of_the_singletons():
@@ -98,7 +101,9 @@ def test_a_saved_model_scores_other_documents(spark, output):
     rows = [(1, "the cat sat"), (1, "the cat sat"), (None, "sat the cat"), (2, "zebra")]
     found = score_documents(documents(spark, rows), KatzModel.load(spark, output)).collect()
     expected = DictionaryModel(texts, (1, 1, 2))
-    assert sorted(row.score for row in found) == pytest.approx(sorted(expected.score(t) for _, t in rows))
+    assert sorted(row.score for row in found) == pytest.approx(
+        sorted(expected.score(t) for _, t in rows)
+    )
     assert max(found, key=lambda row: row.score / row.n_tokens).doc_id == 1
 
 

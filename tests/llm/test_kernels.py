@@ -17,7 +17,9 @@ unhurried = settings(deadline=None)
 
 
 @pytest.mark.parametrize(
-    "separators, lower, expected", [(WHITESPACE, False, words), (NOT_ALPHANUMERIC, True, plain_words)]
+    "separators, lower, expected", [
+        (WHITESPACE, False, words), (NOT_ALPHANUMERIC, True, plain_words)
+    ]
 )
 @unhurried
 @given(texts=TEXTS)
@@ -45,4 +47,6 @@ def test_orders_are_stable_over_the_whole_range(pairs):
 
 
 def test_a_heavy_row_gets_a_slice_of_its_own():
-    assert list(slices_by_weight(np.array([2, 2, 9, 0, 4]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
+    assert list(slices_by_weight(np.array([2, 2, 9, 0, 4]), 4)) == [
+        slice(0, 2), slice(2, 3), slice(3, 5)
+    ]

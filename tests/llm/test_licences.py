@@ -10,11 +10,15 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": ["Apache"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL"],
     "Distributed under the GNU Lesser\nGeneral Public License.": ["LGPL"],
-    "A photo. Licensed under CC BY-NC 4.0.\nThe code is RELEASED UNDER THE MIT LICENSE": ["CC-BY-NC", "MIT"],
+    "A photo. Licensed under CC BY-NC 4.0.\nThe code is RELEASED UNDER THE MIT LICENSE": [
+        "CC-BY-NC", "MIT"
+    ],
     "Some words.\n" * 30_000 + "Copyright 2021 Example Ltd. All rights reserved.": ["proprietary"],
     "// SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
 }
-PLAIN = ["Wir fahren mit der Bahn.", "The general public may visit the work at the weekend.", *ODD_TEXTS]
+PLAIN = [
+    "Wir fahren mit der Bahn.", "The general public may visit the work at the weekend.", *ODD_TEXTS
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +35,9 @@ def test_notices_are_confirmed_and_plain_text_is_left_alone(spark, model):
 
 
 def test_a_licence_of_no_known_family_is_unknown(spark, model):
-    table = documents(spark, [(1, "First.\n\nThis file is licensed under the Frobnicate Public License.")])
+    table = documents(
+        spark, [(1, "First.\n\nThis file is licensed under the Frobnicate Public License.")]
+    )
     row = scan_licences(table, model).first()
     assert [finding.family for finding in row.licence_findings] == ["unknown"] and not row.licences
 

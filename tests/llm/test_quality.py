@@ -33,11 +33,16 @@ def labelled_texts(seed):
 
 def test_statistics_equal_plain_counts(spark):
     dice = random.Random(7)
-    texts = [*ODD_TEXTS, "a|b <c> 5%", *(prose(dice, n, v) for n in (49, 50, 90) for v in (4, 9, 999))]
+    texts = [
+        *ODD_TEXTS, "a|b <c> 5%", *(prose(dice, n, v) for n in (49, 50, 90) for v in (4, 9, 999))
+    ]
     table = documents(spark, list(enumerate(texts)) * 2, "n_words", "KEPT", "_fields", "a.b")
     judged = judge_quality(table, []).orderBy("doc_id").collect()
-    assert [tuple(row[name] for name in COUNTS) for row in judged[::2]] == list(map(brute_force, texts))
-    assert all(row.kept != row.base_failed and row["_fields"] == row["a.b"] == "mine" for row in judged)
+    found = [tuple(row[name] for name in COUNTS) for row in judged[::2]]
+    assert found == list(map(brute_force, texts))
+    assert all(
+        row.kept != row.base_failed and row["_fields"] == row["a.b"] == "mine" for row in judged
+    )
 
 
 def test_learned_rules_judge_new_documents(spark):
@@ -51,7 +56,9 @@ def test_learned_rules_judge_new_documents(spark):
     fresh = labelled_texts(seed=9)
     kept = drop_low_quality(documents(spark, [(None, text) for text, _ in fresh], "kept"), rules)
     assert len(rules) == 2 and kept.columns == ["doc_id", "text", "kept"]
-    assert sorted(row.text for row in kept.collect()) == sorted(text for text, good in fresh if good)
+    assert sorted(row.text for row in kept.collect()) == sorted(
+        text for text, good in fresh if good
+    )
 
 
 def test_conjunctions_are_found_despite_wrong_labels():

@@ -8,7 +8,8 @@ from hangarcast.llm.kernels.json_values import canonical, check_schema, parse, v
 from hangarcast.llm.tool_calls import CALLS_TYPE, link_tool_calls, transcripts
 from hangarcast.sources.storage import small_table
 
-SCHEMA = f"conv_id long, turn long, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
+TURNS = "conv_id long, turn long, role string, text string"
+SCHEMA = f"{TURNS}, tool_calls {CALLS_TYPE}, tool_call_id string"
 TOOLS = {
     "add": {
         "type": "object",
@@ -42,7 +43,9 @@ def outline(transcript):
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     rows = [
         said(1, 0, 'Add "é"\x1f'),
-        calling(1, 1, call("c", "b", "a"), call("b", "a"), call("a", arguments='{ "terms": [1.0, 2] }')),
+        calling(
+            1, 1, call("c", "b", "a"), call("b", "a"), call("a", arguments='{ "terms": [1.0, 2] }')
+        ),
         result(1, 2, "c"),
         said(1, 3, "Well?"),
         result(1, 4, "a"),
@@ -54,7 +57,8 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     (found,) = transcripts(link_tool_calls(messages, TOOLS)).collect()
     expected = ["a", "result a", "b", "result b", "c", "result c", "Well?", "d", "result d"]
     assert outline(found.json) == ['Add "é"\x1f', *expected]
-    assert found.json == canonical(json.loads(found.json)) and '"arguments":{"terms":[1,2]}' in found.json
+    assert found.json == canonical(json.loads(found.json))
+    assert '"arguments":{"terms":[1,2]}' in found.json
     assert (found.part, found.n_records, found.n_calls, found.problems) == (0, 10, 4, [])
 
 
@@ -81,9 +85,11 @@ def test_faulty_records_are_kept_and_named(spark):
 
 
 def test_a_long_conversation_without_tool_columns_is_written_in_parts(spark):
-    rows = [(None, turn * 3, "user", str(turn)) for turn in range(250)] + [(1, 0, "user", "x" * 2**21)]
-    messages = small_table(spark, rows, "conv_id long, turn long, role string, text string")
-    parts = transcripts(link_tool_calls(messages, {}), max_records=100).orderBy("conv_id", "part").collect()
+    rows = [(None, turn * 3, "user", str(turn)) for turn in range(250)]
+    rows.append((1, 0, "user", "x" * 2**21))
+    messages = small_table(spark, rows, TURNS)
+    records = link_tool_calls(messages, {})
+    parts = transcripts(records, max_records=100).orderBy("conv_id", "part").collect()
     assert [part.n_records for part in parts] == [100, 100, 50, 1]
     assert [text for part in parts for text in outline(part.json)] == [row[3] for row in rows]
 
