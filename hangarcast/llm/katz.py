@@ -7,29 +7,34 @@ Discounts follow Good-Turing. Each weight is the mass that discounting freed in
 divided by the mass that the shorter context gives to the words not seen there, so that every
 distribution sums to one. What single words give up is the probability of an unknown word.
 
-Each order is a Parquet table with a row for each shard; frequent contexts are spread over several
-shards. The corpus is cut into blocks. A block asks the shards for each of its distinct n-grams
-once, order by order, and then evaluates the recursion for each token. Nothing is broadcast, and no
-frequent word or phrase gathers its occurrences in one task.
+Each order has a Parquet table of n-grams and one of weights, with a row for each shard; frequent
+contexts are spread over several shards. The corpus is cut into blocks. Order by order, a block
+sends each of its distinct n-grams to its shard once and gets back the count or the weight. In the
+end it evaluates the recursion for each token. Nothing is broadcast, and no frequent word or phrase
+gathers its occurrences in one task.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from hangarcast.llm.batches import small_batches, text_slices
 from hangarcast.llm.kernels import ngrams
 from hangarcast.llm.kernels.arrays import row_sums, run_bounds
-from hangarcast.llm.kernels.ngrams import ANSWERS, STORED, Block, Level
-from hangarcast.llm.kernels.parcels import STEPS, decode, encode, take
+from hangarcast.llm.kernels.ngrams import ANSWERS, REPLIES, STORED, Block, Level
+from hangarcast.llm.kernels.parcels import Parcels, decode, take
 from hangarcast.llm.tables import WorkTables, deliver, shard_count, spread, write_compact
-from hangarcast.sources.storage import read_json, write_json
+from hangarcast.sources.storage import locate, read_json, write_json
 
 # Good-Turing discounts apply to counts up to this one. Larger counts give up only a token amount,
 # which leaves some mass for unseen words in every context.
@@ -40,7 +45,8 @@ FALLBACK_DISCOUNT = 0.5
 # What the unigram baseline adds to every word's count.
 ADDED_COUNT = 0.1
 
-_TABLE_SCHEMA = f"{STORED.schema}, weights array<struct<context: long, log10_weight: double>>"
+_WEIGHTS_SCHEMA = "shard int, weights array<struct<context: long, log10_weight: double>>"
+_REPLY_SCHEMA = f"block long, {REPLIES.schema}"
 _SCORE_SCHEMA = (
     "doc_id long, training boolean, n_tokens long, n_known long, unigram_score double, score double"
 )
@@ -99,14 +105,15 @@ def fit_and_score(
     corpus = _Corpus(documents, training, settings)
     n_tokens, n_types = corpus.n_grams[0], 0
     n_shards = shard_count(spark, n_tokens, settings.shard_tokens)
-    for order, min_count in enumerate(settings.min_counts, 1):
-        level, n_distinct = _fit(corpus, Level(order, min_count, n_tokens, n_shards), folder)
-        n_types = n_types or n_distinct
-        if order < len(settings.min_counts):
-            corpus.look_up(level, folder, least_extended=settings.min_counts[order])
-    model = KatzModel(folder, n_types, [*corpus.levels, level])
+    levels = []
+    for order, thresholds in enumerate(pairwise([*settings.min_counts, None]), 1):
+        with _fitted(corpus, Level(order, *thresholds, n_tokens, n_shards), folder) as fit:
+            levels.append(fit.level)
+            n_types = n_types or fit.n_distinct
+            corpus.receive(fit.replies, KatzModel(folder, n_types, levels))
+    model = KatzModel(folder, n_types, levels)
     write_json(spark, f"{folder}/model.json", asdict(model))
-    return model, corpus.scores(model)
+    return model, corpus.rows
 
 
 def score_documents(
@@ -120,9 +127,15 @@ def score_documents(
     so they may be null or repeated. Other columns are ignored; no rows give no rows.
     """
     corpus = _Corpus(documents, F.lit(False), settings)
-    for level, above in zip(model.levels, model.levels[1:]):
-        corpus.look_up(level, model.folder, least_extended=above.min_count)
-    return corpus.scores(model).drop("training")
+    for level in model.levels:
+        path = f"{_ngram_folder(model.folder, level)}/part=ngrams"
+        table = documents.sparkSession.read.schema(STORED.schema).parquet(path)
+        finder = partial(ngrams.count_finder, level=level)
+        questions = corpus.parcels(level, level.questions())
+        replies = corpus.tables.keep(_ask(table, questions, level, finder, _REPLY_SCHEMA))
+        corpus.receive(replies, model)
+        corpus.tables.drop(replies)
+    return corpus.rows.drop("training")
 
 
 def good_turing_discounts(counts_of_counts: Sequence[int], min_count: int) -> tuple[float, ...]:
@@ -143,7 +156,10 @@ def good_turing_discounts(counts_of_counts: Sequence[int], min_count: int) -> tu
 
 
 class _Corpus:
-    """Documents as stored blocks of tokens, with the answers of the orders looked up so far."""
+    """Documents as stored blocks of tokens, with the answers of the orders so far.
+
+    Once the last order has answered, ``rows`` holds the documents' scores instead.
+    """
 
     def __init__(self, documents: DataFrame, training: Column, settings: KatzSettings):
         self.tables = WorkTables(documents.sparkSession, "language-model")
@@ -158,130 +174,135 @@ class _Corpus:
             F.col("doc_id").cast("long"), "text", training.eqNullSafe(True).alias("training")
         )
         orders = range(1, len(settings.min_counts) + 1)
-        self.blocks, seen = self.tables.keep_measured(
+        self.rows, seen = self.tables.keep_measured(
             texts.mapInArrow(cut, ngrams.BLOCK_SCHEMA),
             **{f"n_{order}": _training_grams(order) for order in orders},
         )
         self.n_grams = [seen[f"n_{order}"] for order in orders]
 
-    def parcels(self, send: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
-        """What each block sends, with the sender in the column ``block``."""
+    def parcels(self, level: Level, layout: Parcels) -> DataFrame:
+        """Each block's n-grams of the next order, with the sender in the column ``block``."""
         levels = list(self.levels)
 
-        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                parcels = send(Block(row, levels))
+                parcels = Block(row, levels).parcels(level, layout)
                 yield parcels.append_column("block", pa.repeat(row["block"][0], len(parcels)))
 
-        return self.blocks.mapInArrow(send_all, f"{schema}, block long")
+        return self.rows.mapInArrow(send, f"{layout.schema}, block long")
+
+    def receive(self, replies: DataFrame, model: KatzModel) -> None:
+        """Take the stored replies to ``parcels``, with the weights of their unseen n-grams."""
+        level, blocks = model.levels[len(self.levels)], self.rows
+        reader = self.tables.spark.read.schema(_WEIGHTS_SCHEMA)
+        weights = _ask(
+            reader.parquet(_weight_folder(model.folder, level)),
+            replies.select("block", "shard", "context").where(F.length("context") > 0),
+            level,
+            ngrams.weight_finder,
+            "block long, shard int, weight binary",
+        )
+        answers = replies.drop("context").unionByName(weights, allowMissingColumns=True)
+        step = _attaching(blocks, level) if level.min_extended else _scoring(model)
+        own, received = (spread(side, "block").groupBy("block") for side in (blocks, answers))
+        self.rows = self.tables.keep(own.cogroup(received).applyInArrow(*step))
+        self.levels.append(level)
+        self.tables.drop(blocks)
 
-    def look_up(self, level: Level, folder: str, least_extended: int) -> None:
-        """Store the blocks again, with the answers of one more order."""
-        blocks = self.blocks
-        kept = blocks.drop("words").schema
-        names = {f"{name}_{level.order}": name for name in ANSWERS.codings}
 
-        def attach(block: Block, replies: pa.Table) -> pa.Table:
-            answers, row = block.receive(level, replies), block.row.select(kept.names)
-            for column, name in names.items():
-                whole = np.array([0, len(answers[name])])
-                row = row.append_column(column, encode(answers[name], whole, ANSWERS.codings[name]))
-            return row
+def _attaching(blocks: DataFrame, level: Level) -> tuple[Callable, StructType]:
+    """The step that stores an order's answers in their block, and its schema."""
+    kept = blocks.drop("words").schema
+    columns = {name: f"{name}_{level.order}" for name in ANSWERS.codings}
 
-        schema = StructType([*kept, *(StructField(column, BinaryType()) for column in names)])
-        replies = self.tables.keep(self._replies(level, folder, least_extended))
-        self.blocks = self.tables.keep(self._with_replies(replies, attach, schema))
-        self.levels.append(level)
-        self.tables.drop(blocks, replies)
-
-    def scores(self, model: KatzModel) -> DataFrame:
-        """Look up the model's last order, and add up each document's tokens."""
-        level = model.levels[-1]
-        smoothed_total = model.n_tokens + ADDED_COUNT * (model.n_types + 1)
-
-        def score(block: Block, replies: pa.Table) -> pa.Table:
-            block.receive(level, replies)
-            counts, bounds = block.word_counts(), block.bounds
-            baseline = np.log10((counts + ADDED_COUNT) / smoothed_total)
-            return pa.table(
-                {
-                    "doc_id": block.row["doc_ids"][0].values,
-                    "training": block.row["training"][0].values,
-                    "n_tokens": np.diff(bounds),
-                    "n_known": row_sums(counts > 0, bounds),
-                    "unigram_score": row_sums(baseline, bounds),
-                    "score": row_sums(block.log_probabilities(level.order), bounds),
-                }
-            )
-
-        replies = self.tables.keep(self._replies(level, model.folder, None))
-        scores = self.tables.keep(self._with_replies(replies, score, _SCORE_SCHEMA))
-        self.tables.drop_all_but(scores)
-        return scores
-
-    def _replies(self, level: Level, folder: str, least_extended: int | None) -> DataFrame:
-        """Send the blocks' questions past the shards, each shard's own row first."""
-        questions = self.parcels(lambda block: block.questions(level), level.questions().schema)
-        table = self.tables.spark.read.schema(_TABLE_SCHEMA).parquet(_table_path(folder, level))
-        both = table.unionByName(questions, allowMissingColumns=True)
-        in_order = deliver(both, "shard", level.n_shards).sortWithinPartitions("shard", "block")
-        return in_order.mapInArrow(
-            lambda batches: _answer(batches, level, least_extended), f"{ANSWERS.schema}, block long"
-        )
+    def attach(row: pa.Table, replies: pa.Table) -> pa.Table:
+        answers, row = ngrams.joined_answers(row, level, replies), row.select(kept.names)
+        for name, column in columns.items():
+            row = row.append_column(column, answers[name])
+        return row
 
-    def _with_replies(
-        self,
-        replies: DataFrame,
-        use: Callable[[Block, pa.Table], pa.Table],
-        schema: StructType | str,
-    ) -> DataFrame:
-        levels = list(self.levels)
-        sides = (spread(rows, "block").groupBy("block") for rows in (self.blocks, replies))
-        return next(sides).cogroup(next(sides)).applyInArrow(
-            lambda row, parcels: use(Block(row, levels), parcels), schema
-        )
+    return attach, StructType([*kept, *(StructField(c, BinaryType()) for c in columns.values())])
 
 
-def _fit(corpus: _Corpus, level: Level, folder: str) -> tuple[Level, int]:
-    """Count, discount and normalise one order. Also returns how many n-grams were counted."""
-    layout, ranks = level.tallies(), range(GOOD_TURING_RANGE + 2)
+def _scoring(model: KatzModel) -> tuple[Callable, str]:
+    """The step that takes the last order's answers and adds up each document, and its schema."""
+    *lower, level = model.levels
+    smoothed_total = model.n_tokens + ADDED_COUNT * (model.n_types + 1)
 
-    def count(parcels: pa.Table) -> pa.Table:
-        grams = ngrams.sum_tallies(parcels, level)
-        counts = grams["count"]
-        stored = take(grams, np.flatnonzero(counts >= level.min_count))
-        whole = np.array([0, len(stored["count"])])
-        codings = layout.codings | STORED.codings
+    def score(row: pa.Table, replies: pa.Table) -> pa.Table:
+        block = Block(row, lower)
+        block.learn(level, ngrams.joined_answers(row, level, replies))
+        counts, bounds = block.counts(1, slice(None)), block.bounds
+        baseline = np.log10((counts + ADDED_COUNT) / smoothed_total)
         return pa.table(
             {
-                "shard": parcels["shard"][:1],
-                **{name: encode(stored[name], whole, coding) for name, coding in codings.items()},
-                "n_distinct": [len(counts)],
-                "n_counted": [int(counts.sum())],
-                "histogram": [np.bincount(counts[counts < len(ranks)], minlength=len(ranks))],
+                "doc_id": row["doc_ids"][0].values,
+                "training": row["training"][0].values,
+                "n_tokens": np.diff(bounds),
+                "n_known": row_sums(counts > 0, bounds),
+                "unigram_score": row_sums(baseline, bounds),
+                "score": row_sums(block.log_probabilities(level.order), bounds),
             }
         )
 
-    tallies = corpus.parcels(lambda block: block.tallies(level), layout.schema).drop("block")
-    schema = f"{layout.schema}, n_distinct long, n_counted long, histogram array<long>"
+    return score, _SCORE_SCHEMA
+
+
+class _Fit(NamedTuple):
+    level: Level
+    n_distinct: int
+    replies: DataFrame
+
+
+@contextmanager
+def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
+    """Count, discount and normalise one order. Shards reply to the blocks as they count.
+
+    The replies are written beside the n-grams in the same pass, and removed after use.
+    """
+    layout, ranks = level.tallies(), range(GOOD_TURING_RANGE + 2)
+    path = _ngram_folder(folder, level)
+    stored_layout = Parcels("shard", **layout.codings | STORED.codings)
+    schema = StructType.fromDDL(
+        f"part string, block long, id binary, {layout.schema}, "
+        "n_distinct long, n_counted long, histogram array<long>"
+    )
+    columns = schema.names
+
+    def count(parcels: pa.Table) -> pa.Table:
+        grams, replies = ngrams.count_shard(parcels, level)
+        counts = grams["count"]
+        own_row = {
+            "part": ["ngrams"],
+            "shard": parcels["shard"][:1],
+            **ngrams.as_one_row(take(grams, counts >= level.min_count), stored_layout),
+            "n_distinct": [int(np.count_nonzero(counts))],
+            "n_counted": [int(counts.sum())],
+            "histogram": [np.bincount(counts[counts < len(ranks)], minlength=len(ranks))],
+        }
+        parts = [pa.table(own_row), replies.append_column("part", [["replies"] * len(replies)])]
+        return pa.concat_tables(parts, promote_options="default").select(columns)
+
     sums = {name: F.col(name) for name in ("n_distinct", "n_counted")}
     sums |= {f"n_{rank}": F.col("histogram")[rank] for rank in ranks}
-    counted, seen = corpus.tables.keep_measured(
-        deliver(tallies, "shard", level.n_shards).groupBy("shard").applyInArrow(count, schema),
-        **{name: F.zeroifnull(F.sum(value)) for name, value in sums.items()},
-    )
-    counts_of_counts = [seen[f"n_{rank}"] for rank in ranks]
+    tallies, seen = deliver(corpus.parcels(level, layout), "shard", level.n_shards), Observation()
+    counted = tallies.groupBy("shard").applyInArrow(count, schema)
+    totals = (F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items())
+    counted = write_compact(counted.observe(seen, *totals), path, partition_by=["part"])
+
+    counts_of_counts = [seen.get[f"n_{rank}"] for rank in ranks]
     # An n-gram with a part that occurs once was not sent, since it can only occur once itself.
-    counts_of_counts[1] += corpus.n_grams[level.order - 1] - seen["n_counted"]
+    counts_of_counts[1] += corpus.n_grams[level.order - 1] - seen.get["n_counted"]
     fitted = level._replace(discounts=good_turing_discounts(counts_of_counts, level.min_count))
-
-    shards = corpus.tables.spark.range(level.n_shards).selectExpr("int(id) AS shard")
-    table = shards.join(counted.select("shard", *STORED.codings), "shard", "left").join(
-        _backoff_weights(counted, fitted, corpus.levels[-1:]), "shard", "left"
+    grams = counted.where(F.col("part") == "ngrams").select(*layout.codings)
+    write_compact(
+        _backoff_weights(grams, fitted, corpus.levels[-1:]), _weight_folder(folder, level)
     )
-    write_compact(table, _table_path(folder, level))
-    corpus.tables.drop(counted)
-    return fitted, seen["n_distinct"]
+
+    replies = counted.where(F.col("part") == "replies").select("block", "shard", *REPLIES.codings)
+    yield _Fit(fitted, seen.get["n_distinct"], replies)
+    file_system, location = locate(corpus.tables.spark, f"{path}/part=replies")
+    file_system.delete(location, True)
 
 
 def _backoff_weights(counted: DataFrame, level: Level, below: list[Level]) -> DataFrame:
@@ -319,27 +340,26 @@ def _backoff_weights(counted: DataFrame, level: Level, below: list[Level]) -> Da
     )
 
 
-def _answer(
-    batches: Iterator[pa.RecordBatch], level: Level, least_extended: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Answer parcels of questions a few at a time, from the shard whose row came last."""
-    word_coding = level.questions().codings["word"]
-    for batch in batches:
-        is_table = batch["block"].is_null().to_numpy(zero_copy_only=False)
-        runs = run_bounds(batch["shard"].to_numpy(), is_table)
-        for start, end in zip(runs[:-1], runs[1:]):
-            rows = batch[start:end]
-            if is_table[start]:
-                shard = ngrams.Shard(rows, level, least_extended)
-                continue
-            for chosen in text_slices(rows["word"]):
-                parcels = rows[chosen]
-                contexts, bounds = decode(parcels["context"], STEPS)
-                answers = shard.answer(contexts, decode(parcels["word"], word_coding)[0])
-                fields = {n: encode(answers[n], bounds, how) for n, how in ANSWERS.codings.items()}
-                yield pa.record_batch(
-                    {"shard": parcels["shard"], **fields, "block": parcels["block"]}
-                )
+def _ask(
+    table: DataFrame, parcels: DataFrame, level: Level, finder: Callable, schema: str
+) -> DataFrame:
+    """Stream parcels past their shard's row of a table, a few at a time however many there are."""
+
+    def reply_to_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            shards = batch["shard"].to_numpy()
+            is_table = batch["block"].is_null().to_numpy(zero_copy_only=False)
+            for start, end in pairwise(run_bounds(shards, is_table)):
+                rows = batch[start:end]
+                if shards[start] != current:
+                    current, reply = shards[start], finder(rows if is_table[start] else rows[:0])
+                if not is_table[start]:
+                    for chosen in text_slices(rows["context"]):
+                        yield from reply(rows[chosen]).to_batches()
+
+    both = deliver(table.unionByName(parcels, allowMissingColumns=True), "shard", level.n_shards)
+    return both.sortWithinPartitions("shard", "block").mapInArrow(reply_to_all, schema)
 
 
 def _training_grams(order: int) -> Column:
@@ -356,5 +376,9 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(number, 1) for batch in batches for number in range(len(batch)))
 
 
-def _table_path(folder: str, level: Level) -> str:
-    return f"{folder}/order-{level.order}"
+def _ngram_folder(folder: str, level: Level) -> str:
+    return f"{folder}/counts-{level.order}"
+
+
+def _weight_folder(folder: str, level: Level) -> str:
+    return f"{folder}/weights-{level.order}"

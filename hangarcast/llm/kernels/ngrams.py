@@ -4,6 +4,7 @@ An n-gram is a pair: the id of its context, which is an n-gram of the order belo
 its last word. A single word has context 0 and stands for itself by its hash.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -12,12 +13,15 @@ import pyarrow as pa
 from hangarcast.llm.kernels.arrays import (
     bounds_of,
     find,
+    from_binary,
     owners,
     pair_order,
+    ranges,
     row_sums,
     run_bounds,
     run_starts,
     stable_order,
+    to_binary,
     to_lists,
 )
 from hangarcast.llm.kernels.parcels import (
@@ -39,6 +43,9 @@ BLOCK_SCHEMA = (
     "tokens binary, words binary"
 )
 STORED = Parcels("shard", context=STEPS, word=STEPS, count=SMALL)
+# A reply has an id and a count for each n-gram asked for, and the contexts of the unseen ones.
+REPLIES = Parcels("shard", id=SMALL, count=SMALL, context=STEPS)
+# What a block keeps of it, with the log10 backoff weights in place of those contexts.
 ANSWERS = Parcels("shard", id=SMALL, count=SMALL, weight=FLOAT)
 
 # The end of a text has code 0 in every block and this hash. It is also the first word's context.
@@ -47,10 +54,15 @@ _WORD_ID_BITS = 40
 
 
 class Level(NamedTuple):
-    """One order of a model. ``discounts[c]`` comes off a count ``c``, the last off all larger."""
+    """One order of a model.
+
+    Only n-grams seen ``min_extended`` times can be contexts of the next order, and need an id; the
+    last order has ``None``. ``discounts[c]`` comes off a count ``c``, the last off all larger ones.
+    """
 
     order: int
     min_count: int
+    min_extended: int | None
     n_tokens: int
     n_shards: int
     discounts: tuple[float, ...] = ()
@@ -65,30 +77,30 @@ class Level(NamedTuple):
         n_parts = np.clip(np.ceil(share), 1, self.n_shards).astype(np.int64)
         return hash_pairs(contexts, contexts) % self.n_shards, n_parts
 
-    def shards(self, grams: Records) -> np.ndarray:
-        """The shard that holds each n-gram."""
-        first, n_parts = self.homes(grams["context"], grams["total"])
-        return (first + hash_pairs(grams["word"], grams["context"]) % n_parts) % self.n_shards
-
     def questions(self) -> Parcels:
         """The layout in which blocks ask for n-grams."""
         return Parcels("shard", context=STEPS, word=HASH if self.order == 1 else SMALL)
 
     def tallies(self) -> Parcels:
-        """The layout of counted n-grams, with the counts that their backoff weights need."""
+        """The layout of counted n-grams, with the counts that their backoff weights need.
+
+        ``total`` counts the context, ``suffix`` the n-gram without its first word, and ``shorter``
+        the context of that.
+        """
         codings = self.questions().codings
         return Parcels("shard", **codings, count=SMALL, suffix=SMALL, total=STEPS, shorter=STEPS)
 
 
 class _Grams(NamedTuple):
-    """A block's distinct n-grams of one order, and which of them ends at each position, or -1.
+    """A block's distinct n-grams of one order. ``at`` says which ends at each position, or -1.
 
-    ``total`` counts the context, ``suffix`` the n-gram without its first word, and ``shorter`` the
-    context of that.
+    Each has a last ``word``, a ``shard`` and, if it has a context, one ``place`` where it ends.
     """
 
     at: np.ndarray
-    records: Records
+    word: np.ndarray | None = None
+    shard: np.ndarray | None = None
+    place: np.ndarray | None = None
 
 
 def make_block(number: int, texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -114,139 +126,180 @@ class Block:
     """A block's tokens, with the stored answers of the ``levels`` that it has been looked up in."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table, levels: list[Level]):
-        self.row, self.levels, self.known = row, [], []
-        self.codes = decode(row["tokens"], SMALL)[0]
+        self.row, self.codes = row, decode(row["tokens"], SMALL)[0]
         self.bounds = bounds_of(row["lengths"][0].values.to_numpy())
+        self._known: list[tuple[Level, _Grams, Records]] = []
         for level in levels:
-            self.learn(level, self.grams(level), self._stored_answers(level.order))
+            self.learn(level, {name: row[f"{name}_{level.order}"] for name in ANSWERS.codings})
 
-    def grams(self, level: Level) -> _Grams:
-        """The n-grams of the next order whose context the model knows.
+    def learn(self, level: Level, answers: dict[str, pa.Array]) -> None:
+        """Take the ``joined_answers`` for the next order."""
+        decoded = {name: decode(answers[name], how)[0] for name, how in ANSWERS.codings.items()}
+        grams = _Grams(self.codes) if level.order == 1 else self._grams(level)
+        self._known.append((level, grams, decoded))
 
-        One whose suffix is too rare cannot be in the table. It gets word 0, so that all such
-        n-grams of a context become one question for its backoff weight.
-        """
+    def parcels(self, level: Level, layout: Parcels) -> pa.RecordBatch:
+        """The next order's distinct n-grams, as ``level.questions()`` or ``level.tallies()``."""
         if level.order == 1:
-            return _Grams(self.codes, self._single_words(level))
-        below, words = self.known[-1], self.known[0].records["id"]
-        counts = below.records["count"]
-        frequent = np.append(counts >= level.min_count, False)[below.at]
-        has_context = np.roll(frequent, 1)
-        if level.order > 2:
-            has_context[self.bounds[:-1]] = False
-        places = np.flatnonzero(has_context)
-        context = below.at[places - 1]
-        word = np.where(frequent[places], self.codes[places], len(words))
-        order = pair_order(context, word)
-        context, word, places = context[order], word[order], places[order]
-        is_new = run_starts(context, word)
-        at = np.full(len(self.codes), -1, np.int32)
-        at[places] = np.cumsum(is_new, dtype=np.int32) - 1
-        context = context[is_new]
-        records = {
-            "context": below.records["id"][context],
-            "word": np.append(words, 0)[word[is_new]],
-            "total": counts[context],
-            "suffix": np.append(counts, 0)[below.at[places[is_new]]],
-            "shorter": below.records["suffix"][context],
-        }
-        return _Grams(at, records)
-
-    def learn(self, level: Level, grams: _Grams, answers: Records) -> None:
-        """Take the answers for the next order's n-grams."""
-        # To the order above, a single word's suffix is the empty n-gram, which every token is.
-        suffix = grams.records["total" if level.order == 1 else "suffix"]
-        needed = {"total": grams.records["total"], "suffix": suffix}
-        self.known.append(_Grams(grams.at, needed | answers))
-        self.levels.append(level)
-
-    def tallies(self, level: Level) -> pa.RecordBatch:
-        """Parcels that tell the shards how often the training texts here hold each n-gram."""
-        grams = self.grams(level)
+            hashes = decode(self.row["words"], HASH)[0]
+            grams, zeros = _Grams(self.codes, hashes, hashes % level.n_shards), 0 * hashes
+            records = {"context": zeros, "total": zeros + level.n_tokens}
+            records |= {"suffix": zeros, "shorter": zeros + 1}
+        else:
+            grams, (_, below, answers) = self._grams(level), self._known[-1]
+            records = {
+                "context": answers["id"][below.at[grams.place - 1]],
+                "total": self.counts(level.order - 1, grams.place - 1),
+                "suffix": self.counts(level.order - 1, grams.place),
+                "shorter": self.counts(level.order - 2, grams.place - 1),
+            }
         training = self.row["training"][0].values.to_numpy(zero_copy_only=False)
         seen = grams.at[training[owners(self.bounds)] & (grams.at >= 0)]
-        counts = np.bincount(seen, minlength=len(grams.records["word"]))
-        possible = level.order == 1 or grams.records["word"] > 0
-        counted = take(grams.records | {"count": counts}, np.flatnonzero(possible & (counts > 0)))
-        return level.tallies().pack(level.shards(counted), counted)
-
-    def questions(self, level: Level) -> pa.RecordBatch:
-        """Parcels that ask the shards for each distinct n-gram once."""
-        records = self.grams(level).records
-        return level.questions().pack(level.shards(records), records)
-
-    def receive(self, level: Level, replies: pa.Table) -> Records:
-        """Learn from the replies to ``questions``, and return them in the n-grams' order."""
-        grams = self.grams(level)
-        sent_as = _inverse(by_address(level.shards(grams.records)))
-        answers = take(ANSWERS.unpack(replies.sort_by("shard")), sent_as)
-        self.learn(level, grams, answers)
-        return answers
+        counts = np.bincount(seen, minlength=len(grams.word)) * (level.order == 1 or grams.word > 0)
+        return layout.pack(grams.shard, records | {"word": grams.word, "count": counts})
+
+    def counts(self, order: int, places: np.ndarray | slice) -> np.ndarray:
+        """The model's counts of the n-grams that end at these places. Order 0 counts all tokens."""
+        level, grams, answers = self._known[max(order - 1, 0)]
+        if order == 0:
+            return np.full(len(places), level.n_tokens)
+        return np.append(answers["count"], 0)[grams.at[places]]
 
     def log_probabilities(self, order: int) -> np.ndarray:
         """Each token's log10 probability: its discounted share if seen, or else by backoff."""
         if order == 0:
             return np.zeros(len(self.codes))
-        result = self.log_probabilities(order - 1)
-        (at, grams), level = self.known[order - 1], self.levels[order - 1]
-        counts, own = grams["count"], grams["weight"].copy()
-        share = (counts - level.discount(counts)) / np.maximum(grams["total"], 1)
-        np.log10(share, out=own, where=counts > 0)
-        return np.append(own, 0)[at] + np.where(np.append(counts > 0, False)[at], 0, result)
-
-    def word_counts(self) -> np.ndarray:
-        """How often the training texts hold each token."""
-        return self.known[0].records["count"][self.codes]
-
-    def _single_words(self, level: Level) -> Records:
-        zeros = np.zeros(int(self.codes.max()) + 1, np.int64)
-        records = {"context": zeros, "total": zeros + level.n_tokens}
-        if "words" in self.row.schema.names:
-            records["word"] = decode(self.row["words"], HASH)[0]
-        return records | {"suffix": zeros, "shorter": zeros + 1}
-
-    def _stored_answers(self, order: int) -> Records:
-        codings = ANSWERS.codings.items()
-        return {name: decode(self.row[f"{name}_{order}"], coding)[0] for name, coding in codings}
-
-
-def sum_tallies(parcels: pa.Table, level: Level) -> Records:
-    """A shard's distinct n-grams, ordered by context and word, with their counts added up."""
+        level, grams, answers = self._known[order - 1]
+        seen = answers["count"] > 0
+        counts = answers["count"][seen]
+        totals = level.n_tokens if order == 1 else self.counts(order - 1, grams.place[seen] - 1)
+        own = np.zeros(len(seen) + 1)
+        own[:-1][seen] = np.log10((counts - level.discount(counts)) / totals)
+        own[:-1][~seen] = answers["weight"]
+        backs_off = np.append(~seen, True)[grams.at]
+        return own[grams.at] + backs_off * self.log_probabilities(order - 1)
+
+    def _grams(self, level: Level) -> _Grams:
+        """The n-grams whose context the model knows, ordered by shard like the replies.
+
+        One whose suffix is too rare cannot be in the table. It gets word 0, so that all such
+        n-grams of a context become one question for its backoff weight.
+        """
+        (_, below, answers), word_ids = self._known[-1], np.append(self._known[0][2]["id"], 0)
+        is_frequent = answers["count"] >= level.min_count
+        numbers = np.append(np.where(is_frequent, np.cumsum(is_frequent) - 1, -1), -1)[below.at]
+        contexts = np.roll(numbers, 1)
+        if level.order > 2:
+            contexts[self.bounds[:-1]] = -1
+        places = np.flatnonzero(contexts >= 0)
+        contexts = contexts[places]
+        words = np.where(numbers >= 0, self.codes, len(word_ids) - 1)[places]
+
+        homes, n_parts = level.homes(answers["id"][is_frequent], answers["count"][is_frequent])
+        part_shards = ranges(homes, n_parts) % level.n_shards
+        by_shard, draws = by_address(part_shards), hash_pairs(word_ids, word_ids) & 0x7FFFFFFF
+        parts = _inverse(by_shard)[bounds_of(n_parts)[contexts] + draws[words] % n_parts[contexts]]
+
+        keys = parts * len(word_ids) + words
+        order = stable_order(keys)
+        keys, places = keys[order], places[order]
+        is_new, at = run_starts(keys), np.full(len(self.codes), -1, np.int32)
+        at[places] = np.cumsum(is_new, dtype=np.int32) - 1
+        parts, words = np.divmod(keys[is_new], len(word_ids))
+        return _Grams(at, word_ids[words], part_shards[by_shard][parts], places[is_new])
+
+
+def joined_answers(row: pa.Table, level: Level, replies: pa.Table) -> dict[str, pa.Array]:
+    """What all shards told a block, as one value for each field of ``ANSWERS``."""
+    replies = replies.sort_by("shard")
+    if level.order > 1:
+        joined = {name: from_binary(replies[name])[0] for name in ANSWERS.codings}
+        return {name: to_binary(data, np.array([0, len(data)])) for name, data in joined.items()}
+    # Single words are numbered by frequency, not by shard.
+    sent_as = _inverse(by_address(decode(row["words"], HASH)[0] % level.n_shards))
+    answers = ANSWERS.unpack(replies)
+    weights = np.zeros(len(sent_as))
+    weights[answers["count"] == 0] = answers["weight"]
+    answers = take(answers | {"weight": weights}, sent_as)
+    return as_one_row(answers | {"weight": answers["weight"][answers["count"] == 0]}, ANSWERS)
+
+
+def as_one_row(records: Records, layout: Parcels) -> dict[str, pa.Array]:
+    """Each field of the layout as a single value."""
+    codings = layout.codings.items()
+    return {n: encode(records[n], np.array([0, len(records[n])]), how) for n, how in codings}
+
+
+def count_shard(parcels: pa.Table, level: Level) -> tuple[Records, pa.Table]:
+    """A shard's distinct n-grams by context and word, with their counts, and the replies."""
     tallies = level.tallies().unpack(parcels)
     order = pair_order(tallies["context"], tallies["word"])
     runs = run_bounds(tallies["context"][order], tallies["word"][order])
-    return take(tallies, order[runs[:-1]]) | {"count": row_sums(tallies["count"][order], runs)}
-
-
-class Shard:
-    """One row of a model table: n-grams with counts, and contexts with log10 backoff weights."""
-
-    def __init__(self, row: pa.RecordBatch, level: Level, least_extended: int | None):
-        grams = STORED.unpack(row)
-        runs, counts = run_bounds(grams["context"]), grams["count"]
-        weights = row["weights"].flatten()
-        self._contexts = weights.field("context").to_numpy()
-        self._weights = np.append(weights.field("log10_weight").to_numpy(), 0)
-        places = find(grams["context"][runs[:-1]], self._contexts)
-        self._keys = self._key(np.repeat(places, np.diff(runs)), grams["word"])
-        self._counts = np.append(counts, 0)
-        # Frequent n-grams get small ids; those that no longer n-gram can start with need none.
-        self._ids = np.zeros_like(self._counts)
-        if least_extended:
-            ranked = stable_order(-counts)[: np.count_nonzero(counts >= least_extended)]
-            first_id = row["shard"][0].as_py() + 1
-            self._ids[ranked] = first_id + np.arange(len(ranked)) * level.n_shards
-
-    def answer(self, contexts: np.ndarray, words: np.ndarray) -> Records:
-        """Id and count of each n-gram, or, for an unseen one, the weight of its context."""
-        places = find(contexts, self._contexts)
-        found = np.where(places >= 0, find(self._key(places, words), self._keys), -1)
-        weights = np.where(found < 0, self._weights[places], 0)
-        return {"id": self._ids[found], "count": self._counts[found], "weight": weights}
-
-    @staticmethod
-    def _key(context_places: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return (context_places << _WORD_ID_BITS) + words
+    grams = take(tallies, order[runs[:-1]]) | {"count": row_sums(tallies["count"][order], runs)}
+    found = np.empty_like(order)
+    found[order] = owners(runs)
+    stored_counts = grams["count"] * (grams["count"] >= level.min_count)
+    ids = _ids(stored_counts, parcels["shard"][0].as_py(), level)
+    asked = decode(parcels["count"], SMALL)[1]
+    return grams, _replies(parcels, tallies["context"], asked, ids[found], stored_counts[found])
+
+
+def count_finder(row: pa.RecordBatch, level: Level) -> Callable[[pa.RecordBatch], pa.Table]:
+    """Replies to questions from a shard's stored n-grams, of which there is one row or none."""
+    grams = STORED.unpack(row)
+    runs = run_bounds(grams["context"])
+    known = grams["context"][runs[:-1]]
+    keys = (owners(runs).astype(np.int64) << _WORD_ID_BITS) + grams["word"]
+    counts = np.append(grams["count"], 0)
+    ids = _ids(counts, row["shard"][0].as_py() if len(row) else 0, level)
+
+    def reply(parcels: pa.RecordBatch) -> pa.Table:
+        contexts, bounds = decode(parcels["context"], STEPS)
+        words, _ = decode(parcels["word"], level.questions().codings["word"])
+        places = find(contexts, known)
+        found = np.where(places >= 0, find((places << _WORD_ID_BITS) + words, keys), -1)
+        return _replies(parcels, contexts, bounds, ids[found], counts[found])
+
+    return reply
+
+
+def weight_finder(row: pa.RecordBatch) -> Callable[[pa.RecordBatch], pa.Table]:
+    """Gives contexts their log10 backoff weights from a shard's row; an unknown one has 0."""
+    stored = row["weights"].flatten()
+    known = stored.field("context").to_numpy()
+    weights = np.append(stored.field("log10_weight").to_numpy(), 0)
+
+    def reply(parcels: pa.RecordBatch) -> pa.Table:
+        contexts, bounds = decode(parcels["context"], STEPS)
+        found = encode(weights[find(contexts, known)], bounds, FLOAT)
+        return pa.table({"block": parcels["block"], "shard": parcels["shard"], "weight": found})
+
+    return reply
+
+
+def _ids(counts: np.ndarray, shard: int, level: Level) -> np.ndarray:
+    """Frequent n-grams get small ids, and those that can be no context get 0."""
+    ids = np.zeros_like(counts)
+    if level.min_extended:
+        needy = np.flatnonzero(counts >= level.min_extended)
+        ranked = needy[stable_order(-counts[needy])]
+        ids[ranked] = shard + 1 + np.arange(len(ranked)) * level.n_shards
+    return ids
+
+
+def _replies(
+    parcels: pa.Table, contexts: np.ndarray, bounds: np.ndarray, ids: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    unseen = np.flatnonzero(counts == 0)
+    return pa.table(
+        {
+            "block": parcels["block"],
+            "shard": parcels["shard"],
+            "id": encode(ids, bounds, SMALL),
+            "count": encode(counts, bounds, SMALL),
+            "context": encode(contexts[unseen], np.searchsorted(unseen, bounds), STEPS),
+        }
+    )
 
 
 def _inverse(order: np.ndarray) -> np.ndarray:

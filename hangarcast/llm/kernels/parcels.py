@@ -59,7 +59,8 @@ class Parcels:
 
     def pack(self, addresses: np.ndarray, records: Mapping[str, np.ndarray]) -> pa.RecordBatch:
         """A parcel for each address, in ascending order. Its records keep their order."""
-        order = by_address(addresses)
+        is_sorted = (addresses[1:] >= addresses[:-1]).all()
+        order = slice(None) if is_sorted else by_address(addresses)
         addresses = addresses[order].astype(np.int32, copy=False)
         bounds = run_bounds(addresses)
         fields = {

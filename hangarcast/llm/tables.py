@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -61,11 +61,12 @@ class WorkTables:
         self.drop(*(self._paths.keys() - set(tables)))
 
 
-def write_compact(rows: DataFrame, path: str) -> DataFrame:
+def write_compact(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, release the shuffle files behind it, and return it as stored."""
     spark = rows.sparkSession
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
-        rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
+        writer = rows.write.options(**_SMALL_ROW_GROUPS)
+        writer.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
