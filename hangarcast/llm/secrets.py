@@ -119,10 +119,11 @@ def _scan(forest: list[Tree], path: str | None, threshold: float) -> Column:
             shown = F.when(is_secret(finding), PLACEHOLDER).otherwise(finding["value"])
             return F.concat_ws("", gap, shown)
 
+        redacted = F.array_join(F.zip_with(gaps, findings, rejoin), "")
         return F.struct(
             F.size(findings).cast("long").alias("n_candidates"),
             F.size(F.filter(findings, is_secret)).cast("long").alias("n_secrets"),
-            F.array_join(F.zip_with(gaps, findings, rejoin), "").alias("redacted_text"),
+            F.when(F.isnotnull("text"), redacted).alias("redacted_text"),
         )
 
     return _with_findings(forest, path, summarise)

@@ -58,7 +58,7 @@ def _finding(dice: random.Random) -> dict:
         (False, [_digest, _uuid, _number], _HARMLESS_CONTEXTS + _PLAIN_CONTEXTS, any_path),
         (False, [_random_key, _digest], _HARMLESS_CONTEXTS, any_path),
         (False, [_random_key, _identifier], _PLAIN_CONTEXTS, _SAMPLE_PATHS),
-        (False, [_identifier, _long_word], any_context, any_path),
+        (False, [_identifier, _long_word, _long_word, _filler], any_context, any_path),
         (False, [_stand_in, _identifier], _CREDENTIAL_CONTEXTS, any_path),
     ]
     is_secret, makers, contexts, paths = dice.choice(kinds)
@@ -126,9 +126,11 @@ def _long_word(dice: random.Random) -> str:
     return dice.choice([str.lower, str.title, str.upper])("".join(syllables))
 
 
+def _filler(dice: random.Random) -> str:
+    return dice.choice("xXA0-_") * dice.randint(16, 90)
+
+
 def _stand_in(dice: random.Random) -> str:
     name = _identifier(dice)
-    filler = dice.choice("xX0*") * dice.randint(8, 40)
-    return dice.choice(
-        [f"<{name}>", f"${{{name}}}", f"your_{name}", f"{name}()", "[SECRET]", filler]
-    )
+    forms = [f"<{name}>", f"${{{name}}}", f"your_{name}", f"{name}()", "[SECRET]", "********"]
+    return dice.choice(forms)
