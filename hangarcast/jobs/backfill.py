@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DEFAULT_TARGET, MAINTENANCE, Target
-from hangarcast.functions.columns import month_of
 from hangarcast.jobs.result import JobResult, finish
 from hangarcast.operators.flights import flight_means, sensor_daily
 from hangarcast.operators.labels import with_label
 from hangarcast.operators.matrix import daily_features
 from hangarcast.operators.usage import measure_sums, usage_daily
 from hangarcast.sources.lake import Feeds
+from hangarcast.sources.layouts import by_day
 from hangarcast.sources.partitioned import KeyedTable
 from hangarcast.sources.schemas import MATRIX, SENSOR_DAYS
-from hangarcast.sources.storage import list_names, write_json
+from hangarcast.sources.storage import list_names, read_json, small_table, write_json
 
 
 def backfill_matrix(
@@ -24,13 +24,14 @@ def backfill_matrix(
     """Write the unfinished months of ``<output>/matrix``, oldest first, up to ``max_months``.
 
     A month is recorded in ``<output>/finished`` only after it is written. A later run leaves the
-    recorded months alone and replaces whatever it finds of the others.
+    recorded months alone and replaces whatever it finds of the others, from the feeds as they
+    are by then.
     """
     spark = feeds.usage.sparkSession
-    matrix = KeyedTable(spark, f"{output}/matrix", MATRIX, month_of("timeid"))
-    sensor_days = _sensor_days_by_month(spark, feeds, output)
-    finished = list_names(spark, f"{output}/finished")
-    pending = [month for month in sensor_days.partitions() if f"{month}.json" not in finished]
+    matrix = KeyedTable(spark, f"{output}/matrix", MATRIX, **by_day())
+    finished = {name.removesuffix(".json") for name in list_names(spark, f"{output}/finished")}
+    sensor_days = _sensor_days_by_month(spark, feeds, output, finished)
+    pending = [month for month in sensor_days.partitions() if month not in finished]
     due = pending[:max_months]
     for month in due:
         matrix.write_partition(month, _one_month(feeds, sensor_days.read([month]), month, target))
@@ -48,16 +49,24 @@ def monthly_totals(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _sensor_days_by_month(spark: SparkSession, feeds: Feeds, output: str) -> KeyedTable:
-    """The daily sensor values of all months with usage, computed by the first run only.
+def _sensor_days_by_month(
+    spark: SparkSession, feeds: Feeds, output: str, finished: set[str]
+) -> KeyedTable:
+    """The daily sensor values of the unfinished months with usage.
 
     A flight's month is known only after its lines are read, so no filter can cut the readings down
-    to one month. Without this table every month would scan all of them.
+    to one month. Without this table every month would scan all of them. It is computed again only
+    if readings or months have arrived since.
     """
-    table = KeyedTable(spark, f"{output}/sensor_days", SENSOR_DAYS, month_of("timeid"))
-    if not table.is_written():
-        has_usage = table.partition.isin(table.partitions_of(feeds.usage))
-        table.write(sensor_daily(flight_means(feeds.readings)).where(has_usage))
+    table = KeyedTable(spark, f"{output}/sensor_days", SENSOR_DAYS, **by_day())
+    n_lines, newest = feeds.readings.agg(F.count("*"), F.max("landed_at").cast("string")).first()
+    source = {"lines": n_lines, "newest": newest, "months": table.partitions_of(feeds.usage)}
+    if source != read_json(spark, f"{output}/sensor_days_source.json"):
+        for month in set(table.partitions()) - finished:
+            table.write_partition(month, small_table(spark, [], SENSOR_DAYS))
+        is_open = table.partition.isin(sorted(set(source["months"]) - finished))
+        table.write(sensor_daily(flight_means(feeds.readings)).where(is_open))
+        write_json(spark, f"{output}/sensor_days_source.json", source)
     return table
 
 

@@ -2,25 +2,38 @@
 
 The scheduled refresh and the streams share this. What a numbered batch contributes is appended to
 small logs, divided by month. The aircraft-days that it touches are then recomputed from those
-months of the logs. Applying a batch a second time therefore changes nothing, and data may be
+days of the logs. Applying the last batch a second time therefore replaces it, and data may be
 arbitrarily late.
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DAY_KEY, DEFAULT_TARGET, FEATURES, Target
 from hangarcast.functions.classes import class_name
-from hangarcast.functions.columns import month_of
 from hangarcast.operators.flights import sensor_daily
 from hangarcast.operators.labels import days_before_events
 from hangarcast.operators.usage import measure_sums, usage_daily
+from hangarcast.sources.layouts import by_day
 from hangarcast.sources.partitioned import Appended, BatchLog, KeyedTable
 from hangarcast.sources.schemas import AIRCRAFT_DAY, MATRIX, USAGE_SUMS
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The distinct values of ``timeid``, whose number the calendar bounds."""
+    return rows.agg(F.collect_set("timeid")).first()[0]
+
+
+def on_days(table: BatchLog | KeyedTable, days: Collection[date]) -> DataFrame:
+    """A table's rows of some days. Other months stay closed, and other days' files are skipped."""
+    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    months = {day.isoformat()[: len("yyyy-MM")] for day in days}
+    return table.read(months).where(f"timeid IN ({listed})")
+
+
 class FlightLog:
     """Every version of every flight, filed under its day.
 
@@ -30,7 +43,9 @@ class FlightLog:
 
     def __init__(self, spark: SparkSession, output: str):
         schema = f"{AIRCRAFT_DAY}, file_name string, flight_mean double"
-        self._log = BatchLog(spark, f"{output}/flight_log", schema, month_of("timeid"))
+        self._log = BatchLog(
+            spark, f"{output}/flight_log", schema, **by_day(), condense=_current_versions
+        )
 
     def months(self) -> list[str]:
         """The months in which any flight has been filed."""
@@ -46,17 +61,13 @@ class FlightLog:
             versions = versions.unionByName(withdrawals, allowMissingColumns=True)
         return self._log.append(versions, batch)
 
-    def sensor_days(self, months: Collection[str]) -> DataFrame:
-        """The current daily sensor values of some months.
+    def sensor_days(self, days: Collection[date]) -> DataFrame:
+        """The current sensor values of some days.
 
         Narrow the result with a semi join. Spark moves that below the aggregation if it can be
         broadcast, and otherwise aggregates first, which is safe for a day with very many flights.
         """
-        current = (
-            self._log.read(months)
-            .groupBy(*DAY_KEY, "file_name")
-            .agg(F.max_by("flight_mean", "batch").alias("flight_mean"))
-        )
+        current = _current_versions(on_days(self._log, days))
         return sensor_daily(current.withColumnRenamed("timeid", "flight_day"))
 
     def _withdrawals(self, flights: DataFrame, batch: int) -> DataFrame:
@@ -64,8 +75,9 @@ class FlightLog:
         movable = flights.where("earliest_day < latest_day")
         spanned = F.expr("sequence(trunc(earliest_day, 'month'), latest_day, INTERVAL 1 MONTH)")
         months = self._log.partitions_of(movable.select(F.explode(spanned).alias("timeid")))
+        # An earlier try of this batch counts too: it may have seen fewer lines.
         return (
-            self._log.earlier(batch, months)
+            self._log.earlier(batch + 1, months)
             .join(movable.select("file_name", "flight_day"), "file_name")
             .where("timeid != flight_day")
             .select(*DAY_KEY, "file_name")
@@ -73,13 +85,18 @@ class FlightLog:
         )
 
 
+def _current_versions(logged: DataFrame) -> DataFrame:
+    latest = F.max_by("flight_mean", "batch").alias("flight_mean")
+    return logged.groupBy(*DAY_KEY, "file_name").agg(latest)
+
+
 class LiveMatrix:
     """The labelled matrix in ``<output>/matrix``, and the logs from which it is kept current."""
 
     def __init__(self, spark: SparkSession, output: str, target: Target = DEFAULT_TARGET):
         day_facts = f"{AIRCRAFT_DAY}, {USAGE_SUMS}, first_event_day date"
-        self.table = KeyedTable(spark, f"{output}/matrix", MATRIX, month_of("timeid"))
-        self._days = BatchLog(spark, f"{output}/day_log", day_facts, month_of("timeid"))
+        self.table = KeyedTable(spark, f"{output}/matrix", MATRIX, **by_day())
+        self._days = BatchLog(spark, f"{output}/day_log", day_facts, **by_day())
         self._flights = FlightLog(spark, output)
         self._target = target
 
@@ -91,14 +108,15 @@ class LiveMatrix:
         new_flights = self._flights.record(flights, batch)
         months = {*new_days.partitions, *new_flights.partitions}
         affected = new_days.rows.select(DAY_KEY).union(new_flights.rows.select(DAY_KEY)).distinct()
+        days = days_of(affected)
 
         labelled_usage = (
-            self._days.read(months)
+            on_days(self._days, days)
             .groupBy(DAY_KEY)
             .agg(*measure_sums(), class_name(F.count("first_event_day") > 0).alias("label"))
             .join(affected, DAY_KEY, "left_semi")
             .where("fh IS NOT NULL")
         )
-        sensor_days = self._flights.sensor_days(months).join(affected, DAY_KEY, "left_semi")
+        sensor_days = self._flights.sensor_days(days).join(affected, DAY_KEY, "left_semi")
         rows = labelled_usage.join(sensor_days, DAY_KEY).select(*DAY_KEY, *FEATURES, "label")
         self.table.merge(rows, DAY_KEY, outdated=affected, partitions=months)

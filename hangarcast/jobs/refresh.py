@@ -3,21 +3,25 @@
 A run's new rows form a numbered delivery. Its bounds are recorded in ``<output>/planned`` before
 any table changes, and in ``<output>/merged`` afterwards. A stopped run is thus repeated with the
 same rows, and a run with nothing new does nothing.
+
+A load that was only half visible during a run has more rows with the very stamp at which that run
+ended. ``<output>/at_bounds`` says how many such rows it saw. If there are more now, the delivery is
+merged again, which replaces it.
 """
 
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DAY_KEY, DEFAULT_TARGET, Target
 from hangarcast.functions.columns import local_time
-from hangarcast.functions.file_names import name_month
 from hangarcast.jobs.incremental import LiveMatrix
 from hangarcast.jobs.result import JobResult, finish
 from hangarcast.operators.flights import flight_parts, whole_flights
 from hangarcast.sources.lake import ARRIVAL_COLUMNS, Feeds
+from hangarcast.sources.layouts import by_name_day
 from hangarcast.sources.partitioned import BatchLog
 from hangarcast.sources.storage import list_names, read_json, write_json
 from hangarcast.sources.workspace import Scratch
@@ -37,7 +41,7 @@ def refresh_matrix(
     """Merge the rows that are new since the last run into ``<output>/matrix``.
 
     The first run builds the table. With ``until``, only rows that arrived before that moment count.
-    Rows may concern days of any age, but each feed must stamp arrivals with rising times.
+    Rows may concern days of any age, but a feed's arrival stamps must never go back.
     """
     spark = feeds.usage.sparkSession
     number = len(list_names(spark, f"{output}/merged"))
@@ -47,9 +51,19 @@ def refresh_matrix(
         number += 1
 
     merged = _planned(spark, output, number - 1)
-    newest = _newest_arrivals(_after(feeds.arrived_before(until) if until else feeds, merged))
-    if newest:
-        merged |= newest
+    arrivals = _survey(feeds.arrived_before(until) if until else feeds, merged)
+    counted = read_json(spark, f"{output}/at_bounds/{number - 1}.json") or {}
+    if any(feed.n_at_bound > counted.get(feed.column, 0) for feed in arrivals):
+        _merge_delivery(feeds, output, number - 1, target)
+        counted |= {feed.column: feed.n_at_bound for feed in arrivals}
+        write_json(spark, f"{output}/at_bounds/{number - 1}.json", counted)
+        first_number = min(first_number, number - 1)
+
+    moved_on = [feed for feed in arrivals if feed.newest != merged.get(feed.column)]
+    if moved_on:
+        merged |= {feed.column: feed.newest for feed in moved_on}
+        counted |= {feed.column: feed.n_at_newest for feed in moved_on}
+        write_json(spark, f"{output}/at_bounds/{number}.json", counted)
         write_json(spark, f"{output}/planned/{number}.json", merged)
         _merge_delivery(feeds, output, number, target)
         number += 1
@@ -74,7 +88,8 @@ def _merge_delivery(feeds: Feeds, output: str, number: int, target: Target) -> N
 
 def _flights_so_far(new_readings: DataFrame, output: str, number: int) -> DataFrame:
     """The flights that have new lines, combined with what earlier deliveries held of them."""
-    log = BatchLog(new_readings.sparkSession, f"{output}/flight_parts", _FLIGHT_PARTS, name_month())
+    spark = new_readings.sparkSession
+    log = BatchLog(spark, f"{output}/flight_parts", _FLIGHT_PARTS, **by_name_day())
     new = log.append(flight_parts(new_readings), number)
     return whole_flights(log.read(new.partitions).join(new.rows, "file_name", "left_semi"))
 
@@ -83,11 +98,21 @@ def _planned(spark: SparkSession, output: str, number: int) -> Bounds:
     return read_json(spark, f"{output}/planned/{number}.json") or {}
 
 
-def _newest_arrivals(feeds: Feeds) -> Bounds:
-    newest = (
-        feed.agg(F.lit(at), F.max(at).cast("string")) for feed, at in zip(feeds, ARRIVAL_COLUMNS)
-    )
-    return {at: moment for at, moment in reduce(DataFrame.union, newest).collect() if moment}
+def _survey(feeds: Feeds, bounds: Bounds) -> list[Row]:
+    """Per feed with rows from its bound on: how many lie at the bound, and at the newest time."""
+
+    def summary(feed: DataFrame, at: str) -> DataFrame:
+        bound, newest = local_time(bounds.get(at)), F.max(F.struct(at, "count"))
+        recent = feed.where(F.col(at) >= bound) if at in bounds else feed
+        return recent.groupBy(at).count().agg(
+            F.lit(at).alias("column"),
+            F.sum(F.when(F.col(at) == bound, F.col("count")).otherwise(0)).alias("n_at_bound"),
+            newest[at].cast("string").alias("newest"),
+            newest["count"].alias("n_at_newest"),
+        )
+
+    summaries = reduce(DataFrame.union, map(summary, feeds, ARRIVAL_COLUMNS))
+    return [feed for feed in summaries.collect() if feed.newest]
 
 
 def _after(feeds: Feeds, bounds: Bounds) -> Feeds:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import OK
-from hangarcast.functions.file_names import name_month
 from hangarcast.jobs.result import JobResult, count_each, finish
 from hangarcast.operators.deliveries import (
     DELIVERY_KEY,
@@ -12,16 +11,20 @@ from hangarcast.operators.deliveries import (
     WITHOUT_HEADER,
     WITHOUT_LINES,
     broken_deliveries,
-    data_lines,
+    delivery_summaries,
     file_quality,
     latest_deliveries,
+    latest_lines,
+    picked_deliveries,
     typed_readings,
 )
 from hangarcast.operators.flights import flight_means
+from hangarcast.operators.joins import broadcast_if_few
+from hangarcast.sources.layouts import by_name_day
 from hangarcast.sources.partitioned import KeyedTable
 from hangarcast.sources.schemas import LAKE_TABLES
 from hangarcast.sources.sensor_folder import read_sensor_folder
-from hangarcast.sources.storage import write_counted
+from hangarcast.sources.storage import write_counted, write_table
 
 
 def ingest_deliveries(deliveries: DataFrame, output: str) -> JobResult:
@@ -34,9 +37,9 @@ def ingest_deliveries(deliveries: DataFrame, output: str) -> JobResult:
         "unreadable_times": F.count_if(F.col("reading_time").isNull()),
         "unreadable_values": F.count_if(F.col("reading").isNull()),
     }
-    readings = typed_readings(data_lines(latest_deliveries(deliveries)))
+    readings = typed_readings(latest_lines(deliveries))
     rows, report = write_counted(readings, f"{output}/readings", counts)
-    _, quarantined = _quarantine(deliveries, WITHOUT_HEADER, output)
+    _, quarantined = _set_aside(deliveries, WITHOUT_HEADER, f"{output}/quarantine")
     return finish(rows, output, **report, quarantined_files=quarantined)
 
 
@@ -48,14 +51,24 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> JobResult:
 def check_deliveries(deliveries: DataFrame, output: str) -> JobResult:
     """Write a verdict per file to ``<output>/quality``, and quarantine the files that fail."""
     per_status = count_each("status", (OK, *WITHOUT_FLIGHT))
-    rows, counts = write_counted(file_quality(deliveries), f"{output}/quality", per_status)
-    _quarantine(deliveries, WITHOUT_FLIGHT, output)
+    summaries = write_table(delivery_summaries(deliveries), f"{output}/deliveries")
+    rows, counts = write_counted(file_quality(summaries), f"{output}/quality", per_status)
+    latest = latest_deliveries(summaries.select(*DELIVERY_KEY, "status"))
+    failed = latest.where(F.col("status") != OK)
+    set_aside = picked_deliveries(deliveries, failed).dropDuplicates(DELIVERY_KEY)
+    write_table(set_aside, f"{output}/quarantine")
     return finish(rows, output, files_per_status=counts)
 
 
 def archive_table(spark: SparkSession, output: str) -> KeyedTable:
     """The archive of sensor lines, divided by the month in the file name."""
-    return KeyedTable(spark, f"{output}/archive", LAKE_TABLES["sensor_readings"], name_month())
+    return KeyedTable(spark, f"{output}/archive", LAKE_TABLES["sensor_readings"], **by_name_day())
+
+
+def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Every delivery that was turned away for having no lines, once, with its text and status."""
+    schema = f"{LAKE_TABLES['sensor_files']}, status string"
+    return KeyedTable(spark, f"{output}/quarantine", schema, **by_name_day())
 
 
 def merge_into_archive(
@@ -64,24 +77,28 @@ def merge_into_archive(
     """Merge deliveries into ``<output>/archive``, and describe each file that is in it afterwards.
 
     A file's latest delivery is inserted if the name is new, and replaces all archived lines of
-    that name if it landed later than they did. If it has no lines it is quarantined instead. An
-    archive that does not exist yet begins as a copy of the lines in ``start_from``.
+    that name if it landed later than they did. If it has no lines it is added to the quarantine
+    instead. An archive that does not exist yet begins as a copy of the lines in ``start_from``.
     """
     archive = archive_table(deliveries.sparkSession, output)
     archive.recover()
     is_new = start_from is not None and not archive.is_written()
     archived = start_from if is_new else archive.read(archive.partitions_of(deliveries))
 
-    broken, quarantined = _quarantine(deliveries, WITHOUT_LINES, output)
+    broken, quarantined = _set_aside(deliveries, WITHOUT_LINES, f"{output}/last_turned_away")
+    quarantine_table(deliveries.sparkSession, output).merge(broken, DELIVERY_KEY, outdated=broken)
     accepted, counts = write_counted(
         _merge_actions(deliveries, broken, archived),
         f"{output}/last_merge",
         count_each("merge_action", ("inserted", "replaced")),
     )
-    new_lines = data_lines(latest_deliveries(deliveries).join(accepted, "file_name", "left_semi"))
+    names = broadcast_if_few(accepted, sum(counts.values()))
+    new_lines = latest_lines(deliveries.join(names, "file_name", "left_semi"))
     if is_new:
         replaced = accepted.where(F.col("merge_action") == "replaced")
-        kept = archived.join(replaced, "file_name", "left_anti")
+        kept = archived.join(
+            broadcast_if_few(replaced, counts["replaced"]), "file_name", "left_anti"
+        )
         # The archive is far too large to shuffle only to even out the sizes of its files.
         archive.write(kept.unionByName(new_lines), rebalance=False)
     else:
@@ -108,10 +125,10 @@ def _merge_actions(deliveries: DataFrame, broken: DataFrame, archived: DataFrame
     )
 
 
-def _quarantine(
-    deliveries: DataFrame, statuses: tuple[str, ...], output: str
+def _set_aside(
+    deliveries: DataFrame, statuses: tuple[str, ...], path: str
 ) -> tuple[DataFrame, dict[str, int]]:
     """Set aside the files whose latest delivery has one of the statuses."""
     latest = latest_deliveries(deliveries.select(DELIVERY_KEY))
     broken = broken_deliveries(deliveries, statuses).join(latest, DELIVERY_KEY)
-    return write_counted(broken, f"{output}/quarantine", count_each("status", statuses))
+    return write_counted(broken, path, count_each("status", statuses))

@@ -8,14 +8,15 @@ name and landing time are copies, and a later delivery of a name supersedes the
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.domain import OK
 from hangarcast.functions.columns import computed_once
 from hangarcast.functions.file_names import name_aircraft
-from hangarcast.functions.parsing import readable_day, readable_number, readable_time
+from hangarcast.functions.parsing import readable_number, readable_time
 from hangarcast.operators.flights import dated_values, first_readable_day
+from hangarcast.operators.joins import broadcast_if_few
 
 DELIVERY_KEY = ["file_name", "landed_at"]
 
@@ -24,10 +25,13 @@ WITHOUT_HEADER = ("empty", "bad_header")
 WITHOUT_LINES = (*WITHOUT_HEADER, "header_only")
 WITHOUT_FLIGHT = (*WITHOUT_LINES, "no_time", "no_value")
 
-# The lines of a file with more bytes than this are dealt out to many tasks.
+# Files are parsed in blocks of so many lines, which different tasks can take.
+BLOCK_LINES = 4096
+# A file that is known to be no longer than this is parsed by the task that reads it.
 LONG_FILE_BYTES = 1 << 20
 
 _SEPARATOR = ";"
+_NAME_BUCKETS = 1 << 16
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -39,9 +43,30 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(deliveries: DataFrame) -> DataFrame:
-    """The lines after each usable header, still as text, in the layout of the sensor archive."""
-    lines = _each_line(deliveries).where("has_columns AND line_no > 0")
+def picked_deliveries(deliveries: DataFrame, picks: DataFrame) -> DataFrame:
+    """The deliveries whose key is among the stored, distinct ``picks``, with the columns of both.
+
+    A filter on a hash of the name goes first, so that a folder's other files mostly stay closed.
+    """
+    bucket = f"pmod(xxhash64(file_name), {_NAME_BUCKETS})"
+    count, buckets = picks.agg(F.count("*"), F.collect_set(F.expr(bucket))).first()
+    likely = F.expr(f"{bucket} IN ({', '.join(map(str, buckets))})") if count else F.lit(False)
+    return deliveries.where(likely).join(broadcast_if_few(picks, count), DELIVERY_KEY)
+
+
+def latest_lines(deliveries: DataFrame) -> DataFrame:
+    """The data lines of each file's latest delivery, as text, in the layout of the sensor archive.
+
+    Names and times say which deliveries are superseded. The text of the others is read once, and
+    the shuffle that spreads its blocks also removes copies.
+    """
+    versions = deliveries.select(DELIVERY_KEY).distinct()
+    newest = F.max("landed_at").over(Window.partitionBy("file_name"))
+    superseded = versions.withColumn("newest", newest).where("landed_at < newest")
+    current = deliveries.join(
+        broadcast_if_few(superseded, superseded.count()), DELIVERY_KEY, "anti"
+    )
+    lines = _each_line(_spread(_blocks(current)).distinct()).where("has_columns AND line_no > 0")
     return lines.select("file_name", "line_no", "date_text", "series", "value_text", "landed_at")
 
 
@@ -59,10 +84,16 @@ def typed_readings(lines: DataFrame) -> DataFrame:
 def delivery_summaries(deliveries: DataFrame) -> DataFrame:
     """One row per distinct delivery: its ``status``, its counts and the flight that it describes.
 
-    All but long files are summarised by the task that reads them, without shuffling their text.
-    Copies are therefore all read, and counts are divided by the number of copies afterwards.
+    Each text is read once. Where ``n_bytes`` tells short files from long ones beforehand, only the
+    blocks of long ones are shuffled. Copies are all parsed, and divided out of the counts.
     """
-    lines = dated_values(_each_line(deliveries))
+    if "n_bytes" in deliveries.columns:
+        is_long = F.col("n_bytes") > LONG_FILE_BYTES
+        short, long = (_blocks(deliveries.where(chosen)) for chosen in (~is_long, is_long))
+        blocks = short.union(_spread(long))
+    else:
+        blocks = _spread(_blocks(deliveries))
+    lines = dated_values(_each_line(blocks))
     totals = lines.groupBy(DELIVERY_KEY).agg(
         F.count_if(F.coalesce("line_no", F.lit(0)) == 0).alias("copies"),
         F.bool_or("has_columns").alias("has_columns"),
@@ -89,16 +120,12 @@ def delivered_flights(deliveries: DataFrame) -> DataFrame:
     return latest_deliveries(delivery_summaries(deliveries))
 
 
-def file_quality(deliveries: DataFrame) -> DataFrame:
+def file_quality(summaries: DataFrame) -> DataFrame:
     """Per file: how often it was delivered, and what is wrong with its latest delivery."""
     described = ("status", "n_lines", "n_times", "n_values")
-    latest = (
-        delivery_summaries(deliveries)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("n_versions"),
-            *(F.max_by(column, "landed_at").alias(column) for column in described),
-        )
+    latest = summaries.groupBy("file_name").agg(
+        F.count("*").alias("n_versions"),
+        *(F.max_by(column, "landed_at").alias(column) for column in described),
     )
     checked_lines = F.when(~F.col("status").isin(*WITHOUT_HEADER), F.col("n_lines"))
     return latest.select(
@@ -112,17 +139,15 @@ def file_quality(deliveries: DataFrame) -> DataFrame:
 
 
 def broken_deliveries(deliveries: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
-    """The distinct deliveries with one of the statuses, text included, for a quarantine.
+    """The distinct deliveries with one of the statuses ``WITHOUT_LINES``, text included.
 
-    Checking stops at a file's first readable time and value, and only broken files are shuffled.
+    The header and the number of lines decide, so nothing is parsed, and only broken files are
+    shuffled.
     """
-    has_time = F.exists("lines", lambda line: readable_day(_field(line, "date")).isNotNull())
-    has_value = F.exists("lines", lambda line: readable_number(_field(line, "value")).isNotNull())
     last_line = F.nullif(F.array_size("lines"), F.lit(0)) - 1
-    checked = _opened(deliveries).select(
-        *deliveries.columns, computed_once(status=_status(last_line, has_time, has_value))
-    )
-    return checked.where(F.col("status").isin(*statuses)).distinct()
+    status = computed_once(status=_status(last_line, F.lit(True), F.lit(True)))
+    checked = _opened(deliveries).select(*DELIVERY_KEY, "csv_text", status)
+    return checked.where(F.col("status").isin(*statuses)).dropDuplicates(DELIVERY_KEY)
 
 
 def _opened(deliveries: DataFrame) -> DataFrame:
@@ -140,24 +165,32 @@ def _opened(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _each_line(deliveries: DataFrame) -> DataFrame:
-    """One row per line. The header is line 0; a file without any line gets a null ``line_no``.
-
-    The task that reads a long file only cuts it into lines, and leaves their parsing to the others.
-    Long and short files are scanned separately. If ``n_bytes`` is given, each is opened only once.
-    """
-    size = F.col("n_bytes") if "n_bytes" in deliveries.columns else F.octet_length("csv_text")
-    is_long = F.zeroifnull(size) > LONG_FILE_BYTES
-    numbered = F.posexplode_outer("lines").alias("position", "line")
-    short, long = (
-        _opened(deliveries.where(chosen)).select("*", numbered) for chosen in (~is_long, is_long)
+def _blocks(deliveries: DataFrame) -> DataFrame:
+    """Each file's ``lines`` in blocks from ``first_line`` on, with what its header says."""
+    last_line = F.greatest(F.array_size("lines") - 1, F.lit(0))
+    cut = F.transform(
+        F.sequence(F.lit(0), last_line, F.lit(BLOCK_LINES)),
+        lambda first: F.struct(
+            first.alias("first_line"), F.slice("lines", first + 1, BLOCK_LINES).alias("lines")
+        ),
     )
-    lines = short.union(long.repartition("file_name", "position"))
+    header = ("has_columns", "date_at", "series_at", "value_at")
+    return _opened(deliveries).select(*DELIVERY_KEY, *header, F.inline(cut))
+
+
+def _spread(blocks: DataFrame) -> DataFrame:
+    n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(n_tasks, *DELIVERY_KEY, "first_line")
+
+
+def _each_line(blocks: DataFrame) -> DataFrame:
+    """One row per line. The header is line 0; a file without any line gets a null ``line_no``."""
+    lines = blocks.select("*", F.posexplode_outer("lines").alias("position", "line"))
     line = F.when(F.col("has_columns"), F.col("line"))
     return lines.select(
         *DELIVERY_KEY,
         "has_columns",
-        F.col("position").cast("bigint").alias("line_no"),
+        (F.col("first_line") + F.col("position")).cast("bigint").alias("line_no"),
         _field(line, "date").alias("date_text"),
         _field(line, "series").alias("series"),
         _field(line, "value").alias("value_text"),

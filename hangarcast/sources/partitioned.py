@@ -2,40 +2,49 @@
 
 Both kinds are plain ``name=value`` folders that any Parquet reader can open, and both expect one
 writer at a time. Partition values come from the calendar or another small set, so lists of them
-are handled locally; rows never are.
+and of their files are handled locally; rows never are.
+
+A change writes its new files once, aside, and then swaps them in by renaming. The files that they
+replace are kept under ``_retired``, where readers do not look.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.sources.storage import exists, list_names, read_json, small_table, write_json
+from hangarcast.sources.storage import exists, list_names, move, read_json, small_table, write_json
 from hangarcast.sources.workspace import Scratch
 
 
 @dataclass(frozen=True, eq=False)
 class _Partitioned:
+    """Rows with the same ``cluster`` value, such as a day, are written to the same files."""
+
     spark: SparkSession
     path: str
     schema: str
     partition: Column
     partition_name: str = "month"
+    cluster: Column | None = None
 
     def partitions(self) -> list[str]:
         """The partitions that exist, in order."""
-        return self._partitions_in(self.path)
+        prefix = f"{self.partition_name}="
+        names = list_names(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong in."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect() if row[0])
 
-    def _partitions_in(self, folder: str) -> list[str]:
-        prefix = f"{self.partition_name}="
-        names = list_names(self.spark, folder)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    def recover(self) -> None:
+        """Finish a change that was stopped while it swapped files. For the writer only."""
+        pending = read_json(self.spark, self._pending)
+        if pending:
+            self._publish(pending["staged"], pending["replaced"])
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_name}={partition}"
@@ -49,14 +58,42 @@ class _Partitioned:
         return rows.drop(self.partition_name)
 
     def _placed(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
-        """Add the partition column. Rebalancing joins small partitions and splits large ones."""
+        """Add the partition column. Rebalancing joins small clusters and splits large ones."""
         placed = rows.withColumn(self.partition_name, self.partition)
-        return placed.hint("rebalance", self.partition_name) if rebalance else placed
+        if not rebalance:
+            return placed
+        together = self.partition if self.cluster is None else self.cluster
+        clustered = placed.withColumn("_cluster", together)
+        return clustered.hint("rebalance", "_cluster").drop("_cluster")
 
     def _overwrite(self, placed: DataFrame, *subfolders: str) -> None:
         writer = placed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=[self.partition_name, *subfolders])
 
+    def _replace(self, replaced: list[str], placed: DataFrame, *subfolders: str) -> None:
+        """Put rows in place of some files or folders, which are named relative to the table."""
+        with Scratch(self.spark, f"{self.path}/_merge") as staged:
+            placed.write.parquet(staged.folder, partitionBy=[self.partition_name, *subfolders])
+            write_json(self.spark, self._pending, {"staged": staged.name, "replaced": replaced})
+            self._publish(staged.name, replaced)
+
+    def _publish(self, change: str, replaced: list[str]) -> None:
+        """Do those renames of a change that are not done yet."""
+        spark, staged = self.spark, f"{self.path}/_merge/{change}"
+        for name in replaced:
+            retired = f"{self.path}/_retired/{change}/{name}"
+            if not exists(spark, retired):
+                move(spark, f"{self.path}/{name}", retired)
+        for folder in list_names(spark, staged):
+            if folder.startswith(f"{self.partition_name}="):
+                for name in list_names(spark, f"{staged}/{folder}"):
+                    move(spark, f"{staged}/{folder}/{name}", f"{self.path}/{folder}/{name}")
+        write_json(spark, self._pending, None)
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}/_merge/pending.json"
+
 
 class Appended(NamedTuple):
     """The rows of one batch of a log, and the partitions that they went to."""
@@ -65,8 +102,16 @@ class Appended(NamedTuple):
     partitions: list[str]
 
 
+@dataclass(frozen=True, eq=False)
 class BatchLog(_Partitioned):
-    """A table that only grows, in numbered batches. Writing a batch again replaces it."""
+    """A table that only grows, in numbered batches. Writing the last batch again replaces it.
+
+    Once a partition holds more than ``max_batches`` earlier ones, they are folded into the latest
+    of them. ``condense`` may reduce their rows on the way, and must where their order matters.
+    """
+
+    condense: Callable[[DataFrame], DataFrame] | None = None
+    max_batches: int = 24
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all, each with its ``batch``."""
@@ -74,20 +119,34 @@ class BatchLog(_Partitioned):
 
     def append(self, rows: DataFrame, batch: int) -> Appended:
         """Write one batch, and return it as stored."""
+        self.recover()
         self._overwrite(self._placed(rows).withColumn("batch", F.lit(batch)), "batch")
         folders = {each: f"{self._folder(each)}/batch={batch}" for each in self.partitions()}
         written = {each: folder for each, folder in folders.items() if exists(self.spark, folder)}
         if not written:
             return Appended(small_table(self.spark, [], self.schema), [])
+        for partition in written:
+            self._compact(partition, batch)
         return Appended(self.spark.read.schema(self.schema).parquet(*written.values()), [*written])
 
     def earlier(self, batch: int, partitions: Collection[str]) -> DataFrame:
-        """What the batches before this one wrote, and so not what a stopped try of it has left."""
+        """For the writer: what the batches before this one wrote, without any stopped try of it."""
+        self.recover()
         return self.read(partitions).where(F.col("batch") < batch)
 
+    def _compact(self, partition: str, batch: int) -> None:
+        names = list_names(self.spark, self._folder(partition))
+        numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        folded = [number for number in numbers if number < batch]
+        if len(folded) > self.max_batches:
+            rows = self.earlier(batch, [partition])
+            placed = self._placed(self.condense(rows) if self.condense else rows)
+            replaced = [f"{self.partition_name}={partition}/batch={number}" for number in folded]
+            self._replace(replaced, placed.withColumn("batch", F.lit(max(folded))), "batch")
+
 
 class KeyedTable(_Partitioned):
-    """A table whose rows are replaced by key. A merge rewrites only the partitions it touches."""
+    """A table whose rows are replaced by key. A merge rewrites only the files with its keys."""
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
@@ -95,6 +154,7 @@ class KeyedTable(_Partitioned):
 
     def write(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace every partition that the rows have something for."""
+        self.recover()
         self._overwrite(self._placed(rows, rebalance))
         write_json(self.spark, self._pending, None)
 
@@ -126,10 +186,10 @@ class KeyedTable(_Partitioned):
         """Drop the stored rows whose key is in ``outdated``, and add ``rows``.
 
         ``outdated`` must cover the keys of ``rows``; its other keys are deleted. Callers that know
-        which partitions hold those keys pass them, and save a pass.
+        which partitions hold those keys pass them, and save a pass. Of the files that do not hold
+        any, only the key columns are read.
 
-        The new partitions are written aside in full before any old one is replaced, so a merge
-        that is stopped at any point loses nothing: ``recover`` finishes it.
+        A merge that is stopped at any point loses nothing: ``recover`` finishes it.
         """
         self.recover()
         stored = self.partitions()
@@ -139,31 +199,20 @@ class KeyedTable(_Partitioned):
         if not touched:
             self.write(rows)
             return
-        kept = self.read(touched).join(outdated.select(*key), list(key), "left_anti")
-        with Scratch(self.spark, self._merge_folder) as staged:
-            # The kept rows are the bulk. They go from file to file without being rebalanced.
-            merged = self._placed(rows).unionByName(self._placed(kept, rebalance=False))
-            merged.write.parquet(staged.folder, partitionBy=self.partition_name)
-            write_json(self.spark, self._pending, {"staged": staged.name, "touched": touched})
-            self._publish(staged.folder, touched)
-
-    def recover(self) -> None:
-        """Finish a merge that was stopped while it replaced partitions. For the writer only."""
-        pending = read_json(self.spark, self._pending)
-        if pending:
-            self._publish(f"{self._merge_folder}/{pending['staged']}", pending["touched"])
-
-    def _publish(self, staged: str, touched: Collection[str]) -> None:
-        reader = self.spark.read.schema(f"{self.schema}, {self.partition_name} string")
-        self._overwrite(reader.parquet(staged))
-        for emptied in set(touched) - set(self._partitions_in(staged)):
-            self.write_partition(emptied, small_table(self.spark, [], self.schema))
-        write_json(self.spark, self._pending, None)
-
-    @property
-    def _merge_folder(self) -> str:
-        return f"{self.path}/_merge"
-
-    @property
-    def _pending(self) -> str:
-        return f"{self._merge_folder}/pending.json"
+        keys, merged = outdated.select(*key), self._placed(rows)
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+        holding = self.read(touched).select(*key, file).join(keys, list(key), "left_semi")
+        files = [row[0] for row in holding.select("_file").distinct().collect()]
+        if files:
+            old = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in files))
+            # The kept rows are clustered already, and go from file to file.
+            kept = self._placed(old.join(keys, list(key), "left_anti"), rebalance=False)
+            merged = merged.unionByName(kept)
+        self._replace(files, merged)
+
+    def compact(self, partition: str) -> None:
+        """Rewrite a partition in which many merges have left many small files."""
+        self.recover()
+        names = list_names(self.spark, self._folder(partition))
+        files = [f"{self.partition_name}={partition}/{name}" for name in names]
+        self._replace(files, self._placed(self.read([partition])))

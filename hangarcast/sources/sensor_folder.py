@@ -5,53 +5,38 @@ are read whole, many per task, and ``operators.deliveries`` interprets each by i
 Subfolders are read too: a corrected file may land beside the old one, under the same name.
 """
 
-from datetime import datetime, timedelta
-from urllib.parse import unquote
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.sources.schemas import LAKE_TABLES
-from hangarcast.sources.storage import locate, small_table
+from hangarcast.sources.listing import list_files
+from hangarcast.sources.workspace import pinned
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+def read_sensor_folder(
+    spark: SparkSession, folder: str, keep: Callable[[DataFrame], DataFrame] = pinned
+) -> DataFrame:
+    """One delivery per file; ``landed_at`` is the file's modification time in UTC.
 
-def read_sensor_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One delivery per file; ``landed_at`` is the file's modification time in UTC."""
-    files = spark.read.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    return _as_deliveries(files).unionByName(_zero_byte_files(files))
-
-
-def watch_sensor_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The folder as a stream of deliveries. Each path is read once; zero-byte files are not."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_deliveries(reader.load(folder, "binaryFile", _BINARY_FILE))
-
-
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    since_epoch = F.make_dt_interval(secs=F.unix_millis("modificationTime") / 1000)
-    # Name and size come from the listing, so that filters on them decide which files are opened.
+    Spark's reader gives no row for a zero-byte file, but a failed upload should be reported. Those
+    come from a listing on the executors, whose result ``keep`` stores.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    # Filters on what the listing says, which is all but the text, decide which files are opened.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
+    filled = files.select(
         name.alias("file_name"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("landed_at"),
+        _landed_at(F.unix_millis("_metadata.file_modification_time")),
         F.col("content").cast("string").alias("csv_text"),
         F.col("_metadata.file_size").alias("n_bytes"),
     )
+    empty = keep(list_files(spark, folder).where("n_bytes = 0"))
+    return filled.union(
+        empty.select("name", _landed_at(F.col("modified_ms")), F.lit(""), "n_bytes")
+    )
 
 
-def _zero_byte_files(files: DataFrame) -> DataFrame:
-    """Spark lists zero-byte files but gives them no row, and a failed upload should be reported.
-
-    Only names are handled here, and only ones that Spark's file listing holds locally anyway.
-    """
-    spark = files.sparkSession
-    listed = small_table(spark, ((unquote(uri),) for uri in files.inputFiles()), "listed string")
-    same_file = F.regexp_replace("listed", ":///", ":/") == F.col("path")
-    deliveries = []
-    for row in listed.join(files, same_file, "left_anti").toLocalIterator():
-        file_system, location = locate(spark, row.listed)
-        age = timedelta(milliseconds=file_system.getFileStatus(location).getModificationTime())
-        deliveries.append((location.getName(), datetime(1970, 1, 1) + age, "", 0))
-    return small_table(spark, deliveries, f"{LAKE_TABLES['sensor_files']}, n_bytes bigint")
+def _landed_at(epoch_ms: Column) -> Column:
+    since_epoch = F.make_dt_interval(secs=epoch_ms / 1000)
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("landed_at")

@@ -44,6 +44,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder within one file system, making the new parent folder if need be."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def count_files(table: DataFrame) -> int:
+    """How many files a table is read from. Their names stay in Spark's own listing."""
+    return len(table._jdf.inputFiles())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import DAY_KEY, DEFAULT_MODEL
 from hangarcast.functions.columns import aircraft_history, month_of
-from hangarcast.jobs.incremental import FlightLog
+from hangarcast.jobs.incremental import FlightLog, days_of, on_days
 from hangarcast.models.saved import load_models
 from hangarcast.operators.matrix import daily_features
 from hangarcast.operators.usage import usage_daily
+from hangarcast.sources.layouts import by_day
 from hangarcast.sources.partitioned import KeyedTable
 from hangarcast.sources.schemas import AIRCRAFT_DAY, USAGE_SUMS
 from hangarcast.sources.workspace import Scratch
@@ -18,12 +19,14 @@ from hangarcast.streaming.sensor_days import running_flights
 
 # Warnings are counted on the latest day and on so many days before it.
 TRAILING_DAYS = 6
+# How far back the search for an aircraft's latest day goes at first, if the shown one is withdrawn.
+_FIRST_LOOK_BACK = 14
 
 
 def board_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The board. It has one row per aircraft and most batches touch most, so it is not divided."""
+    """The board, with one row per aircraft: a single folder, in files by aircraft."""
     schema = f"{AIRCRAFT_DAY}, sensoravg double, risk double, prediction int, n_warning_days bigint"
-    return KeyedTable(spark, f"{output}/board", schema, F.lit("all"), "fleet")
+    return KeyedTable(spark, f"{output}/board", schema, F.lit("all"), "fleet", F.col("aircraftid"))
 
 
 def latest_status(scores: DataFrame) -> DataFrame:
@@ -50,41 +53,51 @@ def start_fleet_status(
     models = load_models(model_nodes, only=model_name)
     log, board = FlightLog(spark, output), board_table(spark, output)
     usage_schema = f"{AIRCRAFT_DAY}, {USAGE_SUMS}"
-    usage_days = KeyedTable(spark, f"{output}/usage_days", usage_schema, month_of("timeid"))
+    usage_days = KeyedTable(spark, f"{output}/usage_days", usage_schema, **by_day())
     usage_days.write(usage_daily(usage).drop("n_rows"))
     board.recover()
 
-    def apply(flights: DataFrame, batch: int, scratch: Scratch) -> None:
-        changes = log.record(scratch.keep(flights), batch).rows
-        scope = _days_to_rescore(changes, board.read())
-        first_month = scope.agg(month_of(F.min("since"))).first()[0]
-        if first_month is None:
-            return
-        months = [month for month in log.months() if month >= first_month]
+    def status_within(scope: DataFrame) -> DataFrame:
+        spans = scope.select("since", "until").distinct()
+        days = days_of(spans.select(F.explode(F.sequence("since", "until")).alias("timeid")))
         in_scope = F.expr("aircraftid = affected AND timeid >= since")
-        sensor_days = log.sensor_days(months).join(scope, in_scope, "left_semi")
-        features = daily_features(usage_days.read(months), sensor_days)
-        scores = models.predict_with(features, model_name)
-        affected = changes.select("aircraftid").distinct()
-        board.merge(latest_status(scores), ["aircraftid"], affected, board.partitions())
+        sensor_days = log.sensor_days(days).join(scope, in_scope, "left_semi")
+        features = daily_features(on_days(usage_days, days), sensor_days)
+        return latest_status(models.predict_with(features, model_name))
+
+    def apply(flights: DataFrame, batch: int, scratch: Scratch) -> None:
+        changes, months = log.record(scratch.keep(flights), batch)
+        usable = changes.join(usage_days.read(months), DAY_KEY, "left_semi")
+        scope = scratch.keep(_days_to_rescore(usable, board.read()))
+        settled, searching, reach = scope.where("NOT lost"), scope.where("lost"), _FIRST_LOOK_BACK
+        while not searching.isEmpty():
+            wider = searching.withColumn("since", F.date_sub("until", reach))
+            found = status_within(wider).selectExpr("aircraftid AS affected", "timeid AS latest")
+            tried = scratch.keep(wider.join(found, "affected", "left"))
+            is_over = F.isnotnull("latest") | (month_of("since") < usage_days.partitions()[0])
+            week = F.date_sub(F.coalesce("latest", "until"), TRAILING_DAYS)
+            settled = settled.union(tried.where(is_over).withColumn("since", week).drop("latest"))
+            searching, reach = tried.where(~is_over).drop("latest"), 4 * reach
+        affected = scope.select(F.col("affected").alias("aircraftid"))
+        board.merge(status_within(settled), ["aircraftid"], affected, board.partitions())
 
     return start_batches(running_flights(readings), output, apply, interval)
 
 
 def _days_to_rescore(changes: DataFrame, board: DataFrame) -> DataFrame:
-    """Each ``affected`` aircraft, and ``since`` when its days can bear on its status.
+    """Each ``affected`` aircraft, and the days ``since`` and ``until`` that bear on its status.
 
-    That is the week on the board, unless a flight was withdrawn from the day shown: the latest day
-    may then be any earlier one. An aircraft that is not on the board has no other scored days.
+    They run from the week on the board to the last change; an aircraft that is not on the board has
+    no scored days but the changed ones. If a flight was withdrawn from the day shown, that day may
+    be ``lost``, and the latest one has to be searched for.
     """
     days = changes.groupBy(DAY_KEY).agg(F.expr("bool_or(flight_mean IS NULL)").alias("withdrawn"))
-    since = (
-        F.when(F.col("shown").isNull(), F.col("timeid"))
-        .when(F.expr("withdrawn AND timeid = shown"), F.expr("DATE '0001-01-01'"))
-        .otherwise(F.date_sub("shown", TRAILING_DAYS))
-    )
     return (
         days.join(board.selectExpr("aircraftid", "timeid AS shown"), "aircraftid", "left")
         .groupBy(F.col("aircraftid").alias("affected"))
-        .agg(F.min(since).alias("since"))
+        .agg(
+            F.min(F.coalesce(F.date_sub("shown", TRAILING_DAYS), "timeid")).alias("since"),
+            F.max(F.greatest("shown", "timeid")).alias("until"),
+            F.expr("bool_or(withdrawn AND timeid <=> shown)").alias("lost"),
+        )
     )

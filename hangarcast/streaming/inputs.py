@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.sources.lake import Lake
 from hangarcast.sources.schemas import LAKE_TABLES
+from hangarcast.sources.storage import count_files
 from hangarcast.sources.workspace import work_folder
 
 REPLAY_BATCHES = 3
 
 # A few files per batch let several tasks read it.
 _FILES_PER_CUT_BATCH = 3
+# By default Spark skips files dated a week before the newest, and moved files keep their dates.
+_ANY_AGE = "36500d"
 
 
 def watch_table(lake: Lake, name: str, files_per_batch: int) -> DataFrame:
@@ -26,14 +29,14 @@ def replay_table(lake: Lake, name: str, batches: int = REPLAY_BATCHES) -> DataFr
     into more, since a file is the least that a batch can hold.
     """
     table, folder = lake.table(name), lake.path(name)
-    if len(table.inputFiles()) < batches:
+    if count_files(table) < batches:
         folder = work_folder(lake.spark, f"replay-{name}")
         rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_CUT_BATCH))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         table = lake.spark.read.schema(table.schema).parquet(folder)
-    return _watch(lake.spark, name, folder, math.ceil(len(table.inputFiles()) / batches))
+    return _watch(lake.spark, name, folder, math.ceil(count_files(table) / batches))
 
 
 def _watch(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
     reader = spark.readStream.schema(LAKE_TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)

@@ -1,18 +1,20 @@
 """Keep a table of flights current as new and corrected sensor files land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hangarcast.functions.file_names import name_month
+from hangarcast.jobs.sensor_files import quarantine_table
 from hangarcast.operators.deliveries import (
     DELIVERY_KEY,
     WITHOUT_LINES,
-    broken_deliveries,
     delivery_summaries,
     latest_deliveries,
+    picked_deliveries,
 )
-from hangarcast.sources.partitioned import BatchLog, KeyedTable
-from hangarcast.sources.schemas import LAKE_TABLES
+from hangarcast.sources.layouts import by_name_day
+from hangarcast.sources.partitioned import KeyedTable
+from hangarcast.sources.sensor_folder import read_sensor_folder
 from hangarcast.sources.workspace import Scratch
 from hangarcast.streaming.batches import start_batches
 
@@ -24,13 +26,7 @@ _FLIGHTS = (
 
 def flights_table(spark: SparkSession, output: str) -> KeyedTable:
     """One row per file name, which describes its latest delivery."""
-    return KeyedTable(spark, f"{output}/flights", _FLIGHTS, name_month())
-
-
-def quarantine_log(spark: SparkSession, output: str) -> BatchLog:
-    """Every delivery that had no lines, once, with its text and status."""
-    schema = f"{LAKE_TABLES['sensor_files']}, status string"
-    return BatchLog(spark, f"{output}/quarantine", schema, name_month())
+    return KeyedTable(spark, f"{output}/flights", _FLIGHTS, **by_name_day())
 
 
 def start_file_ingest(
@@ -38,25 +34,52 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Upsert ``<output>/flights`` by file name. The delivery that landed last wins, even if broken.
 
-    The table itself says which version is current, so the query keeps no state.
+    Deliveries without lines also go to ``<output>/quarantine``. The table itself says which
+    version is current, so the query keeps no state.
     """
-    flights = flights_table(deliveries.sparkSession, output)
-    quarantine = quarantine_log(deliveries.sparkSession, output)
-
-    def apply(landed: DataFrame, batch: int, scratch: Scratch) -> None:
-        landed.persist()
-        try:
-            arrived = scratch.keep(delivery_summaries(landed))
-            months = flights.partitions_of(arrived)
-            broken = broken_deliveries(landed, WITHOUT_LINES)
-            known = quarantine.earlier(batch, months)
-            quarantine.append(broken.join(known, DELIVERY_KEY, "left_anti"), batch)
-        finally:
-            landed.unpersist()
-
-        rivals = flights.read(months).join(arrived, "file_name", "left_semi")
-        winners = latest_deliveries(rivals.union(arrived.select(rivals.columns)))
-        flights.merge(winners, ["file_name"], outdated=arrived, partitions=months)
 
-    flights.recover()
+    def apply(landed: DataFrame, _: int, scratch: Scratch) -> None:
+        _ingest(landed, output, scratch)
+
+    flights_table(deliveries.sparkSession, output).recover()
     return start_batches(deliveries, output, apply, interval)
+
+
+def start_folder_ingest(
+    spark: SparkSession, folder: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """``start_file_ingest`` for a folder of CSV files.
+
+    Spark's file streams read a path only once and skip empty files. So each trigger compares the
+    folder's listing with the table instead, and opens the files that are missing there or newer.
+    That also finds files that were corrected in place, or that arrive with an old date.
+    """
+    flights = flights_table(spark, output)
+
+    def apply(_tick: DataFrame, _: int, scratch: Scratch) -> None:
+        files = read_sensor_folder(spark, folder, scratch.keep)
+        known = flights.read().select("file_name", F.col("landed_at").alias("known_at"))
+        listed = files.select(DELIVERY_KEY).distinct().join(known, "file_name", "left")
+        news = scratch.keep(
+            listed.where("known_at IS NULL OR landed_at > known_at").drop("known_at")
+        )
+        if not news.isEmpty():
+            _ingest(picked_deliveries(files, news), output, scratch)
+
+    flights.recover()
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start_batches(ticks, output, apply, interval)
+
+
+def _ingest(landed: DataFrame, output: str, scratch: Scratch) -> None:
+    arrived = scratch.keep(delivery_summaries(landed))
+    spark = arrived.sparkSession
+    broken = arrived.where(F.col("status").isin(*WITHOUT_LINES)).select(*DELIVERY_KEY, "status")
+    set_aside = picked_deliveries(landed, broken).drop("n_bytes").dropDuplicates(DELIVERY_KEY)
+    quarantine_table(spark, output).merge(set_aside, DELIVERY_KEY, outdated=broken)
+
+    flights = flights_table(spark, output)
+    months = flights.partitions_of(arrived)
+    rivals = flights.read(months).join(arrived, "file_name", "left_semi")
+    winners = latest_deliveries(rivals.union(arrived.select(rivals.columns)))
+    flights.merge(winners, ["file_name"], outdated=arrived, partitions=months)

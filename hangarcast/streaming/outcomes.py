@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import DAY_KEY, DEFAULT_TARGET, Target
 from hangarcast.functions.classes import class_name
-from hangarcast.functions.columns import month_of
 from hangarcast.operators.joins import salted_lookup
 from hangarcast.operators.labels import days_before_events
 from hangarcast.operators.requests import questions
+from hangarcast.sources.layouts import by_day
 from hangarcast.sources.partitioned import BatchLog, KeyedTable
 from hangarcast.sources.schemas import AIRCRAFT_DAY
 from hangarcast.sources.workspace import Scratch
@@ -22,7 +22,7 @@ _REQUEST = ["request_id", *DAY_KEY]
 def outcomes_table(spark: SparkSession, output: str) -> KeyedTable:
     """One row per request with a valid date, divided by the month that it asks about."""
     schema = f"request_id bigint, {_DAY_TRUTH}, label string"
-    return KeyedTable(spark, f"{output}/outcomes", schema, month_of("timeid"))
+    return KeyedTable(spark, f"{output}/outcomes", schema, **by_day())
 
 
 def start_outcomes(
@@ -38,7 +38,7 @@ def start_outcomes(
     """
     spark = requests.sparkSession
     outcomes = outcomes_table(spark, output)
-    event_log = BatchLog(spark, f"{output}/days_before_events", _DAY_TRUTH, month_of("timeid"))
+    event_log = BatchLog(spark, f"{output}/days_before_events", _DAY_TRUTH, **by_day())
 
     def apply(rows: DataFrame, batch: int, scratch: Scratch) -> None:
         kept = scratch.keep(rows)

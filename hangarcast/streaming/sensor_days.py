@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import DAY_KEY
-from hangarcast.functions.columns import month_of
-from hangarcast.jobs.incremental import FlightLog
+from hangarcast.jobs.incremental import FlightLog, days_of
 from hangarcast.operators.flights import day_span, flight_means
+from hangarcast.sources.layouts import by_day
 from hangarcast.sources.partitioned import KeyedTable
 from hangarcast.sources.schemas import SENSOR_DAYS
 from hangarcast.sources.workspace import Scratch
@@ -23,7 +23,7 @@ def running_flights(readings: DataFrame) -> DataFrame:
 
 def sensor_days_table(spark: SparkSession, output: str) -> KeyedTable:
     """The daily sensor values that the stream keeps."""
-    return KeyedTable(spark, f"{output}/sensor_days", SENSOR_DAYS, month_of("timeid"))
+    return KeyedTable(spark, f"{output}/sensor_days", SENSOR_DAYS, **by_day())
 
 
 def start_sensor_days(
@@ -36,7 +36,7 @@ def start_sensor_days(
     def apply(flights: DataFrame, batch: int, scratch: Scratch) -> None:
         changes, months = log.record(scratch.keep(flights), batch)
         affected = changes.select(DAY_KEY).distinct()
-        rows = log.sensor_days(months).join(affected, DAY_KEY, "left_semi")
+        rows = log.sensor_days(days_of(changes)).join(affected, DAY_KEY, "left_semi")
         table.merge(rows, DAY_KEY, outdated=affected, partitions=months)
 
     return start_batches(running_flights(readings), output, apply, interval)

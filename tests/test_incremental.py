@@ -11,7 +11,7 @@ from hangarcast.jobs.refresh import refresh_matrix
 from hangarcast.plans.matrix import DEFAULT_MOMENT, FEATURE_MATRIX_SQL, MATRIX_AS_OF_SQL
 from hangarcast.sources.partitioned import KeyedTable
 from tests.compare import assert_matches_sql, assert_rows
-from tests.lakes import AIRCRAFT, DAY, file_name, line, usage_row
+from tests.lakes import AIRCRAFT, DAY, file_name, flight, line, usage_row
 
 
 def files_in(*parts):
@@ -66,3 +66,26 @@ def test_backfill_keeps_finished_months_and_replaces_a_half_written_one(small_la
 def test_history_gives_the_matrix_that_was_known_on_a_day(awkward_lake, output):
     known = FeedHistory.store(awkward_lake.feeds(), output).matrix_as_of(DEFAULT_MOMENT.date())
     assert_matches_sql(known, awkward_lake.folder, MATRIX_AS_OF_SQL)
+
+
+def test_rows_that_tie_with_the_last_arrival_are_merged_exactly_once(make_lake, output):
+    half = make_lake(aircraft_utilization=[usage_row()], sensor_readings=flight([60]))
+    whole = make_lake(
+        aircraft_utilization=[usage_row(), usage_row(hours=5.0)], sensor_readings=flight([60, 70])
+    )
+    runs = [refresh_matrix(lake.feeds(), output) for lake in (half, whole, whole)]
+    assert [run.report["deliveries_merged"] for run in runs] == [1, 1, 0]
+    assert_rows(runs[-1].rows.select("fh", "sensoravg"), [(6.0, 65.0)])
+
+
+def test_resumed_backfill_sees_what_has_arrived_for_unfinished_months(make_lake, output):
+    def feeds(days):
+        readings = [row for day in days for row in flight([60], day)]
+        usage = [usage_row(day) for day in days]
+        return make_lake(aircraft_utilization=usage, sensor_readings=readings).feeds()
+
+    days = [DAY, DAY.replace(month=2), DAY.replace(month=2, day=20), DAY.replace(month=3)]
+    backfill_matrix(feeds(days[:2]), output, max_months=1)
+    resumed = backfill_matrix(feeds(days), output)
+    assert resumed.report["written_months"] == ["2024-02", "2024-03"]
+    assert_rows(resumed.rows.select("timeid"), [(day,) for day in days])

@@ -11,13 +11,14 @@ from hangarcast.jobs.sensor_files import (
     check_deliveries,
     ingest_folder,
     merge_into_archive,
+    quarantine_table,
 )
-from hangarcast.operators.deliveries import LONG_FILE_BYTES, data_lines, latest_deliveries
+from hangarcast.operators.deliveries import LONG_FILE_BYTES, latest_lines
 from hangarcast.plans.sensor_files import SENSOR_ARCHIVE_MERGE_SQL
-from hangarcast.sources.sensor_folder import read_sensor_folder, watch_sensor_folder
-from hangarcast.streaming.landing import flights_table, start_file_ingest
+from hangarcast.sources.sensor_folder import read_sensor_folder
+from hangarcast.streaming.landing import flights_table, start_folder_ingest
 from tests.compare import assert_matches_sql, assert_rows
-from tests.lakes import AIRCRAFT, DAY, file_name, usage_row
+from tests.lakes import AIRCRAFT, ARRIVAL, DAY, file_name, usage_row
 
 TIME = "2024-01-10 10:00:00"
 FILES = {
@@ -44,12 +45,18 @@ def landing(tmp_path):
 def test_folder_gives_one_delivery_per_file(spark, configure, landing):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
     expected = [(name, datetime(1970, 1, 2), text, len(text)) for name, text in FILES.items()]
+    deep = landing / "a" / "b" / "c" / "d"
+    deep.mkdir(parents=True)
+    for name in ("deep.csv", ".hidden"):
+        (deep / name).touch()
+        os.utime(deep / name, (0, 0))
+    expected.append(("deep.csv", datetime(1970, 1, 1), "", 0))
     assert_rows(read_sensor_folder(spark, str(landing)), expected)
 
 
 def test_filter_on_the_name_leaves_other_files_unopened(spark, landing):
     wanted = file_name(flight=2)
-    lines = data_lines(latest_deliveries(read_sensor_folder(spark, str(landing))))
+    lines = latest_lines(read_sensor_folder(spark, str(landing)))
     (landing / file_name(flight=1)).unlink()
     assert_rows(lines.where(lines.file_name.startswith(wanted)).select("value_text"), [("10",)])
 
@@ -90,10 +97,21 @@ def test_matrix_from_a_folder_uses_the_corrected_file(
     assert result.report["files_without_flight"] == dict.fromkeys(reasons, 1)
 
 
-def test_folder_can_be_watched(spark, landing, output):
-    start_file_ingest(watch_sensor_folder(spark, str(landing), 4), output).awaitTermination()
-    means = flights_table(spark, output).read().dropna().select("file_name", "flight_mean")
-    assert_rows(means, [(file_name(flight=1), 2.0), (file_name(flight=2), 10.0)])
+def test_watched_folder_takes_corrected_empty_and_old_files(spark, landing, output):
+    def flights_after_a_run():
+        start_folder_ingest(spark, str(landing), output).awaitTermination()
+        return flights_table(spark, output).read().select("file_name", "flight_mean")
+
+    expected = dict.fromkeys(FILES) | {file_name(flight=1): 2.0, file_name(flight=2): 10.0}
+    expected["100% of a name+ü.csv"] = 1.0
+    assert_rows(flights_after_a_run(), expected.items())
+
+    changes = {file_name(flight=1): 99.0, file_name(flight=6): None, file_name(flight=7): 7.0}
+    for name, value in changes.items():
+        (landing / name).write_text(f"date;value\n{TIME};{value}" if value else "")
+    os.utime(landing / file_name(flight=7), (0, 0))
+    assert_rows(flights_after_a_run(), (expected | changes).items())
+    assert quarantine_table(spark, output).read().where("status = 'empty'").count() == 2
 
 
 def test_exactly_the_files_that_fail_the_check_are_quarantined(spark, awkward_lake, output):
@@ -113,3 +131,10 @@ def test_archive_is_merged_in_place_and_only_once(spark, awkward_lake, output):
     again = merge_into_archive(deliveries, output, start_from=readings)
     assert again.report["inserted"] == again.report["replaced"] == 0
     assert_rows(archive_table(spark, output).read(), lines)
+
+
+def test_quarantine_of_the_archive_outlasts_later_merges(spark, make_lake, output):
+    broken = [(file_name(flight=number), ARRIVAL, "date;value") for number in (1, 2)]
+    for delivery in (broken[0], broken[1], broken[1]):
+        merge_into_archive(make_lake(sensor_files=[delivery]).deliveries(), output)
+    assert_rows(quarantine_table(spark, output).read().drop("status"), broken)
