@@ -16,14 +16,21 @@ from hangarcast.jobs.chain import run_chain
 from hangarcast.jobs.matrix import build_matrix, build_matrix_from_folder
 from hangarcast.jobs.model_exchange import import_pipeline
 from hangarcast.jobs.refresh import refresh_matrix
-from hangarcast.jobs.scoring import RequestRejectedError, answer_requests, classify, score_fleet
+from hangarcast.jobs.scoring import (
+    RequestRejectedError,
+    answer_requests,
+    classify,
+    one_request,
+    only_answer,
+    score_fleet,
+)
 from hangarcast.jobs.sensor_files import check_deliveries, ingest_deliveries, merge_into_archive
 from hangarcast.jobs.training import train_tree
 from hangarcast.models.fitting import DEFAULT_SETTINGS, TreeSettings
 from hangarcast.models.pipelines import UnsupportedPipelineError
 from hangarcast.models.saved import load_models
 from hangarcast.models.store import ModelNotFoundError, ModelStore
-from hangarcast.operators.deliveries import data_lines, latest_deliveries
+from hangarcast.operators.deliveries import latest_lines
 from hangarcast.session import local_session
 from hangarcast.sources.external import MissingColumnsError, read_source, source_from
 from hangarcast.sources.lake import Feeds, Lake
@@ -106,15 +113,23 @@ class _Run:
     def score_fleet(self) -> Report:
         """Score every aircraft-day, and upsert the scores into a table."""
         usage, readings, nodes = self._scoring_inputs()
-        if not load_models(nodes, only=self.args.model).names:
+        if not load_models(nodes, only=self.args.model).has(self.args.model):
             raise ModelNotFoundError(f"No model named {self.args.model!r} is saved")
         scores = score_fleet(usage, readings, nodes, self.args.output, self.args.model)
         return {"stored_scores": scores.count()}
 
     def run_all(self) -> Report:
-        """Build the matrix, train a tree on it, and answer all requests of the lake."""
-        inputs = (self._feeds(), self._lake().requests())
-        return run_chain(*inputs, self.args.output, self._target(), self._tree()).report
+        """Build the matrix, train a tree, and answer one request or all those of the lake."""
+        args = self.args
+        if (args.aircraft is None) != (args.date is None):
+            raise MissingInputError("Give both --aircraft and --date, or neither")
+        single = args.date is not None
+        if single:
+            asked = one_request(self.spark, args.aircraft, args.date)
+        else:
+            asked = self._lake().requests()
+        result = run_chain(self._feeds(), asked, args.output, self._target(), self._tree())
+        return result.report | ({"answer": only_answer(result.rows).asDict()} if single else {})
 
     def _lake(self) -> Lake:
         if not self.args.lake:
@@ -141,15 +156,17 @@ class _Run:
 
     def _readings(self) -> DataFrame:
         if self.args.sensor_folder:
-            return data_lines(latest_deliveries(self._deliveries()))
+            return latest_lines(self._deliveries())
         return self._lake().readings()
 
     def _feeds(self) -> Feeds:
         return Feeds(self._usage(), self._readings(), self._events())
 
     def _scoring_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        folder = self.args.model_folder
-        nodes = ModelStore(self.spark, folder).nodes() if folder else self._lake().model_nodes()
+        if self.args.model_folder:
+            nodes = ModelStore(self.spark, self.args.model_folder).weighted_nodes()
+        else:
+            nodes = self._lake().model_nodes()
         return self._usage(), self._readings(), nodes
 
     def _target(self) -> Target:
@@ -190,8 +207,9 @@ _COMMANDS = {
     _Run.classify: ("aircraft", "date", *_RAW_DATA, "model-folder", "model"),
     _Run.answer: (*_RAW_DATA, "model-folder", "output"),
     _Run.score_fleet: (*_RAW_DATA, "model-folder", "model", "output"),
-    _Run.run_all: (*_RAW_DATA, "output", *_TARGET, "max-depth"),
+    _Run.run_all: (*_RAW_DATA, "output", *_TARGET, "max-depth", "aircraft", "date"),
 }
+_OPTIONAL = {(_Run.run_all, "aircraft"), (_Run.run_all, "date")}
 _INPUT_ERRORS = (
     MissingColumnsError,
     MissingInputError,
@@ -221,7 +239,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+            relaxed = {"required": False} if (command, option) in _OPTIONAL else {}
+            subparser.add_argument(f"--{option}", **_OPTIONS[option] | relaxed)
     return parser
 
 

@@ -9,7 +9,7 @@ from hangarcast.jobs.result import JobResult, finish
 from hangarcast.jobs.scoring import store_answers
 from hangarcast.jobs.training import ValidatedTree
 from hangarcast.models.fitting import DEFAULT_SETTINGS, TreeSettings
-from hangarcast.models.saved import InlinedModels
+from hangarcast.models.saved import load_models, models_of
 from hangarcast.models.store import ModelStore
 from hangarcast.operators.flights import flight_means, sensor_daily
 from hangarcast.operators.labels import with_label
@@ -30,7 +30,8 @@ def run_chain(
     """Answer every request with a freshly trained tree, whatever model it names.
 
     Training and scoring share the daily usage and the flights, so raw data is read once. The
-    output folder gets those two, the matrix and the answers, and serves as a model folder.
+    output folder gets those two, the matrix and the answers, and serves as a model folder. If there
+    is no row to train on, the model of an earlier run stays in it and answers.
     """
     spark = requests.sparkSession
     usage_days = write_table(usage_daily(feeds.usage), f"{output}/usage_days")
@@ -40,12 +41,18 @@ def run_chain(
     matrix = store_matrix(with_label(features, feeds.events, target), output)
 
     fitted = ValidatedTree.fit(as_examples(matrix.rows), settings)
-    ModelStore(spark, output).save(fitted.tree)
+    store, trained = ModelStore(spark, output), fitted.tree.n_rows > 0
+    models = models_of(spark, {DEFAULT_MODEL: fitted.tree})
+    if trained:
+        store.save(fitted.tree)
+    elif (earlier := load_models(store.weighted_nodes(), only=DEFAULT_MODEL)).has(DEFAULT_MODEL):
+        models = earlier
 
     answers = answer(
         questions(requests.withColumn("model_name", F.lit(DEFAULT_MODEL))),
         request_features(usage_days, flights),
-        InlinedModels(spark, {DEFAULT_MODEL: fitted.tree}),
+        models,
     )
     rows, counts = store_answers(answers.select(ANSWER_COLUMNS).drop("model_name"), output)
-    return finish(rows, output, **matrix.report, **fitted.report(), requests_per_status=counts)
+    report = {**matrix.report, "trained": trained, **fitted.report(), "requests_per_status": counts}
+    return finish(rows, output, **report)

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hangarcast.domain import DAY_KEY, DEFAULT_MODEL, OK
-from hangarcast.functions.columns import month_of
 from hangarcast.jobs.result import JobResult, count_each, finish
 from hangarcast.models.saved import load_models
 from hangarcast.operators.flights import flight_means
 from hangarcast.operators.matrix import fleet_features
 from hangarcast.operators.requests import REJECT_REASONS, request_features, score_requests
 from hangarcast.operators.usage import usage_daily
+from hangarcast.sources.layouts import by_day
 from hangarcast.sources.partitioned import KeyedTable
 from hangarcast.sources.schemas import AIRCRAFT_DAY, FEATURE_VALUES, LAKE_TABLES
 from hangarcast.sources.storage import small_table, write_counted
@@ -49,10 +49,22 @@ def classify(
     model_name: str = DEFAULT_MODEL,
 ) -> Row:
     """Answer one request, reading only that day's data, or raise ``RequestRejectedError``."""
-    request = (0, aircraft, date_text, model_name, datetime.now())
-    requests = small_table(usage.sparkSession, [request], LAKE_TABLES["prediction_requests"])
+    requests = one_request(usage.sparkSession, aircraft, date_text, model_name)
     models = load_models(model_nodes, only=model_name)
-    answer = score_requests(requests, usage, readings, models).drop("request_id").first()
+    return only_answer(score_requests(requests, usage, readings, models))
+
+
+def one_request(
+    spark: SparkSession, aircraft: str, date_text: str, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
+    """A table of requests that holds just this one."""
+    request = (0, aircraft, date_text, model_name, datetime.now())
+    return small_table(spark, [request], LAKE_TABLES["prediction_requests"])
+
+
+def only_answer(answers: DataFrame) -> Row:
+    """The answer to ``one_request``, or a ``RequestRejectedError``."""
+    answer = answers.drop("request_id").first()
     if answer.status != OK:
         raise RequestRejectedError(answer.status)
     return answer
@@ -61,7 +73,7 @@ def classify(
 def scores_table(spark: SparkSession, output: str) -> KeyedTable:
     """The fleet's scores, one row per aircraft-day."""
     schema = f"{AIRCRAFT_DAY}, {FEATURE_VALUES}, leaf bigint, risk double, prediction int"
-    return KeyedTable(spark, f"{output}/scores", schema, month_of("timeid"))
+    return KeyedTable(spark, f"{output}/scores", schema, **by_day())
 
 
 def score_fleet(
@@ -85,7 +97,7 @@ def score_fleet(
 def request_features_table(spark: SparkSession, output: str) -> KeyedTable:
     """The features from which streams answer requests."""
     schema = f"{AIRCRAFT_DAY}, {FEATURE_VALUES}"
-    return KeyedTable(spark, f"{output}/request_features", schema, month_of("timeid"))
+    return KeyedTable(spark, f"{output}/request_features", schema, **by_day())
 
 
 def publish_request_features(usage: DataFrame, readings: DataFrame, output: str) -> KeyedTable:

@@ -1,12 +1,14 @@
 """Train models, validate them on held-out rows and save them.
 
-A model folder holds ``nodes``, the store of decision trees that all scoring jobs read, and one
-MLlib pipeline folder for each model of another kind.
+A model folder holds ``nodes``, the store of decision trees that all scoring jobs read, and MLlib
+pipelines: under ``pipelines`` those of validated trees, and one for each model of another kind.
 """
 
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import quote
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from hangarcast.models.fitting import (
     fit_forest,
     fit_regression_tree,
     fit_tree,
+    fit_tree_pipeline,
 )
 from hangarcast.models.saved import apply_tree
 from hangarcast.models.store import ModelStore
@@ -39,7 +42,7 @@ from hangarcast.operators.labels import days_to_next_event
 from hangarcast.operators.matrix import as_examples, fleet_features
 from hangarcast.operators.text_matrix import typed_matrix, usable_rows
 from hangarcast.sources.lake import Feeds
-from hangarcast.sources.workspace import pinned
+from hangarcast.sources.workspace import Scratch, pinned
 
 EXAMPLE_PREDICTIONS = 5
 MAX_TARGET_DAYS = 14
@@ -47,10 +50,11 @@ MAX_TARGET_DAYS = 14
 
 @dataclass(frozen=True)
 class ValidatedTree:
-    """A tree fitted to the train subset, and its predictions for both subsets."""
+    """A tree fitted to the train subset, its predictions for both subsets, and its pipeline."""
 
     tree: Tree
     predictions: DataFrame
+    pipeline: PipelineModel | None
 
     @classmethod
     def fit(
@@ -60,8 +64,11 @@ class ValidatedTree:
         maintenance_weight: float = 1.0,
     ) -> "ValidatedTree":
         """Fit to stored or pinned rows that have the features, ``label_index`` and ``subset``."""
-        tree = fit_tree(_subset(examples, TRAIN), settings, maintenance_weight)
-        return cls(tree, apply_tree(tree, examples))
+        train, tree, pipeline = _subset(examples, TRAIN), Tree.untrained(), None
+        if not train.isEmpty():
+            pipeline = fit_tree_pipeline(train, settings, maintenance_weight)
+            tree = Tree.from_mllib(pipeline.stages[-1], maintenance_weight=maintenance_weight)
+        return cls(tree, apply_tree(tree, examples), pipeline)
 
     def validation_figures(self) -> DataFrame:
         """One row: the confusion counts of the validation rows, and all figures that follow."""
@@ -84,6 +91,11 @@ def text_examples(text_matrix: DataFrame, train_share: float = TRAIN_SHARE) -> D
     return pinned(usable_rows(text_matrix)).withColumn("subset", subset)
 
 
+def pipeline_folder(model_folder: str, name: str = DEFAULT_MODEL) -> str:
+    """Where ``train_tree`` saves a tree for ``PipelineModel.load``."""
+    return f"{model_folder}/pipelines/name={quote(name, safe='')}"
+
+
 def train_tree(
     text_matrix: DataFrame,
     model_folder: str,
@@ -95,7 +107,9 @@ def train_tree(
     """Train a tree on a stored matrix, validate it, and save it in place of its namesake.
 
     With ``balance_classes`` each class weighs the same in total, so that fewer of the rarer
-    Maintenance days are missed. Without any train row the saved model is left as it is.
+    Maintenance days are missed; the weight is saved beside the true counts. The tree goes into the
+    store and, for other Spark programs, to its ``pipeline_folder``. Without any train row the saved
+    model is left as it is.
     """
     subset = subset_by("row_id", train_share=train_share)
     typed = pinned(typed_matrix(text_matrix)).withColumn("subset", subset)
@@ -109,8 +123,9 @@ def train_tree(
     weight = negatives / positives if balance_classes and positives and negatives else 1.0
 
     fitted = ValidatedTree.fit(typed.where("usable"), settings, weight)
-    if fitted.tree.n_rows:
+    if fitted.pipeline:
         ModelStore(text_matrix.sparkSession, model_folder).save(fitted.tree, name)
+        fitted.pipeline.write().overwrite().save(pipeline_folder(model_folder, name))
     return finish(
         fitted.predictions.select("row_id", "subset", "label_index", "leaf", "prediction"),
         model_folder,
@@ -144,7 +159,7 @@ def publish_model(
     name: str = DEFAULT_MODEL,
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> JobResult:
-    """Fit a tree to all usable rows, save it, and prove that the saved copy predicts the same.
+    """Fit a tree to all usable rows, and save it once a staged copy has predicted the same.
 
     Returns the store's nodes. Without usable rows the store is left as it is.
     """
@@ -153,13 +168,16 @@ def publish_model(
     tree = fit_tree(examples, settings)
     if not tree.n_rows:
         return finish(store.nodes(), model_folder, model_name=name, published=False)
-    store.save(tree, name)
 
     outcome = F.struct("leaf", "risk", "prediction")
     fitted = apply_tree(tree, examples.select(FEATURES)).select(*FEATURES, outcome.alias("fitted"))
-    reloaded = store.load(name).predict_with(fitted, name)
-    if not reloaded.where(outcome != F.col("fitted")).isEmpty():
-        raise RuntimeError(f"The saved model {name!r} does not predict like the one just fitted")
+    with Scratch(text_matrix.sparkSession) as scratch:
+        staged = ModelStore(text_matrix.sparkSession, scratch.folder)
+        staged.save(tree, name)
+        reloaded = staged.load(name).predict_with(fitted, name)
+        if not reloaded.where(outcome != F.col("fitted")).isEmpty():
+            raise RuntimeError(f"A saved copy of {name!r} does not predict like the fitted tree")
+    store.save(tree, name)
     return finish(store.nodes(), model_folder, model_name=name, published=True, **tree.shape)
 
 

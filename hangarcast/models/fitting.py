@@ -51,13 +51,11 @@ class TreeSettings:
 DEFAULT_SETTINGS = TreeSettings()
 
 
-def fit_tree(
-    examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS, maintenance_weight: float = 1.0
-) -> Tree:
-    """A Gini tree for ``label_index``. Node counts include the weight of Maintenance rows."""
+def fit_tree(examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Tree:
+    """A Gini tree for ``label_index``."""
     if examples.isEmpty():
         return Tree.untrained()
-    return Tree.from_mllib(fit_tree_pipeline(examples, settings, maintenance_weight).stages[-1])
+    return Tree.from_mllib(fit_tree_pipeline(examples, settings).stages[-1])
 
 
 def fit_tree_pipeline(

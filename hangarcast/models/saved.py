@@ -7,7 +7,7 @@ larger one stays a table and is joined at each level.
 
 import math
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -18,12 +18,15 @@ from hangarcast.domain import DEFAULT_MODEL, FEATURES
 from hangarcast.functions.columns import computed_once, number_array
 from hangarcast.functions.metrics import share
 from hangarcast.models.tree import ROOT, Node, Tree
+from hangarcast.operators.joins import replicated_lookup
 from hangarcast.sources.schemas import LAKE_TABLES
 from hangarcast.sources.storage import small_table, write_table
 from hangarcast.sources.workspace import work_folder
 
 NODE_KEY = ["model_name", "node_no"]
 INLINE_NODE_LIMIT = 5_000
+# An optional column of node tables: how much a Maintenance row counts in a vote. Null means 1.
+WEIGHT = "maintenance_weight"
 
 
 class SavedModels(ABC):
@@ -47,26 +50,32 @@ class SavedModels(ABC):
 
     @abstractmethod
     def _descend(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaf``, ``n_maintenance`` and ``n_nonmaintenance`` to rows with ``_values``."""
+        """Add ``leaf``, its two counts and the model's ``WEIGHT`` to rows with ``_values``."""
+
+    def has(self, name: str) -> bool:
+        """Whether a model of that name is saved."""
+        return name in self.names
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf``, ``risk`` and ``prediction`` of each row's ``model_name``, null if unknown.
 
-        The risk is the leaf's Maintenance share; the prediction is 1 only for a strict majority.
-        Features must not be null.
+        The risk is the leaf's Maintenance share; the prediction is 1 only for a strict majority,
+        by weight if the model has one. Features must not be null.
         """
         maintenance, others = F.col("n_maintenance"), F.col("n_nonmaintenance")
+        weight = F.nullif(F.col(WEIGHT), F.lit(1.0))
+        wins = F.coalesce(maintenance * weight > others, maintenance > others)
         values = F.array(*FEATURES).cast("array<double>")
         return self._descend(rows.withColumn("_values", values)).select(
             *rows.columns,
             F.when(maintenance.isNotNull(), F.col("leaf")).alias("leaf"),
             F.when(maintenance.isNotNull(), node_risk()).alias("risk"),
-            (maintenance > others).cast("int").alias("prediction"),
+            wins.cast("int").alias("prediction"),
         )
 
     def predict_with(self, rows: DataFrame, name: str = DEFAULT_MODEL) -> DataFrame:
         """Predict all rows with one model. Without that model there are no rows."""
-        named = rows.withColumn("model_name", F.lit(name)).where(F.lit(name in self.names))
+        named = rows.withColumn("model_name", F.lit(name)).where(F.lit(self.has(name)))
         return self.predict(named).drop("model_name")
 
     def predict_with_each(self, rows: DataFrame) -> DataFrame:
@@ -85,6 +94,7 @@ class InlinedModels(SavedModels):
         self._slots = [
             (name, number, node) for name in trees for number, node in trees[name].nodes.items()
         ]
+        self._weights = {name: tree.maintenance_weight for name, tree in trees.items()}
         self.names = sorted(trees)
         self.depth = max((tree.depth for tree in trees.values()), default=0)
 
@@ -127,6 +137,7 @@ class InlinedModels(SavedModels):
             leaf=at_slot([number for _, number, _ in self._slots], "bigint"),
             n_maintenance=at_slot([node.n_maintenance for node in nodes], "bigint"),
             n_nonmaintenance=at_slot([node.n_nonmaintenance for node in nodes], "bigint"),
+            **{WEIGHT: at_slot([self._weights[name] for name, _, _ in self._slots], "double")},
         )
         return walked.select("*", reached)
 
@@ -134,34 +145,39 @@ class InlinedModels(SavedModels):
 class JoinedModels(SavedModels):
     """Trees that stay a table.
 
-    Each step joins only the splits of its level. Near the root, where rows crowd on few nodes,
-    those are few enough for Spark to broadcast; further down the rows have spread out.
+    Each step joins only the nodes of its level. They are counted first, and broadcast if they are
+    few. Otherwise the join is salted, because most rows may ask for one model or reach one node.
     """
 
     def __init__(self, model_nodes: DataFrame):
         self._nodes = write_table(
-            reachable_nodes(model_nodes).withColumn("level", node_depth()),
+            reachable_nodes(with_weight(model_nodes)).withColumn("level", node_depth()),
             work_folder(model_nodes.sparkSession, "model-levels"),
             partition_by=["level"],
         )
         self._roots = self._nodes.where("level = 0").select("model_name")
-        self.depth = self._nodes.agg(F.max("level")).first()[0] or 0
+        self._level_sizes = Counter(dict(self._nodes.groupBy("level").count().collect()))
+        self.depth = max(self._level_sizes, default=0)
 
     @cached_property
     def names(self) -> list[str]:
-        """Listed only on demand. Rows that name their own model are answered without it."""
+        """Listed only for ``predict_with_each``, whose every row is repeated for all of them."""
         return sorted(row.model_name for row in self._roots.collect())
 
+    def has(self, name: str) -> bool:
+        return not self._roots.where(F.col("model_name") == name).isEmpty()
+
     @property
     def nodes(self) -> DataFrame:
-        return self._nodes.drop("level")
+        return self._nodes.drop("level", WEIGHT)
 
     def as_lookup(self, per_node: DataFrame) -> DataFrame:
         return per_node
 
     def mark_saved(self, rows: DataFrame) -> DataFrame:
         saved = self._roots.withColumn("is_saved", F.lit(True))
-        return rows.join(saved, "model_name", "left").fillna({"is_saved": False})
+        marked = replicated_lookup(rows, saved, ["model_name"], self._level_sizes[0])
+        return marked.fillna({"is_saved": False})
 
     def _descend(self, rows: DataFrame) -> DataFrame:
         position = ["model_name", "leaf"]
@@ -173,12 +189,12 @@ class JoinedModels(SavedModels):
         for level in range(self.depth):
             tests = nodes.where(F.col("level") == level).select(*position, "feature", "threshold")
             walked = (
-                walked.join(tests, position, "left")
+                replicated_lookup(walked, tests, position, self._level_sizes[level])
                 .withColumn("leaf", next_node)
                 .drop("feature", "threshold")
             )
-        counts = nodes.select(*position, "n_maintenance", "n_nonmaintenance")
-        return walked.join(counts, position, "left")
+        counts = nodes.select(*position, "n_maintenance", "n_nonmaintenance", WEIGHT)
+        return replicated_lookup(walked, counts, position, self._level_sizes.total())
 
 
 def load_models(
@@ -187,19 +203,46 @@ def load_models(
     """The saved models of a node table, or ``only`` one. A model is saved if it has a root."""
     if only is not None:
         model_nodes = model_nodes.where(F.col("model_name") == only)
-    rows = model_nodes.select(*NODE_KEY, *Node._fields).take(inline_limit + 1)
+    rows = with_weight(model_nodes).select(*NODE_KEY, *Node._fields, WEIGHT).take(inline_limit + 1)
     if len(rows) > inline_limit:
         return JoinedModels(model_nodes)
     nodes_by_model: dict[str, dict[int, Node]] = defaultdict(dict)
-    for name, number, *fields in rows:
+    for name, number, *fields, _ in rows:
         nodes_by_model[name][number] = Node(*fields)
-    trees = {name: Tree(nodes) for name, nodes in nodes_by_model.items() if ROOT in nodes}
+    weights = {row.model_name: row[WEIGHT] or 1.0 for row in rows if row.node_no == ROOT}
+    trees = {name: Tree(nodes_by_model[name], weight) for name, weight in weights.items()}
     return InlinedModels(model_nodes.sparkSession, trees)
 
 
+def models_of(
+    spark: SparkSession, trees: Mapping[str, Tree], inline_limit: int = INLINE_NODE_LIMIT
+) -> SavedModels:
+    """Freshly fitted trees, under the same size check as loaded ones."""
+    if sum(len(tree.nodes) for tree in trees.values()) > inline_limit:
+        return JoinedModels(node_table(spark, trees))
+    return InlinedModels(spark, trees)
+
+
+def node_table(spark: SparkSession, trees: Mapping[str, Tree]) -> DataFrame:
+    """The trees in the layout of a model store, with their ``WEIGHT``."""
+    rows = (
+        (name, number, *node, tree.maintenance_weight)
+        for name, tree in trees.items()
+        for number, node in tree.nodes.items()
+    )
+    return small_table(spark, rows, f"{LAKE_TABLES['model_nodes']}, {WEIGHT} double")
+
+
+def with_weight(model_nodes: DataFrame) -> DataFrame:
+    """The nodes with a ``WEIGHT``, null if they had none."""
+    if WEIGHT in model_nodes.columns:
+        return model_nodes
+    return model_nodes.withColumn(WEIGHT, F.lit(None).cast("double"))
+
+
 def apply_tree(tree: Tree, rows: DataFrame) -> DataFrame:
     """Add ``leaf``, ``risk`` and ``prediction`` of one tree, exactly as if it had been saved."""
-    return InlinedModels(rows.sparkSession, {DEFAULT_MODEL: tree}).predict_with(rows)
+    return models_of(rows.sparkSession, {DEFAULT_MODEL: tree}).predict_with(rows)
 
 
 def reachable_nodes(model_nodes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DEFAULT_MODEL
-from hangarcast.models.saved import InlinedModels, SavedModels, load_models
+from hangarcast.models.saved import WEIGHT, SavedModels, load_models, node_table
 from hangarcast.models.tree import Tree
 from hangarcast.sources.partitioned import KeyedTable
 from hangarcast.sources.schemas import LAKE_TABLES
@@ -18,12 +18,16 @@ class ModelStore:
     """Saving a model replaces all nodes of that name and does not touch any other model."""
 
     def __init__(self, spark: SparkSession, model_folder: str):
-        path, schema = f"{model_folder}/nodes", LAKE_TABLES["model_nodes"]
+        path, schema = f"{model_folder}/nodes", f"{LAKE_TABLES['model_nodes']}, {WEIGHT} double"
         # Names are free text and case matters, so a digest names the partition.
         self._table = KeyedTable(spark, path, schema, F.md5("model_name"), "name_digest")
 
     def nodes(self) -> DataFrame:
-        """All nodes as they are stored."""
+        """All nodes, with the training rows of each class that reached them."""
+        return self.weighted_nodes().drop(WEIGHT)
+
+    def weighted_nodes(self) -> DataFrame:
+        """The nodes with their model's class weight. Pass these to jobs that predict."""
         return self._table.read()
 
     def save_nodes(self, model_nodes: DataFrame) -> None:
@@ -32,11 +36,11 @@ class ModelStore:
 
     def save(self, tree: Tree, name: str = DEFAULT_MODEL) -> None:
         """Save one tree under a name."""
-        self.save_nodes(InlinedModels(self._table.spark, {name: tree}).nodes)
+        self.save_nodes(node_table(self._table.spark, {name: tree}))
 
     def load(self, name: str = DEFAULT_MODEL) -> SavedModels:
         """Load one model, or raise ``ModelNotFoundError``."""
-        models = load_models(self.nodes(), only=name)
-        if not models.names:
+        models = load_models(self.weighted_nodes(), only=name)
+        if not models.has(name):
             raise ModelNotFoundError(f"No model named {name!r} is saved in {self._table.path}")
         return models

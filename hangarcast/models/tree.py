@@ -4,7 +4,6 @@ Node 1 is the root. A row moves from split ``n`` to ``2n`` if its value of the s
 or below the threshold, and otherwise to ``2n + 1``.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -34,10 +33,12 @@ class Node(NamedTuple):
 class Tree:
     """The nodes that can be reached from the root, level by level and with siblings adjacent.
 
-    A node that lacks a known feature, a threshold or one of its children is taken as a leaf.
+    A node that lacks a known feature, a threshold or one of its children is taken as a leaf. In a
+    leaf's vote, each Maintenance row counts ``maintenance_weight`` times.
     """
 
-    def __init__(self, nodes: Mapping[int, Node]):
+    def __init__(self, nodes: Mapping[int, Node], maintenance_weight: float = 1.0):
+        self.maintenance_weight = maintenance_weight
         self.nodes: dict[int, Node] = {}
         queue = [ROOT]
         for number in queue:
@@ -59,22 +60,23 @@ class Tree:
         model: DecisionTreeClassificationModel,
         classes: Sequence[str] = CLASSES,
         features: Sequence[str] = FEATURES,
+        maintenance_weight: float = 1.0,
     ) -> "Tree":
         """Read out a tree of MLlib, given the names of its classes and features in index order."""
         nodes = {}
         # PySpark shows a tree's nodes only as debug text, which lacks their counts.
         queue = [(ROOT, model._call_java("rootNode"))]
         for number, fitted in queue:
-            counts = dict(zip(classes, map(_whole_rows, fitted.impurityStats().stats())))
+            weights = dict(zip(classes, fitted.impurityStats().stats()))
             feature = threshold = None
             if fitted.numDescendants():
                 split = fitted.split()
                 feature, threshold = features[split.featureIndex()], split.threshold()
                 queue += [(2 * number, fitted.leftChild()), (2 * number + 1, fitted.rightChild())]
-            nodes[number] = Node(
-                feature, threshold, counts.get(MAINTENANCE, 0), counts.get(NON_MAINTENANCE, 0)
-            )
-        return cls(nodes)
+            n_maintenance = round(weights.get(MAINTENANCE, 0) / maintenance_weight)
+            n_others = round(weights.get(NON_MAINTENANCE, 0))
+            nodes[number] = Node(feature, threshold, n_maintenance, n_others)
+        return cls(nodes, maintenance_weight)
 
     @property
     def depth(self) -> int:
@@ -93,10 +95,5 @@ class Tree:
 
     def cut_at(self, depth: int) -> "Tree":
         """The top of the tree. Trees grow greedily, so a fit limited to that depth gives this."""
-        return Tree({no: node for no, node in self.nodes.items() if no.bit_length() - 1 <= depth})
-
-
-def _whole_rows(weight: float) -> int:
-    # Only Maintenance rows carry fractional weights. Taking the ceiling keeps the answer to
-    # "does Maintenance outweigh the other class?", which decides a leaf's prediction.
-    return math.ceil(weight - 1e-6)
+        top = {no: node for no, node in self.nodes.items() if no.bit_length() - 1 <= depth}
+        return Tree(top, self.maintenance_weight)

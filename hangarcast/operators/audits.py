@@ -77,9 +77,17 @@ def recorder_outages(
 
     The model gives no warning on such days. A day counts as flown if it has cycles; days on the
     ground neither count nor end a stretch. It is ``ongoing`` if no sensor day follows.
+
+    Only the ``cause`` ``silent_recorder`` calls for a repair. A ``bad_aircraft`` is a mistyped id
+    in the usage, and an aircraft that was ``never_heard`` may have no recorder.
     """
     is_silent = F.col("n_flights").isNull() & (F.col("fc") > 0)
     heard = F.count("n_flights")
+    cause = (
+        F.when(~is_registration(F.col("aircraftid")), "bad_aircraft")
+        .when(F.col("ongoing") & (F.col("stretch") == 0), "never_heard")
+        .otherwise("silent_recorder")
+    )
     return (
         usage_days.join(sensor_days, DAY_KEY, "full")
         .withColumn("stretch", heard.over(so_far(aircraft_history())))
@@ -94,6 +102,7 @@ def recorder_outages(
             F.bool_or("ongoing").alias("ongoing"),
         )
         .where(F.col("n_days") >= min_days)
+        .withColumn("cause", cause)
         .drop("stretch")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hangarcast.domain import DAY_KEY, DEFAULT_MODEL, DEFAULT_TARGET, HORIZON_DAYS, OK, Target
 from hangarcast.functions.metrics import confusion_counts, figures, share
 from hangarcast.models.saved import SavedModels, node_risk
+from hangarcast.operators.distributions import running_totals
 from hangarcast.operators.labels import with_label
 from hangarcast.operators.matrix import as_examples
 
@@ -68,15 +69,18 @@ def with_roc_auc(per_risk: DataFrame) -> DataFrame:
 def risk_figures(predictions: DataFrame) -> DataFrame:
     """Per ``model_name``: all confusion figures, and the ``roc_auc`` of a finely graded ``risk``.
 
-    Risks are ranked to four decimals, which bounds the counts that one task has to order.
+    The exact risks are ranked by ranges, so there may be as many of them as rows.
     """
     per_risk = (
-        predictions.groupBy("model_name", F.floor(F.col("risk") * 10_000).alias("risk"))
+        predictions.groupBy("model_name", F.col("risk").alias("value"))
         .agg(*confusion_counts())
-        .withColumns({"positives": F.expr("tp + fn"), "negatives": F.expr("fp + tn")})
+        .withColumns({"positives": F.expr("tp + fn"), "negatives": F.expr("double(fp + tn)")})
     )
+    won = F.expr("sum(positives * (negatives_so_far - negatives / 2))")
+    roc_auc = F.try_divide(won, F.sum("positives") * F.sum("negatives")).alias("roc_auc")
     sums = (F.sum(count).alias(count) for count in ("tp", "fp", "fn", "tn"))
-    totals = with_roc_auc(per_risk).groupBy("model_name", "roc_auc").agg(*sums)
+    ranked = running_totals(per_risk, ["model_name"], ["negatives"])
+    totals = ranked.groupBy("model_name").agg(roc_auc, *sums)
     return totals.select("*", *figures())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hangarcast.domain import DAY_KEY, HORIZON_DAYS
 from hangarcast.functions.columns import month_of
 from hangarcast.models.fitting import DEFAULT_SETTINGS, TreeSettings, fit_tree, side_by_side
-from hangarcast.models.saved import InlinedModels
+from hangarcast.models.saved import models_of
 from hangarcast.models.tree import ROOT, Tree
 from hangarcast.operators.matrix import as_examples
 from hangarcast.sources.storage import small_table
@@ -43,7 +43,7 @@ def walk_forward(
         return fit_tree(examples.where(mature), settings)
 
     months = [row.model_name for row in examples.select("model_name").distinct().collect()]
-    models = InlinedModels(spark, side_by_side(spark, fit_before, months))
+    models = models_of(spark, side_by_side(spark, fit_before, months))
     trained = (
         models.nodes.where(F.col("node_no") == ROOT)
         .selectExpr("model_name", "n_maintenance + n_nonmaintenance AS n_train")
@@ -79,7 +79,7 @@ def tune_depth(
     trees = {f"{depth}/{no}": deepest[no].cut_at(depth) for no in deepest for depth in depths}
     trials = examples.withColumn("max_depth", F.explode(F.lit(list(depths))))
     results = (
-        InlinedModels(spark, trees)
+        models_of(spark, trees)
         .predict(trials.withColumn("model_name", F.concat_ws("/", "max_depth", "fold")))
         .groupBy("max_depth", "fold")
         .agg(

@@ -16,7 +16,7 @@ from hangarcast.functions.file_names import name_aircraft, name_day
 from hangarcast.functions.parsing import is_registration, request_date
 from hangarcast.models.saved import SavedModels
 from hangarcast.operators.flights import flight_means, sensor_daily_by_name
-from hangarcast.operators.joins import salted_lookup
+from hangarcast.operators.joins import BROADCAST_ROWS, salted_lookup
 from hangarcast.operators.usage import MEASURES, usage_daily
 from hangarcast.sources.workspace import pinned
 
@@ -31,7 +31,7 @@ REJECT_REASONS = {
 _RESULT_COLUMNS = [*FEATURES, "prediction", "verdict"]
 ANSWER_COLUMNS = ["request_id", "model_name", "status", *_RESULT_COLUMNS]
 
-# The aircraft of up to this many requests are spelled out in the filters on the scans.
+# The aircraft of up to this many requested aircraft-days are spelled out in the scans' filters.
 FEW_REQUESTS = 100
 # Up to this many days each get a test of the file name that reaches the Parquet reader. Many such
 # tests would make the scan's generated code too long for the JVM to compile.
@@ -67,45 +67,52 @@ def questions(requests: DataFrame) -> DataFrame:
     )
 
 
-def asked_days(requests: DataFrame) -> DataFrame:
-    """Each aircraft-day that a request with a valid date asks about, and ``n_requests``."""
-    valid = questions(requests).dropna(subset=DAY_KEY)
-    return valid.groupBy(DAY_KEY).agg(F.count("*").alias("n_requests"))
+def asked_days(asked: DataFrame) -> DataFrame:
+    """Each aircraft-day that ``questions`` with a valid date ask about, and ``n_requests``."""
+    return asked.dropna(subset=DAY_KEY).groupBy(DAY_KEY).agg(F.count("*").alias("n_requests"))
 
 
 class RequestScope:
-    """Narrows usage and sensor lines to what the requests can need, before anything is parsed.
+    """Narrows usage and sensor lines to the requested aircraft-days, before anything is parsed.
 
-    Any batch is narrowed to its days, which are few enough to list: ``dd-MM-yy`` can name only
-    those of one century. A batch of at most ``FEW_REQUESTS`` rows is narrowed to its aircraft too.
+    Filters on the scans name the days, which are few enough to list: ``dd-MM-yy`` can name only
+    those of one century. A broadcast semi join then keeps exactly the requested pairs. If those are
+    too many to broadcast it is left out, since raw lines cost more to shuffle than to parse.
     """
 
-    def __init__(self, requests: DataFrame):
-        asked = requests.select("aircraft", request_date(F.col("date_text")).alias("day")).dropna()
-        first = asked.take(FEW_REQUESTS + 1)
-        if len(first) <= FEW_REQUESTS:
-            self._aircraft = sorted({row.aircraft for row in first})
-            self._days = sorted({row.day for row in first})
-        else:
-            self._aircraft = None
-            self._days = sorted(row.day for row in asked.select("day").distinct().collect())
+    def __init__(self, days: DataFrame):
+        self._keys = days.select(DAY_KEY).toDF("_aircraft", "_day")
+        n_keys, listed_days = self._keys.agg(F.count("*"), F.collect_set("_day")).first()
+        self._days, self.is_exact = sorted(listed_days), n_keys <= BROADCAST_ROWS
+        self._aircraft = None
+        if n_keys <= FEW_REQUESTS:
+            self._aircraft = sorted({aircraft for aircraft, _ in self._keys.collect()})
 
     def usage(self, usage: DataFrame) -> DataFrame:
         """Narrow raw usage rows."""
-        return usage.where(F.col("timeid").isin(self._days) & self._covers(F.col("aircraftid")))
+        on_asked_day = usage.where(F.col("timeid").isin(self._days))
+        return self._narrowed(on_asked_day, F.col("aircraftid"), F.col("timeid") == F.col("_day"))
 
     def files(self, files: DataFrame) -> DataFrame:
         """Narrow anything with a ``file_name``. For few days, whole row groups are skipped."""
         name_starts = [f"{day:%d%m%y}" for day in self._days]
+        name_start = F.substring("file_name", 1, len("ddMMyy"))
         if len(name_starts) <= FEW_DAYS:
             tests = (F.col("file_name").startswith(start) for start in name_starts)
             on_asked_day = reduce(or_, tests, F.lit(False))
         else:
-            on_asked_day = F.substring("file_name", 1, len("ddMMyy")).isin(name_starts)
-        return files.where(on_asked_day & self._covers(name_aircraft()))
-
-    def _covers(self, aircraft: Column) -> Column:
-        return F.lit(True) if self._aircraft is None else aircraft.isin(self._aircraft)
+            on_asked_day = name_start.isin(name_starts)
+        same_day = name_start == F.date_format("_day", "ddMMyy")
+        return self._narrowed(files.where(on_asked_day), name_aircraft(), same_day)
+
+    def _narrowed(self, rows: DataFrame, aircraft: Column, same_day: Column) -> DataFrame:
+        if self._aircraft is not None:
+            rows = rows.where(aircraft.isin(self._aircraft))
+        if not self.is_exact:
+            return rows
+        return rows.join(
+            F.broadcast(self._keys), same_day & (aircraft == F.col("_aircraft")), "semi"
+        )
 
 
 def request_features(usage_days: DataFrame, flights: DataFrame) -> DataFrame:
@@ -140,9 +147,10 @@ def answer_from_raw(
     requests: DataFrame, usage: DataFrame, readings: DataFrame, models: SavedModels
 ) -> DataFrame:
     """Rebuild the features that the requests need from raw data, and ``answer`` each one once."""
-    scope = RequestScope(requests)
+    asked = pinned(questions(requests))
+    scope = RequestScope(asked_days(models.mark_saved(asked).where("is_saved")))
     usage_days, flights = usage_daily(scope.usage(usage)), flight_means(scope.files(readings))
-    return answer(questions(requests), request_features(usage_days, flights), models)
+    return answer(asked, request_features(usage_days, flights), models)
 
 
 def score_requests(
@@ -168,17 +176,20 @@ def reject_counts(answers: DataFrame) -> DataFrame:
 
 def requested_flights(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The flights whose file name carries a requested aircraft and day."""
-    flights = flight_means(RequestScope(requests).files(readings)).drop("flight_day", "n_lines")
-    # The lookup reads its rows twice, and the archive should be read only once.
-    named = pinned(flights.withColumn("timeid", name_day()))
-    return (
-        salted_lookup(named, asked_days(requests), DAY_KEY, "file_name")
-        .where("n_requests IS NOT NULL")
-        .select("file_name", *DAY_KEY, "n_requests", "n_values", "flight_mean")
-    )
+    days = pinned(asked_days(questions(requests)))
+    scope = RequestScope(days)
+    flights = flight_means(scope.files(readings)).withColumn("timeid", name_day())
+    if scope.is_exact:
+        found = flights.join(F.broadcast(days), DAY_KEY)
+    else:
+        # The lookup reads its rows twice, and the archive should be read only once.
+        found = salted_lookup(pinned(flights), days, DAY_KEY, "file_name")
+        found = found.where("n_requests IS NOT NULL")
+    return found.select("file_name", *DAY_KEY, "n_requests", "n_values", "flight_mean")
 
 
 def requested_usage(requests: DataFrame, usage: DataFrame) -> DataFrame:
     """The daily usage of the requested aircraft-days that have any."""
-    days = usage_daily(RequestScope(requests).usage(usage))
-    return days.join(asked_days(requests), DAY_KEY).select(*DAY_KEY, "n_requests", *MEASURES)
+    days = pinned(asked_days(questions(requests)))
+    usage_days = usage_daily(RequestScope(days).usage(usage))
+    return usage_days.join(days, DAY_KEY).select(*DAY_KEY, "n_requests", *MEASURES)

@@ -155,7 +155,10 @@ WITH flown AS (
       ON u.aircraftid = s.aircraftid AND s.timeid >= u.timeid
     WHERE fc > 0 GROUP BY ALL)
 SELECT aircraftid, min(timeid) AS first_day, max(timeid) AS last_day, count(*) AS n_days,
-       sum(fh) AS fh_unwatched, next_heard IS NULL AS ongoing
+       sum(fh) AS fh_unwatched, next_heard IS NULL AS ongoing,
+       CASE WHEN NOT regexp_full_match(aircraftid, {REGISTRATION_SQL}) THEN 'bad_aircraft'
+            WHEN aircraftid IN (SELECT aircraftid FROM ({SENSOR_DAILY_SQL})) THEN 'silent_recorder'
+            ELSE 'never_heard' END AS cause
 FROM flown WHERE next_heard IS DISTINCT FROM timeid
 GROUP BY aircraftid, next_heard HAVING n_days >= 2
 """

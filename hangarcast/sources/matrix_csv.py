@@ -1,8 +1,10 @@
 """The matrix as a CSV folder, the form in which it is exchanged with other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hangarcast.functions.columns import before
+
 # The header of the exchange format, by column.
 CSV_HEADER = {"fh": "FH", "fc": "FC", "dm": "DM", "sensoravg": "SensorAVG", "label": "label"}
 
@@ -17,12 +19,27 @@ def write_matrix_csv(matrix: DataFrame, folder: str, row_ids: bool = False) -> N
 def read_matrix_csv(spark: SparkSession, folder: str, row_ids: bool = False) -> DataFrame:
     """Read such a folder as text. A file with another header fails instead of being misread.
 
-    Files without ``row_ids`` are numbered while they are read. Those numbers are unique, and the
-    same on every read that divides the same files in the same way.
+    In files without ``row_ids`` a row's id is a hash of its feature texts and of how often they
+    have occurred before. It depends neither on the label nor on how the files are cut for reading.
     """
     schema = ", ".join(f"{heading} string" for heading in CSV_HEADER.values())
     reader = spark.read.options(header=True, enforceSchema=False)
     if row_ids:
         return reader.csv(folder, f"row_id bigint, {schema}").toDF("row_id", *CSV_HEADER)
-    rows = reader.csv(folder, schema).toDF(*CSV_HEADER)
-    return rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    rows = reader.csv(folder, schema).select(
+        *(F.col(heading).alias(column) for column, heading in CSV_HEADER.items()),
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+    )
+    return _with_row_ids(rows)
+
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """Equal features are numbered file by file, so that no window is larger than a file."""
+    features = F.to_json(F.struct(*(column for column in CSV_HEADER if column != "label")))
+    rows, group = rows.withColumn("features", F.xxhash64(features)), ["features", "file"]
+    earlier_files = before(Window.partitionBy("features").orderBy("file"))
+    offsets = rows.groupBy(group).count().withColumn("earlier", F.sum("count").over(earlier_files))
+    in_file = F.row_number().over(Window.partitionBy(group).orderBy("position"))
+    row_id = F.xxhash64("features", F.zeroifnull("earlier") + in_file)
+    return rows.join(offsets, group).select(row_id.alias("row_id"), *CSV_HEADER)

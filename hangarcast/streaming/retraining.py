@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from hangarcast.domain import DEFAULT_MODEL, FEATURES
 from hangarcast.functions.columns import month_of
 from hangarcast.models.fitting import DEFAULT_SETTINGS, TreeSettings, fit_tree, side_by_side
-from hangarcast.models.saved import InlinedModels, SavedModels, load_models
+from hangarcast.models.saved import SavedModels, load_models, node_table
 from hangarcast.models.store import ModelStore
 from hangarcast.models.tree import ROOT, Tree
 from hangarcast.operators.matrix import as_examples
 from hangarcast.sources.workspace import Scratch
 
 VERSION_PREFIX = f"{DEFAULT_MODEL}@"
-MIN_TRAINING_ROWS = 100
+_VERSION_NAME = rf"^{VERSION_PREFIX}(19|20)\d\d-(0[1-9]|1[0-2])\z"
 
 
 @dataclass(frozen=True)
@@ -26,34 +26,43 @@ class MonthlyRetraining:
 
     That version is fitted, when the month's first request arrives, to what ``matrix_as_of`` gives
     for the first day of the month. In service, let it read the ``matured`` days of the stored
-    matrix. To replay the past, pass ``FeedHistory.matrix_as_of``: no answer then rests on data from
-    after its request, or on how the stream was cut into batches.
+    matrix. To replay the past, pass ``FeedHistory.matrix_as_of``: no model then rests on data from
+    after its request, or on how the stream was cut into batches. The features that a model is asked
+    about are the caller's, and may be newer.
 
-    A version with too few training rows is not used; the saved default answers instead. Versions
-    are kept in ``versions`` and survive a restart.
+    A request may also name the version of its own or an earlier month; a later one is rejected. A
+    version with fewer than ``min_training_rows`` is not used, and the saved default answers in its
+    month. Versions are kept in ``versions`` and survive a restart.
     """
 
     matrix_as_of: Callable[[date], DataFrame]
     model_nodes: DataFrame
     versions: ModelStore
     settings: TreeSettings = DEFAULT_SETTINGS
-    min_training_rows: int = MIN_TRAINING_ROWS
+    min_training_rows: int = 1
 
     def __call__(self, asked: DataFrame, months: list[str]) -> tuple[DataFrame, SavedModels]:
-        spark = asked.sparkSession
-        wanted = [VERSION_PREFIX + month for month in months]
+        spark, requested = asked.sparkSession, F.col("model_name")
+        version = F.concat(F.lit(VERSION_PREFIX), month_of("requested_at"))
+        is_version = requested.rlike(_VERSION_NAME)
+        named = asked.where(is_version & (requested <= version)).agg(F.collect_set(requested))
+        wanted = sorted({*named.first()[0], *(VERSION_PREFIX + month for month in months)})
         n_rows = self._training_rows(wanted)
         fitted = side_by_side(spark, self._fit, [name for name in wanted if name not in n_rows])
         if fitted:
-            self.versions.save_nodes(InlinedModels(spark, fitted).nodes)
+            self.versions.save_nodes(node_table(spark, fitted))
             n_rows |= {name: tree.n_rows for name, tree in fitted.items()}
 
         trusted = [name for name in wanted if n_rows[name] >= self.min_training_rows]
-        requested = F.col("model_name")
-        version = F.concat(F.lit(VERSION_PREFIX), month_of("requested_at"))
-        serving = F.when((requested == DEFAULT_MODEL) & version.isin(trusted), version)
-        nodes = self.model_nodes.unionByName(self.versions.nodes().where(requested.isin(trusted)))
-        return asked.withColumn("model_name", serving.otherwise(requested)), load_models(nodes)
+        serving = (
+            F.when((requested == DEFAULT_MODEL) & version.isin(trusted), version)
+            .when(is_version & (requested > version), F.concat(requested, F.lit(" (too early)")))
+            .otherwise(requested)
+        )
+        nodes = self.model_nodes.where(~requested.isin(trusted)).unionByName(
+            self.versions.nodes().where(requested.isin(trusted)), allowMissingColumns=True
+        )
+        return asked.withColumn("model_name", serving), load_models(nodes)
 
     def _training_rows(self, names: list[str]) -> dict[str, int]:
         """For those of the versions that exist, the number of rows that they learned from."""

@@ -94,3 +94,8 @@ def test_unusable_input_is_explained(spark, small_lake, output, tmp_path, capsys
     ):
         assert main(arguments) == 1
         assert message in capsys.readouterr().err
+
+
+def test_whole_chain_answers_for_one_aircraft_without_a_lake(run, raw_data, output):
+    asked = {"aircraft": AIRCRAFT, "date": f"{DAY + timedelta(days=35):%d-%m-%y}"}
+    assert run("run-all", output=output, **asked, **raw_data)["answer"]["verdict"] == "Maintenance"

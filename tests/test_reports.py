@@ -62,7 +62,7 @@ def test_outage_spans_ground_days_and_ends_with_a_sensor_day(spark, make_lake):
         sensor_readings=[*flight([60], day(5)), *flight([60], day(7)), *flight(["ERR"], day(9))],
     )
     assert_rows(
-        sensors.recorder_outages(spark, lake.folder).drop("aircraftid"),
+        sensors.recorder_outages(spark, lake.folder).drop("aircraftid", "cause"),
         [(day(0), day(4), 2, 2.0, False), (day(8), day(9), 2, 2.0, True)],
     )
 
@@ -79,3 +79,14 @@ def test_day_that_is_asked_about_often_is_judged_once(spark, make_lake):
         requests.served_accuracy(spark, lake.folder),
         [("model", 1, 0, 0, 0, 1.0, 1.0, 1.0), ("calm", 0, 0, 1, 0, 0.0, 0.0, 0.0)],
     )
+
+
+def test_outages_tell_a_mistyped_id_from_a_silent_recorder(spark, make_lake):
+    causes = {
+        AIRCRAFT: "silent_recorder", AIRCRAFT.lower(): "bad_aircraft", "ZZ-NEW": "never_heard"
+    }
+    usage = [usage_row(DAY + timedelta(days=n), aircraft) for aircraft in causes for n in range(3)]
+    lake = make_lake(aircraft_utilization=usage, sensor_readings=flight([60]))
+    assert_rows(
+        sensors.recorder_outages(spark, lake.folder).select("aircraftid", "cause"), causes.items()
+    )

@@ -1,6 +1,7 @@
 """What large inputs depend on: the shape of plans, and how rows with one key are spread."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,18 @@ from pyspark.sql import functions as F
 from hangarcast.models.saved import load_models
 from hangarcast.operators import deliveries
 from hangarcast.operators.joins import salted_lookup
-from hangarcast.operators.requests import FEW_REQUESTS, score_requests
+from hangarcast.operators.requests import (
+    FEW_REQUESTS,
+    RequestScope,
+    asked_days,
+    questions,
+    requested_flights,
+    score_requests,
+)
 from hangarcast.plans import alerts, events, labels, matrix, models, sensor_files, sensors, trends
+from hangarcast.plans.requests import REQUESTED_FLIGHTS_SQL
 from tests.compare import assert_matches_sql, assert_rows
-from tests.lakes import ARRIVAL, file_name, request, stump
+from tests.lakes import AIRCRAFT, ARRIVAL, DAY, file_name, flight, request, stump
 
 ON_THE_ARCHIVE = [
     matrix.current_matrix,
@@ -128,15 +137,49 @@ def test_lookup_spreads_a_hot_key(spark):
 def test_lines_of_a_long_file_are_spread(make_lake):
     text = "date;value\n" + "2024-01-10 10:00:00;60\n" * 100_000
     lake = make_lake(sensor_files=[(file_name(), ARRIVAL, text)])
-    lines = deliveries.data_lines(lake.deliveries())
+    lines = deliveries.latest_lines(lake.deliveries())
     assert tuple(lines.agg(F.count("*"), F.max("line_no")).first()) == (100_000, 100_000)
     assert largest_task_share(lines) < 0.5
 
 
 def test_long_and_short_files_are_read_alike(spark, awkward_lake, monkeypatch):
-    monkeypatch.setattr(deliveries, "LONG_FILE_BYTES", 100)
+    monkeypatch.setattr(deliveries, "BLOCK_LINES", 3)
     for query, sql in (
         (sensor_files.sensor_folder_ingest, sensor_files.SENSOR_FOLDER_INGEST_SQL),
         (sensor_files.sensor_file_quality, sensor_files.SENSOR_FILE_QUALITY_SQL),
     ):
         assert_matches_sql(query(spark, awkward_lake.folder), awkward_lake.folder, sql)
+
+
+@pytest.mark.parametrize("step", [deliveries.latest_lines, deliveries.delivery_summaries])
+def test_file_text_is_scanned_once(small_lake, plan_of, step):
+    plan = plan_of(step(small_lake.deliveries()))
+    assert sum("csv_text" in scan for scan in scans(plan, "sensor_files")) == 1
+    assert "SortAggregate" not in plan
+
+
+def test_many_requests_let_only_their_own_lines_be_parsed(make_lake, plan_for_requests):
+    days = [DAY + timedelta(days=offset) for offset in range(2 * FEW_REQUESTS)]
+    requests = [request(number, f"{day:%d-%m-%y}") for number, day in enumerate(days)]
+    others = flight([1, 2], aircraft="ZZ-ZZZ")
+    lake = make_lake(prediction_requests=requests, sensor_readings=flight([3]) + others)
+    scope = RequestScope(asked_days(questions(lake.requests())))
+    assert_rows(scope.files(lake.readings()), flight([3], aircraft=AIRCRAFT))
+    assert not scans(plan_for_requests(requests), "prediction_requests")
+
+
+def test_requests_too_many_to_broadcast_find_the_same_flights(awkward_lake, monkeypatch, plan_of):
+    monkeypatch.setattr("hangarcast.operators.requests.BROADCAST_ROWS", 0)
+    found = requested_flights(awkward_lake.requests(), awkward_lake.readings())
+    assert "Broadcast" not in plan_of(found)
+    assert_matches_sql(found, awkward_lake.folder, REQUESTED_FLIGHTS_SQL)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_a_large_store_spreads_the_rows_of_one_model(spark, make_lake, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("hangarcast.operators.joins.BROADCAST_ROWS", broadcast_rows)
+    saved = load_models(make_lake(model_nodes=stump()).model_nodes(), inline_limit=0)
+    features = ("1.0 AS fh", "1 AS fc", "0 AS dm", "id AS sensoravg")
+    rows = spark.range(0, 4000, numPartitions=8).selectExpr("'model' AS model_name", *features)
+    assert largest_task_share(saved.mark_saved(rows).where("is_saved")) < 0.5
+    assert largest_task_share(saved.predict(rows).where("prediction = 1")) < 0.5

@@ -16,8 +16,9 @@ from hangarcast.sources.external import (
     Slices,
     source_from,
 )
+from hangarcast.sources.matrix_csv import read_matrix_csv
 from hangarcast.sources.partitioned import BatchLog, KeyedTable
-from hangarcast.sources.storage import small_table
+from hangarcast.sources.storage import move, small_table
 from hangarcast.sources.workspace import Scratch, shared_folder, work_folder
 from tests.compare import assert_rows
 from tests.lakes import AIRCRAFT, DAY
@@ -88,16 +89,39 @@ def test_merge_can_empty_a_partition(spark, table, rows):
     assert_rows(spark.read.parquet(table.path).drop("letter"), rows(a1=10, a2=2, c1=4).collect())
 
 
-def test_merge_that_dies_while_replacing_a_partition_loses_nothing(table, rows, monkeypatch):
-    def lose_a_partition(self, *_):
-        self.write_partition("a", rows())
-        raise OSError("stopped")
+@pytest.mark.parametrize("n_renames", [0, 1, 2])
+def test_merge_that_dies_while_it_swaps_files_loses_nothing(table, rows, monkeypatch, n_renames):
+    allowed = iter(range(n_renames))
+
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "_publish", lose_a_partition)
-        table.upsert(rows(a1=10), ["key"])
+        patch.setattr("hangarcast.sources.partitioned.move", move_until_stopped)
+        table.upsert(rows(a1=10, d1=5), ["key"])
     table.upsert(rows(c1=40), ["key"])
-    assert_rows(table.read(), rows(a1=10, a2=2, b1=3, c1=40).collect())
+    assert_rows(table.read(), rows(a1=10, a2=2, b1=3, c1=40, d1=5).collect())
+
+
+def test_upsert_of_one_row_leaves_the_files_of_other_clusters(spark, configure, output, rows):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = KeyedTable(spark, output, SCHEMA, F.lit("all"), "part", cluster=F.col("key"))
+    values = {f"k{number}": number for number in range(20)}
+    table.upsert(rows(**values), ["key"])
+    before = set(Path(output, "part=all").glob("*.parquet"))
+    table.upsert(rows(k3=-3), ["key"])
+    assert len(before) > 2 and len(before - set(Path(output, "part=all").glob("*.parquet"))) == 1
+    table.compact("all")
+    assert_rows(table.read(), (values | {"k3": -3}).items())
+
+
+def test_log_folds_its_earlier_batches(spark, output, rows):
+    log = BatchLog(spark, output, SCHEMA, F.lit("all"), "part", max_batches=2)
+    for batch in (0, 1, 2, 3, 3, 4):
+        log.append(rows(a=batch), batch)
+    assert_rows(log.read(), [("a", 0, 2), ("a", 1, 2), ("a", 2, 2), ("a", 3, 3), ("a", 4, 4)])
 
 
 def test_log_replaces_a_repeated_batch(spark, output, rows):
@@ -127,3 +151,13 @@ def test_scratch_removes_only_its_own_folder(spark, tmp_path, rows):
     with Scratch(spark, str(tmp_path)) as scratch:
         assert_rows(scratch.keep(rows(a1=1)), [("a1", 1)])
     assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
+
+
+def test_csv_row_ids_do_not_depend_on_how_files_are_cut(spark, configure, tmp_path):
+    for name in ("one", "two"):
+        lines = (f"{number % 50},1,0,60,{name}{number}" for number in range(400))
+        (tmp_path / f"{name}.csv").write_text("\n".join(["FH,FC,DM,SensorAVG,label", *lines]))
+    whole = read_matrix_csv(spark, str(tmp_path)).collect()
+    configure("spark.sql.files.maxPartitionBytes", "1500")
+    assert_rows(read_matrix_csv(spark, str(tmp_path)), whole)
+    assert len({row.row_id for row in whole}) == 800

@@ -1,5 +1,7 @@
 """Streams must end in the batch result, however rows are batched and wherever a run is stopped."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 from hangarcast.jobs.history import FeedHistory
 from hangarcast.jobs.incremental import LiveMatrix
 from hangarcast.jobs.scoring import publish_request_features
+from hangarcast.jobs.sensor_files import quarantine_table
 from hangarcast.models.saved import load_models
 from hangarcast.models.store import ModelStore
 from hangarcast.operators.deliveries import WITHOUT_LINES, broken_deliveries
 from hangarcast.operators.matrix import matrix_as_of
-from hangarcast.operators.requests import ANSWER_COLUMNS
+from hangarcast.operators.requests import ANSWER_COLUMNS, questions
 from hangarcast.plans import streams
 from hangarcast.plans.matrix import FEATURE_MATRIX_SQL
 from hangarcast.plans.requests import SCORE_REQUESTS_SQL
@@ -25,7 +28,7 @@ from hangarcast.streaming import batches
 from hangarcast.streaming.answers import answers_log, as_requested, start_answering
 from hangarcast.streaming.fleet_status import board_table, start_fleet_status
 from hangarcast.streaming.inputs import replay_table, watch_table
-from hangarcast.streaming.landing import flights_table, quarantine_log, start_file_ingest
+from hangarcast.streaming.landing import flights_table, start_file_ingest
 from hangarcast.streaming.matrix import start_matrix
 from hangarcast.streaming.outcomes import outcomes_table, start_outcomes
 from hangarcast.streaming.retraining import MonthlyRetraining
@@ -38,6 +41,7 @@ from tests.lakes import (
     file_name,
     flight,
     line,
+    request,
     stump,
     usage_row,
     write_rows,
@@ -105,7 +109,7 @@ def test_file_ingest(spark, run_with_a_crash, awkward_lake, output):
     flights = flights_table(spark, output).read()
     assert_matches_sql(flights, awkward_lake.folder, streams.LATEST_FLIGHTS_SQL)
     broken = broken_deliveries(awkward_lake.deliveries(), WITHOUT_LINES).collect()
-    assert_rows(quarantine_log(spark, output).read().drop("batch"), broken)
+    assert_rows(quarantine_table(spark, output).read(), broken)
 
 
 def test_outcomes(spark, run_with_a_crash, awkward_lake, output):
@@ -199,3 +203,27 @@ def test_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, ma
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == 100
     assert spark.conf.getAll == settings
+
+
+def test_resumed_stream_reads_a_file_dated_sixty_days_back(spark, inbox, output):
+    for number, age in enumerate([timedelta(0), timedelta(days=60)]):
+        inbox.deliver("sensor_readings", flight([10 * number], number=number))
+        modified = time.time() - age.total_seconds()
+        os.utime(
+            Path(inbox.lake.path("sensor_readings"), f"{number}.parquet"), (modified, modified)
+        )
+        start_sensor_days(inbox.watch("sensor_readings"), output).awaitTermination()
+    assert_rows(sensor_days_table(spark, output).read().select("sensoravg"), [(5.0,)])
+
+
+def test_a_named_version_answers_alike_in_any_batch(spark, make_lake, output):
+    lake = make_lake(aircraft_utilization=[usage_row()], sensor_readings=flight([60]))
+    known_on = FeedHistory.store(lake.feeds(), output).matrix_as_of
+    retraining = MonthlyRetraining(known_on, lake.model_nodes(), ModelStore(spark, output))
+    in_april, in_may = datetime(2024, 4, 2), datetime(2024, 5, 2)
+    named = [request(n, model=f"model@2024-0{n}", asked_at=in_april) for n in (3, 5)]
+    for others, months in (([], []), ([request(0, asked_at=in_may)], ["2024-05"])):
+        batch = questions(make_lake(prediction_requests=named + others).requests())
+        asked, models = retraining(batch, ["2024-04", *months])
+        found = models.mark_saved(asked).select("request_id", "is_saved")
+        assert_rows(found, [(3, True), (5, False), *[(0, True)] * len(others)])

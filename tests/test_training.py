@@ -17,6 +17,7 @@ from hangarcast.jobs.chain import run_chain
 from hangarcast.models.fitting import TreeSettings, fit_tree
 from hangarcast.models.saved import apply_tree
 from hangarcast.models.store import ModelStore
+from hangarcast.operators.evaluation import risk_figures
 from hangarcast.operators.experiments import tune_depth, walk_forward
 from hangarcast.operators.matrix import feature_matrix
 from hangarcast.plans import training as plans
@@ -25,7 +26,8 @@ from hangarcast.plans.matrix import FEATURE_MATRIX_SQL, USABLE_ROWS_SQL
 from hangarcast.plans.models import VISITS_SQL
 from hangarcast.plans.requests import CHECKED_REQUESTS_SQL
 from tests.compare import assert_rows, open_lake, sql_rows
-from tests.lakes import stump
+from tests.lakes import flight, stump, usage_row
+from tests.lakes import request as request_row
 
 
 def table(lake, sql):
@@ -100,6 +102,11 @@ def test_tree_on_the_stored_matrix(spark, lake, stored, output, balanced):
     examples = training.text_examples(lake.text_matrix())
     reloaded = ModelStore(spark, output).load().predict_with(examples)
     assert_rows(reloaded.select(result.rows.columns), result.rows.collect())
+    root = ModelStore(spark, output).nodes().where("node_no = 1").first()
+    assert root.n_maintenance == train.label_index.sum() == len(train) - root.n_nonmaintenance
+    piped = PipelineModel.load(training.pipeline_folder(output)).transform(examples)
+    returned = result.rows.select("row_id", "prediction").collect()
+    assert_rows(piped.selectExpr("row_id", "int(prediction)"), returned)
 
 
 def test_validation_labels_never_influence_the_tree(medium_lake):
@@ -279,3 +286,23 @@ def test_awkward_input_gives_rows_and_empty_input_none(spark, awkward_lake, empt
     some, none = query(spark, awkward_lake.folder), query(spark, empty_lake.folder)
     assert some.collect() and not none.collect()
     assert some.dtypes == none.dtypes
+
+
+def test_auc_ranks_risks_that_differ_only_in_late_decimals(spark):
+    columns = ("'m' AS model_name", "0.3 + id * 1e-9 AS risk", "int(id >= 6) AS label_index")
+    predictions = spark.range(10).selectExpr(*columns, "0 AS prediction")
+    assert risk_figures(predictions).first().roc_auc == 1
+
+
+def test_chain_without_training_rows_keeps_and_uses_the_saved_model(spark, make_lake, output):
+    undated = [(*line[:2], "no time", *line[3:]) for line in flight([70])]
+    lake = make_lake(
+        aircraft_utilization=[usage_row()],
+        sensor_readings=undated,
+        prediction_requests=[request_row(1)],
+        model_nodes=stump(),
+    )
+    ModelStore(spark, output).save_nodes(lake.model_nodes())
+    result = run_chain(lake.feeds(), lake.requests(), output)
+    assert not result.report["trained"] and result.rows.first().verdict == "Maintenance"
+    assert_rows(ModelStore(spark, output).nodes(), stump())
