@@ -43,9 +43,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as ``token_ids``; ``round_trip`` says that decoding gives it back."""
     codec = default_codec()
     original = F.coalesce("text", F.lit("")).cast("binary")
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode("text").alias("token_ids"))
-    checks = {"n_tokens": token_count("token_ids"), "round_trip": codec.decode("token_ids") == original}
-    return encoded.withColumns(checks).drop("text")
+    return (
+        docs.withColumn("token_ids", codec.encode("text"))
+        .withColumn("n_tokens", token_count("token_ids"))
+        .withColumn("round_trip", codec.decode("token_ids") == original)
+        .drop("text")
+    )
 
 
 STAGES = [
