@@ -1,41 +1,84 @@
-"""Connected components of a table of links, by hooking and pointer jumping."""
+"""Connected components by partition-aware contraction (after Park, Park, Myaeng and Kang 2016).
 
+Every node belongs to a shard, and a link goes to the shards of both its ends. A shard replaces the
+links that it receives by an equivalent tree of two levels: nodes point to their smallest relative
+of the same shard, and those to the smallest of all. This repeats until no shard changes anything.
+The centre of a huge component thus ends with one link for each shard, not one for each member.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.llm.tables import WorkTables
-from hangarcast.operators.joins import salted_lookup
+from hangarcast.llm.kernels.arrays import owners, pair_order, run_bounds, sorted_set
+from hangarcast.llm.tables import WorkTables, deliver, shard_count
+
+SHARD_LINKS = 200_000
 
 
-def connected_components(links: DataFrame, tables: WorkTables) -> DataFrame:
-    """From links ``(node, parent)``, a stored table that gives each node its smallest relative.
+def connected_components(
+    links: DataFrame, n_links: int, tables: WorkTables, shard_links: int = SHARD_LINKS
+) -> DataFrame:
+    """From about ``n_links`` of ``(node, parent)``, each node's smallest relative as its parent.
 
-    The result has the same two columns, and no row for a node that is the smallest itself. Each
-    pass about halves the paths that are left, and is written to ``tables``.
+    Each pass is one shuffle, and is written to ``tables``.
     """
-    stored = None
+    n_shards, stored = shard_count(tables.spark, n_links, shard_links), None
+    homes = [F.pmod(F.xxhash64(end), F.lit(n_shards)).cast("int") for end in ("node", "parent")]
     while True:
-        links, seen = tables.keep_measured(_shorten(links), moved=F.count_if("moved"))
+        addressed = links.select(
+            "node",
+            "parent",
+            F.array(*homes).alias("homes"),
+            F.explode(F.array_distinct(F.array(*homes))).alias("shard"),
+        )
+        shards = deliver(addressed, "shard", n_shards).groupBy("shard")
+        contracted = shards.applyInArrow(
+            _contract, "node long, parent long, root long, new boolean"
+        )
+        links, seen = tables.keep_measured(contracted, new=F.count_if("new"))
         if stored is not None:
             tables.drop(stored)
         stored = links
-        if not seen["moved"]:
-            return links.drop("moved")
+        if n_shards == 1 or not seen["new"]:
+            return links.where(F.isnotnull("root")).select("node", F.col("root").alias("parent"))
 
 
-def _shorten(links: DataFrame) -> DataFrame:
-    """Point each node at its smallest parent's smallest parent, and link its parents together.
+def _contract(links: pa.Table) -> pa.Table:
+    """The shard's tree. ``root`` is set for its own nodes, and ``new`` if anything changed."""
+    ends = np.column_stack([links["node"].to_numpy(), links["parent"].to_numpy()]).ravel()
+    nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
+    homes = links["homes"].combine_chunks().flatten().to_numpy()[first_seen]
+    lower, upper = np.sort(numbers.reshape(-1, 2)).T
+    roots = _smallest_relatives(lower, upper, len(nodes))
 
-    Nothing moves once every node has one parent, which has none.
-    """
-    links = links.where(F.col("node") != F.col("parent")).select(
-        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    order = pair_order(roots, homes)
+    runs, own = run_bounds(roots[order], homes[order]), np.arange(len(nodes))
+    leaders = np.empty_like(order)
+    leaders[order] = order[runs[:-1]][owners(runs)]
+    children = np.flatnonzero(roots != own)
+    parents = np.where(leaders == own, roots, leaders)[children]
+
+    received = sorted_set((upper * len(nodes) + lower)[lower != upper])
+    is_new = not np.array_equal(received, children * len(nodes) + parents)
+    elsewhere = homes[children] != links["shard"][0].as_py()
+    return pa.table(
+        {
+            "node": nodes[children],
+            "parent": nodes[parents],
+            "root": pa.array(nodes[roots[children]], mask=elsewhere),
+            "new": np.full(len(children), is_new),
+        }
     )
-    smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    known = salted_lookup(
-        links, smallest.toDF("parent", "grandparent"), ["parent"], row_id="node"
-    ).join(smallest, "node")
-    start = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("smallest"))
-    end = F.coalesce("grandparent", "parent")
-    moved = (start != F.col("node")) | (end != F.col("parent"))
-    return known.groupBy(start.alias("node"), end.alias("parent")).agg(F.max(moved).alias("moved"))
+
+
+def _smallest_relatives(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Hook the larger root of every link to the smaller, and flatten, until all links are inner."""
+    roots = np.arange(n_nodes)
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -116,13 +116,16 @@ def _components(
     )
     wanted = texts.join(broadcast_if_few(needed, n_needed), "doc_id", "semi")
     sets = tables.keep(wanted.select("doc_id", _shingle_set(rule).alias("values")))
-    components = connected_components(tables.keep(_verify(screened, sets, rule)), tables)
+    links, n_links = tables.keep_counted(_verify(screened, sets, rule))
+    components = connected_components(links, n_links, tables)
     if not seen["crowded"]:
         return components
 
     rest = _block_pairs(_with_component(crowded, components), rule, tables)
-    links, n_links = tables.keep_counted(_verify(_screen(rest, originals, rule), sets, rule))
-    return connected_components(components.union(links), tables) if n_links else components
+    more, n_more = tables.keep_counted(_verify(_screen(rest, originals, rule), sets, rule))
+    if not n_more:
+        return components
+    return connected_components(components.union(more), n_links + n_more, tables)
 
 
 def _sketch(rule: Similarity) -> Column:
@@ -255,7 +258,7 @@ def _verify(tiles: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
         return pa.table({"node": _joined(groups), "parent": parents})
 
     grouped = spread(tiles.join(sets, "doc_id"), "tile").groupBy("tile")
-    return grouped.applyInArrow(verify, "node long, parent long").distinct()
+    return grouped.applyInArrow(verify, "node long, parent long")
 
 
 def _values(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -75,7 +75,8 @@ def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(2).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(200, 300)), (7, 7)]
     table = small_table(spark, links, "node long, parent long")
-    found = dict(connected_components(table, WorkTables(spark, "test")).collect())
+    tables = WorkTables(spark, "test")
+    found = dict(connected_components(table, len(links), tables, shard_links=40).collect())
     expected = smallest_relatives({node for link in links for node in link}, links)
     assert found == {node: root for node, root in expected.items() if node != root}
 
