@@ -17,7 +17,7 @@ gathers its occurrences in one task.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -45,8 +45,11 @@ FALLBACK_DISCOUNT = 0.5
 # What the unigram baseline adds to every word's count.
 ADDED_COUNT = 0.1
 
+# Blocks meet their replies in so many waves, which divides the disk that this shuffle takes.
+_WAVES = 2
 _WEIGHTS_SCHEMA = "shard int, weights array<struct<context: long, log10_weight: double>>"
 _REPLY_SCHEMA = f"block long, {REPLIES.schema}"
+_WEIGHT_REPLY_SCHEMA = "block long, shard int, weight binary"
 _SCORE_SCHEMA = (
     "doc_id long, training boolean, n_tokens long, n_known long, unigram_score double, score double"
 )
@@ -156,10 +159,7 @@ def good_turing_discounts(counts_of_counts: Sequence[int], min_count: int) -> tu
 
 
 class _Corpus:
-    """Documents as stored blocks of tokens, with the answers of the orders so far.
-
-    Once the last order has answered, ``rows`` holds the documents' scores instead.
-    """
+    """Documents as stored blocks of tokens, with the answers of the orders so far."""
 
     def __init__(self, documents: DataFrame, training: Column, settings: KatzSettings):
         self.tables = WorkTables(documents.sparkSession, "language-model")
@@ -174,11 +174,17 @@ class _Corpus:
             F.col("doc_id").cast("long"), "text", training.eqNullSafe(True).alias("training")
         )
         orders = range(1, len(settings.min_counts) + 1)
-        self.rows, seen = self.tables.keep_measured(
+        blocks, seen = self.tables.keep_measured(
             texts.mapInArrow(cut, ngrams.BLOCK_SCHEMA),
             **{f"n_{order}": _training_grams(order) for order in orders},
         )
         self.n_grams = [seen[f"n_{order}"] for order in orders]
+        self._stored = [blocks]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The blocks or, once the last order has answered, the documents' scores."""
+        return reduce(DataFrame.union, self._stored)
 
     def parcels(self, level: Level, layout: Parcels) -> DataFrame:
         """Each block's n-grams of the next order, with the sender in the column ``block``."""
@@ -193,21 +199,22 @@ class _Corpus:
 
     def receive(self, replies: DataFrame, model: KatzModel) -> None:
         """Take the stored replies to ``parcels``, with the weights of their unseen n-grams."""
-        level, blocks = model.levels[len(self.levels)], self.rows
+        level = model.levels[len(self.levels)]
         reader = self.tables.spark.read.schema(_WEIGHTS_SCHEMA)
-        weights = _ask(
-            reader.parquet(_weight_folder(model.folder, level)),
-            replies.select("block", "shard", "context").where(F.length("context") > 0),
-            level,
-            ngrams.weight_finder,
-            "block long, shard int, weight binary",
-        )
-        answers = replies.drop("context").unionByName(weights, allowMissingColumns=True)
-        step = _attaching(blocks, level) if level.min_extended else _scoring(model)
-        own, received = (spread(side, "block").groupBy("block") for side in (blocks, answers))
-        self.rows = self.tables.keep(own.cogroup(received).applyInArrow(*step))
+        table = reader.parquet(_weight_folder(model.folder, level))
+        step = _attaching(self.rows, level) if level.min_extended else _scoring(model)
+        n_waves, stored = (_WAVES if level.order > 1 else 1), []
+        for wave in range(n_waves):
+            in_wave = F.pmod(F.xxhash64("block"), F.lit(n_waves)) == wave
+            blocks, replied = self.rows.where(in_wave), replies.where(in_wave)
+            unseen = replied.select("block", "shard", "context").where(F.length("context") > 0)
+            weights = _ask(table, unseen, level, ngrams.weight_finder, _WEIGHT_REPLY_SCHEMA)
+            answers = replied.drop("context").unionByName(weights, allowMissingColumns=True)
+            both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+            stored.append(self.tables.keep(both.applyInArrow(*step)))
+        self.tables.drop(*self._stored)
+        self._stored = stored
         self.levels.append(level)
-        self.tables.drop(blocks)
 
 
 def _attaching(blocks: DataFrame, level: Level) -> tuple[Callable, StructType]:

@@ -136,6 +136,8 @@ class Block:
         """Take the ``joined_answers`` for the next order."""
         decoded = {name: decode(answers[name], how)[0] for name, how in ANSWERS.codings.items()}
         grams = _Grams(self.codes) if level.order == 1 else self._grams(level)
+        if level.order > 1:
+            decoded["id"] = decoded["id"] * level.n_shards + grams.shard
         self._known.append((level, grams, decoded))
 
     def parcels(self, level: Level, layout: Parcels) -> pa.RecordBatch:
@@ -278,12 +280,16 @@ def weight_finder(row: pa.RecordBatch) -> Callable[[pa.RecordBatch], pa.Table]:
 
 
 def _ids(counts: np.ndarray, shard: int, level: Level) -> np.ndarray:
-    """Frequent n-grams get small ids, and those that can be no context get 0."""
+    """Frequent n-grams get small ids, and those that can be no context get 0.
+
+    Blocks know the shards of their longer n-grams, so those need only their rank in the shard.
+    """
     ids = np.zeros_like(counts)
     if level.min_extended:
         needy = np.flatnonzero(counts >= level.min_extended)
         ranked = needy[stable_order(-counts[needy])]
-        ids[ranked] = shard + 1 + np.arange(len(ranked)) * level.n_shards
+        ranks = np.arange(len(ranked))
+        ids[ranked] = ranks if level.order > 1 else 1 + shard + ranks * level.n_shards
     return ids
 
 
