@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hangarcast.llm.batches import text_function
+from hangarcast.llm.batches import struct_array, text_function
 from hangarcast.llm.kernels.arrays import bounds_of, from_binary, sorted_set, to_binary, to_lists
 from hangarcast.llm.kernels.merge_replay import MergeTable, replay_merges
 from hangarcast.llm.kernels.words import bytes_among
@@ -63,12 +63,23 @@ class BytePairCodec:
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for. An id outside the vocabulary stands for none."""
         spellings = pa.array([*self.tokens, b""])
+        return text_function(lambda encoded: _decode(encoded, spellings), "binary")(token_ids)
 
-        def decode_ids(encoded: pa.Array) -> pa.Array:
-            ids, bounds = _ids(encoded)
-            return _joined(spellings, np.minimum(ids, len(spellings) - 1), bounds)
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of ``token_ids`` and ``round_trip``, which says that they decode to the text.
 
-        return text_function(decode_ids, "binary")(token_ids)
+        It takes one Python worker for each task, where ``encode`` and ``decode`` take two.
+        """
+        pattern, table = self.pattern, MergeTable.of(self.tokens)
+        spellings = pa.array([*self.tokens, b""])
+
+        def encode_and_compare(texts: pa.Array) -> pa.Array:
+            encoded, original = _encode(texts, pattern, table), to_binary(*from_binary(texts))
+            same = pc.equal(_decode(encoded, spellings), original)
+            return struct_array(token_ids=encoded, round_trip=same)
+
+        fields = "token_ids binary, round_trip boolean"
+        return text_function(encode_and_compare, fields, REPLAY_BYTES)(text)
 
 
 def token_count(token_ids: Column | str) -> Column:
@@ -93,6 +104,12 @@ def _ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(_TOKEN_TYPE), bounds // TOKEN_BYTES
 
 
+def _decode(encoded: pa.Array, spellings: pa.BinaryArray) -> pa.Array:
+    """The last spelling is empty, and stands for all ids outside the vocabulary."""
+    ids, bounds = _ids(encoded)
+    return _joined(spellings, np.minimum(ids, len(spellings) - 1), bounds)
+
+
 def _encode(texts: pa.Array, pattern: str, table: MergeTable) -> pa.Array:
     data, bounds = from_binary(texts)
     cuts = sorted_set(np.concatenate([bounds, _sure_word_starts(data, pattern)]))

@@ -117,7 +117,8 @@ def join_spreading_hot_keys(
     broadcast. Any other key holds less than a sixteenth of an average task's rows.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.col(count) / rows_per_salt), F.lit(n_tasks))
+    # Salts are hashed to tasks, so it takes several for each task to load them evenly.
+    salts = F.least(F.ceil(F.col(count) / rows_per_salt), F.lit(16 * n_tasks))
     crowded = table.where(F.col(count) > rows_per_salt).orderBy(F.desc(count), key)
     hot = F.broadcast(crowded.limit(16 * n_tasks).select(key, salts.alias("_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))

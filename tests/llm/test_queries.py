@@ -11,6 +11,7 @@ import corpus_pipeline
 from hangarcast.llm import queries, sql
 from hangarcast.llm.corpus import TABLES, read_table
 from tests.compare import assert_rows
+from tests.llm.corpora import ODD_TEXTS, documents
 
 
 @pytest.fixture(scope="module")
@@ -23,12 +24,12 @@ def texts(spark, folder):
     return dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
 
 
-def stated(folder, statement, documents=None):
+def stated(folder, statement, other_documents=None):
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        if documents:
-            connection.read_parquet(f"{documents}/*.parquet").create_view("documents")
+        if other_documents:
+            connection.read_parquet(f"{other_documents}/*.parquet").create_view("documents")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
@@ -81,3 +82,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, tmp_path)
         expected = re.sub('(?i)(?<=")[0-9a-f]{40}(?=")', "[SECRET]", texts[key])
         assert left["secret_scan"][key][1::3] == (expected, len(expected))
         assert left["byte_pair_encoding"][key].round_trip
+
+
+def test_odd_texts_survive_the_last_stage(spark, folder):
+    docs = documents(spark, [(None, text) for text in ODD_TEXTS], "lang", "source", "encoded")
+    rows = corpus_pipeline.tokenize(spark, docs, folder).collect()
+    assert len(rows) == len(ODD_TEXTS) and all(row.round_trip for row in rows)
+    assert sum(row.n_tokens == 0 for row in rows) == 2
+
+
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
+def test_filtering_stages_return_the_columns_that_they_get(spark, folder, texts):
+    docs = documents(spark, [*enumerate(texts)] * 2, "lang", "source", "n_chars", "kept", "counts")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert {row.text for row in kept.collect()} <= set(texts)
