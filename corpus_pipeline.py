@@ -41,14 +41,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as ``token_ids``; ``round_trip`` says that decoding gives it back."""
-    codec = default_codec()
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return (
-        docs.withColumn("token_ids", codec.encode("text"))
-        .withColumn("n_tokens", token_count("token_ids"))
-        .withColumn("round_trip", codec.decode("token_ids") == original)
-        .drop("text")
-    )
+    encoded = docs.withColumn("encoded", default_codec().encode_checked("text"))
+    n_tokens = token_count("encoded.token_ids").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "encoded.*", n_tokens)
 
 
 STAGES = [
