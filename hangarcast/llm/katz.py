@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -292,14 +292,13 @@ def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
 
     sums = {name: F.col(name) for name in ("n_distinct", "n_counted")}
     sums |= {f"n_{rank}": F.col("histogram")[rank] for rank in ranks}
-    tallies, seen = deliver(corpus.parcels(level, layout), "shard", level.n_shards), Observation()
-    counted = tallies.groupBy("shard").applyInArrow(count, schema)
-    totals = (F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items())
-    counted = write_compact(counted.observe(seen, *totals), path, partition_by=["part"])
+    tallies = deliver(corpus.parcels(level, layout), "shard", level.n_shards).groupBy("shard")
+    totals = {name: F.zeroifnull(F.sum(value)) for name, value in sums.items()}
+    counted, seen = write_compact(tallies.applyInArrow(count, schema), path, ["part"], **totals)
 
-    counts_of_counts = [seen.get[f"n_{rank}"] for rank in ranks]
+    counts_of_counts = [seen[f"n_{rank}"] for rank in ranks]
     # An n-gram with a part that occurs once was not sent, since it can only occur once itself.
-    counts_of_counts[1] += corpus.n_grams[level.order - 1] - seen.get["n_counted"]
+    counts_of_counts[1] += corpus.n_grams[level.order - 1] - seen["n_counted"]
     fitted = level._replace(discounts=good_turing_discounts(counts_of_counts, level.min_count))
     grams = counted.where(F.col("part") == "ngrams").select(*layout.codings)
     write_compact(
@@ -307,7 +306,7 @@ def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
     )
 
     replies = counted.where(F.col("part") == "replies").select("block", "shard", *REPLIES.codings)
-    yield _Fit(fitted, seen.get["n_distinct"], replies)
+    yield _Fit(fitted, seen["n_distinct"], replies)
     file_system, location = locate(corpus.tables.spark, f"{path}/part=replies")
     file_system.delete(location, True)
 

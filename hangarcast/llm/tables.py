@@ -16,6 +16,7 @@ from hangarcast.sources.workspace import work_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes long. Small row groups, measured from the first row on, bound the memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+_TASKS_PER_CORE, _TINY_FILE_BYTES = 10, 1 << 20
 
 
 class WorkTables:
@@ -32,18 +33,16 @@ class WorkTables:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as stored."""
-        path = f"{self.folder}/{uuid.uuid4().hex}"
-        table = write_compact(rows, path)
-        self._paths[table] = path
-        return table
+        return self.keep_measured(rows)[0]
 
     def keep_measured(
         self, rows: DataFrame, **measures: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and evaluate aggregates during the same pass."""
-        seen = Observation()
-        table = self.keep(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
-        return table, seen.get
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        table, measured = write_compact(rows, path, **measures)
+        self._paths[table] = path
+        return table, measured
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like ``keep``, with the number of rows."""
@@ -61,13 +60,20 @@ class WorkTables:
         self.drop(*(self._paths.keys() - set(tables)))
 
 
-def write_compact(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table, release the shuffle files behind it, and return it as stored."""
-    spark = rows.sparkSession
+def write_compact(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Write a new Parquet table and release the shuffle files behind it.
+
+    Returns the table as stored, and the values of the aggregates in ``measures``.
+    """
+    spark, seen, rows = rows.sparkSession, Observation(), _without_tiny_files(rows)
+    if measures:
+        rows = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         writer = rows.write.options(**_SMALL_ROW_GROUPS)
         writer.parquet(path, partitionBy=list(partition_by), compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), seen.get if measures else {}
 
 
 def one_text_per_id(documents: DataFrame) -> DataFrame:
@@ -129,6 +135,20 @@ def join_spreading_hot_keys(
     return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
 
 
+def _without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Gather a step with little input into a file per core, if shuffles have far more tasks.
+
+    A session is sized for the corpus, but most steps read small tables of ids.
+    """
+    spark = rows.sparkSession
+    n_tasks, n_cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    if n_tasks <= _TASKS_PER_CORE * n_cores:
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    return rows.repartition(n_cores) if n_bytes < n_tasks * _TINY_FILE_BYTES else rows
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     earlier = spark.conf.get(name)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,15 @@ def test_a_saved_model_scores_other_documents(spark, output):
 def test_without_training_rows_scores_are_zero(spark, output, rows):
     _, scores = fit_and_score(documents(spark, rows), F.lit(None), output)
     assert [tuple(row) for row in scores.collect()] == [(1, False, 3, 0, 0, 0)] * len(rows)
+
+
+def test_a_session_with_many_partitions_writes_few_files(spark, configure, output):
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = corpus()[:20]
+    settings = KatzSettings((1, 1), block_bytes=500, shard_tokens=100)
+    _, scores = fit_and_score(documents(spark, rows), F.lit(True), output, settings)
+    expected = DictionaryModel([text for _, text in rows], (1, 1))
+    found = [row.score for row in sorted(scores.collect())]
+    assert found == pytest.approx([expected.score(text) for _, text in rows])
+    assert len(list(Path(output, "counts-1").rglob("*.parquet"))) <= 4
