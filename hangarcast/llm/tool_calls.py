@@ -110,7 +110,8 @@ def _records(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     distinct = messages.withColumns(absent).select("conv_id", "turn", content).distinct()
     message = F.xxhash64(F.to_json("content")).alias("message")
     unfolded = distinct.select("conv_id", "turn", message, unfold("content").alias("all"))
-    return unfolded.select("*", F.inline("all")).select(
+    # No message is without records. A plain inline would run the function twice to make sure.
+    return unfolded.select("*", F.inline_outer("all")).select(
         "conv_id",
         F.struct("conv_id", "turn", "message", "step").alias("origin"),
         _link(F.col("call_id")),
