@@ -1,22 +1,32 @@
 """The three stages in one run: build the matrix, train a tree, and answer requests with it."""
 
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.domain import DEFAULT_MODEL, DEFAULT_TARGET, Target
+from hangarcast.domain import DEFAULT_MODEL, DEFAULT_TARGET, OK, Target
 from hangarcast.jobs.matrix import store_matrix
 from hangarcast.jobs.result import JobResult, finish
-from hangarcast.jobs.scoring import store_answers
+from hangarcast.jobs.scoring import one_request, store_answers
 from hangarcast.jobs.training import ValidatedTree
 from hangarcast.models.fitting import DEFAULT_SETTINGS, TreeSettings
 from hangarcast.models.saved import load_models, models_of
 from hangarcast.models.store import ModelStore
+from hangarcast.operators.deliveries import latest_lines
 from hangarcast.operators.flights import flight_means, sensor_daily
 from hangarcast.operators.labels import with_label
 from hangarcast.operators.matrix import as_examples, daily_features
-from hangarcast.operators.requests import ANSWER_COLUMNS, answer, questions, request_features
+from hangarcast.operators.requests import (
+    ANSWER_COLUMNS,
+    REJECT_REASONS,
+    answer,
+    questions,
+    request_features,
+)
 from hangarcast.operators.usage import usage_daily
 from hangarcast.sources.lake import Feeds
+from hangarcast.sources.sensor_folder import read_sensor_folder
 from hangarcast.sources.storage import write_table
 
 
@@ -33,6 +43,55 @@ def run_chain(
     output folder gets those two, the matrix and the answers, and serves as a model folder. If there
     is no row to train on, the model of an earlier run stays in it and answers.
     """
+    run = _run_stages(feeds, requests, output, target, settings)
+    return finish(run.answers, output, **run.report)
+
+
+def run_chain_for_day(
+    usage: DataFrame,
+    sensors: DataFrame | str,
+    events: DataFrame,
+    aircraft: str,
+    date_text: str,
+    output: str,
+    target: Target = DEFAULT_TARGET,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+) -> JobResult:
+    """``run_chain`` for one typed question. ``sensors`` is archived lines or a folder of CSV files.
+
+    The one row holds the answer, the feature limits of the leaf that gave it, and the tree's
+    validation figures; there is none if either subset is empty. If the question is rejected, the
+    report says why in words.
+    """
+    spark = usage.sparkSession
+    if isinstance(sensors, str):
+        sensors = latest_lines(read_sensor_folder(spark, sensors))
+    request = one_request(spark, aircraft, date_text)
+    run = _run_stages(Feeds(usage, sensors, events), request, output, target, settings)
+
+    answers = run.answers.drop("request_id")
+    given = answers.first()
+    lower, upper = run.fitted.tree.limits_around(given) if given.status == OK else (None, None)
+    rows = run.fitted.summary().select(
+        F.lit(aircraft).cast("string").alias("aircraftid"),
+        F.lit(date_text).cast("string").alias("date_text"),
+        *(F.lit(given[name]).cast(kind).alias(name) for name, kind in answers.dtypes),
+        F.lit(lower).cast("array<double>").alias("lower_bounds"),
+        F.lit(upper).cast("array<double>").alias("upper_bounds"),
+        "*",
+    )
+    return finish(rows, output, **run.report, rejected_because=REJECT_REASONS.get(given.status))
+
+
+class _Run(NamedTuple):
+    fitted: ValidatedTree
+    answers: DataFrame
+    report: dict[str, Any]
+
+
+def _run_stages(
+    feeds: Feeds, requests: DataFrame, output: str, target: Target, settings: TreeSettings
+) -> _Run:
     spark = requests.sparkSession
     usage_days = write_table(usage_daily(feeds.usage), f"{output}/usage_days")
     flights = write_table(flight_means(feeds.readings), f"{output}/flights")
@@ -55,4 +114,4 @@ def run_chain(
     )
     rows, counts = store_answers(answers.select(ANSWER_COLUMNS).drop("model_name"), output)
     report = {**matrix.report, "trained": trained, **fitted.report(), "requests_per_status": counts}
-    return finish(rows, output, **report)
+    return _Run(fitted, rows, report)

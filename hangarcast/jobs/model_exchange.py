@@ -2,15 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarcast.domain import DEFAULT_MODEL
+from hangarcast.domain import DEFAULT_MODEL, FEATURES
 from hangarcast.jobs.result import JobResult, finish
+from hangarcast.jobs.training import pipeline_folder, train_tree
 from hangarcast.models.fitting import DEFAULT_SETTINGS, TreeSettings, fit_tree_pipeline
-from hangarcast.models.pipelines import load_pipeline_tree
+from hangarcast.models.pipelines import load_pipeline_tree, predict_from_folder
 from hangarcast.models.store import ModelStore
 from hangarcast.operators.text_matrix import usable_rows
+from hangarcast.sources.storage import small_table
 from hangarcast.sources.workspace import pinned
 
 
+def hand_over_tree(
+    text_matrix: DataFrame,
+    model_folder: str,
+    name: str = DEFAULT_MODEL,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+) -> JobResult:
+    """``train_tree``, then predict the same rows, without labels, from its pipeline folder alone.
+
+    Each usable row gets its ``validated_prediction`` from before saving, beside what another Spark
+    program will get. Without train rows there are no rows, and an earlier model stays.
+    """
+    trained = train_tree(text_matrix, model_folder, name, settings)
+    if trained.report["train_maintenance"] or trained.report["train_nonmaintenance"]:
+        unlabelled = usable_rows(text_matrix).select("row_id", *FEATURES)
+        loaded = predict_from_folder(unlabelled, pipeline_folder(model_folder, name))
+    else:
+        schema = "row_id bigint, leaf bigint, risk double, prediction int"
+        loaded = small_table(text_matrix.sparkSession, [], schema)
+    validated = trained.rows.drop("leaf").withColumnRenamed("prediction", "validated_prediction")
+    return JobResult(validated.join(loaded.drop(*FEATURES), "row_id"), trained.report)
+
+
 def export_pipeline(
     text_matrix: DataFrame, model_folder: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> str | None:
@@ -27,12 +51,12 @@ def export_pipeline(
 
 
 def import_pipeline(
-    spark: SparkSession, pipeline_folder: str, model_folder: str, name: str = DEFAULT_MODEL
+    spark: SparkSession, saved_folder: str, model_folder: str, name: str = DEFAULT_MODEL
 ) -> JobResult:
     """Put the tree of a saved pipeline into the model store, where every scoring job can use it.
 
     Like all stored trees it then predicts NonMaintenance in a leaf whose classes are tied.
     """
-    tree, store = load_pipeline_tree(spark, pipeline_folder), ModelStore(spark, model_folder)
+    tree, store = load_pipeline_tree(spark, saved_folder), ModelStore(spark, model_folder)
     store.save(tree, name)
     return finish(store.nodes(), model_folder, model_name=name, **tree.shape)

@@ -75,6 +75,20 @@ class ValidatedTree:
         counts = _subset(self.predictions, VALIDATION).agg(*confusion_counts())
         return counts.select("*", *figures())
 
+    def summary(self) -> DataFrame:
+        """One row of sizes, confusion counts and overall figures, or none if a subset is empty."""
+        n_train = F.lit(self.tree.n_rows).cast("bigint")
+        n_validation = F.expr("tp + fp + fn + tn")
+        return (
+            self.validation_figures()
+            .where((n_train > 0) & (n_validation > 0))
+            .select(
+                (n_train + n_validation).alias("n_rows"),
+                n_train.alias("n_train"),
+                *("tp", "fp", "fn", "tn", "accuracy", "weighted_recall", "weighted_precision"),
+            )
+        )
+
     def examples(self, *key: str) -> DataFrame:
         """The predictions for the first few validation rows by key."""
         first = _subset(self.predictions, VALIDATION).orderBy(*key).limit(EXAMPLE_PREDICTIONS)
@@ -139,18 +153,8 @@ def train_tree(
 def training_report(matrix: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit a tree to a labelled matrix: one row of figures, or none if a subset is empty."""
     fitted = ValidatedTree.fit(pinned(as_examples(matrix)), settings)
-    n_train = F.lit(fitted.tree.n_rows).cast("bigint")
-    n_validation = F.expr("tp + fp + fn + tn")
-    return (
-        fitted.validation_figures()
-        .where((n_train > 0) & (n_validation > 0))
-        .select(
-            (n_train + n_validation).alias("n_rows"),
-            n_train.alias("n_train"),
-            *("tp", "fp", "fn", "tn", "accuracy", "weighted_recall", "weighted_precision"),
-            *(F.lit(size).alias(name) for name, size in fitted.tree.shape.items()),
-        )
-    )
+    shape = {name: F.lit(size) for name, size in fitted.tree.shape.items()}
+    return fitted.summary().withColumns(shape)
 
 
 def publish_model(

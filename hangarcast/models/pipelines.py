@@ -3,7 +3,9 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hangarcast.domain import CLASSES, FEATURES
 from hangarcast.models.store import ModelNotFoundError
@@ -15,6 +17,25 @@ class UnsupportedPipelineError(ValueError):
     """A saved pipeline is not a decision tree on the four features and the two classes."""
 
 
+def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
+    """The pipeline that is saved in a folder, or a ``ModelNotFoundError``."""
+    if not exists(spark, f"{folder}/metadata"):
+        raise ModelNotFoundError(f"No MLlib pipeline is saved in {folder}")
+    return PipelineModel.load(folder)
+
+
+def predict_from_folder(rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``leaf``, ``risk`` and ``prediction`` by MLlib alone, from a tree that was saved here."""
+    pipeline = load_pipeline(rows.sparkSession, folder)
+    pipeline.stages[-1].setLeafCol("leaf")
+    return pipeline.transform(rows).select(
+        *rows.columns,
+        F.col("leaf").cast("bigint"),
+        vector_to_array("probability")[1].alias("risk"),
+        F.col("prediction").cast("int"),
+    )
+
+
 def load_pipeline_tree(spark: SparkSession, folder: str) -> Tree:
     """The tree of a saved pipeline, which may start with a label indexer and a vector assembler.
 
@@ -22,9 +43,7 @@ def load_pipeline_tree(spark: SparkSession, folder: str) -> Tree:
     the assembler's columns say what the tree's indexes stand for; without them, this library's
     order is assumed.
     """
-    if not exists(spark, f"{folder}/metadata"):
-        raise ModelNotFoundError(f"No MLlib pipeline is saved in {folder}")
-    *preparations, model = PipelineModel.load(folder).stages
+    *preparations, model = load_pipeline(spark, folder).stages
     classes, features = CLASSES, FEATURES
     for stage in preparations:
         if isinstance(stage, StringIndexerModel):

@@ -97,3 +97,16 @@ class Tree:
         """The top of the tree. Trees grow greedily, so a fit limited to that depth gives this."""
         top = {no: node for no, node in self.nodes.items() if no.bit_length() - 1 <= depth}
         return Tree(top, self.maintenance_weight)
+
+    def limits_around(
+        self, values: Mapping[str, float]
+    ) -> tuple[list[float | None], list[float | None]]:
+        """The exclusive lower and inclusive upper limit of each feature in these values' leaf."""
+        lower, upper, number = {}, {}, ROOT
+        while not self.nodes[number].is_leaf:
+            feature, threshold, *_ = self.nodes[number]
+            goes_left = values[feature] <= threshold
+            limits, tighter = (upper, min) if goes_left else (lower, max)
+            limits[feature] = tighter(limits.get(feature, threshold), threshold)
+            number = 2 * number + (not goes_left)
+        return [lower.get(name) for name in FEATURES], [upper.get(name) for name in FEATURES]

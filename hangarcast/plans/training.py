@@ -1,10 +1,11 @@
 """Queries that fit models. SQL cannot state their results; the tests check their properties."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hangarcast.jobs import training
-from hangarcast.jobs.chain import run_chain
-from hangarcast.jobs.model_exchange import export_pipeline, import_pipeline
+from hangarcast.jobs.chain import run_chain, run_chain_for_day
+from hangarcast.jobs.model_exchange import export_pipeline, hand_over_tree, import_pipeline
 from hangarcast.models.saved import load_models
 from hangarcast.models.store import ModelStore
 from hangarcast.operators import experiments
@@ -78,3 +79,16 @@ def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Build the matrix, train and validate a tree, and answer all requests with it."""
     lake = Lake(spark, folder)
     return run_chain(lake.feeds(), lake.requests(), work_folder(spark, "chain")).rows
+
+
+def chain_for_aircraft_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain for one question, about the first aircraft on the matrix's latest day."""
+    days = usage_sensor_join(spark, folder).orderBy(F.desc("timeid"), "aircraftid")
+    question = days.select("aircraftid", F.date_format("timeid", "dd-MM-yy")).first() or ("", "")
+    feeds = Lake(spark, folder).feeds()
+    return run_chain_for_day(*feeds, *question, work_folder(spark, "chain")).rows
+
+
+def validated_model_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the validated tree for other Spark programs, and predict each row from that folder."""
+    return hand_over_tree(Lake(spark, folder).text_matrix(), work_folder(spark, "model")).rows
