@@ -71,6 +71,49 @@ def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/quarantine", schema, **by_name_day())
 
 
+class ArchiveMerge:
+    """A merge that is decided, with its broken files quarantined, but not applied yet.
+
+    ``names`` lists the accepted files with their ``merge_action``; ``new_lines`` is their content.
+    """
+
+    def __init__(self, deliveries: DataFrame, output: str, start_from: DataFrame | None = None):
+        spark = deliveries.sparkSession
+        self.archive = archive_table(spark, output)
+        self.archive.recover()
+        self._first_lines = None if self.archive.is_written() else start_from
+        archived = self._first_lines
+        if archived is None:
+            archived = self.archive.read(self.archive.partitions_of(deliveries))
+
+        broken, quarantined = _set_aside(deliveries, WITHOUT_LINES, f"{output}/last_turned_away")
+        quarantine_table(spark, output).merge(broken, DELIVERY_KEY, outdated=broken)
+        self._accepted, counts = write_counted(
+            _merge_actions(deliveries, broken, archived),
+            f"{output}/last_merge",
+            count_each("merge_action", ("inserted", "replaced")),
+        )
+        self.report = {**counts, "quarantined_files": quarantined}
+        self.names = broadcast_if_few(self._accepted, sum(counts.values()))
+        self.new_lines = latest_lines(deliveries.join(self.names, "file_name", "left_semi"))
+
+    def lines_before(self) -> DataFrame:
+        """The whole archive without this merge. Read it before ``apply``."""
+        return self.archive.read() if self._first_lines is None else self._first_lines
+
+    def apply(self) -> None:
+        """Write the accepted files to the archive."""
+        if self._first_lines is None:
+            self.archive.merge(self.new_lines, ["file_name"], outdated=self._accepted)
+            return
+        replaced = self._accepted.where(F.col("merge_action") == "replaced")
+        kept = self._first_lines.join(
+            broadcast_if_few(replaced, self.report["replaced"]), "file_name", "left_anti"
+        )
+        # The archive is far too large to shuffle only to even out the sizes of its files.
+        self.archive.write(kept.unionByName(self.new_lines), rebalance=False)
+
+
 def merge_into_archive(
     deliveries: DataFrame, output: str, start_from: DataFrame | None = None
 ) -> JobResult:
@@ -80,36 +123,14 @@ def merge_into_archive(
     that name if it landed later than they did. If it has no lines it is added to the quarantine
     instead. An archive that does not exist yet begins as a copy of the lines in ``start_from``.
     """
-    archive = archive_table(deliveries.sparkSession, output)
-    archive.recover()
-    is_new = start_from is not None and not archive.is_written()
-    archived = start_from if is_new else archive.read(archive.partitions_of(deliveries))
-
-    broken, quarantined = _set_aside(deliveries, WITHOUT_LINES, f"{output}/last_turned_away")
-    quarantine_table(deliveries.sparkSession, output).merge(broken, DELIVERY_KEY, outdated=broken)
-    accepted, counts = write_counted(
-        _merge_actions(deliveries, broken, archived),
-        f"{output}/last_merge",
-        count_each("merge_action", ("inserted", "replaced")),
-    )
-    names = broadcast_if_few(accepted, sum(counts.values()))
-    new_lines = latest_lines(deliveries.join(names, "file_name", "left_semi"))
-    if is_new:
-        replaced = accepted.where(F.col("merge_action") == "replaced")
-        kept = archived.join(
-            broadcast_if_few(replaced, counts["replaced"]), "file_name", "left_anti"
-        )
-        # The archive is far too large to shuffle only to even out the sizes of its files.
-        archive.write(kept.unionByName(new_lines), rebalance=False)
-    else:
-        archive.merge(new_lines, ["file_name"], outdated=accepted)
-
-    files = flight_means(archive.read(), F.max("landed_at").alias("landed_at"))
+    merge = ArchiveMerge(deliveries, output, start_from)
+    merge.apply()
+    files = flight_means(merge.archive.read(), F.max("landed_at").alias("landed_at"))
     action = F.coalesce("merge_action", F.lit("kept")).alias("merge_action")
-    described = files.join(accepted, "file_name", "left").select(
+    described = files.join(merge.names, "file_name", "left").select(
         "file_name", action, "n_lines", "flight_mean", "landed_at"
     )
-    return finish(described, output, **counts, quarantined_files=quarantined)
+    return finish(described, output, **merge.report)
 
 
 def _merge_actions(deliveries: DataFrame, broken: DataFrame, archived: DataFrame) -> DataFrame:

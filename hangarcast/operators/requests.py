@@ -127,6 +127,13 @@ def answer(asked: DataFrame, features: DataFrame, models: SavedModels) -> DataFr
     Model and date are checked first, and data is looked up only for the questions that pass. The
     columns of the questions pass through.
     """
+    is_valid = F.col("is_saved") & F.col("timeid").isNotNull()
+    found = salted_lookup(models.mark_saved(asked), features, DAY_KEY, "request_id", only=is_valid)
+    return verdicts(found, models, asked.columns)
+
+
+def verdicts(found: DataFrame, models: SavedModels, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns, status and result of questions with ``is_saved`` and features."""
     status = (
         F.when(~F.col("is_saved"), "no_model")
         .when(F.col("timeid").isNull(), "bad_date")
@@ -134,13 +141,11 @@ def answer(asked: DataFrame, features: DataFrame, models: SavedModels) -> DataFr
         .when(F.col("sensoravg").isNull(), "no_sensor")
         .otherwise(OK)
     )
-    is_valid = F.col("is_saved") & F.col("timeid").isNotNull()
-    found = salted_lookup(models.mark_saved(asked), features, DAY_KEY, "request_id", only=is_valid)
     checked = found.withColumn("status", status)
     scored = models.predict(checked).withColumn("verdict", class_name(F.col("prediction") == 1))
     is_ok = F.col("status") == OK
     results = (F.when(is_ok, F.col(name)).alias(name) for name in _RESULT_COLUMNS)
-    return scored.select(*asked.columns, "status", *results)
+    return scored.select(*carried, "status", *results)
 
 
 def answer_from_raw(

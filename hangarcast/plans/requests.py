@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.jobs.scoring import answer_requests
 from hangarcast.models.saved import load_models
-from hangarcast.operators import evaluation, requests
+from hangarcast.operators import evaluation, replay, requests
 from hangarcast.plans.labels import LABEL_NEXT7_SQL
 from hangarcast.plans.models import CONFUSION_COUNTS_SQL, VISITS_SQL
-from hangarcast.plans.sensors import FLIGHT_MEANS_SQL
+from hangarcast.plans.sensors import FLIGHT_MEANS_SQL, TYPED_READINGS_SQL
 from hangarcast.plans.usage import REGISTRATION_SQL, USAGE_DAILY_SQL
 from hangarcast.sources.lake import Lake
 from hangarcast.sources.workspace import work_folder
@@ -123,3 +123,44 @@ FROM (SELECT DISTINCT model_name, aircraftid, timeid, prediction, sign(n_events)
       JOIN ({LABEL_NEXT7_SQL}) USING (aircraftid, timeid) WHERE status = 'ok')
 GROUP BY model_name
 """
+
+
+def late_answer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request answered from the data of its time, and what late data has made of that."""
+    lake = Lake(spark, folder)
+    models = load_models(lake.model_nodes())
+    return replay.answer_changes(lake.requests(), lake.usage(), lake.readings(), models)
+
+
+LATE_ANSWER_CHANGES_SQL = f"""
+WITH asked AS MATERIALIZED (
+    FROM ({QUESTIONS_SQL})
+    JOIN (SELECT DISTINCT request_id, requested_at FROM prediction_requests) USING (request_id)),
+usage_then AS (
+    SELECT request_id, sum(flighthours) AS fh, sum(trunc(flightcycles))::BIGINT AS fc,
+           sum(trunc(delayedminutes))::BIGINT AS dm
+    FROM asked JOIN aircraft_utilization USING (aircraftid, timeid)
+    WHERE loaded_at < requested_at AND isfinite(flighthours)
+      AND flightcycles IS NOT NULL AND delayedminutes IS NOT NULL GROUP BY request_id),
+flights_then AS (
+    SELECT request_id, avg(reading) AS flight_mean FROM asked JOIN ({TYPED_READINGS_SQL}) lines
+      ON asked.aircraftid = lines.aircraftid AND strftime(timeid, '%d%m%y') = left(file_name, 6)
+    WHERE landed_at < requested_at GROUP BY request_id, file_name),
+features_then AS MATERIALIZED (
+    FROM usage_then LEFT JOIN (SELECT request_id, avg(flight_mean) AS sensoravg
+                               FROM flights_then GROUP BY request_id) USING (request_id)),
+leaves_then AS (
+    FROM ({VISITS_SQL.format("FROM features_then WHERE sensoravg IS NOT NULL")}) WHERE NOT is_split)
+SELECT request_id,
+       CASE WHEN latest.status IN ('no_model', 'bad_date') THEN latest.status
+            WHEN features_then.fh IS NULL THEN 'no_usage'
+            WHEN features_then.sensoravg IS NULL THEN 'no_sensor' ELSE 'ok' END AS status_then,
+       leaves_then.fh, leaves_then.fc, leaves_then.dm, leaves_then.sensoravg,
+       leaves_then.prediction AS prediction_then,
+       latest.status AS status_now, latest.prediction AS prediction_now,
+       CASE WHEN status_now <> 'ok' THEN 'rejected'
+            WHEN status_then <> 'ok' THEN 'newly_answerable'
+            WHEN prediction_then <> prediction_now THEN 'overturned' ELSE 'upheld' END AS outcome
+FROM ({SCORE_REQUESTS_SQL}) latest LEFT JOIN features_then USING (request_id)
+LEFT JOIN leaves_then USING (request_id, model_name)
+"""

@@ -10,6 +10,7 @@ from hangarcast.plans import (
     matrix,
     models,
     requests,
+    rescoring,
     sensor_files,
     sensors,
     streams,
@@ -35,6 +36,7 @@ STATED = {
     requests.score_requests: requests.SCORE_REQUESTS_SQL,
     requests.request_rejects: requests.REQUEST_REJECTS_SQL,
     requests.served_accuracy: requests.SERVED_ACCURACY_SQL,
+    requests.late_answer_changes: requests.LATE_ANSWER_CHANGES_SQL,
     models.saved_model_predictions: models.SAVED_MODEL_PREDICTIONS_SQL,
     models.eval_metrics: models.EVAL_METRICS_SQL,
     models.risk_threshold_curve: models.RISK_THRESHOLD_CURVE_SQL,
@@ -70,6 +72,7 @@ STATED = {
     sensor_files.sensor_folder_ingest: sensor_files.SENSOR_FOLDER_INGEST_SQL,
     sensor_files.sensor_file_quality: sensor_files.SENSOR_FILE_QUALITY_SQL,
     sensor_files.sensor_archive_merge: sensor_files.SENSOR_ARCHIVE_MERGE_SQL,
+    rescoring.landing_to_scores: rescoring.SCORE_CHANGES_SQL,
     trends.rolling_features: trends.ROLLING_FEATURES_SQL,
     trends.usage_since_last_event: trends.USAGE_SINCE_LAST_EVENT_SQL,
     trends.sensor_baseline_alerts: trends.SENSOR_BASELINE_ALERTS_SQL,
