@@ -7,7 +7,7 @@ Discounts follow Good-Turing. Each weight is the mass that discounting freed in
 divided by the mass that the shorter context gives to the words not seen there, so that every
 distribution sums to one. What single words give up is the probability of an unknown word.
 
-Each order has a Parquet table of n-grams and one of weights, with a row for each shard; frequent
+Each order has a Parquet table of n-grams and one of weights, both divided into shards; frequent
 contexts are spread over several shards. The corpus is cut into blocks. Order by order, a block
 sends each of its distinct n-grams to its shard once and gets back the count or the weight. In the
 end it evaluates the recursion for each token. Nothing is broadcast, and no frequent word or phrase
@@ -31,9 +31,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from hangarcast.llm.batches import small_batches, text_slices
 from hangarcast.llm.kernels import ngrams
 from hangarcast.llm.kernels.arrays import row_sums, run_bounds
-from hangarcast.llm.kernels.ngrams import ANSWERS, REPLIES, STORED, Block, Level
-from hangarcast.llm.kernels.parcels import Parcels, decode, take
-from hangarcast.llm.tables import WorkTables, deliver, shard_count, spread, write_compact
+from hangarcast.llm.kernels.ngrams import ANSWERS, MASSES, REPLIES, STORED, WEIGHTS, Block, Level
+from hangarcast.llm.kernels.parcels import Parcels, take
+from hangarcast.llm.tables import WorkTables, deliver, shard_count, write_compact
 from hangarcast.sources.storage import locate, read_json, write_json
 
 # Good-Turing discounts apply to counts up to this one. Larger counts give up only a token amount,
@@ -47,7 +47,6 @@ ADDED_COUNT = 0.1
 
 # Blocks meet their replies in so many waves, which divides the disk that this shuffle takes.
 _WAVES = 2
-_WEIGHTS_SCHEMA = "shard int, weights array<struct<context: long, log10_weight: double>>"
 _REPLY_SCHEMA = f"block long, {REPLIES.schema}"
 _WEIGHT_REPLY_SCHEMA = "block long, shard int, weight binary"
 _SCORE_SCHEMA = (
@@ -200,7 +199,7 @@ class _Corpus:
     def receive(self, replies: DataFrame, model: KatzModel) -> None:
         """Take the stored replies to ``parcels``, with the weights of their unseen n-grams."""
         level = model.levels[len(self.levels)]
-        reader = self.tables.spark.read.schema(_WEIGHTS_SCHEMA)
+        reader = self.tables.spark.read.schema(WEIGHTS.schema)
         table = reader.parquet(_weight_folder(model.folder, level))
         step = _attaching(self.rows, level) if level.min_extended else _scoring(model)
         n_waves, stored = (_WAVES if level.order > 1 else 1), []
@@ -312,44 +311,25 @@ def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
 
 
 def _backoff_weights(counted: DataFrame, level: Level, below: list[Level]) -> DataFrame:
-    """For each shard, the ``weights`` of the contexts that it holds a part of."""
+    """Parcels of ``WEIGHTS``, which give each shard the contexts that it holds a part of."""
+    lower = (below or [level])[0]
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            codings = level.tallies().codings.items()
-            grams = {name: decode(row[name], how)[0] for name, how in codings if name != "word"}
-            runs = run_bounds(grams["context"])
-            heads = take({name: grams[name] for name in ("context", "total", "shorter")}, runs[:-1])
-            heads["home"], heads["n_parts"] = level.homes(heads["context"], heads["total"])
-            masses = {
-                "seen": grams["count"],
-                "freed": level.discount(grams["count"]),
-                "seen_below": grams["suffix"],
-                "freed_below": (below or [level])[0].discount(grams["suffix"]),
-            }
-            yield pa.record_batch(heads | {name: row_sums(m, runs) for name, m in masses.items()})
+            yield ngrams.context_masses(row, level, lower)
 
-    heads = ["context", "total", "shorter", "home", "n_parts"]
-    masses = "seen long, freed double, seen_below long, freed_below double"
-    parts = counted.drop("word").mapInArrow(
-        sum_contexts, ", ".join([*(f"{name} long" for name in heads), masses])
-    )
-    # Whole counts are subtracted first, so that no precision is lost in very frequent contexts.
-    left_here = (F.col("total") - F.sum("seen") + F.sum("freed")) / F.col("total")
-    left_below = (F.col("shorter") - F.sum("seen_below") + F.sum("freed_below")) / F.col("shorter")
-    weights = parts.groupBy(heads).agg(F.log10(left_here / left_below).alias("log10_weight"))
-    placed = weights.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    shard = ((F.col("home") + F.col("part")) % level.n_shards).cast("int").alias("shard")
-    by_shard = spread(placed.select(shard, "context", "log10_weight"), "shard").groupBy("shard")
-    return by_shard.agg(
-        F.sort_array(F.collect_list(F.struct("context", "log10_weight"))).alias("weights")
-    )
+    def normalise(masses: pa.Table) -> pa.Table:
+        return pa.table(ngrams.backoff_weights(masses, level))
+
+    parts = counted.drop("word").mapInArrow(sum_contexts, MASSES.schema)
+    homes = deliver(parts, "shard", level.n_shards).groupBy("shard")
+    return homes.applyInArrow(normalise, WEIGHTS.schema)
 
 
 def _ask(
     table: DataFrame, parcels: DataFrame, level: Level, finder: Callable, schema: str
 ) -> DataFrame:
-    """Stream parcels past their shard's row of a table, a few at a time however many there are."""
+    """Stream parcels past their shard of a table, a few at a time however many there are."""
 
     def reply_to_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -359,10 +339,13 @@ def _ask(
             for start, end in pairwise(run_bounds(shards, is_table)):
                 rows = batch[start:end]
                 if shards[start] != current:
-                    current, reply = shards[start], finder(rows if is_table[start] else rows[:0])
-                if not is_table[start]:
-                    for chosen in text_slices(rows["context"]):
-                        yield from reply(rows[chosen]).to_batches()
+                    current, stored, reply = shards[start], [rows[:0]], None
+                if is_table[start]:
+                    stored.append(rows)
+                    continue
+                reply = reply or finder(pa.Table.from_batches(stored))
+                for chosen in text_slices(rows["context"]):
+                    yield from reply(rows[chosen]).to_batches()
 
     both = deliver(table.unionByName(parcels, allowMissingColumns=True), "shard", level.n_shards)
     return both.sortWithinPartitions("shard", "block").mapInArrow(reply_to_all, schema)

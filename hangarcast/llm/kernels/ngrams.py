@@ -47,6 +47,11 @@ STORED = Parcels("shard", context=STEPS, word=STEPS, count=SMALL)
 REPLIES = Parcels("shard", id=SMALL, count=SMALL, context=STEPS)
 # What a block keeps of it, with the log10 backoff weights in place of those contexts.
 ANSWERS = Parcels("shard", id=SMALL, count=SMALL, weight=FLOAT)
+# A shard's part of a context: the counts that it has seen after it and what discounting took off
+# them, in this order and in the one below.
+_SUMMED = {"seen": SMALL, "freed": FLOAT, "seen_below": SMALL, "freed_below": FLOAT}
+MASSES = Parcels("shard", context=STEPS, total=SMALL, shorter=SMALL, **_SUMMED)
+WEIGHTS = Parcels("shard", context=STEPS, weight=FLOAT)
 
 # The end of a text has code 0 in every block and this hash. It is also the first word's context.
 _END_HASH = 0
@@ -246,7 +251,35 @@ def count_shard(parcels: pa.Table, level: Level) -> tuple[Records, pa.Table]:
     return grams, _replies(parcels, tallies["context"], asked, ids[found], stored_counts[found])
 
 
-def count_finder(row: pa.RecordBatch, level: Level) -> Callable[[pa.RecordBatch], pa.Table]:
+def context_masses(row: pa.RecordBatch, level: Level, below: Level) -> pa.RecordBatch:
+    """Sum a shard's counted n-grams by context, addressed to each context's first shard."""
+    codings = level.tallies().codings.items()
+    grams = {name: decode(row[name], how)[0] for name, how in codings if name != "word"}
+    masses = {
+        "seen": grams["count"],
+        "freed": level.discount(grams["count"]),
+        "seen_below": grams["suffix"],
+        "freed_below": below.discount(grams["suffix"]),
+    }
+    sums = _by_context(grams | masses)
+    return MASSES.pack(level.homes(sums["context"], sums["total"])[0], sums)
+
+
+def backoff_weights(masses: pa.Table, level: Level) -> pa.RecordBatch:
+    """The log10 weights of whole contexts, addressed to every shard that holds a part of one."""
+    parts = MASSES.unpack(masses)
+    parts = take(parts, parts["total"] > 0)
+    sums = _by_context(take(parts, stable_order(parts["context"])))
+    # Whole counts are subtracted first, so that no precision is lost in very frequent contexts.
+    left_here = (sums["total"] - sums["seen"] + sums["freed"]) / sums["total"]
+    left_below = (sums["shorter"] - sums["seen_below"] + sums["freed_below"]) / sums["shorter"]
+    weights = {"context": sums["context"], "weight": np.log10(left_here / left_below)}
+    homes, n_parts = level.homes(sums["context"], sums["total"])
+    copies = take(weights, owners(bounds_of(n_parts)))
+    return WEIGHTS.pack(ranges(homes, n_parts) % level.n_shards, copies)
+
+
+def count_finder(row: pa.Table, level: Level) -> Callable[[pa.RecordBatch], pa.Table]:
     """Replies to questions from a shard's stored n-grams, of which there is one row or none."""
     grams = STORED.unpack(row)
     runs = run_bounds(grams["context"])
@@ -265,11 +298,11 @@ def count_finder(row: pa.RecordBatch, level: Level) -> Callable[[pa.RecordBatch]
     return reply
 
 
-def weight_finder(row: pa.RecordBatch) -> Callable[[pa.RecordBatch], pa.Table]:
-    """Gives contexts their log10 backoff weights from a shard's row; an unknown one has 0."""
-    stored = row["weights"].flatten()
-    known = stored.field("context").to_numpy()
-    weights = np.append(stored.field("log10_weight").to_numpy(), 0)
+def weight_finder(shard: pa.Table) -> Callable[[pa.RecordBatch], pa.Table]:
+    """Gives contexts their log10 backoff weights from a shard's rows; an unknown one has 0."""
+    stored = WEIGHTS.unpack(shard)
+    stored = take(stored, stable_order(stored["context"]))
+    known, weights = stored["context"], np.append(stored["weight"], 0)
 
     def reply(parcels: pa.RecordBatch) -> pa.Table:
         contexts, bounds = decode(parcels["context"], STEPS)
@@ -279,6 +312,13 @@ def weight_finder(row: pa.RecordBatch) -> Callable[[pa.RecordBatch], pa.Table]:
     return reply
 
 
+def _by_context(parts: Records) -> Records:
+    """Add up the ``MASSES`` of records that are ordered by context."""
+    runs = run_bounds(parts["context"])
+    heads = {name: parts[name][runs[:-1]] for name in ("context", "total", "shorter")}
+    return heads | {name: row_sums(parts[name], runs) for name in _SUMMED}
+
+
 def _ids(counts: np.ndarray, shard: int, level: Level) -> np.ndarray:
     """Frequent n-grams get small ids, and those that can be no context get 0.
 
