@@ -30,7 +30,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from hangarcast.llm.batches import small_batches, text_slices
 from hangarcast.llm.kernels import ngrams
-from hangarcast.llm.kernels.arrays import row_sums, run_bounds
+from hangarcast.llm.kernels.arrays import reuse_freed_memory, row_sums, run_bounds
 from hangarcast.llm.kernels.ngrams import ANSWERS, MASSES, REPLIES, STORED, WEIGHTS, Block, Level
 from hangarcast.llm.kernels.parcels import Parcels, take
 from hangarcast.llm.tables import WorkTables, deliver, shard_count, write_compact
@@ -166,6 +166,7 @@ class _Corpus:
         block_bytes = settings.block_bytes
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_freed_memory()
             for number, texts in enumerate(small_batches(batches, block_bytes)):
                 yield ngrams.make_block(TaskContext.get().partitionId() << 32 | number, texts)
 

@@ -5,6 +5,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# Just under the largest block from which glibc's allocator learns.
+_REUSED_BYTES = 31 << 20
+
+
+def reuse_freed_memory() -> None:
+    """Spare this process the page faults of temporary arrays, for about 60 MB that it holds on to.
+
+    glibc returns free memory to the system beyond twice the largest block that was ever freed.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths: one more than there are rows."""
