@@ -7,11 +7,16 @@ from hangarcast.domain import FEATURES
 from hangarcast.functions.columns import computed_once, number_array
 from hangarcast.functions.file_names import name_aircraft
 from hangarcast.functions.parsing import readable_day, readable_number
+from hangarcast.session import temporary_setting
+from hangarcast.sources.workspace import pinned
 
 # A quantile's rank is off by at most the row count divided by the accuracy. Bands need a sketch for
 # every aircraft in every task, so theirs are smaller.
 BIN_ACCURACY = 1_000
 BAND_ACCURACY = 250
+# A task that meets more aircraft than this sorts its raw readings. Spark's own limit is 128.
+BANDS_PER_TASK = 16_384
+SORT_FALLBACK_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
@@ -32,16 +37,21 @@ def feature_bins(examples: DataFrame, n_bins: int = 32) -> DataFrame:
 
 
 def sensor_bands(readings: DataFrame) -> DataFrame:
-    """Per aircraft, about the 5th, 50th and 95th percentile of all its readable values."""
+    """Per aircraft, about the 5th, 50th and 95th percentile of all its readable values.
+
+    The bands are computed at once, so that the limit on sketches is raised for this job alone.
+    """
     reading = computed_once(reading=readable_number(F.col("value_text")))
     band = F.percentile_approx("reading", [0.05, 0.5, 0.95], BAND_ACCURACY)
-    return (
+    bands = (
         readings.select(name_aircraft().alias("aircraftid"), reading)
         .where("reading IS NOT NULL")
         .groupBy("aircraftid")
         .agg(F.count("*").alias("n_values"), band.alias("band"))
         .selectExpr("aircraftid", "n_values", "band[0] AS p05", "band[1] AS p50", "band[2] AS p95")
     )
+    with temporary_setting(readings.sparkSession, SORT_FALLBACK_SETTING, str(BANDS_PER_TASK)):
+        return pinned(bands)
 
 
 def active_fleet(readings: DataFrame) -> DataFrame:

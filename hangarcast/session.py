@@ -1,6 +1,7 @@
-"""A Spark session for work on one machine. On a cluster, bring your own."""
+"""Session settings, and a session for work on one machine. On a cluster, bring your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,14 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         .config(map={**_LOCAL_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run inside the block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)

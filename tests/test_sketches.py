@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from hangarcast.domain import FEATURES
+from hangarcast.operators.sketches import SORT_FALLBACK_SETTING
 from hangarcast.plans.distributions import approx_feature_bins
 from hangarcast.plans.matrix import USABLE_ROWS_SQL
 from hangarcast.plans.sensors import (
@@ -37,6 +38,12 @@ def test_feature_bins(lake):
         assert_near_quantile(cut.cut_value, values[cut.feature], cut.cut_no / 32, 0.005)
 
 
+def test_sensor_bands_leave_the_session_as_it_was(awkward_lake, configure):
+    configure(SORT_FALLBACK_SETTING, "7")
+    approx_sensor_quantiles(awkward_lake.spark, awkward_lake.folder)
+    assert awkward_lake.spark.conf.get(SORT_FALLBACK_SETTING) == "7"
+
+
 def test_sensor_bands(lake):
     query = f"SELECT aircraftid, list(reading) FROM ({TYPED_READINGS_SQL}) WHERE reading NOT NULL"
     values = dict(sql_rows(lake.folder, f"{query} GROUP BY 1"))
