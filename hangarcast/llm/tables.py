@@ -2,14 +2,14 @@
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.operators.joins import broadcast_if_few
+from hangarcast.session import temporary_setting
 from hangarcast.sources.storage import locate
 from hangarcast.sources.workspace import work_folder
 
@@ -70,7 +70,7 @@ def write_compact(
     spark, seen, rows = rows.sparkSession, Observation(), _without_tiny_files(rows)
     if measures:
         rows = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with temporary_setting(spark, _SHUFFLE_CLEANUP, "true"):
         writer = rows.write.options(**_SMALL_ROW_GROUPS)
         writer.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return spark.read.schema(rows.schema).parquet(path), seen.get if measures else {}
@@ -147,13 +147,3 @@ def _without_tiny_files(rows: DataFrame) -> DataFrame:
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     n_bytes = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
     return rows.repartition(n_cores) if n_bytes < n_tasks * _TINY_FILE_BYTES else rows
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, earlier)
