@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from hangarcast.llm.batches import BATCH_BYTES, small_batches
 from hangarcast.llm.kernels import doubling
-from hangarcast.llm.kernels.arrays import bounds_of, covered, from_lists, owners, row_sums, to_lists
+from hangarcast.llm.kernels.arrays import (
+    bounds_of,
+    covered,
+    from_lists,
+    owners,
+    reuse_freed_memory,
+    row_sums,
+    to_lists,
+)
 from hangarcast.llm.kernels.doubling import PLACES, WINDOWS
 from hangarcast.llm.kernels.parcels import SMALL, decode
 from hangarcast.llm.kernels.words import split_words
@@ -123,6 +131,7 @@ def _first_level(texts: DataFrame, rule: Doubling, tables: WorkTables) -> _Level
     length = rule.first_words
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for batch in small_batches(batches, 2 * BATCH_BYTES):
             yield doubling.first_windows(batch, length, n_buckets)
 
