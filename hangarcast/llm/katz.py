@@ -58,11 +58,11 @@ _SCORE_SCHEMA = (
 class KatzSettings:
     """``min_counts`` has an entry for each order: how often an n-gram must occur to be stored.
 
-    The default is the usual trigram model, in which a trigram seen once is discounted entirely: it
-    counts in every total, and its mass goes to backoff. The sizes do not change any result.
+    The default is a trigram model that stores every n-gram. With a 2, those seen once are pruned:
+    they count in every total, and their mass goes to backoff. The sizes do not change any result.
     """
 
-    min_counts: tuple[int, ...] = (1, 1, 2)
+    min_counts: tuple[int, ...] = (1, 1, 1)
     block_bytes: int = 3 << 20
     shard_tokens: int = 500_000
 

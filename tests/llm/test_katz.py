@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
@@ -17,6 +18,7 @@ from hangarcast.llm.katz import (
     good_turing_discounts,
     score_documents,
 )
+from hangarcast.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, prose, windows, words
 
 START, END, UNSEEN = " start", " end", " unseen"
@@ -81,6 +83,15 @@ def test_scores_equal_those_of_a_dictionary_model(spark, output, min_counts):
         assert found.score == pytest.approx(expected.score(text), rel=1e-7)
 
 
+def test_the_query_keeps_trigrams_that_were_seen_once(spark, output):
+    rows = corpus()
+    documents(spark, rows).write.parquet(f"{output}/documents.parquet")
+    training = [text for key, text in rows if zlib.crc32(str(key).encode()) % 10]
+    expected = DictionaryModel(training, (1, 1, 1))
+    found = [row.score for row in sorted(language_model_scores(spark, output).collect())]
+    assert found == pytest.approx([expected.score(text) for _, text in rows], rel=1e-7)
+
+
 def test_every_distribution_sums_to_one():
     model = DictionaryModel([text for _, text in corpus()], (1, 1, 2))
     vocabulary = [*model.followers[()], UNSEEN]
@@ -96,12 +107,14 @@ def test_discounts_free_the_mass_of_the_singletons():
     assert good_turing_discounts([0] * 7, min_count=2)[:3] == (0, 1, FALLBACK_DISCOUNT)
 
 
-def test_a_saved_model_scores_other_documents(spark, output):
+@pytest.mark.parametrize("min_counts", [(1, 1, 1), (1, 1, 2)])
+def test_a_saved_model_scores_other_documents(spark, output, min_counts):
     texts = ["the cat sat on the mat", "the dog sat on the mat", "a cat sat"]
-    fit_and_score(documents(spark, list(enumerate(texts))), F.lit(True), output)
+    settings = KatzSettings(min_counts)
+    fit_and_score(documents(spark, list(enumerate(texts))), F.lit(True), output, settings)
     rows = [(1, "the cat sat"), (1, "the cat sat"), (None, "sat the cat"), (2, "zebra")]
     found = score_documents(documents(spark, rows), KatzModel.load(spark, output)).collect()
-    expected = DictionaryModel(texts, (1, 1, 2))
+    expected = DictionaryModel(texts, min_counts)
     assert sorted(row.score for row in found) == pytest.approx(
         sorted(expected.score(t) for _, t in rows)
     )
