@@ -1,7 +1,13 @@
-"""List a folder tree on the executors, so that no process has to hold all its names."""
+"""List a folder tree on the executors, in batches of a bounded size.
 
+Tasks share the work by subfolder. A local or mounted folder is read as a stream. In other stores
+Arrow lists each single folder whole, so large deliveries should land there in subfolders by day.
+"""
+
+import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,6 +18,7 @@ from hangarcast.sources.storage import locate, small_table
 _ENTRIES = "path string, name string, is_folder boolean, n_bytes bigint, modified_ms bigint"
 # The folders of so many levels are dealt out to tasks; below that a task walks its whole tree.
 _SPREAD_LEVELS = 2
+_BATCH_ENTRIES = 1000
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,20 +44,34 @@ def _open_folders(entries: DataFrame, uri: str, to_the_bottom: bool) -> DataFram
         for batch in batches:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder)
-            waiting = batch["path"].filter(is_folder).to_pylist()
-            while waiting:
-                found = []
-                for entry in file_system.get_file_info(fs.FileSelector(waiting.pop() or top)):
-                    if entry.base_name.startswith((".", "_")):
-                        continue
-                    if entry.is_file:
-                        modified_ms = entry.mtime_ns // 1_000_000
-                        found.append((entry.path, entry.base_name, False, entry.size, modified_ms))
-                    elif to_the_bottom:
-                        waiting.append(entry.path)
-                    else:
-                        found.append((entry.path, entry.base_name, True, None, None))
-                rows = [dict(zip(batch.schema.names, row)) for row in found]
-                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+            for folder in batch["path"].filter(is_folder).to_pylist():
+                found = _walk(file_system, folder or top, to_the_bottom)
+                rows = (dict(zip(batch.schema.names, row)) for row in found)
+                while chosen := list(islice(rows, _BATCH_ENTRIES)):
+                    yield pa.RecordBatch.from_pylist(chosen, batch.schema)
 
     return entries.mapInArrow(open_all, _ENTRIES)
+
+
+def _walk(file_system: fs.FileSystem, folder: str, to_the_bottom: bool) -> Iterator[tuple]:
+    """Rows of ``_ENTRIES`` for a folder's files, and for its subfolders or else their files."""
+    waiting = [folder]
+    while waiting:
+        for entry in _contents(file_system, waiting.pop()):
+            if entry.base_name.startswith((".", "_")):
+                continue
+            if entry.is_file:
+                yield entry.path, entry.base_name, False, entry.size, entry.mtime_ns // 1_000_000
+            elif to_the_bottom:
+                waiting.append(entry.path)
+            else:
+                yield entry.path, entry.base_name, True, None, None
+
+
+def _contents(file_system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    if not isinstance(file_system, fs.LocalFileSystem):
+        yield from file_system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as names:
+        entries = (file_system.get_file_info(name.path) for name in names)
+        yield from (entry for entry in entries if entry.type != fs.FileType.NotFound)
