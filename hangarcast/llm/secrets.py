@@ -4,6 +4,7 @@ Scanning, measuring, scoring and redacting are all built-in Spark functions with
 scan needs neither Python on the executors nor a shuffle.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,8 @@ _IN_URL = r"(?<=:)(?<=://[\w.-]{1,40}:)[^\s@/]{4,}+(?=@)"
 _PADDING = r"(?:={1,2}+(?![\w/+]))?"
 _LONG_TOKEN = rf"{_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{8,}}+){{0,2}}{_PADDING}"
 CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_ASSIGNED}|{_IN_URL}|{_LONG_TOKEN})"
+# No candidate has fewer than four characters, so this many neighbours always fill a context.
+_NEIGHBOURS = math.ceil(CONTEXT_CHARACTERS / 4)
 
 # Words that speak for or against a secret when they stand in, before or after it, or in its path.
 _CREDENTIAL_CUE = rf"(?i)({_CREDENTIAL_NAME}|credential|bearer|auth)\w*\W{{0,8}}$|://[\w.-]+:$"
@@ -144,10 +147,11 @@ def _with_findings(
     def with_values(values: Column) -> Column:
         def with_gaps(gaps: Column) -> Column:
             def describe(value: Column, number: Column) -> Column:
+                before, after = _context(values, gaps, number)
                 return F.struct(
                     value.alias("value"),
-                    F.right(gaps[number], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-                    F.left(gaps[number + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+                    before.alias("before"),
+                    after.alias("after"),
                     origin.alias("path"),
                     F.length(gaps[number]).alias("gap_length"),
                 )
@@ -159,3 +163,17 @@ def _with_findings(
         return bind(gaps, with_gaps)
 
     return bind(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 0), with_values)
+
+
+def _context(values: Column, gaps: Column, number: Column) -> tuple[Column, Column]:
+    """The text before and after a candidate, other candidates included: a long name is one.
+
+    It is joined from the nearby pieces, since a substring of the whole text would count characters
+    from its start again for every candidate.
+    """
+    before, after = [gaps[number]], [gaps[number + 1]]
+    for step in range(1, _NEIGHBOURS + 1):
+        before = [F.get(gaps, number - step), F.get(values, number - step), *before]
+        after = [*after, F.get(values, number + step), F.get(gaps, number + step + 1)]
+    width = F.lit(CONTEXT_CHARACTERS)
+    return F.right(F.concat_ws("", *before), width), F.left(F.concat_ws("", *after), width)

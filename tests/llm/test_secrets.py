@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.llm.secrets import (
+    CONTEXT_CHARACTERS,
     finding_features,
     learn_secret_forest,
     list_findings,
@@ -15,6 +16,7 @@ from hangarcast.llm.trees import forest_probability
 from tests.llm.corpora import ODD_TEXTS, documents
 
 DIGEST = "3f9a1c07be52d48e6a90c1f7b2d35e8417ac6b09"
+UUID = "7c1e9b52-04af-4d38-b6e1-92f05ad3c847"
 KEY = "q7Zr2LmX9vB4kT0wYp6HdN3sJ8"
 SECRETS = {
     f'set token = "{DIGEST}" first': 'set token = "[SECRET]" first',
@@ -49,6 +51,38 @@ def test_secrets_are_redacted_and_false_alarms_are_not(spark, forest):
     assert all((row.n_secrets > 0) == (row.text in SECRETS) for row in scanned)
 
 
+def test_secrets_under_long_names_are_redacted(spark, forest):
+    # The names and values are made up for the test.
+    forms = [
+        'GITHUB_ACCESS_TOKEN = "{}"',
+        "TWILIO_AUTH_TOKEN={}",
+        'export HEROKU_PLATFORM_API_KEY="{}"',
+        '"payment_client_secret": "{}",',
+        "TWILIO_AUTH_TOKEN={0}\nGITHUB_ACCESS_TOKEN={0}\n",
+        "TWILIO_AUTH_TOKEN={}\nRELEASE_COMMIT_NAME=main",
+        "token={}\nRELEASE_COMMIT_NAME=main",
+        "RELEASE_COMMIT_NAME=main\ntoken={}",
+    ]
+    values = [DIGEST, DIGEST[:32], UUID]
+    expected = {form.format(value): form.format("[SECRET]") for form in forms for value in values}
+    harmless = [f'RELEASE_ARCHIVE_CHECKSUM = "{DIGEST}"', f"CUSTOMER_ORDER_UUID={UUID}"]
+    expected |= {text: text for text in harmless}
+    scanned = scan_secrets(documents(spark, list(enumerate(expected))), forest).collect()
+    assert {row.text: row.redacted_text for row in scanned} == expected
+
+
+def test_context_is_the_real_text_around_a_finding(spark, forest):
+    # Made up for the test: candidates as short and as close together as they can be.
+    texts = ["://a:wxyz@" * 12, f"-{KEY}=" * 4, f"{KEY} é {DIGEST}," * 3 + "ü" * 40 + UUID]
+    found = list_findings(documents(spark, list(enumerate(texts))), forest).collect()
+    assert len(found) == 12 + 4 + 7
+    for row in found:
+        text, end = texts[row.doc_id], row.start + len(row.value)
+        assert row.value == text[row.start : end]
+        assert row.before == text[: row.start][-CONTEXT_CHARACTERS:]
+        assert row.after == text[end:][:CONTEXT_CHARACTERS]
+
+
 def test_forest_is_accurate_on_findings_that_it_has_not_seen(spark, forest):
     features = finding_features(F.struct("value", "before", "after", "path"))
     measured = seed_findings(spark, count=1000, seed=1).withColumns(features)
