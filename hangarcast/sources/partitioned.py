@@ -9,15 +9,20 @@ replace are kept under ``_retired``, where readers do not look.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarcast.session import temporary_setting
 from hangarcast.sources.storage import exists, list_names, move, read_json, small_table, write_json
 from hangarcast.sources.workspace import Scratch
 
+# A task keeps files open for so many partitions. If it meets more, Spark sorts its remaining rows.
+_OPEN_FILES = 64
+
 
 @dataclass(frozen=True, eq=False)
 class _Partitioned:
@@ -68,12 +73,16 @@ class _Partitioned:
 
     def _overwrite(self, placed: DataFrame, *subfolders: str) -> None:
         writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=[self.partition_name, *subfolders])
+        with _without_sorting(placed):
+            writer.mode("overwrite").parquet(
+                self.path, partitionBy=[self.partition_name, *subfolders]
+            )
 
     def _replace(self, replaced: list[str], placed: DataFrame, *subfolders: str) -> None:
         """Put rows in place of some files or folders, which are named relative to the table."""
         with Scratch(self.spark, f"{self.path}/_merge") as staged:
-            placed.write.parquet(staged.folder, partitionBy=[self.partition_name, *subfolders])
+            with _without_sorting(placed):
+                placed.write.parquet(staged.folder, partitionBy=[self.partition_name, *subfolders])
             write_json(self.spark, self._pending, {"staged": staged.name, "replaced": replaced})
             self._publish(staged.name, replaced)
 
@@ -216,3 +225,9 @@ class KeyedTable(_Partitioned):
         names = list_names(self.spark, self._folder(partition))
         files = [f"{self.partition_name}={partition}/{name}" for name in names]
         self._replace(files, self._placed(self.read([partition])))
+
+
+def _without_sorting(rows: DataFrame) -> AbstractContextManager[None]:
+    """Let tasks write each row as it comes, instead of first sorting all of theirs by partition."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    return temporary_setting(rows.sparkSession, setting, str(_OPEN_FILES))

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from hangarcast.jobs.sensor_files import ArchiveMerge, archive_table
 from hangarcast.models.saved import load_models
 from hangarcast.operators import deliveries
 from hangarcast.operators.joins import salted_lookup
@@ -77,6 +78,29 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def memory_of_last_write(spark, n_rows):
+    """The bytes that sorts and hash tables took in the latest stage that wrote so many rows."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    latest_first = (stages.apply(number) for number in range(stages.size()))
+    return next(s.peakExecutionMemory() for s in latest_first if s.outputRecords() == n_rows)
+
+
+def many_lines(spark, n_lines):
+    """The lines of two flights in different months, alternating in one task."""
+    names = F.array(F.lit(file_name()), F.lit("100224" + file_name()[6:]))
+    return spark.range(n_lines, numPartitions=1).select(
+        names[(F.col("id") % 2).cast("int")].alias("file_name"),
+        (F.col("id") + 1).alias("line_no"),
+        F.lit("2024-01-10 10:00:00").alias("date_text"),
+        F.lit("s" * 1000).alias("series"),
+        F.lit("60").alias("value_text"),
+        F.lit(str(ARRIVAL)).cast("timestamp_ntz").alias("landed_at"),
+    )
+
+
 @pytest.mark.parametrize("query", ON_THE_ARCHIVE + ON_OTHER_TABLES)
 def test_plan_reads_the_archive_once_pairs_nothing_and_stays_in_the_jvm(small_lake, plan_of, query):
     plan = plan_of(query(small_lake.spark, small_lake.folder))
@@ -142,6 +166,16 @@ def test_lines_of_a_long_file_are_spread(make_lake):
     assert largest_task_share(lines) < 0.5
 
 
+def test_writing_more_archive_lines_takes_no_more_memory(spark, empty_lake, tmp_path):
+    def memory(n_lines):
+        output = str(tmp_path / str(n_lines))
+        ArchiveMerge(empty_lake.deliveries(), output, many_lines(spark, n_lines)).apply()
+        assert archive_table(spark, output).read(["2024-02"]).count() == n_lines // 2
+        return memory_of_last_write(spark, n_lines)
+
+    assert memory(100_002) <= memory(102)
+
+
 def test_long_and_short_files_are_read_alike(spark, awkward_lake, monkeypatch):
     monkeypatch.setattr(deliveries, "BLOCK_LINES", 3)
     for query, sql in (
