@@ -7,13 +7,15 @@ Discounts follow Good-Turing. Each weight is the mass that discounting freed in
 divided by the mass that the shorter context gives to the words not seen there, so that every
 distribution sums to one. What single words give up is the probability of an unknown word.
 
-Each order has a Parquet table of n-grams and one of weights, both divided into shards; frequent
-contexts are spread over several shards. The corpus is cut into blocks. Order by order, a block
-sends each of its distinct n-grams to its shard once and gets back the count or the weight. In the
-end it evaluates the recursion for each token. Nothing is broadcast, and no frequent word or phrase
-gathers its occurrences in one task.
+Each order has a Parquet table of n-grams, divided into shards by context. A shard thus holds all
+that a context's weight depends on, and works it out when asked. Frequent contexts are spread over
+several shards, so their weights are gathered into a second table. The corpus is cut into blocks.
+Order by order, a block sends each of its distinct n-grams to its shard once and gets back the count
+or the weight. In the end it evaluates the recursion for each token. Nothing is broadcast, and no
+frequent word or phrase gathers its occurrences in one task.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -31,8 +33,19 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from hangarcast.llm.batches import small_batches, text_slices
 from hangarcast.llm.kernels import ngrams
 from hangarcast.llm.kernels.arrays import reuse_freed_memory, row_sums, run_bounds
-from hangarcast.llm.kernels.ngrams import ANSWERS, MASSES, REPLIES, STORED, WEIGHTS, Block, Level
-from hangarcast.llm.kernels.parcels import Parcels, take
+from hangarcast.llm.kernels.ngrams import (
+    ANSWERS,
+    CONTEXTS,
+    FOLLOWERS,
+    MASSES,
+    REPLIES,
+    SPREAD,
+    STORED,
+    WEIGHTS,
+    Block,
+    Level,
+)
+from hangarcast.llm.kernels.parcels import Parcels
 from hangarcast.llm.tables import WorkTables, deliver, shard_count, write_compact
 from hangarcast.sources.storage import locate, read_json, write_json
 
@@ -45,8 +58,9 @@ FALLBACK_DISCOUNT = 0.5
 # What the unigram baseline adds to every word's count.
 ADDED_COUNT = 0.1
 
-# Blocks meet their replies in so many waves, which divides the disk that this shuffle takes.
-_WAVES = 2
+# Large shuffles run in waves, which divides the disk that they take: the one in which blocks meet
+# their replies and, from trigrams on, the one that brings n-grams to their shards.
+_BLOCK_WAVES, _SHARD_WAVES = 3, 2
 _REPLY_SCHEMA = f"block long, {REPLIES.schema}"
 _WEIGHT_REPLY_SCHEMA = "block long, shard int, weight binary"
 _SCORE_SCHEMA = (
@@ -112,7 +126,7 @@ def fit_and_score(
         with _fitted(corpus, Level(order, *thresholds, n_tokens, n_shards), folder) as fit:
             levels.append(fit.level)
             n_types = n_types or fit.n_distinct
-            corpus.receive(fit.replies, KatzModel(folder, n_types, levels))
+            corpus.receive(fit.replies, fit.grams, KatzModel(folder, n_types, levels))
     model = KatzModel(folder, n_types, levels)
     write_json(spark, f"{folder}/model.json", asdict(model))
     return model, corpus.rows
@@ -133,9 +147,9 @@ def score_documents(
         path = f"{_ngram_folder(model.folder, level)}/part=ngrams"
         table = documents.sparkSession.read.schema(STORED.schema).parquet(path)
         finder = partial(ngrams.count_finder, level=level)
-        questions = corpus.parcels(level, level.questions())
+        questions = corpus.parcels(level, level.questions(), range(level.n_shards))
         replies = corpus.tables.keep(_ask(table, questions, level, finder, _REPLY_SCHEMA))
-        corpus.receive(replies, model)
+        corpus.receive(replies, table, model)
         corpus.tables.drop(replies)
     return corpus.rows.drop("training")
 
@@ -186,34 +200,44 @@ class _Corpus:
         """The blocks or, once the last order has answered, the documents' scores."""
         return reduce(DataFrame.union, self._stored)
 
-    def parcels(self, level: Level, layout: Parcels) -> DataFrame:
-        """Each block's n-grams of the next order, with the sender in the column ``block``."""
+    def parcels(self, level: Level, layout: Parcels, shards: range) -> DataFrame:
+        """The next order's n-grams for some shards, with the sender in the column ``block``."""
         levels = list(self.levels)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                parcels = Block(row, levels).parcels(level, layout)
+                parcels = Block(row, levels).parcels(level, layout, shards)
                 yield parcels.append_column("block", pa.repeat(row["block"][0], len(parcels)))
 
         return self.rows.mapInArrow(send, f"{layout.schema}, block long")
 
-    def receive(self, replies: DataFrame, model: KatzModel) -> None:
-        """Take the stored replies to ``parcels``, with the weights of their unseen n-grams."""
+    def below(self, level: Level) -> Level:
+        """The order before the next one. Single words stand in for their own."""
+        return self.levels[-1] if self.levels else level
+
+    def receive(self, replies: DataFrame, grams: DataFrame, model: KatzModel) -> None:
+        """Take the stored replies from ``grams``, with the weights of their unseen n-grams."""
         level = model.levels[len(self.levels)]
         reader = self.tables.spark.read.schema(WEIGHTS.schema)
-        table = reader.parquet(_weight_folder(model.folder, level))
+        table = reader.parquet(_weight_folder(model.folder, level)).unionByName(
+            grams.select("shard", *FOLLOWERS.codings), allowMissingColumns=True
+        )
+        unseen = replies.select("block", "shard", *CONTEXTS.codings).where(F.length("context") > 0)
+        finder = partial(ngrams.weight_finder, level=level, below=self.below(level))
+        weights = self.tables.keep(_ask(table, unseen, level, finder, _WEIGHT_REPLY_SCHEMA))
+        answers = replies.drop(*CONTEXTS.codings).unionByName(weights, allowMissingColumns=True)
+
         step = _attaching(self.rows, level) if level.min_extended else _scoring(model)
-        n_waves, stored = (_WAVES if level.order > 1 else 1), []
+        n_waves, waiting, self._stored = min(_BLOCK_WAVES, level.n_shards), self._stored, []
         for wave in range(n_waves):
             in_wave = F.pmod(F.xxhash64("block"), F.lit(n_waves)) == wave
-            blocks, replied = self.rows.where(in_wave), replies.where(in_wave)
-            unseen = replied.select("block", "shard", "context").where(F.length("context") > 0)
-            weights = _ask(table, unseen, level, ngrams.weight_finder, _WEIGHT_REPLY_SCHEMA)
-            answers = replied.drop("context").unionByName(weights, allowMissingColumns=True)
-            both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            stored.append(self.tables.keep(both.applyInArrow(*step)))
-        self.tables.drop(*self._stored)
-        self._stored = stored
+            blocks, answered = waiting[0].where(in_wave), answers.where(in_wave)
+            both = blocks.groupBy("block").cogroup(answered.groupBy("block"))
+            self._stored.append(self.tables.keep(both.applyInArrow(*step)))
+            # All waves share one table of blocks at first, and have one each from then on.
+            if level.order > 1:
+                self.tables.drop(waiting.pop(0))
+        self.tables.drop(weights, *waiting)
         self.levels.append(level)
 
 
@@ -258,6 +282,7 @@ def _scoring(model: KatzModel) -> tuple[Callable, str]:
 class _Fit(NamedTuple):
     level: Level
     n_distinct: int
+    grams: DataFrame
     replies: DataFrame
 
 
@@ -265,11 +290,11 @@ class _Fit(NamedTuple):
 def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
     """Count, discount and normalise one order. Shards reply to the blocks as they count.
 
-    The replies are written beside the n-grams in the same pass, and removed after use.
+    The replies and the n-grams of spread contexts are written beside the table in the same pass,
+    and removed after use.
     """
     layout, ranks = level.tallies(), range(GOOD_TURING_RANGE + 2)
     path = _ngram_folder(folder, level)
-    stored_layout = Parcels("shard", **layout.codings | STORED.codings)
     schema = StructType.fromDDL(
         f"part string, block long, id binary, {layout.schema}, "
         "n_distinct long, n_counted long, histogram array<long>"
@@ -277,43 +302,57 @@ def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
     columns = schema.names
 
     def count(parcels: pa.Table) -> pa.Table:
-        grams, replies = ngrams.count_shard(parcels, level)
-        counts = grams["count"]
+        counts, stored, spread, replies = ngrams.count_shard(parcels, level)
+        shard = parcels["shard"][:1]
         own_row = {
             "part": ["ngrams"],
-            "shard": parcels["shard"][:1],
-            **ngrams.as_one_row(take(grams, counts >= level.min_count), stored_layout),
+            "shard": shard,
+            **ngrams.as_one_row(stored, STORED),
             "n_distinct": [int(np.count_nonzero(counts))],
             "n_counted": [int(counts.sum())],
             "histogram": [np.bincount(counts[counts < len(ranks)], minlength=len(ranks))],
         }
-        parts = [pa.table(own_row), replies.append_column("part", [["replies"] * len(replies)])]
+        parts = [
+            pa.table(own_row),
+            pa.table({"part": ["spread"], "shard": shard, **ngrams.as_one_row(spread, SPREAD)}),
+            replies.append_column("part", [["replies"] * len(replies)]),
+        ]
         return pa.concat_tables(parts, promote_options="default").select(columns)
 
     sums = {name: F.col(name) for name in ("n_distinct", "n_counted")}
     sums |= {f"n_{rank}": F.col("histogram")[rank] for rank in ranks}
-    tallies = deliver(corpus.parcels(level, layout), "shard", level.n_shards).groupBy("shard")
     totals = {name: F.zeroifnull(F.sum(value)) for name, value in sums.items()}
-    counted, seen = write_compact(tallies.applyInArrow(count, schema), path, ["part"], **totals)
+    n_waves, seen = min(_SHARD_WAVES if level.order > 2 else 1, level.n_shards), Counter()
+    for start, stop in pairwise(level.n_shards * wave // n_waves for wave in range(n_waves + 1)):
+        tallies = deliver(corpus.parcels(level, layout, range(start, stop)), "shard", stop - start)
+        rows = tallies.groupBy("shard").applyInArrow(count, schema)
+        counted, in_wave = write_compact(rows, path, ["part"], append=start > 0, **totals)
+        seen.update(in_wave)
 
     counts_of_counts = [seen[f"n_{rank}"] for rank in ranks]
     # An n-gram with a part that occurs once was not sent, since it can only occur once itself.
     counts_of_counts[1] += corpus.n_grams[level.order - 1] - seen["n_counted"]
     fitted = level._replace(discounts=good_turing_discounts(counts_of_counts, level.min_count))
-    grams = counted.where(F.col("part") == "ngrams").select(*layout.codings)
+    grams, spread, replies = (
+        counted.where(F.col("part") == part).select("shard", *fields)
+        for part, fields in (
+            ("ngrams", STORED.codings),
+            ("spread", SPREAD.codings),
+            ("replies", ["block", *REPLIES.codings]),
+        )
+    )
     write_compact(
-        _backoff_weights(grams, fitted, corpus.levels[-1:]), _weight_folder(folder, level)
+        _backoff_weights(spread, fitted, corpus.below(fitted)), _weight_folder(folder, level)
     )
 
-    replies = counted.where(F.col("part") == "replies").select("block", "shard", *REPLIES.codings)
-    yield _Fit(fitted, seen["n_distinct"], replies)
-    file_system, location = locate(corpus.tables.spark, f"{path}/part=replies")
-    file_system.delete(location, True)
+    yield _Fit(fitted, seen["n_distinct"], grams, replies)
+    for part in ("replies", "spread"):
+        file_system, location = locate(corpus.tables.spark, f"{path}/part={part}")
+        file_system.delete(location, True)
 
 
-def _backoff_weights(counted: DataFrame, level: Level, below: list[Level]) -> DataFrame:
+def _backoff_weights(spread: DataFrame, level: Level, lower: Level) -> DataFrame:
     """Parcels of ``WEIGHTS``, which give each shard the contexts that it holds a part of."""
-    lower = (below or [level])[0]
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -322,7 +361,7 @@ def _backoff_weights(counted: DataFrame, level: Level, below: list[Level]) -> Da
     def normalise(masses: pa.Table) -> pa.Table:
         return pa.table(ngrams.backoff_weights(masses, level))
 
-    parts = counted.drop("word").mapInArrow(sum_contexts, MASSES.schema)
+    parts = spread.mapInArrow(sum_contexts, MASSES.schema)
     homes = deliver(parts, "shard", level.n_shards).groupBy("shard")
     return homes.applyInArrow(normalise, WEIGHTS.schema)
 

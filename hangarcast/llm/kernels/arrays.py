@@ -93,6 +93,12 @@ def pair_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     return order[stable_order(major[order])]
 
 
+def pair_runs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``pair_order``, and the ``run_starts`` of the pairs in that order."""
+    order = pair_order(major, minor)
+    return order, run_starts(major[order], minor[order])
+
+
 def find(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
     """The position of each key among the sorted ones, or -1."""
     if not len(sorted_keys):

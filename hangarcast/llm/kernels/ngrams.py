@@ -15,9 +15,8 @@ from hangarcast.llm.kernels.arrays import (
     find,
     from_binary,
     owners,
-    pair_order,
+    pair_runs,
     ranges,
-    row_sums,
     run_bounds,
     run_starts,
     stable_order,
@@ -42,9 +41,16 @@ BLOCK_SCHEMA = (
     "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, "
     "tokens binary, words binary"
 )
-STORED = Parcels("shard", context=STEPS, word=STEPS, count=SMALL)
+# ``suffix`` counts an n-gram without its first word.
+STORED = Parcels("shard", context=STEPS, word=STEPS, count=SMALL, suffix=SMALL)
+# A context's backoff weight follows from its n-grams and from two counts that every block knows:
+# its own, which is the ``total``, and that of the ``shorter`` context without its first word.
+FOLLOWERS = Parcels("shard", context=STEPS, count=SMALL, suffix=SMALL)
+CONTEXTS = Parcels("shard", context=STEPS, total=SMALL, shorter=SMALL)
+# The n-grams of contexts that are spread over several shards.
+SPREAD = Parcels("shard", **FOLLOWERS.codings | CONTEXTS.codings)
 # A reply has an id and a count for each n-gram asked for, and the contexts of the unseen ones.
-REPLIES = Parcels("shard", id=SMALL, count=SMALL, context=STEPS)
+REPLIES = Parcels("shard", id=SMALL, count=SMALL, **CONTEXTS.codings)
 # What a block keeps of it, with the log10 backoff weights in place of those contexts.
 ANSWERS = Parcels("shard", id=SMALL, count=SMALL, weight=FLOAT)
 # A shard's part of a context: the counts that it has seen after it and what discounting took off
@@ -76,24 +82,27 @@ class Level(NamedTuple):
         """What is taken off each count."""
         return np.array(self.discounts)[np.minimum(counts, len(self.discounts) - 1)]
 
-    def homes(self, contexts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first shard of each context, and over how many shards its frequency spreads it."""
+    def n_parts(self, totals: np.ndarray) -> np.ndarray:
+        """Over how many shards its frequency spreads each context."""
         share = totals * (4 * self.n_shards / max(self.n_tokens, 1))
-        n_parts = np.clip(np.ceil(share), 1, self.n_shards).astype(np.int64)
-        return hash_pairs(contexts, contexts) % self.n_shards, n_parts
+        return np.clip(np.ceil(share, out=share), 1, self.n_shards, out=share).astype(np.int64)
 
-    def questions(self) -> Parcels:
-        """The layout in which blocks ask for n-grams."""
-        return Parcels("shard", context=STEPS, word=HASH if self.order == 1 else SMALL)
+    def homes(self, contexts: np.ndarray) -> np.ndarray:
+        """The first shard of each context."""
+        hashes = hash_pairs(contexts, contexts)
+        # numpy divides by a constant several times as fast as it takes the remainder.
+        return hashes - hashes // self.n_shards * self.n_shards
 
-    def tallies(self) -> Parcels:
-        """The layout of counted n-grams, with the counts that their backoff weights need.
+    def questions(self) -> Parcels:
+        """The layout in which blocks ask for n-grams.
 
-        ``total`` counts the context, ``suffix`` the n-gram without its first word, and ``shorter``
-        the context of that.
+        ``total`` and ``shorter`` are 0 unless the n-gram may be unseen or its context is spread.
         """
-        codings = self.questions().codings
-        return Parcels("shard", **codings, count=SMALL, suffix=SMALL, total=STEPS, shorter=STEPS)
+        return Parcels("shard", **CONTEXTS.codings, word=HASH if self.order == 1 else SMALL)
+
+    def tallies(self) -> Parcels:
+        """The layout of questions that also say how often a block holds each n-gram."""
+        return Parcels("shard", **self.questions().codings, count=SMALL, suffix=SMALL)
 
 
 class _Grams(NamedTuple):
@@ -145,25 +154,34 @@ class Block:
             decoded["id"] = decoded["id"] * level.n_shards + grams.shard
         self._known.append((level, grams, decoded))
 
-    def parcels(self, level: Level, layout: Parcels) -> pa.RecordBatch:
-        """The next order's distinct n-grams, as ``level.questions()`` or ``level.tallies()``."""
+    def parcels(self, level: Level, layout: Parcels, shards: range) -> pa.RecordBatch:
+        """The next order's distinct n-grams that belong in ``shards``, as questions or tallies."""
         if level.order == 1:
             hashes = decode(self.row["words"], HASH)[0]
-            grams, zeros = _Grams(self.codes, hashes, hashes % level.n_shards), 0 * hashes
-            records = {"context": zeros, "total": zeros + level.n_tokens}
-            records |= {"suffix": zeros, "shorter": zeros + 1}
+            grams = _Grams(self.codes, hashes, hashes % level.n_shards)
         else:
-            grams, (_, below, answers) = self._grams(level), self._known[-1]
-            records = {
-                "context": answers["id"][below.at[grams.place - 1]],
-                "total": self.counts(level.order - 1, grams.place - 1),
-                "suffix": self.counts(level.order - 1, grams.place),
-                "shorter": self.counts(level.order - 2, grams.place - 1),
-            }
+            grams = self._grams(level, shards)
         training = self.row["training"][0].values.to_numpy(zero_copy_only=False)
-        seen = grams.at[training[owners(self.bounds)] & (grams.at >= 0)]
-        counts = np.bincount(seen, minlength=len(grams.word)) * (level.order == 1 or grams.word > 0)
-        return layout.pack(grams.shard, records | {"word": grams.word, "count": counts})
+        seen = grams.at[np.repeat(training, np.diff(self.bounds))]
+        counts = np.bincount(seen + 1, minlength=len(grams.word) + 1)[1:]
+        if level.order == 1:
+            zeros = np.zeros_like(counts)
+            records = {"context": zeros, "word": grams.word, "count": counts, "suffix": zeros}
+            records |= {"total": zeros + level.n_tokens, "shorter": zeros + 1}
+            wanted = _within(grams.shard, shards)
+            return layout.pack(grams.shard[wanted], take(records, wanted))
+
+        counts *= grams.word > 0
+        _, below, answers = self._known[-1]
+        contexts = below.at[grams.place - 1]
+        is_spread = level.n_parts(answers["count"]) > 1
+        weighed = np.flatnonzero((counts < level.min_count) | is_spread[contexts])
+        totals, shorter = np.zeros((2, len(counts)), np.int64)
+        totals[weighed] = answers["count"][contexts[weighed]]
+        shorter[weighed] = self.counts(level.order - 2, grams.place[weighed] - 1)
+        records = {"context": answers["id"][contexts], "total": totals, "shorter": shorter}
+        records |= {"word": grams.word, "suffix": self.counts(level.order - 1, grams.place)}
+        return layout.pack(grams.shard, records | {"count": counts})
 
     def counts(self, order: int, places: np.ndarray | slice) -> np.ndarray:
         """The model's counts of the n-grams that end at these places. Order 0 counts all tokens."""
@@ -186,34 +204,33 @@ class Block:
         backs_off = np.append(~seen, True)[grams.at]
         return own[grams.at] + backs_off * self.log_probabilities(order - 1)
 
-    def _grams(self, level: Level) -> _Grams:
+    def _grams(self, level: Level, only: range | None = None) -> _Grams:
         """The n-grams whose context the model knows, ordered by shard like the replies.
 
         One whose suffix is too rare cannot be in the table. It gets word 0, so that all such
         n-grams of a context become one question for its backoff weight.
         """
         (_, below, answers), word_ids = self._known[-1], np.append(self._known[0][2]["id"], 0)
-        is_frequent = answers["count"] >= level.min_count
-        numbers = np.append(np.where(is_frequent, np.cumsum(is_frequent) - 1, -1), -1)[below.at]
-        contexts = np.roll(numbers, 1)
+        is_frequent = np.append(answers["count"] >= level.min_count, False)[below.at]
+        has_context = np.roll(is_frequent, 1)
         if level.order > 2:
-            contexts[self.bounds[:-1]] = -1
-        places = np.flatnonzero(contexts >= 0)
-        contexts = contexts[places]
-        words = np.where(numbers >= 0, self.codes, len(word_ids) - 1)[places]
+            has_context[self.bounds[:-1]] = False
+        contexts, words = np.roll(below.at, 1), np.where(is_frequent, self.codes, len(word_ids) - 1)
 
-        homes, n_parts = level.homes(answers["id"][is_frequent], answers["count"][is_frequent])
-        part_shards = ranges(homes, n_parts) % level.n_shards
-        by_shard, draws = by_address(part_shards), hash_pairs(word_ids, word_ids) & 0x7FFFFFFF
-        parts = _inverse(by_shard)[bounds_of(n_parts)[contexts] + draws[words] % n_parts[contexts]]
+        n_parts = np.append(level.n_parts(answers["count"]), 1).astype(np.uint32)
+        shards = np.append(level.homes(answers["id"]), 0).astype(np.uint32)[contexts]
+        draws = (hash_pairs(word_ids, word_ids) & 0x7FFFFFFF).astype(np.uint32)
+        spread = np.flatnonzero((n_parts > 1)[contexts])
+        parts = draws[words[spread]] % n_parts[contexts[spread]]
+        shards[spread] = (shards[spread] + parts) % level.n_shards
 
-        keys = parts * len(word_ids) + words
-        order = stable_order(keys)
-        keys, places = keys[order], places[order]
-        is_new, at = run_starts(keys), np.full(len(self.codes), -1, np.int32)
-        at[places] = np.cumsum(is_new, dtype=np.int32) - 1
-        parts, words = np.divmod(keys[is_new], len(word_ids))
-        return _Grams(at, word_ids[words], part_shards[by_shard][parts], places[is_new])
+        places = np.flatnonzero(has_context & _within(shards, only or range(level.n_shards)))
+        keys = shards.astype(np.int64) * len(n_parts) + contexts
+        order, is_new = pair_runs(keys[places], words[places])
+        places, at = places[order], np.full(len(self.codes), -1)
+        at[places] = np.cumsum(is_new) - 1
+        places = np.compress(is_new, places)
+        return _Grams(at, word_ids[words[places]], shards[places], places)
 
 
 def joined_answers(row: pa.Table, level: Level, replies: pa.Table) -> dict[str, pa.Array]:
@@ -237,44 +254,42 @@ def as_one_row(records: Records, layout: Parcels) -> dict[str, pa.Array]:
     return {n: encode(records[n], np.array([0, len(records[n])]), how) for n, how in codings}
 
 
-def count_shard(parcels: pa.Table, level: Level) -> tuple[Records, pa.Table]:
-    """A shard's distinct n-grams by context and word, with their counts, and the replies."""
-    tallies = level.tallies().unpack(parcels)
-    order = pair_order(tallies["context"], tallies["word"])
-    runs = run_bounds(tallies["context"][order], tallies["word"][order])
-    grams = take(tallies, order[runs[:-1]]) | {"count": row_sums(tallies["count"][order], runs)}
+def count_shard(parcels: pa.Table, level: Level) -> tuple[np.ndarray, Records, Records, pa.Table]:
+    """Add up a shard's tallies by context and word.
+
+    Returns the counts of all n-grams, the ``STORED`` and the ``SPREAD`` ones, and the replies.
+    """
+    tallies, asked = level.tallies().unpack_rows(parcels)
+    order, is_new = pair_runs(tallies["context"], tallies["word"])
+    runs = np.append(np.flatnonzero(is_new), len(order))
+    counts = np.diff(bounds_of(tallies["count"][order])[runs])
     found = np.empty_like(order)
-    found[order] = owners(runs)
-    stored_counts = grams["count"] * (grams["count"] >= level.min_count)
+    found[order] = np.cumsum(is_new) - 1
+    stored_counts = counts * (counts >= level.min_count)
     ids = _ids(stored_counts, parcels["shard"][0].as_py(), level)
-    asked = decode(parcels["count"], SMALL)[1]
-    return grams, _replies(parcels, tallies["context"], asked, ids[found], stored_counts[found])
+    replies = _replies(parcels, tallies, asked, ids[found], stored_counts[found])
+
+    def grams(layout: Parcels, chosen: np.ndarray) -> Records:
+        fields = {name: tallies[name] for name in layout.codings if name != "count"}
+        return take(fields, firsts[chosen]) | {"count": counts[chosen]}
+
+    firsts, stored = order[runs[:-1]], np.flatnonzero(counts >= level.min_count)
+    spread = stored[(level.n_parts(tallies["total"]) > 1)[firsts[stored]]]
+    return counts, grams(STORED, stored), grams(SPREAD, spread), replies
 
 
 def context_masses(row: pa.RecordBatch, level: Level, below: Level) -> pa.RecordBatch:
-    """Sum a shard's counted n-grams by context, addressed to each context's first shard."""
-    codings = level.tallies().codings.items()
-    grams = {name: decode(row[name], how)[0] for name, how in codings if name != "word"}
-    masses = {
-        "seen": grams["count"],
-        "freed": level.discount(grams["count"]),
-        "seen_below": grams["suffix"],
-        "freed_below": below.discount(grams["suffix"]),
-    }
-    sums = _by_context(grams | masses)
-    return MASSES.pack(level.homes(sums["context"], sums["total"])[0], sums)
+    """Sum a shard's ``SPREAD`` n-grams by context, addressed to each context's first shard."""
+    sums = _masses(SPREAD.unpack(row), level, below)
+    return MASSES.pack(level.homes(sums["context"]), sums)
 
 
 def backoff_weights(masses: pa.Table, level: Level) -> pa.RecordBatch:
     """The log10 weights of whole contexts, addressed to every shard that holds a part of one."""
     parts = MASSES.unpack(masses)
-    parts = take(parts, parts["total"] > 0)
     sums = _by_context(take(parts, stable_order(parts["context"])))
-    # Whole counts are subtracted first, so that no precision is lost in very frequent contexts.
-    left_here = (sums["total"] - sums["seen"] + sums["freed"]) / sums["total"]
-    left_below = (sums["shorter"] - sums["seen_below"] + sums["freed_below"]) / sums["shorter"]
-    weights = {"context": sums["context"], "weight": np.log10(left_here / left_below)}
-    homes, n_parts = level.homes(sums["context"], sums["total"])
+    weights = {"context": sums["context"], "weight": _log_weights(sums)}
+    homes, n_parts = level.homes(sums["context"]), level.n_parts(sums["total"])
     copies = take(weights, owners(bounds_of(n_parts)))
     return WEIGHTS.pack(ranges(homes, n_parts) % level.n_shards, copies)
 
@@ -289,34 +304,59 @@ def count_finder(row: pa.Table, level: Level) -> Callable[[pa.RecordBatch], pa.T
     ids = _ids(counts, row["shard"][0].as_py() if len(row) else 0, level)
 
     def reply(parcels: pa.RecordBatch) -> pa.Table:
-        contexts, bounds = decode(parcels["context"], STEPS)
-        words, _ = decode(parcels["word"], level.questions().codings["word"])
-        places = find(contexts, known)
-        found = np.where(places >= 0, find((places << _WORD_ID_BITS) + words, keys), -1)
-        return _replies(parcels, contexts, bounds, ids[found], counts[found])
+        asked, bounds = level.questions().unpack_rows(parcels)
+        places = find(asked["context"], known)
+        found = np.where(places >= 0, find((places << _WORD_ID_BITS) + asked["word"], keys), -1)
+        return _replies(parcels, asked, bounds, ids[found], counts[found])
 
     return reply
 
 
-def weight_finder(shard: pa.Table) -> Callable[[pa.RecordBatch], pa.Table]:
-    """Gives contexts their log10 backoff weights from a shard's rows; an unknown one has 0."""
-    stored = WEIGHTS.unpack(shard)
+def weight_finder(
+    shard: pa.Table, level: Level, below: Level
+) -> Callable[[pa.RecordBatch], pa.Table]:
+    """Gives ``CONTEXTS`` their log10 backoff weights; one without any n-gram has 0.
+
+    A shard's rows are the ``WEIGHTS`` of spread contexts, and the ``FOLLOWERS`` of all.
+    """
+    stored = WEIGHTS.unpack(shard.filter(shard["weight"].is_valid()))
     stored = take(stored, stable_order(stored["context"]))
-    known, weights = stored["context"], np.append(stored["weight"], 0)
+    spread_weights = np.append(stored["weight"], 0)
+    sums = _masses(FOLLOWERS.unpack(shard.filter(shard["weight"].is_null())), level, below)
+    known, masses = sums["context"], {name: np.append(sums[name], 0) for name in _SUMMED}
 
     def reply(parcels: pa.RecordBatch) -> pa.Table:
-        contexts, bounds = decode(parcels["context"], STEPS)
-        found = encode(weights[find(contexts, known)], bounds, FLOAT)
+        asked, bounds = CONTEXTS.unpack_rows(parcels)
+        weights = _log_weights(asked | take(masses, find(asked["context"], known)))
+        spread = level.n_parts(asked["total"]) > 1
+        weights[spread] = spread_weights[find(asked["context"][spread], stored["context"])]
+        found = encode(weights, bounds, FLOAT)
         return pa.table({"block": parcels["block"], "shard": parcels["shard"], "weight": found})
 
     return reply
 
 
+def _masses(grams: Records, level: Level, below: Level) -> Records:
+    """What n-grams that are ordered by context add to the ``MASSES`` of each context."""
+    counts, suffixes = grams["count"], grams["suffix"]
+    masses = {"seen": counts, "freed": level.discount(counts)}
+    masses |= {"seen_below": suffixes, "freed_below": below.discount(suffixes)}
+    return _by_context(grams | masses)
+
+
 def _by_context(parts: Records) -> Records:
     """Add up the ``MASSES`` of records that are ordered by context."""
-    runs = run_bounds(parts["context"])
-    heads = {name: parts[name][runs[:-1]] for name in ("context", "total", "shorter")}
-    return heads | {name: row_sums(parts[name], runs) for name in _SUMMED}
+    starts = np.flatnonzero(run_starts(parts["context"]))
+    heads = {name: parts[name][starts] for name in CONTEXTS.codings if name in parts}
+    return heads | {name: np.add.reduceat(parts[name], starts) for name in _SUMMED}
+
+
+def _log_weights(sums: Records) -> np.ndarray:
+    """Whole counts are subtracted first, so that no precision is lost in very frequent contexts."""
+    totals = np.maximum(sums["total"], 1)
+    left_here = (totals - sums["seen"] + sums["freed"]) / totals
+    left_below = (sums["shorter"] - sums["seen_below"] + sums["freed_below"]) / sums["shorter"]
+    return np.log10(left_here / left_below)
 
 
 def _ids(counts: np.ndarray, shard: int, level: Level) -> np.ndarray:
@@ -334,20 +374,25 @@ def _ids(counts: np.ndarray, shard: int, level: Level) -> np.ndarray:
 
 
 def _replies(
-    parcels: pa.Table, contexts: np.ndarray, bounds: np.ndarray, ids: np.ndarray, counts: np.ndarray
+    parcels: pa.Table, asked: Records, bounds: np.ndarray, ids: np.ndarray, counts: np.ndarray
 ) -> pa.Table:
     unseen = np.flatnonzero(counts == 0)
+    rows = np.searchsorted(unseen, bounds)
     return pa.table(
         {
             "block": parcels["block"],
             "shard": parcels["shard"],
             "id": encode(ids, bounds, SMALL),
             "count": encode(counts, bounds, SMALL),
-            "context": encode(contexts[unseen], np.searchsorted(unseen, bounds), STEPS),
+            **{n: encode(asked[n][unseen], rows, how) for n, how in CONTEXTS.codings.items()},
         }
     )
 
 
+def _within(shards: np.ndarray, wanted: range) -> np.ndarray:
+    return (shards >= wanted.start) & (shards < wanted.stop)
+
+
 def _inverse(order: np.ndarray) -> np.ndarray:
     inverse = np.empty_like(order)
     inverse[order] = np.arange(len(order))

@@ -71,7 +71,14 @@ class Parcels:
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> Records:
         """The records of all the parcels, one parcel after the other."""
-        return {name: decode(parcels[name], coding)[0] for name, coding in self.codings.items()}
+        return self.unpack_rows(parcels)[0]
+
+    def unpack_rows(self, parcels: pa.Table | pa.RecordBatch) -> tuple[Records, np.ndarray]:
+        """Like ``unpack``, with the bounds of the parcels among the records."""
+        records = {}
+        for name, coding in self.codings.items():
+            records[name], bounds = decode(parcels[name], coding)
+        return records, bounds
 
 
 def by_address(addresses: np.ndarray) -> np.ndarray:
@@ -82,26 +89,42 @@ def by_address(addresses: np.ndarray) -> np.ndarray:
 
 def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seven bits a byte, lowest first; the top bit of a byte says that another follows."""
+    largest = int(values.max(initial=0))
+    values = values.astype(np.min_scalar_type(largest))
+    if largest < 128:
+        return values, np.arange(len(values) + 1)
     widths = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        widths += values >= np.uint64(1 << bits)
+    for bits in range(7, largest.bit_length(), 7):
+        widths += values >= 1 << bits
     starts = bounds_of(widths)
     data, at = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(values):
         more = values > 127
-        data[at] = values.astype(np.uint8) | (more.view(np.uint8) << 7)
+        data[at] = values.astype(np.uint8) | (more.view(np.uint8) * np.uint8(128))
         longer = np.flatnonzero(more)
-        values, at = values[longer] >> np.uint64(7), at[longer] + 1
+        values, at = values.take(longer) >> 7, at.take(longer) + 1
     return data, starts
 
 
 def _from_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers, and the position of each one's last byte."""
     ends = np.flatnonzero(data < 128)
-    widths, values = np.diff(ends, prepend=-1), data[ends].astype(np.uint64)
-    longer, back = np.flatnonzero(widths > 1), 1
-    while len(longer):
-        values[longer] = (values[longer] << np.uint64(7)) | (data[ends[longer] - back] & 127)
-        back += 1
-        longer = longer[widths[longer] > back]
-    return values, ends
+    if len(ends) == len(data):
+        return data.astype(np.uint64), ends
+    padded = np.append(data, np.zeros(3, np.uint8))
+    windows = np.ndarray(len(data), "<u4", padded, strides=(1,)).copy()
+    return _read_varints(windows, np.append(0, ends[:-1] + 1)), ends
+
+
+def _read_varints(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The numbers at ``starts``, given the four bytes from every position on."""
+    bits = windows.take(starts)
+    last_bytes = ~bits & 0x80808080
+    # Drop what follows the number's last byte, then close the gaps that the top bits leave.
+    bits &= last_bytes - 1
+    bits = (bits & 0x007F007F) | (bits >> 1 & 0x3F803F80)
+    values = ((bits & 0x3FFF) | (bits >> 2 & 0x0FFFC000)).astype(np.uint64)
+    longer = np.flatnonzero(last_bytes == 0)
+    if len(longer):
+        values[longer] |= _read_varints(windows, starts[longer] + 4) << np.uint64(28)
+    return values

@@ -61,9 +61,13 @@ class WorkTables:
 
 
 def write_compact(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    append: bool = False,
+    **measures: Column,
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Write a new Parquet table and release the shuffle files behind it.
+    """Write a new Parquet table, or ``append`` to one, and release the shuffle files behind it.
 
     Returns the table as stored, and the values of the aggregates in ``measures``.
     """
@@ -71,7 +75,7 @@ def write_compact(
     if measures:
         rows = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
     with temporary_setting(spark, _SHUFFLE_CLEANUP, "true"):
-        writer = rows.write.options(**_SMALL_ROW_GROUPS)
+        writer = rows.write.options(**_SMALL_ROW_GROUPS).mode("append" if append else "error")
         writer.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return spark.read.schema(rows.schema).parquet(path), seen.get if measures else {}
 

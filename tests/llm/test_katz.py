@@ -19,6 +19,7 @@ from hangarcast.llm.katz import (
     score_documents,
 )
 from hangarcast.llm.queries import language_model_scores
+from hangarcast.llm.tables import deliver
 from tests.llm.corpora import ODD_TEXTS, documents, prose, windows, words
 
 START, END, UNSEEN = " start", " end", " unseen"
@@ -121,6 +122,33 @@ def test_a_saved_model_scores_other_documents(spark, output, min_counts):
     assert max(found, key=lambda row: row.score / row.n_tokens).doc_id == 1
 
 
+def test_only_spread_contexts_store_weights_and_all_others_still_have_one(spark, output):
+    rows, settings = corpus(), KatzSettings(block_bytes=8000, shard_tokens=300)
+    model, _ = fit_and_score(documents(spark, rows[40:]), F.lit(True), output, settings)
+    for level in model.levels:
+        weights = spark.read.parquet(f"{output}/weights-{level.order}").collect()
+        assert sum(len(row.weight) // 8 for row in weights) <= 8 * level.n_shards
+
+    expected = DictionaryModel([text for _, text in rows[40:]], (1, 1, 1))
+    scores = score_documents(documents(spark, rows), KatzModel.load(spark, output))
+    found = [row.score for row in sorted(scores.collect())]
+    assert found == pytest.approx([expected.score(text) for _, text in rows], rel=1e-7)
+
+
+def test_trigrams_are_shuffled_to_half_of_the_shards_at_a_time(spark, output, monkeypatch):
+    reached = []
+
+    def watched(parcels, address, n_addresses):
+        if "word" in parcels.columns:
+            reached.append({row[0] for row in parcels.select(address).collect()})
+        return deliver(parcels, address, n_addresses)
+
+    monkeypatch.setattr("hangarcast.llm.katz.deliver", watched)
+    table = documents(spark, [(1, " ".join(map(str, range(399))))])
+    fit_and_score(table, F.lit(True), output, KatzSettings(shard_tokens=100))
+    assert reached[2:] == [{0, 1}, {2, 3}]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "never seen")]])
 def test_without_training_rows_scores_are_zero(spark, output, rows):
     _, scores = fit_and_score(documents(spark, rows), F.lit(None), output)
