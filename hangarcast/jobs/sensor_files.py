@@ -19,7 +19,7 @@ from hangarcast.operators.deliveries import (
     typed_readings,
 )
 from hangarcast.operators.flights import flight_means
-from hangarcast.operators.joins import broadcast_if_few
+from hangarcast.operators.joins import broadcast_if_few, without_keys
 from hangarcast.sources.layouts import by_name_day
 from hangarcast.sources.partitioned import KeyedTable
 from hangarcast.sources.schemas import LAKE_TABLES
@@ -107,9 +107,7 @@ class ArchiveMerge:
             self.archive.merge(self.new_lines, ["file_name"], outdated=self._accepted)
             return
         replaced = self._accepted.where(F.col("merge_action") == "replaced")
-        kept = self._first_lines.join(
-            broadcast_if_few(replaced, self.report["replaced"]), "file_name", "left_anti"
-        )
+        kept = without_keys(self._first_lines, replaced, "file_name", self.report["replaced"])
         # The archive is far too large to shuffle only to even out the sizes of its files.
         self.archive.write(kept.unionByName(self.new_lines), rebalance=False)
 

@@ -1,5 +1,6 @@
 """Joins that stay balanced when very many rows share a key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 # The most rows of a few short columns that are broadcast.
 BROADCAST_ROWS = 500_000
+# About the most rows of a few short columns that one task sorts for a join.
+SORTED_ROWS = 1_000_000
 _MOST_COPIES = 64
 
 
@@ -15,6 +18,18 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key: str, count: int) -> DataFrame:
+    """The stored ``rows`` whose ``key`` is not among the ``count`` rows of ``keys``.
+
+    If those are too many to broadcast, the join gets a task for every ``SORTED_ROWS`` rows.
+    """
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(least, math.ceil(rows.count() / SORTED_ROWS))
+    return rows.repartition(n_tasks, key).join(keys.repartition(n_tasks, key), key, "left_anti")
+
+
 def replicated_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], count: int
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from hangarcast.jobs.sensor_files import ArchiveMerge, archive_table
+from hangarcast.jobs.rescoring import rescore_landed
+from hangarcast.jobs.sensor_files import ArchiveMerge, archive_table, merge_into_archive
 from hangarcast.models.saved import load_models
 from hangarcast.operators import deliveries
 from hangarcast.operators.joins import salted_lookup
@@ -176,6 +177,27 @@ def test_writing_more_archive_lines_takes_no_more_memory(spark, empty_lake, tmp_
     assert memory(100_002) <= memory(102)
 
 
+def test_rescoring_does_not_hold_the_archive_lines_in_memory(spark, make_lake, output):
+    lake, n_lines = make_lake(model_nodes=stump()), 100_004
+    inputs = (lake.deliveries(), lake.usage(), lake.model_nodes())
+    rescore_landed(*inputs, output, start_from=many_lines(spark, n_lines))
+    assert memory_of_last_write(spark, n_lines) < 1000 * n_lines
+
+
+def test_corrections_too_many_to_broadcast_get_tasks_by_the_size_of_the_archive(
+    spark, make_lake, output, monkeypatch
+):
+    monkeypatch.setattr("hangarcast.operators.joins.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("hangarcast.operators.joins.SORTED_ROWS", 20, raising=False)
+    lines = [(file_name(flight=number), 1, None, "s", "1", ARRIVAL) for number in range(400)]
+    corrected = (file_name(flight=7), ARRIVAL + timedelta(hours=1), "date;value\n;2\n;4")
+    lake = make_lake(sensor_readings=lines, sensor_files=[corrected])
+    merged = merge_into_archive(lake.deliveries(), output, start_from=lake.readings())
+    assert_matches_sql(merged.rows, lake.folder, sensor_files.SENSOR_ARCHIVE_MERGE_SQL)
+    per_task = archive_table(spark, output).read().groupBy("_metadata.file_path").count()
+    assert per_task.agg(F.max("count")).first()[0] <= 40
+
+
 def test_long_and_short_files_are_read_alike(spark, awkward_lake, monkeypatch):
     monkeypatch.setattr(deliveries, "BLOCK_LINES", 3)
     for query, sql in (
