@@ -2,12 +2,15 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given.
+
+Stages that send text to Python lower the session's limit on the bytes of an Arrow batch. It stays
+set, since their results are lazy; ``run`` puts the earlier value back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.llm.bpe import token_count
+from hangarcast.llm.bpe import REPLAY_BYTES, token_count
 from hangarcast.llm.corpus import read_table
 from hangarcast.llm.decontamination import drop_contaminated
 from hangarcast.llm.near_duplicates import drop_near_duplicates
@@ -16,20 +19,29 @@ from hangarcast.llm.queries import default_codec
 from hangarcast.llm.secrets import learn_secret_forest, redact_secrets
 from hangarcast.llm.seeds.findings import seed_findings
 from hangarcast.llm.tables import WorkTables
+from hangarcast.session import temporary_setting
+
+# Each task holds a batch several times over outside the heap, in the JVM and in Python, while no
+# operator works on more than one replay's text at a time. Spark ends a batch with the row that
+# crosses the limit, so some room is left for that row.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(REPLAY_BYTES * 15 // 16))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the fixed rules or those learned from ``labels``."""
+    spark.conf.set(*_SMALL_BATCHES)
     return drop_low_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    spark.conf.set(*_SMALL_BATCHES)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a passage of ``benchmark``."""
+    spark.conf.set(*_SMALL_BATCHES)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -41,6 +53,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as ``token_ids``; ``round_trip`` says that decoding gives it back."""
+    spark.conf.set(*_SMALL_BATCHES)
     encoded = docs.withColumn("encoded", default_codec().encode_checked("text"))
     n_tokens = token_count("encoded.token_ids").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", "encoded.*", n_tokens)
@@ -59,7 +72,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     tables = WorkTables(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = tables.keep(stage(spark, docs, sf_dir))
-        tables.drop_all_but(docs)
+    with temporary_setting(spark, *_SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = tables.keep(stage(spark, docs, sf_dir))
+            tables.drop_all_but(docs)
     return docs

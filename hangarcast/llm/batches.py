@@ -1,4 +1,7 @@
-"""Apply array code to a text column, in batches that are bounded by bytes rather than rows."""
+"""Apply array code to a text column, in batches that are bounded by bytes rather than rows.
+
+Workers outlive their tasks, so each task gives back its working memory after its last batch.
+"""
 
 from collections.abc import Callable, Iterator
 
@@ -7,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hangarcast.llm.kernels.arrays import slices_by_weight
+from hangarcast.llm.kernels.arrays import release_freed_memory, slices_by_weight
 
 # Working arrays take some twenty times the size of their texts.
 BATCH_BYTES = 1 << 20
@@ -25,6 +28,7 @@ def small_batches(
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+    release_freed_memory()
 
 
 def text_function(
@@ -39,6 +43,7 @@ def text_function(
         for texts in columns:
             for rows in text_slices(texts, limit):
                 yield compute(texts[rows])
+        release_freed_memory()
 
     return F.arrow_udf(over_texts, result_type)
 

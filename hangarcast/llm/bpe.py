@@ -7,7 +7,6 @@ occurs there, a merge is one array operation for all words, and no text is shuff
 
 import base64
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,15 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hangarcast.llm.batches import struct_array, text_function
-from hangarcast.llm.kernels.arrays import bounds_of, from_binary, sorted_set, to_binary, to_lists
+from hangarcast.llm.batches import struct_array, text_function, text_slices
+from hangarcast.llm.kernels.arrays import (
+    from_binary,
+    from_lists,
+    release_freed_memory,
+    sorted_set,
+    to_binary,
+    to_lists,
+)
 from hangarcast.llm.kernels.merge_replay import MergeTable, replay_merges
 from hangarcast.llm.kernels.words import bytes_among
 
@@ -26,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TOKEN_BYTES = 4
 REPLAY_BYTES = 6 << 20
 
+_SPLIT_BYTES = 32 << 10
 _TOKEN_TYPE = "<u4"
 # ASCII controls and the space, and the first bytes of the other white space characters in UTF-8.
 _MAY_START_WHITE_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
@@ -111,20 +118,37 @@ def _decode(encoded: pa.Array, spellings: pa.BinaryArray) -> pa.Array:
 
 
 def _encode(texts: pa.Array, pattern: str, table: MergeTable) -> pa.Array:
-    data, bounds = from_binary(texts)
-    cuts = sorted_set(np.concatenate([bounds, _sure_word_starts(data, pattern)]))
-    chunks = to_binary(data, cuts).dictionary_encode()
-
-    splitter = regex.compile(pattern)
-    distinct_chunks = chunks.dictionary.to_numpy(zero_copy_only=False)
-    split = [splitter.findall(chunk.decode(errors="replace")) for chunk in distinct_chunks]
-    words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+    chunks, chunk_bounds = _chunks(texts, pattern)
+    words, word_bounds = _words(chunks.dictionary, pattern)
     whole = pc.index_in(words.dictionary, table.tokens).fill_null(-1).to_numpy()
+    # The replay cannot reuse what Arrow's hash tables took, since numpy has another allocator.
+    release_freed_memory()
     tokens, token_bounds = replay_merges(*from_binary(words.dictionary), whole, table)
+    release_freed_memory()
 
     by_word = to_binary(tokens.astype(_TOKEN_TYPE), TOKEN_BYTES * token_bounds)
-    by_chunk = _joined(by_word, words.indices, bounds_of([len(chunk) for chunk in split]))
-    return _joined(by_chunk, chunks.indices, np.searchsorted(cuts, bounds))
+    by_chunk = _joined(by_word, words.indices, word_bounds)
+    return _joined(by_chunk, chunks.indices, chunk_bounds)
+
+
+def _chunks(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut at their sure word starts, and the bounds of each text among the chunks."""
+    data, bounds = from_binary(texts)
+    cuts = sorted_set(np.concatenate([bounds, _sure_word_starts(data, pattern)]))
+    return to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _words(chunks: pa.BinaryArray, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all chunks, and their bounds. Only a few are Python objects at any time."""
+    splitter, lists = regex.compile(pattern), pa.list_(pa.binary())
+
+    def split(some: pa.BinaryArray) -> pa.ListArray:
+        texts = (chunk.decode(errors="replace") for chunk in some.to_numpy(zero_copy_only=False))
+        return pa.array([splitter.findall(text) for text in texts], lists)
+
+    parts = [split(chunks[rows]) for rows in text_slices(chunks, _SPLIT_BYTES)]
+    words, bounds = from_lists(pa.chunked_array(parts, lists).combine_chunks())
+    return words.dictionary_encode(), bounds
 
 
 def _sure_word_starts(data: np.ndarray, pattern: str) -> np.ndarray:

@@ -17,6 +17,12 @@ def reuse_freed_memory() -> None:
     np.empty(_REUSED_BYTES, np.uint8)
 
 
+def release_freed_memory() -> None:
+    """Give back to the system what Arrow's allocator and that of numpy hold on to."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths: one more than there are rows."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
