@@ -11,8 +11,9 @@ Each order has a Parquet table of n-grams, divided into shards by context. A sha
 that a context's weight depends on, and works it out when asked. Frequent contexts are spread over
 several shards, so their weights are gathered into a second table. The corpus is cut into blocks.
 Order by order, a block sends each of its distinct n-grams to its shard once and gets back the count
-or the weight. In the end it evaluates the recursion for each token. Nothing is broadcast, and no
-frequent word or phrase gathers its occurrences in one task.
+or the weight. In the end it evaluates the recursion for each token. Blocks are shuffled once, and
+from then on stored in buckets to which their replies come. Nothing is broadcast, and no frequent
+word or phrase gathers its occurrences in one task.
 """
 
 from collections import Counter
@@ -46,7 +47,7 @@ from hangarcast.llm.kernels.ngrams import (
     Level,
 )
 from hangarcast.llm.kernels.parcels import Parcels
-from hangarcast.llm.tables import WorkTables, deliver, shard_count, write_compact
+from hangarcast.llm.tables import WorkTables, bucket_count, deliver, shard_count, write_compact
 from hangarcast.sources.storage import locate, read_json, write_json
 
 # Good-Turing discounts apply to counts up to this one. Larger counts give up only a token amount,
@@ -61,6 +62,8 @@ ADDED_COUNT = 0.1
 # Large shuffles run in waves, which divides the disk that they take: the one in which blocks meet
 # their replies and, from trigrams on, the one that brings n-grams to their shards.
 _BLOCK_WAVES, _SHARD_WAVES = 3, 2
+# A block has about as many tokens as a shard, so this gives a bucket a few blocks in each wave.
+_SHARDS_PER_BUCKET = 2 * _BLOCK_WAVES
 _REPLY_SCHEMA = f"block long, {REPLIES.schema}"
 _WEIGHT_REPLY_SCHEMA = "block long, shard int, weight binary"
 _SCORE_SCHEMA = (
@@ -190,9 +193,12 @@ class _Corpus:
         orders = range(1, len(settings.min_counts) + 1)
         blocks, seen = self.tables.keep_measured(
             texts.mapInArrow(cut, ngrams.BLOCK_SCHEMA),
+            n_tokens=_total(F.col("lengths")),
             **{f"n_{order}": _training_grams(order) for order in orders},
         )
         self.n_grams = [seen[f"n_{order}"] for order in orders]
+        bucket_tokens = _SHARDS_PER_BUCKET * settings.shard_tokens
+        self._n_buckets = bucket_count(self.tables.spark, seen["n_tokens"], bucket_tokens)
         self._stored = [blocks]
 
     @property
@@ -231,9 +237,15 @@ class _Corpus:
         n_waves, waiting, self._stored = min(_BLOCK_WAVES, level.n_shards), self._stored, []
         for wave in range(n_waves):
             in_wave = F.pmod(F.xxhash64("block"), F.lit(n_waves)) == wave
-            blocks, answered = waiting[0].where(in_wave), answers.where(in_wave)
-            both = blocks.groupBy("block").cogroup(answered.groupBy("block"))
-            self._stored.append(self.tables.keep(both.applyInArrow(*step)))
+            blocks = waiting[0].where(in_wave)
+            if level.order == 1:
+                blocks = blocks.repartition(self._n_buckets, "block")
+            answered = answers.where(in_wave).repartition(self._n_buckets, "block")
+            rows = blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(*step)
+            if level.min_extended:
+                self._stored.append(self.tables.keep_bucketed(rows, self._n_buckets, "block"))
+            else:
+                self._stored.append(self.tables.keep(rows))
             # All waves share one table of blocks at first, and have one each from then on.
             if level.order > 1:
                 self.tables.drop(waiting.pop(0))
@@ -397,7 +409,11 @@ def _training_grams(order: int) -> Column:
     def count(length: Column, training: Column) -> Column:
         return F.greatest(length - max(order - 2, 0), F.lit(0)) * training.cast("long")
 
-    per_text = F.zip_with("lengths", "training", count)
+    return _total(F.zip_with("lengths", "training", count))
+
+
+def _total(per_text: Column) -> Column:
+    """The sum over all blocks of an array with a number for each text."""
     return F.zeroifnull(F.sum(F.aggregate(per_text, F.lit(0).cast("long"), lambda a, b: a + b)))
 
 

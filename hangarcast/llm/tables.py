@@ -14,6 +14,8 @@ from hangarcast.sources.storage import locate
 from hangarcast.sources.workspace import work_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 # Rows may be megabytes long. Small row groups, measured from the first row on, bound the memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 _TASKS_PER_CORE, _TINY_FILE_BYTES = 10, 1 << 20
@@ -49,6 +51,29 @@ class WorkTables:
         table, measured = self.keep_measured(rows, n=F.count("*"))
         return table, measured["n"]
 
+    def keep_bucketed(self, rows: DataFrame, n_buckets: int, key: str) -> DataFrame:
+        """Like ``keep``, for rows that still lie where ``repartition(n_buckets, key)`` put them.
+
+        Later steps group the stored rows by ``key`` without a shuffle. Spark writes buckets only
+        through its catalog, so the files are an external table until they have been opened.
+        """
+        spark, name = self.spark, f"work_{uuid.uuid4().hex}"
+        file_system, location = locate(spark, f"{self.folder}/{name}")
+        path = file_system.makeQualified(location).toString()
+        writer = rows.write.options(**_SMALL_ROW_GROUPS).bucketBy(n_buckets, key)
+        # A task holds one bucket. As long as it may open another file, it does not sort its rows.
+        with (
+            temporary_setting(spark, _OPEN_FILES, "2"),
+            temporary_setting(spark, _SHUFFLE_CLEANUP, "true"),
+        ):
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+        try:
+            table = spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+        self._paths[table] = path
+        return table
+
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables that this object has written."""
         for table in tables:
@@ -112,6 +137,11 @@ def shard_count(spark: SparkSession, n_records: int, shard_records: int) -> int:
     return max(math.ceil(n_records / shard_records), busy_tasks, 1)
 
 
+def bucket_count(spark: SparkSession, n_records: int, bucket_records: int) -> int:
+    """The ``shard_count``, up to the most buckets that a table may have."""
+    return min(shard_count(spark, n_records, bucket_records), int(spark.conf.get(_MAX_BUCKETS)))
+
+
 def deliver(parcels: DataFrame, address: str, n_addresses: int) -> DataFrame:
     """Shuffle parcels so that the tasks take the addresses in turn."""
     n_tasks = min(shuffle_partitions(parcels.sparkSession), n_addresses)

@@ -21,6 +21,7 @@ from hangarcast.llm.katz import (
 from hangarcast.llm.queries import language_model_scores
 from hangarcast.llm.tables import deliver
 from tests.llm.corpora import ODD_TEXTS, documents, prose, windows, words
+from tests.stages import stages_of
 
 START, END, UNSEEN = " start", " end", " unseen"
 
@@ -149,6 +150,25 @@ def test_trigrams_are_shuffled_to_half_of_the_shards_at_a_time(spark, output, mo
     assert reached[2:] == [{0, 1}, {2, 3}]
 
 
+def test_tokens_are_shuffled_once_for_all_orders(spark, output):
+    dice, n_texts, length = random.Random(6), 400, 1000
+    rows = [(key, " ".join(dice.choices("abcdefgh", k=length))) for key in range(n_texts)]
+    with stages_of(spark) as stages:
+        fit_and_score(documents(spark, rows), F.lit(True), output)
+    # With so few words a token takes one byte, and the n-grams weigh next to nothing.
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * n_texts * length
+
+
+def test_null_and_repeated_rows_are_scored_and_the_catalog_is_left_as_it_was(spark, output):
+    rows = [*corpus()[:30], *corpus()[:5], (None, "w1 w2"), (None, None), (3, None), (3, "")]
+    tables, settings = spark.catalog.listTables(), KatzSettings(block_bytes=900, shard_tokens=300)
+    _, scores = fit_and_score(documents(spark, rows), F.col("doc_id") % 4 != 0, output, settings)
+    expected = DictionaryModel([text for key, text in rows if key and key % 4], (1, 1, 1))
+    found = Counter((row.doc_id, round(row.score, 6)) for row in scores.collect())
+    assert found == Counter((key, round(expected.score(text), 6)) for key, text in rows)
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "never seen")]])
 def test_without_training_rows_scores_are_zero(spark, output, rows):
     _, scores = fit_and_score(documents(spark, rows), F.lit(None), output)
