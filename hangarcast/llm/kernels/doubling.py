repeated_passages: extend a copied passage as one run

Symptom: Finding repeats in 0.51 GB of text wrote and read 4043 MB of shuffle, 7.94 times the input.
Evidence: By stage, the first comparison took 1306 MB. Nearly all the rest was surviving windows, each sent to its bucket and back at every doubled length, although most lie inside long copies.
Fix: Survivors are kept as runs that point at their earliest occurrence. A longer window whose halves come from one place inherits that place, so only windows across a seam are compared again. A third shuffle per length joins the runs; senders still settle their own repeats.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1028 -> 926 s, shuffle 4.36 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 1.85 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 55 -> 55 MB; at 6 GB of input CPU 4279 -> 3028 s, shuffle 55.77 -> 29.40 GB, spill 0.00 -> 0.00 GB, read 27.75 -> 18.60 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 122 -> 122 MB; with hot keys, at 0.6 GB of input CPU 520 -> 651 s, shuffle 1.47 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.57 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 57 -> 57 MB.

@@ -1,102 +1,137 @@
-"""The steps of level-wise doubling on windows, held as arrays of name, doc, start and state.
+"""The steps of level-wise doubling, on single windows and on runs of repeated ones.
 
-A window's name is a 64-bit hash of its words, or of the names of the two windows that make it up.
-A second hash chooses its bucket. Only windows of one bucket are compared, so the chance of a false
-match depends on the size of a bucket, not on that of the corpus.
+The *original* of a window is the earliest window with the same words. A *run* is ``size``
+consecutive windows of ``doc``, from ``start`` on, whose originals are consecutive too: they lie in
+the document ``source``, and start ``shift`` words further on. A run of *copies* points elsewhere,
+and one of originals at itself. A *receipt* is a run without windows: it notes that its document has
+a repeat, whose length is in its ``start``.
+
+A window's name is a 64-bit hash of its words, or of the originals of the two windows that make it
+up. A second hash chooses its bucket. Only windows of one bucket are compared, so the chance of a
+false match depends on the size of a bucket, not on that of the corpus.
 """
 
 import numpy as np
 import pyarrow as pa
 
 from hangarcast.llm.kernels.arrays import (
+    bounds_of,
+    find,
     owners,
     pair_order,
+    ranges,
     run_bounds,
     run_starts,
+    sorted_set,
     stable_order,
     to_lists,
 )
 from hangarcast.llm.kernels.parcels import HASH, SMALL, STEPS, Parcels, Records, take
 from hangarcast.llm.kernels.words import hash_pairs, hash_windows, split_words
 
-WINDOWS = Parcels("bucket", name=HASH, doc=STEPS, start=STEPS, state=SMALL)
-PLACES = Parcels("bucket", doc=STEPS, start=STEPS, state=SMALL)
-
-# What is known of a window: nothing yet, that it has a twin, or that it has an earlier twin. A
-# receipt is no window: it notes that its document has a repeat, whose length is in its name.
-OPEN, REPEATED, LATER, RECEIPT = range(4)
+WINDOWS = Parcels("bucket", name=HASH, doc=STEPS, start=STEPS)
+RUNS = Parcels("bucket", doc=STEPS, start=STEPS, size=SMALL, source=STEPS, shift=STEPS)
+# Parcels of both kinds in one table, each with nulls in the fields that it lacks.
+POSTED = Parcels("bucket", **WINDOWS.codings | RUNS.codings)
 
 
-def first_windows(texts: pa.RecordBatch, length: int, n_buckets: int) -> pa.RecordBatch:
+def first_windows(texts: pa.RecordBatch, length: int, n_buckets: int) -> pa.Table:
     """All windows of the texts, addressed to the buckets in which they meet their twins."""
-    words = split_words(texts["text"])
-    at, half = words.window_starts(length), (length + 1) // 2
-    text, halves = owners(words.bounds)[at], hash_windows(words.hashes(), half)
-    doc, start = texts["doc_id"].to_numpy()[text], at - words.bounds[text]
-    return _post(halves[at], halves[at + length - half], doc, start, n_buckets)
-
-
-def survivors(bucket: pa.Table, n_shards: int) -> pa.RecordBatch:
-    """The bucket's repeated windows, addressed so that those of a document come together."""
-    windows = WINDOWS.unpack(bucket)
-    _mark_twins(windows)
-    windows = take(windows, np.flatnonzero(windows["state"]))
-    return WINDOWS.pack(_by_document(windows["doc"], n_shards), windows)
-
-
-def extended(shard: pa.Table, length: int, step: int, n_buckets: int) -> list[pa.RecordBatch]:
-    """The windows longer by ``step`` in which every window survived, and the receipts."""
-    records = WINDOWS.unpack(shard)
-    is_receipt = records["state"] == RECEIPT
-    windows = _in_text_order(take(records, ~is_receipt))
-    name, doc, start = windows["name"], windows["doc"], windows["start"]
-    at = np.flatnonzero((doc[step:] == doc[:-step]) & (start[step:] - start[:-step] == step))
-
-    earned = take(windows, run_starts(doc))
-    earned["name"][:], earned["state"][:] = length, RECEIPT
-    receipts = {key: np.append(records[key][is_receipt], earned[key]) for key in records}
-    return [
-        _post(name[at], name[at + step], doc[at], start[at], n_buckets),
-        WINDOWS.pack(_by_document(receipts["doc"], n_buckets), receipts),
+    return _post(*_cut_windows(texts, length), n_buckets)
+
+
+def survivors(bucket: pa.Table, n_shards: int) -> pa.Table:
+    """The copies among a bucket's windows, addressed by document. Runs keep their address."""
+    settled = bucket.filter(bucket["name"].is_null()).drop_columns("name")
+    windows = WINDOWS.unpack(bucket.filter(bucket["name"].is_valid()))
+    copies = _copies(windows, *_mark_twins(windows))
+    return pa.concat_tables([_addressed(copies, "doc", n_shards), settled])
+
+
+def traced(shard: pa.Table, n_shards: int) -> pa.Table:
+    """The ``survivors`` as runs of copies and of their originals, and the receipts, by document."""
+    runs, receipts = _runs_and_receipts(shard)
+    copies = _joined(_through_twins(runs))
+    originals = copies | {
+        "doc": copies["source"],
+        "start": copies["start"] + copies["shift"],
+        "shift": np.zeros_like(copies["shift"]),
+    }
+    return _addressed(_all_of(copies, _joined(originals), receipts), "doc", n_shards)
+
+
+def extended(shard: pa.Table, length: int, step: int, n_buckets: int) -> pa.Table:
+    """The windows longer by ``step`` in which every window survived, and the receipts.
+
+    Where the originals of a window's halves are ``step`` apart as well, they make up its original,
+    since it cannot occur before its first half does. Only the other windows need comparing.
+    """
+    runs, receipts = _runs_and_receipts(shard)
+    bounds = bounds_of(runs["size"])
+    cuts = sorted_set(np.append(bounds, bounds - step).clip(0, max(bounds[-1] - step, 0)))
+    left, right = _pieces(runs, cuts), _pieces(runs, cuts + step)
+    unbroken = (left["doc"] == right["doc"]) & (right["start"] - left["start"] == step)
+    one_source = (left["source"] == right["source"]) & (left["shift"] == right["shift"])
+    copies = take(left, unbroken & one_source & _is_copy(left))
+    left, right = (take(half, unbroken & ~one_source) for half in (left, right))
+    doc, start = np.repeat(left["doc"], left["size"]), ranges(left["start"], left["size"])
+
+    earned = take(runs, run_starts(runs["doc"]))
+    earned["start"][:], earned["size"][:] = length, 0
+    parcels = [
+        _post(_names(left), _names(right), doc, start, n_buckets),
+        _addressed(_all_of(copies, receipts, earned), "doc", n_buckets),
     ]
+    return pa.concat_tables(parcels, promote_options="default")
 
 
 def later_spans(shard: pa.Table, length: int) -> pa.Table:
     """Per document, ``starts`` and ``ends`` of the stretches under windows with an earlier twin."""
-    places = PLACES.unpack(shard)
-    later = _in_text_order(take(places, places["state"] == LATER))
+    runs, _ = _runs_and_receipts(shard)
+    later = take(runs, _is_copy(runs))
     doc, start = later["doc"], later["start"]
+    end = start + later["size"] - 1 + length
     begins = run_starts(doc)
-    begins[1:] |= start[1:] > start[:-1] + length
+    begins[1:] |= start[1:] > end[:-1]
     spans = np.append(np.flatnonzero(begins), len(doc))
     per_document = run_bounds(doc[begins])
     return pa.table(
         {
             "doc_id": doc[begins][per_document[:-1]],
             "starts": to_lists(start[begins], per_document),
-            "ends": to_lists(start[spans[1:] - 1] + length, per_document),
+            "ends": to_lists(end[spans[1:] - 1], per_document),
         }
     )
 
 
+def _cut_windows(texts: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """For each window the hashes of its two halves, its document and its start."""
+    words = split_words(texts["text"])
+    at, half = words.window_starts(length), (length + 1) // 2
+    text, halves = owners(words.bounds)[at], hash_windows(words.hashes(), half)
+    doc, start = texts["doc_id"].to_numpy()[text], at - words.bounds[text]
+    return halves[at], halves[at + length - half], doc, start
+
+
 def _post(
     left: np.ndarray, right: np.ndarray, doc: np.ndarray, start: np.ndarray, n_buckets: int
-) -> pa.RecordBatch:
+) -> pa.Table:
     """Address windows by content, but for those that have an earlier twin right here.
 
-    These are settled and travel by document. However often a passage occurs, its bucket thus
-    receives one window from each sender.
+    These are settled and travel to that twin's document. However often a passage occurs, its
+    bucket thus receives one window from each sender.
     """
-    state = np.full(len(doc), OPEN)
-    windows = {"name": hash_pairs(left, right), "doc": doc, "start": start, "state": state}
-    _mark_twins(windows)
-    buckets, settled = hash_pairs(~right, left) % n_buckets, np.flatnonzero(state == LATER)
-    buckets[settled] = _by_document(doc[settled], n_buckets)
-    return WINDOWS.pack(buckets, windows)
+    windows = {"name": hash_pairs(left, right), "doc": doc, "start": start}
+    later, twins = _mark_twins(windows)
+    settled = _addressed(_joined(_copies(windows, later, twins)), "source", n_buckets)
+    buckets = np.delete(hash_pairs(~right, left), later) % n_buckets
+    windows = {field: np.delete(values, later) for field, values in windows.items()}
+    parcels = [pa.table(WINDOWS.pack(buckets, windows)), settled]
+    return pa.concat_tables(parcels, promote_options="default")
 
 
-def _mark_twins(windows: Records) -> None:
-    """Raise the state of the windows that share their name with another of these."""
+def _mark_twins(windows: Records) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that share their name with an earlier one of these, and the earliest for each."""
     order = stable_order(windows["name"])
     sizes = np.diff(run_bounds(windows["name"][order]))
     twins, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
@@ -108,8 +143,88 @@ def _mark_twins(windows: Records) -> None:
     in_first_document = is_least(windows["doc"][twins])
     starts = np.where(in_first_document, windows["start"][twins], np.iinfo(np.int64).max)
     earliest = is_least(starts)
-    state = windows["state"]
-    state[twins] = np.maximum(state[twins], np.where(earliest, REPEATED, LATER))
+    return twins[~earliest], np.repeat(twins[earliest], sizes - 1)
+
+
+def _copies(windows: Records, later: np.ndarray, twins: np.ndarray) -> Records:
+    """A run for each of the ``later`` windows, which points at its twin."""
+    doc, start = windows["doc"], windows["start"]
+    runs = {"doc": doc[later], "start": start[later], "size": np.ones(len(later), np.int8)}
+    return runs | {"source": doc[twins], "shift": start[twins] - runs["start"]}
+
+
+def _through_twins(copies: Records) -> Records:
+    """Where ``_joined`` copies point at windows that are copies too, take over their source.
+
+    A sender knows only its own earliest twin. That twin's bucket has found the original.
+    """
+    docs = sorted_set(np.append(copies["doc"], copies["source"]))
+
+    def place(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+        # A text has less than 2 GB, so the places of two documents cannot meet.
+        return find(doc, docs) * 2**31 + start
+
+    size, bounds = copies["size"], bounds_of(copies["size"])
+    own = place(copies["doc"], copies["start"])
+    edges = np.column_stack([own, own + size]).ravel()
+    twins = place(copies["source"], copies["start"] + copies["shift"])
+    first_edge = np.searchsorted(edges, twins, "right")
+    n_edges = np.searchsorted(edges, twins + size) - first_edge
+    cuts = edges[ranges(first_edge, n_edges)] + np.repeat(bounds[:-1] - twins, n_edges)
+    pieces = _pieces(copies, sorted_set(np.append(bounds, cuts)))
+
+    twins = place(pieces["source"], pieces["start"] + pieces["shift"])
+    run = np.searchsorted(own, twins, "right") - 1
+    inside = (run >= 0) & (twins < own[run] + size[run])
+    pieces["source"][inside] = copies["source"][run[inside]]
+    pieces["shift"][inside] += copies["shift"][run[inside]]
+    return pieces
+
+
+def _joined(runs: Records) -> Records:
+    """The same windows in text order, each once, in as few runs as possible."""
+    runs = _in_text_order(runs)
+    start, end = runs["start"], runs["start"] + runs["size"]
+    begins = run_starts(runs["doc"], runs["source"], runs["shift"])
+    # Lifting each group above the one before makes the running maximum start afresh in it.
+    lift = np.cumsum(begins) * end.max(initial=0)
+    end = np.maximum.accumulate(end + lift) - lift
+    begins[1:] |= start[1:] > end[:-1]
+    firsts = np.flatnonzero(begins)
+    return take(runs, firsts) | {"size": np.maximum.reduceat(end, firsts) - start[firsts]}
+
+
+def _pieces(runs: Records, cuts: np.ndarray) -> Records:
+    """The windows between cuts, which count through all the runs. No piece may span two runs."""
+    bounds = bounds_of(runs["size"])
+    rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
+    pieces = take(runs, rows)
+    return pieces | {"start": pieces["start"] + cuts[:-1] - bounds[rows], "size": np.diff(cuts)}
+
+
+def _names(runs: Records) -> np.ndarray:
+    """For each window, a hash of where its original lies."""
+    size = runs["size"]
+    return hash_pairs(np.repeat(runs["source"], size), ranges(runs["start"] + runs["shift"], size))
+
+
+def _runs_and_receipts(shard: pa.Table) -> tuple[Records, Records]:
+    records = RUNS.unpack(shard)
+    is_receipt = records["size"] == 0
+    records, receipts = take(records, ~is_receipt), take(records, is_receipt)
+    return _joined(records), receipts
+
+
+def _is_copy(runs: Records) -> np.ndarray:
+    return (runs["source"] != runs["doc"]) | (runs["shift"] != 0)
+
+
+def _all_of(*parts: Records) -> Records:
+    return {field: np.concatenate([part[field] for part in parts]) for field in RUNS.codings}
+
+
+def _addressed(runs: Records, by: str, n_addresses: int) -> pa.Table:
+    return pa.table(RUNS.pack(_by_document(runs[by], n_addresses), runs))
 
 
 def _in_text_order(windows: Records) -> Records:

@@ -2,7 +2,8 @@
 
 All windows of a short first length are compared. Only those that occur twice or more are extended
 to twice the length and compared again, until no candidate survives. After the first level the
-text is not needed: a longer window is named by its two halves.
+text is not needed: a longer window is named by its two halves. Survivors are kept as runs that
+point at their earliest twins, so a copied passage is extended as one record, however long it is.
 
 Windows travel packed in parcels, about eleven bytes each, to buckets of a bounded size. Senders
 settle their own repeats first, so a passage that a third of all documents share crowds no bucket.
@@ -28,7 +29,7 @@ from hangarcast.llm.kernels.arrays import (
     row_sums,
     to_lists,
 )
-from hangarcast.llm.kernels.doubling import PLACES, WINDOWS
+from hangarcast.llm.kernels.doubling import POSTED, RUNS
 from hangarcast.llm.kernels.parcels import SMALL, decode
 from hangarcast.llm.kernels.words import split_words
 from hangarcast.llm.tables import WorkTables, deliver, one_text_per_id, shard_count
@@ -86,9 +87,10 @@ def remove_repeats(documents: DataFrame, rule: Doubling = Doubling()) -> DataFra
 
 @dataclass(frozen=True)
 class _Level:
-    """The stored windows of one length that have a twin, in shards by document.
+    """The stored runs of the windows of one length that have a twin, in shards by document.
 
-    ``n_records`` also counts the receipts of earlier levels, which travel with the windows.
+    An original is stored and counted once for each shard that found a copy of it. ``n_records``
+    also counts the receipts of earlier levels, which travel with the windows.
     """
 
     length: int
@@ -105,7 +107,7 @@ def _spans(texts: DataFrame, rule: Doubling) -> tuple[DataFrame, int]:
     while level.length < rule.window_words:
         level = _later_level(level, 1, rule, tables)
     window_words = rule.window_words
-    places = level.windows.select("bucket", *PLACES.codings)
+    places = level.windows.select("bucket", *RUNS.codings)
     spans = tables.keep(
         _by_bucket(places, level.n_shards).applyInArrow(
             lambda shard: doubling.later_spans(shard, window_words),
@@ -133,9 +135,9 @@ def _first_level(texts: DataFrame, rule: Doubling, tables: WorkTables) -> _Level
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reuse_freed_memory()
         for batch in small_batches(batches, 2 * BATCH_BYTES):
-            yield doubling.first_windows(batch, length, n_buckets)
+            yield from doubling.first_windows(batch, length, n_buckets).to_batches()
 
-    repeated = _compare(texts.mapInArrow(cut, WINDOWS.schema), n_buckets)
+    repeated = _compare(texts.mapInArrow(cut, POSTED.schema), n_buckets)
     return _store(repeated, length, n_buckets, tables)
 
 
@@ -155,21 +157,24 @@ def _extend(
     windows: DataFrame, n_shards: int, length: int, longer: int, n_buckets: int
 ) -> DataFrame:
     def extend(shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(doubling.extended(shard, length, longer - length, n_buckets))
+        return doubling.extended(shard, length, longer - length, n_buckets)
 
-    return _by_bucket(windows, n_shards).applyInArrow(extend, WINDOWS.schema)
+    return _by_bucket(windows, n_shards).applyInArrow(extend, POSTED.schema)
 
 
 def _compare(candidates: DataFrame, n_buckets: int) -> DataFrame:
     def keep_repeated(bucket: pa.Table) -> pa.Table:
-        parcels = doubling.survivors(bucket, n_buckets)
-        states, bounds = decode(parcels["state"], SMALL)
-        live = row_sums(states != doubling.RECEIPT, bounds)
-        counted = parcels.append_column("n_records", pa.array(np.diff(bounds)))
-        return pa.table(counted.append_column("n_windows", pa.array(live)))
+        return doubling.survivors(bucket, n_buckets)
 
-    schema = f"{WINDOWS.schema}, n_records long, n_windows long"
-    return _by_bucket(candidates, n_buckets).applyInArrow(keep_repeated, schema)
+    def trace(shard: pa.Table) -> pa.Table:
+        parcels = doubling.traced(shard, n_buckets)
+        sizes, bounds = decode(parcels["size"], SMALL)
+        counted = parcels.append_column("n_records", pa.array(row_sums(sizes.clip(1), bounds)))
+        return counted.append_column("n_windows", pa.array(row_sums(sizes, bounds)))
+
+    copies = _by_bucket(candidates, n_buckets).applyInArrow(keep_repeated, RUNS.schema)
+    schema = f"{RUNS.schema}, n_records long, n_windows long"
+    return _by_bucket(copies, n_buckets).applyInArrow(trace, schema)
 
 
 def _store(windows: DataFrame, length: int, n_shards: int, tables: WorkTables) -> _Level:
@@ -184,8 +189,8 @@ def _by_bucket(parcels: DataFrame, n_buckets: int) -> GroupedData:
 
 def _read_receipts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for parcels in batches:
-        receipts = WINDOWS.unpack(parcels)
-        yield pa.record_batch({"doc_id": receipts["doc"], "length": receipts["name"]})
+        receipts = RUNS.unpack(parcels)
+        yield pa.record_batch({"doc_id": receipts["doc"], "length": receipts["start"]})
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import pytest
 
 from hangarcast.llm.substrings import Doubling, remove_repeats, repeated_spans
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, windows, words
+from tests.stages import stages_of
 
 
 def brute_force(rows, rule):
@@ -44,6 +45,32 @@ def test_kept_text_equals_that_of_a_dictionary_of_windows(spark, rule):
     assert sorted(map(tuple, found.collect())) == list(brute_force(rows, rule))
 
 
+def test_copied_documents_are_not_shuffled_again_for_every_length(spark):
+    dice = random.Random(7)
+    rows = list(enumerate([prose(dice, 1300) for _ in range(30)] * 3))
+    with stages_of(spark) as stages:
+        spans = repeated_spans(documents(spark, rows)).collect()
+    assert sorted(map(tuple, spans)) == [
+        (key, 1280, None, None) if key < 30 else (key, 1280, [0], [1300]) for key, _ in rows
+    ]
+    *others, first_windows = sorted(stage.shuffleWriteBytes() for stage in stages)
+    assert sum(others) < first_windows
+
+
+@pytest.mark.parametrize("vocabulary", [3, 2000])
+def test_patchworks_of_other_documents_among_odd_rows(spark, vocabulary):
+    dice, rule = random.Random(8), Doubling(6, first_words=4, bucket_windows=700)
+    texts = [prose(dice, 80, vocabulary).split() for _ in range(4)]
+    for _ in range(60):
+        patches = (dice.choice(texts)[dice.randrange(20) :][: dice.randrange(60)] for _ in range(3))
+        texts.append([word for patch in patches for word in patch])
+    rows = numbered([None, "", *map(" ".join, texts)])
+    table = documents(spark, [*rows, *rows[:9], (None, rows[2][1]), (None, None)])
+    without_id = [(None, 80, 0, 0, rows[2][1]), (None, 0, 0, 0, "")]
+    found = Counter(map(tuple, remove_repeats(table, rule).collect()))
+    assert found == Counter([*brute_force(rows, rule), *without_id])
+
+
 def test_shared_ids_are_one_document_and_null_ids_are_left_alone(spark):
     text, long_word = prose(random.Random(4), 25), "x" * 3_000_000
     rows = [(1, text), (1, text), (None, text), (2, f"{long_word} {text}")]
