@@ -2,7 +2,8 @@
 
 These depend on the order of a file's lines, but one file may be too long for one task. So lines
 are ordered in chunks, each chunk is reduced to a summary, and only the summaries of a file meet,
-to account for the steps and runs that cross from one chunk into the next.
+to account for the steps and runs that cross from one chunk into the next. The summary of a file
+that ends within its first chunk is its result, and is not shuffled again.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,6 +14,8 @@ from hangarcast.functions.parsing import readable_number, readable_second
 
 DROPOUT_SECONDS = 900
 CHUNK_LINES = 100_000
+# Up to so many long files are picked out by name. If there are more, every file is treated as long.
+FEW_LONG_FILES = 10_000
 
 
 def flight_signal_faults(
@@ -22,7 +25,34 @@ def flight_signal_faults(
 
     Lines with an unreadable time are passed over for steps, and unreadable values for runs.
     """
-    chunks = _chunk_summaries(readings, dropout_seconds, chunk_lines)
+    is_long = _in_long_file(readings, chunk_lines)
+    short_files = _chunk_summaries(readings.where(~is_long), dropout_seconds, chunk_lines).select(
+        "file_name",
+        F.col("max_step").alias("max_step_seconds"),
+        "n_dropouts",
+        "n_backward",
+        F.zeroifnull("longest_run").alias("longest_stuck_run"),
+    )
+    chunks = _chunk_summaries(readings.where(is_long), dropout_seconds, chunk_lines)
+    return short_files.unionByName(_linked_chunks(chunks, dropout_seconds))
+
+
+def _in_long_file(readings: DataFrame, chunk_lines: int) -> Column:
+    """Whether a line's file has any line outside the first chunk; never null.
+
+    Parquet evaluates both the search and the condition, and skips row groups without such files.
+    """
+    name, line_no = F.col("file_name"), F.col("line_no")
+    outside = readings.where((line_no >= chunk_lines) | (line_no < 0) | line_no.isNull())
+    names = [row.file_name for row in outside.select(name).distinct().take(FEW_LONG_FILES + 1)]
+    if len(names) > FEW_LONG_FILES:
+        return F.lit(True)
+    listed = name.isNotNull() & name.isin([known for known in names if known is not None])
+    return listed | name.isNull() if None in names else listed
+
+
+def _linked_chunks(chunks: DataFrame, dropout_seconds: int) -> DataFrame:
+    """Each file's faults, from the summaries of all its chunks."""
     in_order = Window.partitionBy("file_name").orderBy("chunk")
     linked = chunks.withColumns(
         {

@@ -13,6 +13,7 @@ from hangarcast.sources.schemas import SENSOR_DAYS
 from hangarcast.sources.storage import small_table
 from tests.compare import assert_matches_sql, assert_rows
 from tests.lakes import AIRCRAFT, DAY, flight
+from tests.stages import stages_of
 
 
 @pytest.mark.parametrize("chunk_lines", [1, 2, 5])
@@ -26,6 +27,44 @@ def test_stuck_run_spans_whole_and_unreadable_chunks(make_lake):
     assert flight_signal_faults(lake.readings(), chunk_lines=4).first().longest_stuck_run == 15
 
 
+def test_only_the_summaries_of_long_files_are_shuffled(spark):
+    n_lines, n_long = 1500, 300
+    readings = spark.range(n_lines, numPartitions=2).selectExpr(
+        f"if(id < {n_long}, 'long', string(id div 3)) AS file_name",
+        f"if(id < {n_long}, id, id % 3) + 1 AS line_no",
+        "'2024-01-10 10:00:00' AS date_text",
+        "'60' AS value_text",
+    )
+    with stages_of(spark) as stages:
+        faults = flight_signal_faults(readings, chunk_lines=50).collect()
+    assert sorted(row.longest_stuck_run for row in faults) == [3] * 400 + [n_long]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < n_lines + 20
+
+
+@pytest.mark.parametrize(("chunk_lines", "few_long_files"), [(2, 9), (2, 1), (100, 9)])
+def test_faults_of_odd_lines(spark, monkeypatch, chunk_lines, few_long_files):
+    monkeypatch.setattr("hangarcast.operators.signal_faults.FEW_LONG_FILES", few_long_files)
+    early, late = "2024-01-10 10:00:00", "2024-01-10 11:00:00"
+    files = {
+        None: [(1, early, "5"), (2, late, "5.0")],
+        "twice": [(1, late, "1"), (1, late, "1"), (7, early, "2")],
+        "negative": [(-1, early, "3"), (0, late, "3")],
+        "unnumbered": [(None, None, "4"), (1, early, "4")],
+        "unreadable": [(1, None, None)],
+    }
+    lines = [(name, *line) for name, own in files.items() for line in own]
+    schema = "file_name string, line_no bigint, date_text string, value_text string"
+    faults = flight_signal_faults(small_table(spark, lines, schema), chunk_lines=chunk_lines)
+    expected = [
+        (None, 3600, 1, 0, 2),
+        ("twice", 0, 0, 1, 2),
+        ("negative", 3600, 1, 0, 2),
+        ("unnumbered", None, 0, 0, 2),
+        ("unreadable", None, 0, 0, 0),
+    ]
+    assert_rows(faults, expected)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
