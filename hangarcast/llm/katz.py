@@ -42,6 +42,7 @@ from hangarcast.llm.kernels.ngrams import (
     REPLIES,
     SPREAD,
     STORED,
+    UNSEEN,
     WEIGHTS,
     Block,
     Level,
@@ -65,6 +66,7 @@ _BLOCK_WAVES, _SHARD_WAVES = 3, 2
 # A block has about as many tokens as a shard, so this gives a bucket a few blocks in each wave.
 _SHARDS_PER_BUCKET = 2 * _BLOCK_WAVES
 _REPLY_SCHEMA = f"block long, {REPLIES.schema}"
+_WEIGHT_SOURCE_SCHEMA = Parcels("shard", **WEIGHTS.codings | FOLLOWERS.codings).schema
 _WEIGHT_REPLY_SCHEMA = "block long, shard int, weight binary"
 _SCORE_SCHEMA = (
     "doc_id long, training boolean, n_tokens long, n_known long, unigram_score double, score double"
@@ -129,7 +131,7 @@ def fit_and_score(
         with _fitted(corpus, Level(order, *thresholds, n_tokens, n_shards), folder) as fit:
             levels.append(fit.level)
             n_types = n_types or fit.n_distinct
-            corpus.receive(fit.replies, fit.grams, KatzModel(folder, n_types, levels))
+            corpus.receive(fit.replies, fit.weights, KatzModel(folder, n_types, levels))
     model = KatzModel(folder, n_types, levels)
     write_json(spark, f"{folder}/model.json", asdict(model))
     return model, corpus.rows
@@ -152,7 +154,7 @@ def score_documents(
         finder = partial(ngrams.count_finder, level=level)
         questions = corpus.parcels(level, level.questions(), range(level.n_shards))
         replies = corpus.tables.keep(_ask(table, questions, level, finder, _REPLY_SCHEMA))
-        corpus.receive(replies, table, model)
+        corpus.receive(replies, table.select("shard", *FOLLOWERS.codings), model)
         corpus.tables.drop(replies)
     return corpus.rows.drop("training")
 
@@ -221,12 +223,15 @@ class _Corpus:
         """The order before the next one. Single words stand in for their own."""
         return self.levels[-1] if self.levels else level
 
-    def receive(self, replies: DataFrame, grams: DataFrame, model: KatzModel) -> None:
-        """Take the stored replies from ``grams``, with the weights of their unseen n-grams."""
+    def receive(self, replies: DataFrame, unspread: DataFrame, model: KatzModel) -> None:
+        """Take the stored replies, with the weights of their unseen n-grams.
+
+        ``unspread`` has the ``WEIGHTS`` or the ``FOLLOWERS`` of contexts that lie in one shard.
+        """
         level = model.levels[len(self.levels)]
-        reader = self.tables.spark.read.schema(WEIGHTS.schema)
+        reader = self.tables.spark.read.schema(_WEIGHT_SOURCE_SCHEMA)
         table = reader.parquet(_weight_folder(model.folder, level)).unionByName(
-            grams.select("shard", *FOLLOWERS.codings), allowMissingColumns=True
+            unspread, allowMissingColumns=True
         )
         unseen = replies.select("block", "shard", *CONTEXTS.codings).where(F.length("context") > 0)
         finder = partial(ngrams.weight_finder, level=level, below=self.below(level))
@@ -294,7 +299,7 @@ def _scoring(model: KatzModel) -> tuple[Callable, str]:
 class _Fit(NamedTuple):
     level: Level
     n_distinct: int
-    grams: DataFrame
+    weights: DataFrame
     replies: DataFrame
 
 
@@ -303,12 +308,13 @@ def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
     """Count, discount and normalise one order. Shards reply to the blocks as they count.
 
     The replies and the n-grams of spread contexts are written beside the table in the same pass,
-    and removed after use.
+    and removed after use. Each shard notes which other contexts need a weight, so that those are
+    worked out where the table is read, without shuffling it.
     """
     layout, ranks = level.tallies(), range(GOOD_TURING_RANGE + 2)
     path = _ngram_folder(folder, level)
     schema = StructType.fromDDL(
-        f"part string, block long, id binary, {layout.schema}, "
+        f"part string, block long, id binary, {layout.schema}, unseen binary, "
         "n_distinct long, n_counted long, histogram array<long>"
     )
     columns = schema.names
@@ -320,6 +326,7 @@ def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
             "part": ["ngrams"],
             "shard": shard,
             **ngrams.as_one_row(stored, STORED),
+            **ngrams.as_one_row(stored, UNSEEN),
             "n_distinct": [int(np.count_nonzero(counts))],
             "n_counted": [int(counts.sum())],
             "histogram": [np.bincount(counts[counts < len(ranks)], minlength=len(ranks))],
@@ -348,16 +355,15 @@ def _fitted(corpus: _Corpus, level: Level, folder: str) -> Iterator[_Fit]:
     grams, spread, replies = (
         counted.where(F.col("part") == part).select("shard", *fields)
         for part, fields in (
-            ("ngrams", STORED.codings),
+            ("ngrams", FOLLOWERS.codings | UNSEEN.codings),
             ("spread", SPREAD.codings),
             ("replies", ["block", *REPLIES.codings]),
         )
     )
-    write_compact(
-        _backoff_weights(spread, fitted, corpus.below(fitted)), _weight_folder(folder, level)
-    )
+    below = corpus.below(fitted)
+    write_compact(_backoff_weights(spread, fitted, below), _weight_folder(folder, level))
 
-    yield _Fit(fitted, seen["n_distinct"], grams, replies)
+    yield _Fit(fitted, seen["n_distinct"], _unseen_weights(grams, fitted, below), replies)
     for part in ("replies", "spread"):
         file_system, location = locate(corpus.tables.spark, f"{path}/part={part}")
         file_system.delete(location, True)
@@ -378,6 +384,16 @@ def _backoff_weights(spread: DataFrame, level: Level, lower: Level) -> DataFrame
     return homes.applyInArrow(normalise, WEIGHTS.schema)
 
 
+def _unseen_weights(grams: DataFrame, level: Level, lower: Level) -> DataFrame:
+    """For each shard, a parcel with the ``WEIGHTS`` of its ``UNSEEN`` contexts."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            yield ngrams.unseen_weights(row, level, lower)
+
+    return grams.where(F.length("unseen") > 0).mapInArrow(weigh, WEIGHTS.schema)
+
+
 def _ask(
     table: DataFrame, parcels: DataFrame, level: Level, finder: Callable, schema: str
 ) -> DataFrame:

@@ -49,6 +49,8 @@ FOLLOWERS = Parcels("shard", context=STEPS, count=SMALL, suffix=SMALL)
 CONTEXTS = Parcels("shard", context=STEPS, total=SMALL, shorter=SMALL)
 # The n-grams of contexts that are spread over several shards.
 SPREAD = Parcels("shard", **FOLLOWERS.codings | CONTEXTS.codings)
+# The ``CONTEXTS`` of the unseen n-grams that a shard was asked for, unless they are spread.
+UNSEEN = Parcels("shard", unseen=STEPS, total=SMALL, shorter=SMALL)
 # A reply has an id and a count for each n-gram asked for, and the contexts of the unseen ones.
 REPLIES = Parcels("shard", id=SMALL, count=SMALL, **CONTEXTS.codings)
 # What a block keeps of it, with the log10 backoff weights in place of those contexts.
@@ -257,7 +259,8 @@ def as_one_row(records: Records, layout: Parcels) -> dict[str, pa.Array]:
 def count_shard(parcels: pa.Table, level: Level) -> tuple[np.ndarray, Records, Records, pa.Table]:
     """Add up a shard's tallies by context and word.
 
-    Returns the counts of all n-grams, the ``STORED`` and the ``SPREAD`` ones, and the replies.
+    Returns the counts of all n-grams, the ``STORED`` ones with the ``UNSEEN`` contexts, the
+    ``SPREAD`` ones, and the replies.
     """
     tallies, asked = level.tallies().unpack_rows(parcels)
     order, is_new = pair_runs(tallies["context"], tallies["word"])
@@ -274,8 +277,11 @@ def count_shard(parcels: pa.Table, level: Level) -> tuple[np.ndarray, Records, R
         return take(fields, firsts[chosen]) | {"count": counts[chosen]}
 
     firsts, stored = order[runs[:-1]], np.flatnonzero(counts >= level.min_count)
-    spread = stored[(level.n_parts(tallies["total"]) > 1)[firsts[stored]]]
-    return counts, grams(STORED, stored), grams(SPREAD, spread), replies
+    is_spread = (level.n_parts(tallies["total"]) > 1)[firsts]
+    unseen = np.flatnonzero((counts < level.min_count) & ~is_spread)
+    contexts = grams(CONTEXTS, unseen[run_starts(tallies["context"][firsts[unseen]])])
+    own = contexts | {"unseen": contexts["context"]} | grams(STORED, stored)
+    return counts, own, grams(SPREAD, stored[is_spread[stored]]), replies
 
 
 def context_masses(row: pa.RecordBatch, level: Level, below: Level) -> pa.RecordBatch:
@@ -294,6 +300,14 @@ def backoff_weights(masses: pa.Table, level: Level) -> pa.RecordBatch:
     return WEIGHTS.pack(ranges(homes, n_parts) % level.n_shards, copies)
 
 
+def unseen_weights(row: pa.RecordBatch, level: Level, below: Level) -> pa.RecordBatch:
+    """The ``WEIGHTS`` of a shard's ``UNSEEN`` contexts, from the ``FOLLOWERS`` in the same row."""
+    asked = UNSEEN.unpack(row)
+    asked["context"] = asked.pop("unseen")
+    weights = asked | {"weight": _weigher(row, level, below)(asked)}
+    return pa.record_batch({"shard": row["shard"], **as_one_row(weights, WEIGHTS)})
+
+
 def count_finder(row: pa.Table, level: Level) -> Callable[[pa.RecordBatch], pa.Table]:
     """Replies to questions from a shard's stored n-grams, of which there is one row or none."""
     grams = STORED.unpack(row)
@@ -317,25 +331,33 @@ def weight_finder(
 ) -> Callable[[pa.RecordBatch], pa.Table]:
     """Gives ``CONTEXTS`` their log10 backoff weights; one without any n-gram has 0.
 
-    A shard's rows are the ``WEIGHTS`` of spread contexts, and the ``FOLLOWERS`` of all.
+    A shard's rows are the ``WEIGHTS`` of spread contexts and, for the others, either their
+    ``WEIGHTS`` too or their ``FOLLOWERS``.
     """
     stored = WEIGHTS.unpack(shard.filter(shard["weight"].is_valid()))
     stored = take(stored, stable_order(stored["context"]))
-    spread_weights = np.append(stored["weight"], 0)
-    sums = _masses(FOLLOWERS.unpack(shard.filter(shard["weight"].is_null())), level, below)
-    known, masses = sums["context"], {name: np.append(sums[name], 0) for name in _SUMMED}
+    stored_weights = np.append(stored["weight"], 0)
+    weigh = _weigher(shard.filter(shard["weight"].is_null()), level, below)
 
     def reply(parcels: pa.RecordBatch) -> pa.Table:
         asked, bounds = CONTEXTS.unpack_rows(parcels)
-        weights = _log_weights(asked | take(masses, find(asked["context"], known)))
-        spread = level.n_parts(asked["total"]) > 1
-        weights[spread] = spread_weights[find(asked["context"][spread], stored["context"])]
-        found = encode(weights, bounds, FLOAT)
+        places = find(asked["context"], stored["context"])
+        is_stored = (places >= 0) | (level.n_parts(asked["total"]) > 1)
+        found = encode(np.where(is_stored, stored_weights[places], weigh(asked)), bounds, FLOAT)
         return pa.table({"block": parcels["block"], "shard": parcels["shard"], "weight": found})
 
     return reply
 
 
+def _weigher(
+    followers: pa.Table | pa.RecordBatch, level: Level, below: Level
+) -> Callable[[Records], np.ndarray]:
+    """Gives log10 backoff weights to ``CONTEXTS`` whose ``FOLLOWERS`` are all among these."""
+    sums = _masses(FOLLOWERS.unpack(followers), level, below)
+    known, masses = sums["context"], {name: np.append(sums[name], 0) for name in _SUMMED}
+    return lambda asked: _log_weights(asked | take(masses, find(asked["context"], known)))
+
+
 def _masses(grams: Records, level: Level, below: Level) -> Records:
     """What n-grams that are ordered by context add to the ``MASSES`` of each context."""
     counts, suffixes = grams["count"], grams["suffix"]

@@ -159,6 +159,19 @@ def test_tokens_are_shuffled_once_for_all_orders(spark, output):
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * n_texts * length
 
 
+def test_fitting_weighs_contexts_without_shuffling_the_counted_ngrams(spark, output, monkeypatch):
+    moved = []
+
+    def watched(parcels, address, n_addresses):
+        if "weight" in parcels.columns:
+            moved.append(parcels.where(F.length("count") > 0).count())
+        return deliver(parcels, address, n_addresses)
+
+    monkeypatch.setattr("hangarcast.llm.katz.deliver", watched)
+    fit_and_score(documents(spark, corpus()[:20]), F.col("doc_id") % 4 != 0, output)
+    assert moved == [0, 0, 0]
+
+
 def test_null_and_repeated_rows_are_scored_and_the_catalog_is_left_as_it_was(spark, output):
     rows = [*corpus()[:30], *corpus()[:5], (None, "w1 w2"), (None, None), (3, None), (3, "")]
     tables, settings = spark.catalog.listTables(), KatzSettings(block_bytes=900, shard_tokens=300)
